@@ -1,0 +1,19 @@
+"""Joins in which one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose keys may be very uneven, to a ``table`` that has few rows per key.
+
+    No broadcast is forced, because such tables grow with the data. Spark measures ``table`` and
+    broadcasts it if it is small; otherwise it shuffles both sides and splits the hot partitions of
+    ``rows`` over many tasks. It can only split if both sides come straight from a shuffle, though. A
+    ``table`` that was just grouped by ``keys`` would skip its shuffle, so ``coalesce``, which here moves
+    no data, makes Spark forget that grouping.
+    """
+    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys if isinstance(keys, str) else list(keys), how)
