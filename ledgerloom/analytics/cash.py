@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import ratio, total
 from ledgerloom.functions.dates import month_start
+from ledgerloom.operators.skew import spread
 from ledgerloom.schemas import TOTAL
 
 
@@ -44,7 +45,7 @@ def rolling_spend(expense: DataFrame) -> DataFrame:
         return (F.col("cumulative") - F.lag("cumulative", days, 0).over(life)).cast(TOTAL).alias(f"amount_{days}d")
 
     return (
-        _without_gaps(daily, ["envelope"], "txn_date", "INTERVAL 1 DAY")
+        _without_gaps(spread(daily, "envelope"), ["envelope"], "txn_date", "INTERVAL 1 DAY")
         .withColumn("month", month_start())
         .withColumn("cumulative", F.sum("amount").over(life.rowsBetween(*so_far)))
         .withColumn("month_to_date", F.sum("amount").over(month.rowsBetween(*so_far)).cast(TOTAL))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.labels import primary_category
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.medians import exact_medians
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import LEDGER_KEY, TOTAL
 from ledgerloom.scratch import materialize
 

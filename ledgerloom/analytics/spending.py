@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import ratio, total
 from ledgerloom.functions.dates import enclosing_periods, month_index, month_start
 from ledgerloom.functions.labels import CATEGORY_SEPARATOR, primary_category, split_names
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import TOTAL
 from ledgerloom.star.dimensions import member_names
 

@@ -10,7 +10,7 @@ from ledgerloom.extraction.lines import LINE, PAGE, is_marker, mark_words
 from ledgerloom.extraction.transactions import with_typed_values
 from ledgerloom.functions.amounts import ROUBLE, parse_amount, printed_number, total
 from ledgerloom.functions.dates import is_date
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import with_reasons
 from ledgerloom.schemas import EXTRACTION_REJECTS, KINDS, TOTAL
 from ledgerloom.scratch import materialize

@@ -38,10 +38,6 @@ def enclosing_periods(date: Column | str) -> Column:
     return F.array(F.date_format(date, "yyyy-MM"), F.date_format(date, "yyyy"), F.lit("all"))
 
 
-def _utc_clock(instant: Column | str) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     return _utc_clock(instant).cast("date")
@@ -49,5 +45,10 @@ def utc_date(instant: Column | str) -> Column:
 
 def iso_timestamp(instant: Column | str) -> Column:
     """An instant as ISO 8601 text in UTC, with microseconds only if they are not zero."""
-    text = F.date_format(_utc_clock(instant), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    return F.replace(text, F.lit(".000000"), F.lit(""))
+    text = F.translate(_utc_clock(instant).cast("string"), " ", "T")
+    padded = F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.SSSSSS"), "0")
+    return F.concat(F.when(text.contains("."), padded).otherwise(text), F.lit("+00:00"))
+
+
+def _utc_clock(instant: Column | str) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import folded_name, primary_category, trim_name
 from ledgerloom.functions.text import fold_letters, null_if_empty
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import LEDGER_KEY
 from ledgerloom.scratch import materialize
 

@@ -1,6 +1,7 @@
 """Cluster cash accounts by the mix of categories that they are spent on."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import primary_category
 from ledgerloom.scratch import materialize
+from ledgerloom.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,19 @@ def spending_profiles(expense: DataFrame, classes: list[str], min_rows: int) ->
 
 
 def segment_accounts(
-    expense: DataFrame, segments: int = 6, min_rows: int = 30, min_percent: int = 1, seed: int = 0
+    expense: DataFrame, segments: int = 6, min_rows: int = 30, min_percent: int = 1, starts: int = 3
 ) -> Segmentation:
-    """Group envelopes with k-means, so that those of one segment have similar spending profiles."""
+    """Group envelopes with k-means, so that those of one segment have similar spending profiles.
+
+    K-means can settle on a poor grouping, so it is run from several ``starts`` and the tightest is kept.
+    """
     classes = common_categories(expense, min_percent)
     profiles = materialize(spending_profiles(expense, classes, min_rows), "profiles")
-    if profiles.isEmpty():
-        return Segmentation(classes, profiles.withColumn("segment", F.lit(0)))
+    different = sorted(row.profile for row in profiles.select("profile").distinct().take(segments + 1))
+    if len(different) <= segments:
+        own_segment = F.array_position(F.lit(different).cast("array<array<double>>"), F.col("profile")) - 1
+        return Segmentation(classes, profiles.withColumn("segment", own_segment.cast("int")))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100).fit(points)
+    fits = (partial(KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100).fit, points) for seed in range(starts))
+    model = min(in_parallel(expense.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     return Segmentation(classes, model.transform(points).drop("features"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.operators.components import with_components, with_group_summary
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.similarity import overlapping_owners
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import ROW_KEY, TOTAL
 from ledgerloom.scratch import materialize
 

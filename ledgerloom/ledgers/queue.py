@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last
+from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import with_reasons
 from ledgerloom.schemas import AMOUNT, AMOUNT_LIMIT, KINDS, REJECTED_ROWS, ROW_KEY
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, for_each_kind, is_faulty
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import side_by_side
 from ledgerloom.operators.ordering import next_value, row_number, with_position, with_running
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import ROW_HISTORY, ROW_KEY, ROW_VALUES
 
 # The most requests whose claims on one key, or reloads of one file, are handled by a single task.

@@ -14,8 +14,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import repeated_keys
+from ledgerloom.operators.skew import lookup
 
 Models = Mapping[str, DataFrame]
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 from ledgerloom.scratch import materialize
 
 # Once no more links than this are left, one task settles them faster than further passes could start.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 
 # A bucket holds at most this many distinct amounts of money.
 KOPECKS_PER_BUCKET = 100_000

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConstraintError
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import Table
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """One row per key, the greatest in ``order``, along with any ``aggregates`` over all the key's rows.
 
     As an aggregate it thins out a much repeated key before the shuffle.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup, spread
 from ledgerloom.scratch import materialize
 
 # A task pairs about this many owners with as many others.
@@ -24,7 +24,8 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     # Even slots lie between characters and odd slots on them.
     pattern = ("left(form, slot div 2) AS head", "substring(form, (slot + 1) div 2 + 1) AS tail")
     meeting = (
-        named.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("form"))))
+        spread(named, "form_id")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("form"))))
         .selectExpr("form_id", "slot", *pattern)
         .select("form_id", "slot", F.xxhash64("head", "tail").alias("digest"))
         .withColumn("fitting", F.count("*").over(Window.partitionBy("digest")))
@@ -69,10 +70,8 @@ def overlapping_owners(holdings: DataFrame, owner: str, item: Sequence[str], dat
         return members.select("bundle", "shared", F.col(owner).alias(name), *tiles)
 
     tile = ["bundle", "row", "column"]
-    # A fixed number of partitions keeps Spark from packing the tiles, which are small until they are paired.
-    tasks = max(members.sparkSession.sparkContext.defaultParallelism, len(members.inputFiles()))
-    rows = side("one", "row", "column", F.sequence("strip", F.col("strips") - 1)).repartition(tasks, *tile)
-    columns = side("other", "column", "row", F.sequence(F.lit(0).cast("long"), "strip")).drop("shared")
+    rows = spread(side("one", "row", "column", F.sequence("strip", F.col("strips") - 1)), *tile)
+    columns = spread(side("other", "column", "row", F.sequence(F.lit(0), "strip")).drop("shared"), *tile)
     return (
         rows.join(columns, tile)
         .where("row < column OR one < other")

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Keep work evenly divided when one key holds a large share of the rows, or when few rows turn into many."""
 
 from collections.abc import Sequence
 
@@ -17,3 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     no data, makes Spark forget that grouping.
     """
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys if isinstance(keys, str) else list(keys), how)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply over all of the session's tasks.
+
+    Left to itself Spark would pack them into few tasks, going by their size before they multiply.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import year_month
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, violations
 from ledgerloom.ledgers.replay import LoadPlan, loaded_ledgers, plan_loads, row_versions
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last, require_unique_keys, upsert
+from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.schemas import (
     KINDS,

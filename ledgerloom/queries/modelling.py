@@ -5,12 +5,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans import star
 from ledgerloom.plans.marts import publish_marts
 from ledgerloom.plans.refresh import refresh_all
-from ledgerloom.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_COLUMNS, FACTS, LEDGERS, STATEMENT_FILES, STATEMENT_WORDS
+from ledgerloom.schemas import (
+    DIMENSION_TABLES,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACTS,
+    LEDGERS,
+    STATEMENT_FILES,
+    STATEMENT_WORDS,
+)
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.star.marts import EXPENSE_BY_DAY, EXPENSE_BY_MONTH, INCOME_BY_MONTH, MARTS, Mart, period_totals
@@ -106,5 +114,6 @@ def _rebuilt_facts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _ledger_view(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     """A mart straight from its ledger. Looking ids up keeps every row, so the facts would give the same."""
-    mart.over(Dataset(spark, data_dir).read(LEDGERS[mart.kind])).createOrReplaceTempView(mart.name)
-    return spark.table(mart.name)
+    totals = mart.over(Dataset(spark, data_dir).read(LEDGERS[mart.kind]))
+    totals.createOrReplaceTempView(mart.name)
+    return totals

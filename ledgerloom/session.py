@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One extraction alone generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.labels import is_capitalised, is_padded, is_single_name
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import repeated_keys
+from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import each_of, union_tagged, with_reasons
 from ledgerloom.schemas import DIMENSIONS, FACT_COLUMNS, KINDS, TOTAL
 from ledgerloom.star.dimensions import MEMBER, as_members, member_names, numbered_members

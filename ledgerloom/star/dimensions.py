@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import is_capitalised, is_single_name, trim_name
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_dense_numbers
+from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import each_of, union_tagged
 from ledgerloom.schemas import DIMENSIONS, KINDS
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom import schemas
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.ledgers.replay import judge_requests
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last, upsert
+from ledgerloom.operators.skew import lookup
 from ledgerloom.plans.load import log_entries, months_touched, of_kind, offending_rows, read_ledgers
 from ledgerloom.schemas import KINDS, LEDGER_KEY, LEDGERS, LOAD_LOG, REJECTED_ROWS, ROW_KEY
 from ledgerloom.scratch import materialize
