@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from ledgerloom.extraction.blocks import BLOCK, blocks_of, carry_sections, column_at, page_chunks
 from ledgerloom.extraction.cells import cell_of, plain_text, printed_rows, row_texts
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
-from ledgerloom.extraction.lines import LINE, PAGE, is_marker, mark_words
+from ledgerloom.extraction.lines import LINE, PAGE, column_named, is_marker, mark_words
 from ledgerloom.extraction.transactions import with_typed_values
 from ledgerloom.functions.amounts import ROUBLE, parse_amount, printed_number, total
 from ledgerloom.functions.dates import is_date
+from ledgerloom.functions.text import normalise_token
+from ledgerloom.operators.merging import later_copies
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import with_reasons
 from ledgerloom.schemas import EXTRACTION_REJECTS, KINDS, TOTAL
@@ -121,6 +123,31 @@ def count_layouts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     )
 
 
+def unknown_labels(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The header words that name no column. What is printed under them runs into a neighbouring cell."""
+    return (
+        mark_words(words, layout)
+        .where("on_header_line")
+        .select(*LINE, normalise_token(F.col("text")).alias("token"))
+        .where(column_named(F.col("token"), layout).isNull())
+        .distinct()
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("header_count"),
+            F.count_distinct("source_file").alias("document_count"),
+            F.min("source_file").alias("example_file"),
+        )
+    )
+
+
+def reprinted_pages(words: DataFrame) -> DataFrame:
+    """The pages that repeat an earlier page of their statement word for word, and so repeat its rows."""
+    content = F.to_json(F.sort_array(F.collect_list(F.struct("top", "x0", "text"))))
+    pages = words.groupBy(*PAGE).agg(F.sha2(content, 256).alias("digest"), F.count("*").alias("word_count"))
+    reprints = later_copies(pages, ["source_file", "digest"], ["page"])
+    return reprints.select(*PAGE, F.col("original.page").alias("original_page"), "word_count")
+
+
 def _join_blocks(words: DataFrame, blocks: DataFrame, vertical_condition: str) -> DataFrame:
     """Give each word the one block of its page that meets the condition, or nulls."""
     same_page = " AND ".join(f"word.{name} = block.{name}" for name in PAGE)

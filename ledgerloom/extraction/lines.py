@@ -37,7 +37,7 @@ def mark_words(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     A header is represented by the leftmost word of its line (``is_header``), which also carries the
     table's ``labels`` and ``bands``. A title is represented by its line's first word in flow order, whose
     ``title`` is the section kind. Every total word stands for itself (``is_total``). All words learn
-    their line's left edge (``line_x0``) and where its highest total word stands (``total_top``).
+    their line's left edge (``line_x0``), its highest total word (``total_top``) and ``on_header_line``.
     """
     token = F.col("token")
     # The order does not matter here, but with it this one sort serves every later walk down the page.
@@ -64,6 +64,7 @@ def mark_words(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
         "line_key",
         F.col("leftmost.x0").alias("line_x0"),
         "total_top",
+        on_header_line.alias("on_header_line"),
         is_header.alias("is_header"),
         F.when((F.col("word_seq") == F.col("first_seq")) & ~on_header_line, section).alias("title"),
         is_total.alias("is_total"),

@@ -16,9 +16,7 @@ def single_spaced(text: Column) -> Column:
 
 def mend_print(text: Column) -> Column:
     """Repair kra in single-spaced text, and close the gaps before a comma and after a hyphen."""
-    for printed, meant in ((KRA, KA), (" ,", ","), ("- ", "-")):
-        text = F.replace(text, F.lit(printed), F.lit(meant))
-    return text
+    return _replace_each(text, {KRA: KA, " ,": ",", "- ": "-"})
 
 
 def clean_text(text: Column) -> Column:
@@ -28,7 +26,7 @@ def clean_text(text: Column) -> Column:
 
 def fold_letters(text: Column) -> Column:
     """Lower-case text with variant letters unified."""
-    return F.translate(F.lower(text), "".join(VARIANT_LETTERS), "".join(VARIANT_LETTERS.values()))
+    return _replace_each(F.lower(text), VARIANT_LETTERS)
 
 
 def normalise_token(text: Column) -> Column:
@@ -54,3 +52,9 @@ def ordered_distinct(pieces: Column) -> Column:
 def null_if_empty(text: Column) -> Column:
     """Null in place of ''."""
     return F.nullif(text, F.lit(""))
+
+
+def _replace_each(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

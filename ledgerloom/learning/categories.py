@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.labels import folded_name, primary_category, trim_name
 from ledgerloom.functions.text import fold_letters, null_if_empty
 from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.tagging import each_of
 from ledgerloom.schemas import LEDGER_KEY
 from ledgerloom.scratch import materialize
 
@@ -31,14 +32,16 @@ def is_held_out() -> Column:
 
 def learn_clues(labelled: DataFrame) -> DataFrame:
     """Per clue, its commonest label and that label's share, discounted where the clue is rare."""
-    seen = labelled.select("label", F.explode(F.array_append(_clues(), _ANY_ROW)).alias("clue"))
+    # Texts repeat a great deal, so each is taken apart once and not once per row.
+    texts = labelled.select("label", _texts()).groupBy("field", "text", "label").agg(F.count("*").alias("rows"))
     model = (
-        seen.groupBy("clue", "label")
-        .count()
+        texts.select("label", "rows", F.explode(F.array_append(_clues(), _ANY_ROW)).alias("clue"))
+        .groupBy("clue", "label")
+        .agg(F.sum("rows").alias("seen"))
         .groupBy("clue")
         .agg(
-            F.expr("min_by(label, struct(-count, label)) AS suggestion"),
-            F.expr("max(count) / (sum(count) + 1) AS reliability"),
+            F.expr("min_by(label, struct(-seen, label)) AS suggestion"),
+            F.expr("max(seen) / (sum(seen) + 1) AS reliability"),
         )
     )
     return materialize(model, "category_clues")
@@ -47,7 +50,7 @@ def learn_clues(labelled: DataFrame) -> DataFrame:
 def apply_clues(model: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``predicted_category`` of each ledger row; the commonest label if none of its clues is known."""
     commonest = model.where(F.col("clue") == _ANY_ROW).first()
-    clues = rows.select(*LEDGER_KEY, "label", F.explode_outer(_clues()).alias("clue"))
+    clues = rows.select(*LEDGER_KEY, "label", _texts()).withColumn("clue", F.explode_outer(_clues()))
     best = F.expr("min_by(suggestion, struct(-reliability, suggestion)) FILTER (WHERE suggestion IS NOT NULL)")
     prediction = F.coalesce(best, F.lit(commonest.suggestion if commonest else None))
     return lookup(clues, model, "clue").groupBy(*LEDGER_KEY, "label").agg(prediction.alias("predicted_category"))
@@ -65,10 +68,14 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.expr("avg(int(label = predicted_category))")).first()[0]
 
 
-def _clues() -> Column:
-    def words(column: str) -> Column:
-        found = F.regexp_extract_all(fold_letters(F.coalesce(column, F.lit(""))), F.lit(r"\p{L}+"), 0)
-        return F.transform(F.array_distinct(found), lambda word: F.concat(F.lit(f"{column} word:"), word))
+def _texts() -> Column:
+    return each_of({field: F.col(field) for field in ("payee", "description")}, "field", "text")
+
 
-    whole_names = F.array(F.concat(F.lit("payee:"), "payee"), F.concat(F.lit("spelling:"), folded_name(F.col("payee"))))
-    return F.concat(F.array_compact(whole_names), words("payee"), words("description"))
+def _clues() -> Column:
+    """The words of a ``text``, and for a payee also its whole name, both as written and folded."""
+    field, text = F.col("field"), F.col("text")
+    words = F.array_distinct(F.regexp_extract_all(fold_letters(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0))
+    payee = F.when(field == "payee", text)
+    names = F.array(F.concat(F.lit("name:"), payee), F.concat(F.lit("spelling:"), folded_name(payee)))
+    return F.concat(F.array_compact(names), F.transform(words, lambda word: F.concat_ws(":", field, word)))

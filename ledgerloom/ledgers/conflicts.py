@@ -27,12 +27,8 @@ def merged_purchases(queue: LoadQueue) -> DataFrame:
 
 def overlapping_statements(queue: LoadQueue) -> DataFrame:
     """The pairs of queued files that share ledger keys, with how many they share and how many each has."""
-    held = _keys_held(queue)
-    sizes = held.groupBy("source_file").count()
-    pairs = overlapping_owners(held, "source_file", ROW_KEY, "txn_date")
-    pairs = pairs.toDF("file_a", "file_b", "shared_keys", "first_date", "last_date")
-    sized = lookup(lookup(pairs, sizes.toDF("file_a", "keys_a"), "file_a"), sizes.toDF("file_b", "keys_b"), "file_b")
-    return sized.select(*pairs.columns, "keys_a", "keys_b")
+    pairs = overlapping_owners(_keys_held(queue), "source_file", ROW_KEY, "txn_date")
+    return pairs.toDF("file_a", "file_b", "shared_keys", "first_date", "last_date", "keys_a", "keys_b")
 
 
 def statement_groups(queue: LoadQueue) -> DataFrame:

@@ -63,7 +63,7 @@ class LoadQueue:
     def faults(self) -> DataFrame:
         """One row per parsed row and constraint that it breaks, without the request's columns."""
         faulty = with_reasons(self.ledger_rows(), {reason: F.expr(broken) for reason, broken in FAULTS.items()})
-        return faulty.select(self.link, "seq", "reason", "kind", "txn_date", "amount").distinct()
+        return faulty.select(self.link, "seq", "reason", "kind", "txn_date", "amount")
 
 
 def deduplicated_rows(queue: LoadQueue) -> DataFrame:
@@ -79,6 +79,12 @@ def violations(queue: LoadQueue) -> DataFrame:
     return broken.select(*REJECTED_ROWS.schema.names).distinct()
 
 
+def rows_of_other_kinds(queue: LoadQueue) -> DataFrame:
+    """The parsed rows that are meant for neither ledger, in the shape of ``violations``."""
+    rows = queue.with_requests(queue.rows.where(~F.col("kind").isin(*KINDS)), "left")
+    return rows.withColumn("reason", F.lit("unknown_kind")).select(*REJECTED_ROWS.schema.names).distinct()
+
+
 def summarise_requests(queue: LoadQueue) -> DataFrame:
     """Per request and ledger: rows read, rows at fault, whether it is accepted and how many rows it sends."""
     counts = (

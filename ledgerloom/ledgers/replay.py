@@ -6,7 +6,7 @@ claim, or until its own file is reloaded, whichever comes first. Knowing each cl
 and its file's next reload is therefore enough to tell the key's fate, for all keys at once.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, for_each_kind, is
 from ledgerloom.operators.merging import side_by_side
 from ledgerloom.operators.ordering import next_value, row_number, with_position, with_running
 from ledgerloom.operators.skew import lookup
-from ledgerloom.schemas import ROW_HISTORY, ROW_KEY, ROW_VALUES
+from ledgerloom.schemas import OWNER, ROW_HISTORY, ROW_KEY, ROW_VALUES
+from ledgerloom.scratch import materialize
+from ledgerloom.session import in_parallel
 
 # The most requests whose claims on one key, or reloads of one file, are handled by a single task.
 REQUESTS_PER_CHUNK = 100_000
@@ -35,16 +37,11 @@ class LoadPlan:
     claims: DataFrame
     chunk: Column | None
 
-    def only(self, kind: str) -> "LoadPlan":
-        """The part of the plan that concerns one ledger."""
-        of_kind = F.col("kind") == kind
-        return replace(self, verdicts=self.verdicts.where(of_kind), claims=self.claims.where(of_kind))
-
     def with_reload(self, ledgers: DataFrame) -> DataFrame:
         """Add to stored rows, as ``reload``, the first accepted request for the file that owns them."""
-        first_loads = self.verdicts.where("accepted").groupBy("kind", "source_file")
+        first_loads = self.verdicts.where("accepted").groupBy(*OWNER)
         reload = F.struct(F.min("step").alias("step"), F.min("requested_at").alias("requested_at"))
-        return lookup(ledgers, first_loads.agg(reload.alias("reload")), ["kind", "source_file"])
+        return lookup(ledgers, first_loads.agg(reload.alias("reload")), OWNER)
 
 
 def judge_requests(queue: LoadQueue, applied: DataFrame | None = None) -> DataFrame:
@@ -62,36 +59,36 @@ def judge_requests(queue: LoadQueue, applied: DataFrame | None = None) -> DataFr
 
 def plan_loads(queue: LoadQueue, applied: DataFrame | None = None) -> LoadPlan:
     """Validate and order the requests of a queue, apart from those already ``applied``."""
-    verdicts = with_position(judge_requests(queue, applied), [*REQUEST_ORDER, "kind"], "step")
-    chunk = F.expr(f"step div {REQUESTS_PER_CHUNK}") if verdicts.count() > REQUESTS_PER_CHUNK else None
-    accepted = with_running(
-        verdicts.where("accepted"), ["kind", "source_file"], ["step"], chunk, reload=next_value(_moment())
+    verdicts, last_rows, request_count = in_parallel(
+        queue.requests.sparkSession,
+        lambda: with_position(judge_requests(queue, applied), [*REQUEST_ORDER, "kind"], "step"),
+        lambda: materialize(queue.last_rows().drop("seq"), "last_rows"),
+        queue.requests.count,
     )
-    claims = lookup(queue.last_rows(), accepted, [queue.link, "kind"], "inner").drop("seq", "accepted")
+    chunk = F.expr(f"step div {REQUESTS_PER_CHUNK}") if request_count > REQUESTS_PER_CHUNK else None
+    accepted = with_running(verdicts.where("accepted"), OWNER, ["step"], chunk, reload=next_value(_moment()))
+    claims = lookup(last_rows, accepted, [queue.link, "kind"], "inner").drop("accepted")
     return LoadPlan(verdicts, claims, chunk)
 
 
 def row_transitions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     """Per stored or claimed key, its values before the loads (``old``) and after them (``new``), or null."""
-    runs = plan.claims.selectExpr(
-        *ROW_KEY, "payee", "description", "source_file", "step", "requested_at", "reload", "timestamp(null) AS reborn_at"
-    )
+    runs = plan.claims.drop("load_id").withColumn("reborn_at", F.lit(None).cast("timestamp"))
     if plan.chunk is not None:
         runs = _join_runs(runs, [*ROW_KEY, plan.chunk])
     both = side_by_side(plan.with_reload(ledgers), _join_runs(runs, list(ROW_KEY)), ROW_KEY)
 
-    old = F.when(F.expr("stored IS NOT NULL"), F.struct(*(F.col(f"stored.{name}") for name in ROW_VALUES)))
+    stored_row = f"struct({', '.join(f'stored.{name}' for name in ROW_VALUES)})"
+    # The first claim finds the stored row, and keeps its time, unless a reload has deleted it by then.
     inherited_time = "if(stored.reload.step <= incoming.step, NULL, stored.loaded_at)"
-    claimed = F.struct(
-        "incoming.payee",
-        "incoming.description",
-        "incoming.source_file",
-        F.expr(f"coalesce(incoming.reborn_at, {inherited_time}, incoming.requested_at)").alias("loaded_at"),
-    )
-    new = F.when(F.expr("incoming IS NULL AND stored.reload IS NULL"), old).when(
-        F.expr("incoming IS NOT NULL AND incoming.reload IS NULL"), claimed
+    claimed_row = f"""struct(incoming.payee, incoming.description, incoming.source_file,
+        coalesce(incoming.reborn_at, {inherited_time}, incoming.requested_at) AS loaded_at)"""
+    return both.selectExpr(
+        *ROW_KEY,
+        f"CASE WHEN stored IS NOT NULL THEN {stored_row} END AS old",
+        f"""CASE WHEN incoming IS NULL AND stored.reload IS NULL THEN {stored_row}
+                 WHEN incoming IS NOT NULL AND incoming.reload IS NULL THEN {claimed_row} END AS new""",
     )
-    return both.select(*ROW_KEY, old.alias("old"), new.alias("new"))
 
 
 def loaded_ledgers(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:

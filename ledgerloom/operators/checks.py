@@ -65,7 +65,7 @@ class RowCheck(Check):
         return models[self.model].where(f"NOT ({self.demand})")
 
     def probes(self, models: Models) -> Iterator[Probe]:
-        yield Probe(self.model, f"CASE WHEN NOT ({self.demand}) THEN '' END")
+        yield Probe(self.model, f"CASE WHEN NOT ({self.demand}) THEN coalesce(string({self.column}), 'null') END")
 
 
 @dataclass(frozen=True)
@@ -161,34 +161,46 @@ class Relationship(Check):
 
 def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passing ones too, with its number of ``failures`` and whether it ``passed``."""
+    found = _failures_by_value(models, checks).select("number", "failures")
+    every_check = found.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0L")
+    counted = found.union(every_check).groupBy("number").agg(F.sum("failures").alias("failures"))
+    return _named(counted, checks).withColumn("passed", F.col("failures") == 0)
+
+
+def offending_values(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """Per check, each ``value`` of its column that fails it, as text, and that value's share of the ``failures``."""
+    return _named(_failures_by_value(models, checks), checks)
+
+
+def _failures_by_value(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """Count the values of all probes in one shuffle. A check goes by its ``number`` in the list."""
     if not checks:
         raise ValueError("There are no checks to run")
     wanted = defaultdict(list)
     for number, check in enumerate(checks):
         for probe in check.probes(models):
-            wanted[probe.model].append(f"{number}, CAST({probe.value} AS STRING), {probe.vouches}")
+            wanted[probe.model].append(f"{number}, string({probe.value}), {probe.vouches}")
     probed = (
         models[model].selectExpr(f"stack({len(probes)}, {', '.join(probes)}) AS (number, value, vouches)")
         for model, probes in wanted.items()
     )
-    values = reduce(DataFrame.union, probed).where("value IS NOT NULL")
-    # One excused value per check gives a row to the checks that found nothing.
-    every_check = values.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "string(null)", "true")
+    copies = F.count("*")
+    counts_repeats = F.col("number").isin([number for number, check in enumerate(checks) if check.counts_repeats])
+    failures = F.when(F.max("vouches"), 0).when(counts_repeats, (copies > 1).cast("long")).otherwise(copies)
+    return (
+        reduce(DataFrame.union, probed)
+        .where("value IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(failures.alias("failures"))
+        .where("failures > 0")
+    )
+
 
-    number, copies = F.col("number"), F.col("copies")
-    counts_repeats = number.isin([index for index, check in enumerate(checks) if check.counts_repeats])
-    failures = F.when(F.col("excused"), 0).when(counts_repeats, (copies > 1).cast("long")).otherwise(copies)
+def _named(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     names = {
         "model": [check.model for check in checks],
         "check_name": [check.name for check in checks],
         "column_name": [check.column for check in checks],
     }
-    return (
-        values.union(every_check)
-        .groupBy("number", "value")
-        .agg(F.count("*").alias("copies"), F.max("vouches").alias("excused"))
-        .groupBy("number")
-        .agg(F.sum(failures).alias("failures"))
-        .select(*(F.lit(texts)[number].alias(name) for name, texts in names.items()), "failures")
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    named = (F.lit(texts)[F.col("number")].alias(name) for name, texts in names.items())
+    return rows.select(*named, "*").drop("number")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.skew import lookup
 
 # A bucket holds at most this many distinct amounts of money.
-KOPECKS_PER_BUCKET = 100_000
+KOPECKS_PER_BUCKET = 10_000
 
 
 def exact_medians(histogram: DataFrame, key: str) -> DataFrame:

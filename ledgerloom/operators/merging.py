@@ -1,13 +1,15 @@
-"""The ways in which a batch of rows is merged into a table."""
+"""Merge batches of rows into tables, and find the keys that repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConstraintError
 from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.schemas import Table
+from ledgerloom.scratch import materialize
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column) -> DataFrame:
@@ -51,12 +53,28 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return lookup(target, batch.select(*keys).distinct(), keys, "left_anti").select(*target.columns).unionByName(batch)
 
 
+def not_yet_in(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The distinct rows, in the table's columns, that it does not hold yet. Here nulls equal each other."""
+    return rows.select(*table.columns).subtract(table)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``. Nulls group together."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def require_unique_keys(rows: DataFrame, table: Table) -> None:
-    """Raise ``ConstraintError`` if rows meant for ``table`` repeat its key."""
-    if example := repeated_keys(rows, table.key).first():
-        raise ConstraintError(f"The key of {table.name} is repeated, for example in {example.asDict()}")
+def later_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that are not the first of their key, each with the first one's ``order`` as ``original``."""
+    rows, place = materialize(rows, "copies"), F.struct(*order)
+    originals = rows.groupBy(*keys).agg(F.min(place).alias("original"), F.count("*").alias("copies"))
+    return lookup(rows, originals.where("copies > 1"), keys, "inner").where(place != F.col("original"))
+
+
+def require_unique_keys(contents: Mapping[Table, DataFrame]) -> None:
+    """Raise ``ConstraintError`` if the rows meant for any of the tables repeat its key."""
+    repeats = {
+        table.name: repeated_keys(rows, table.key).select(F.to_json(F.struct(*table.key)).alias("key"))
+        for table, rows in contents.items()
+    }
+    if found := union_tagged(repeats, "name").groupBy("name").agg(F.count("*"), F.min("key")).collect():
+        raise ConstraintError("; ".join(f"{name} repeats {count} keys, such as {key}" for name, count, key in found))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import lookup, spread
@@ -39,7 +39,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 
 
 def overlapping_owners(holdings: DataFrame, owner: str, item: Sequence[str], date: str) -> DataFrame:
-    """Per pair of owners, ``owner_a`` < ``owner_b``, the number of items they share and their date range.
+    """Per pair of owners, ``owner_a`` < ``owner_b``, the number and dates of shared items, and their own numbers.
 
     ``holdings`` is a stored table of distinct (owner, item). Items that have exactly the same owners are
     first merged into one bundle, recognised by a 192-bit fingerprint of those owners. Many copies of
@@ -58,27 +58,36 @@ def overlapping_owners(holdings: DataFrame, owner: str, item: Sequence[str], dat
         )
         .select("example.*", "bundle", "shared", F.ceil(F.col("owners") / OWNERS_PER_TILE).alias("strips"))
     )
-    members = materialize(
-        lookup(holdings, bundles, item, "inner").select(
-            owner, "bundle", "shared", "strips", F.pmod(F.xxhash64(owner), F.col("strips")).alias("strip")
-        ),
-        "bundle_members",
+    sizes = holdings.groupBy(owner).agg(F.count("*").alias("size"))
+    members = lookup(lookup(holdings, bundles, item, "inner"), sizes, owner, "inner").select(
+        "bundle",
+        "shared",
+        "strips",
+        F.pmod(F.xxhash64(owner), F.col("strips")).alias("strip"),
+        F.struct(owner, "size").alias("member"),
+    )
+    return (
+        _pairs_by_tile(materialize(members, "bundle_members"))
+        .selectExpr(f"a.{owner} AS owner_a", f"b.{owner} AS owner_b", "a.size AS size_a", "b.size AS size_b", "shared.*")
+        .groupBy("owner_a", "owner_b")
+        .agg(
+            F.sum("items").alias("shared_items"),
+            F.min("first").alias("first_date"),
+            F.max("last").alias("last_date"),
+            F.max("size_a").alias("items_a"),
+            F.max("size_b").alias("items_b"),
+        )
     )
 
-    def side(name: str, own: str, other: str, partners: Column) -> DataFrame:
-        tiles = (F.col("strip").alias(own), F.explode(partners).alias(other))
-        return members.select("bundle", "shared", F.col(owner).alias(name), *tiles)
 
+def _pairs_by_tile(members: DataFrame) -> DataFrame:
+    """Each two members of a bundle as ``a`` < ``b``. They meet in the one tile where their strips cross."""
     tile = ["bundle", "row", "column"]
-    rows = spread(side("one", "row", "column", F.sequence("strip", F.col("strips") - 1)), *tile)
-    columns = spread(side("other", "column", "row", F.sequence(F.lit(0), "strip")).drop("shared"), *tile)
+    rows = members.selectExpr("bundle", "shared", "member AS one", "strip AS row", "explode(sequence(strip, strips - 1)) AS column")
+    columns = members.selectExpr("bundle", "member AS other", "strip AS column", "explode(sequence(0, strip)) AS row")
     return (
-        rows.join(columns, tile)
+        spread(rows, *tile)
+        .join(spread(columns, *tile), tile)
         .where("row < column OR one < other")
-        .groupBy(F.least("one", "other").alias("owner_a"), F.greatest("one", "other").alias("owner_b"))
-        .agg(
-            F.sum("shared.items").alias("shared_items"),
-            F.min("shared.first").alias("first_date"),
-            F.max("shared.last").alias("last_date"),
-        )
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared")
     )

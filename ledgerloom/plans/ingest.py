@@ -39,8 +39,8 @@ def ingest_folder(
 ) -> IngestReport:
     """Load all statements under ``folder`` into the ledgers, or only the ``newest`` so many objects.
 
-    Files take effect from the oldest to the newest, and only the chosen ones are read. An unreadable
-    file goes to ``unreadable_files`` and a faulty row to ``rejected_rows``; neither stops other files.
+    Files take effect from the oldest to the newest, and only the chosen ones are read. The unreadable
+    ones become the new ``unreadable_files`` and faulty rows join ``rejected_rows``; neither stops other files.
     """
     spark = warehouse.spark
     with temporary_tables(spark):
@@ -51,7 +51,7 @@ def ingest_folder(
         transactions, unreadable, objects_listed = in_parallel(
             spark,
             lambda: materialize(transactions_from_words(decoded.words, layout), "transactions"),
-            lambda: warehouse.addition(UNREADABLE_FILES, decoded.unreadable),
+            lambda: warehouse.replacement(UNREADABLE_FILES, decoded.unreadable),
             listing.count,
         )
         logger.info("Listed %d objects under %s", objects_listed, folder)
@@ -73,7 +73,7 @@ def store_decoded(warehouse: Warehouse, decoded: DecodedDocuments) -> DataFrame:
     changes = in_parallel(
         warehouse.spark,
         lambda: warehouse.replacement(STATEMENT_WORDS, decoded.words),
-        lambda: warehouse.addition(UNREADABLE_FILES, decoded.unreadable),
+        lambda: warehouse.replacement(UNREADABLE_FILES, decoded.unreadable),
     )
     warehouse.publish(*changes)
     return warehouse.read(STATEMENT_WORDS)

@@ -2,30 +2,31 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import year_month
-from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, violations
+from ledgerloom.functions.dates import month_start, year_month
+from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, rows_of_other_kinds, violations
 from ledgerloom.ledgers.replay import LoadPlan, loaded_ledgers, plan_loads, row_versions
-from ledgerloom.operators.merging import keep_last, require_unique_keys, upsert
+from ledgerloom.operators.merging import keep_last, not_yet_in, require_unique_keys, upsert
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.schemas import (
     KINDS,
-    LEDGER_KEY,
     LEDGERS,
     LOAD_LOG,
+    OWNER,
     REJECTED_ROWS,
     RETRACTIONS,
     ROW_HISTORY,
     ROW_KEY,
     ROW_VALUES,
+    Table,
 )
-from ledgerloom.scratch import materialize, temporary_tables
+from ledgerloom.scratch import temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.folders import require_objects
 from ledgerloom.sources.warehouse import Change, Warehouse
@@ -75,8 +76,7 @@ def plan_pending(warehouse: Warehouse, queue: LoadQueue) -> tuple[LoadPlan, Mont
     """
     warehouse.create(*LEDGERS.values(), LOAD_LOG, REJECTED_ROWS)
     plan = plan_loads(queue, warehouse.read(LOAD_LOG) if queue.link == "load_id" else None)
-    plan = replace(plan, claims=materialize(plan.claims, "claims"))
-    reloaded = plan.with_reload(read_ledgers(warehouse)).where("reload IS NOT NULL")
+    reloaded = lookup(read_ledgers(warehouse), plan.verdicts.where("accepted").select(*OWNER).distinct(), OWNER, "left_semi")
     return plan, months_touched(plan.claims, reloaded)
 
 
@@ -87,26 +87,31 @@ def log_entries(queue: LoadQueue, verdicts: DataFrame, claims: DataFrame) -> Dat
     return verdicts.join(sent, request, "left").fillna(0, ["rows_sent"])
 
 
-def offending_rows(queue: LoadQueue, verdicts: DataFrame) -> DataFrame:
-    """The rows for which requests were rejected, with the reasons."""
-    return lookup(queue.faults(), verdicts.where("NOT accepted"), [queue.link, "kind"], "inner")
+def offending_rows(warehouse: Warehouse, queue: LoadQueue, verdicts: DataFrame) -> DataFrame:
+    """The rows for which requests were rejected, with the reasons, unless they are in quarantine already."""
+    rows = lookup(queue.faults(), verdicts.where("NOT accepted"), [queue.link, "kind"], "inner")
+    return not_yet_in(rows, warehouse.read(REJECTED_ROWS))
+
+
+def stage_ledgers(warehouse: Warehouse, rows: DataFrame, months: Months) -> dict[str, Change]:
+    """Write rows of both kinds that are to replace some months of their ledgers."""
+    return warehouse.replacements(LEDGERS, rows, F.col("kind"), months)
 
 
 def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, months: Months) -> dict[str, StagedLoad]:
     """Write what the plan makes of each ledger, without publishing it."""
 
-    def stage(kind: str) -> StagedLoad:
-        own, table = plan.only(kind), LEDGERS[kind]
-        stored = of_kind(read_ledgers(warehouse, months), kind)
-        changes = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.month_replacement(table, loaded_ledgers(own, stored), months[kind]),
-            lambda: warehouse.addition(LOAD_LOG, log_entries(queue, own.verdicts, own.claims)),
-            lambda: warehouse.addition(REJECTED_ROWS, offending_rows(queue, own.verdicts)),
-        )
-        return StagedLoad(*changes)
+    def additions(table: Table, rows: DataFrame) -> dict[str, Change]:
+        written = warehouse.replacements(dict.fromkeys(KINDS, table), rows, F.col("kind"))
+        return {kind: change.as_addition() for kind, change in written.items()}
 
-    return dict(zip(KINDS, in_parallel(warehouse.spark, *(partial(stage, kind) for kind in KINDS))))
+    ledgers, logs, quarantines = in_parallel(
+        warehouse.spark,
+        lambda: stage_ledgers(warehouse, loaded_ledgers(plan, read_ledgers(warehouse, months)), months),
+        lambda: additions(LOAD_LOG, log_entries(queue, plan.verdicts, plan.claims)),
+        lambda: additions(REJECTED_ROWS, offending_rows(warehouse, queue, plan.verdicts)),
+    )
+    return {kind: StagedLoad(ledgers[kind], logs[kind], quarantines[kind]) for kind in KINDS}
 
 
 def stage_loads(warehouse: Warehouse, queue: LoadQueue) -> dict[str, StagedLoad]:
@@ -130,47 +135,41 @@ def apply_loads(warehouse: Warehouse, queue: LoadQueue, *along_with: Change) ->
 
 
 def merge_rows(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
-    """Upsert every sound queued row and delete nothing. Returns the rows left out, as quarantined."""
+    """Upsert every sound queued row and delete nothing. Returns the rows left out, which are quarantined."""
     warehouse.create(*LEDGERS.values(), REJECTED_ROWS)
-    other_kinds = queue.with_requests(queue.rows.where(~F.col("kind").isin(*KINDS)), "left")
-    other_kinds = other_kinds.withColumn("reason", F.lit("unknown_kind")).select(*REJECTED_ROWS.schema.names).distinct()
-    with temporary_tables(warehouse.spark):
-        rows = queue.with_requests(queue.sound_rows())
-        winners = materialize(keep_last(rows, ROW_KEY, [*REQUEST_ORDER, "seq"], loaded_at=F.min("requested_at")), "winners")
-        months = months_touched(winners)
+    left_out = violations(queue).union(rows_of_other_kinds(queue))
 
-        def stage(kind: str) -> Change:
-            table = LEDGERS[kind]
-            merged = upsert(warehouse.read(table, months[kind]), of_kind(winners, kind), LEDGER_KEY, ["loaded_at"])
-            change = warehouse.month_replacement(table, merged, months[kind])
-            require_unique_keys(warehouse.read_change(change), table)
-            return change
-
-        quarantine, *ledgers = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.addition(REJECTED_ROWS, violations(queue).union(other_kinds)),
-            *(partial(stage, kind) for kind in KINDS),
-        )
-    warehouse.publish(quarantine, *ledgers)
-    return warehouse.read_change(quarantine)
+    def stage_merged() -> list[Change]:
+        rows = queue.with_requests(queue.sound_rows())
+        winners = keep_last(rows, ROW_KEY, [*REQUEST_ORDER, "seq"], loaded_at=F.min("requested_at"))
+        months = months_touched(rows)
+        merged = upsert(read_ledgers(warehouse, months), winners, ROW_KEY, preserve=["loaded_at"])
+        return list(stage_ledgers(warehouse, merged, months).values())
+
+    ledgers, quarantine = in_parallel(
+        warehouse.spark,
+        stage_merged,
+        lambda: warehouse.addition(REJECTED_ROWS, not_yet_in(left_out, warehouse.read(REJECTED_ROWS))),
+    )
+    require_unique_keys({change.table: warehouse.read_change(change) for change in ledgers})
+    warehouse.publish(*ledgers, quarantine)
+    return left_out
 
 
 def retract_unlisted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Delete the rows whose file is no longer in the listing, and return their number per file and kind."""
     listed = require_objects(files).select("source_file")
     warehouse.create(*LEDGERS.values(), RETRACTIONS)
-    unlisted = lookup(read_ledgers(warehouse), listed, "source_file", "left_anti")
-    months = months_touched(unlisted)
+    owned = read_ledgers(warehouse).groupBy(*OWNER, month_start().alias("txn_date")).count()
+    unlisted = owned.join(listed, "source_file", "left_anti")
 
-    def stage(kind: str) -> Change:
-        remaining = lookup(warehouse.read(LEDGERS[kind], months[kind]), listed, "source_file", "left_semi")
-        return warehouse.month_replacement(LEDGERS[kind], remaining, months[kind])
+    def stage_remaining() -> dict[str, Change]:
+        months = months_touched(unlisted)
+        return stage_ledgers(warehouse, lookup(read_ledgers(warehouse, months), listed, "source_file", "left_semi"), months)
 
-    deleted = unlisted.groupBy("source_file", "kind").agg(F.count("*").alias("rows_deleted"))
-    report, *ledgers = in_parallel(
-        warehouse.spark, lambda: warehouse.addition(RETRACTIONS, deleted), *(partial(stage, kind) for kind in KINDS)
-    )
-    warehouse.publish(report, *ledgers)
+    deleted = unlisted.groupBy(*OWNER).agg(F.sum("count").alias("rows_deleted"))
+    ledgers, report = in_parallel(warehouse.spark, stage_remaining, lambda: warehouse.addition(RETRACTIONS, deleted))
+    warehouse.publish(*ledgers.values(), report)
     return warehouse.read_change(report)
 
 

@@ -36,29 +36,37 @@ def rebuild_dimension(warehouse: Warehouse, name: str) -> DataFrame:
         return warehouse.store(DIMENSION_TABLES[name], as_table(members, name))
 
 
+def stage_dimensions(warehouse: Warehouse, members: DataFrame) -> dict[str, Change]:
+    """Write rows of (dimension, member_id, member_name) that are to replace the three dimensions."""
+    writes = (partial(warehouse.replacement, DIMENSION_TABLES[name], as_table(members, name)) for name in DIMENSIONS)
+    return dict(zip(DIMENSIONS, in_parallel(warehouse.spark, *writes)))
+
+
 def rebuild_star(warehouse: Warehouse, kinds: Sequence[str] = KINDS, verify_keys: bool = True) -> None:
     """Replace the three dimensions, and then the facts of the given kinds, by what the ledgers hold now.
 
-    A new name renumbers the members after it, so all tables are published in one step: no reader ever
-    sees new dimensions with old facts. A repeated ledger key or dimension id fails the job before that.
+    A new name renumbers the members after it, so all tables are published in one step, and the facts of
+    any other kind are emptied: no reader ever sees new dimensions with old facts. With ``verify_keys``,
+    a repeated ledger key or dimension id fails the job before it publishes.
     """
-    spark = warehouse.spark
     warehouse.create(*LEDGERS.values(), *DIMENSION_TABLES.values(), *FACTS.values())
     ledgers = read_ledgers(warehouse)
-    with temporary_tables(spark):
-        members = numbered_members(member_names(ledgers))
-        writes = (partial(warehouse.replacement, DIMENSION_TABLES[name], as_table(members, name)) for name in DIMENSIONS)
-        dimension_changes = in_parallel(spark, *writes)
-    dimensions = dict(zip(DIMENSIONS, map(warehouse.read_change, dimension_changes)))
+    with temporary_tables(warehouse.spark):
+        staged = stage_dimensions(warehouse, numbered_members(member_names(ledgers)))
+    dimensions = {name: warehouse.read_change(change) for name, change in staged.items()}
 
     def stage_facts(kind: str) -> Change:
+        if kind not in kinds:
+            return Change(FACTS[kind])
         return warehouse.replacement(FACTS[kind], resolve_ids(of_kind(ledgers, kind), dimensions))
 
-    actions = [partial(stage_facts, kind) for kind in kinds]
-    if verify_keys:
-        actions += [partial(require_unique_keys, of_kind(ledgers, kind), LEDGERS[kind]) for kind in KINDS]
-        actions += [partial(require_unique_keys, dimensions[name], DIMENSION_TABLES[name]) for name in DIMENSIONS]
-    warehouse.publish(*dimension_changes, *in_parallel(spark, *actions)[: len(kinds)])
+    def verify() -> None:
+        if verify_keys:
+            keyed = {table: of_kind(ledgers, kind) for kind, table in LEDGERS.items()}
+            require_unique_keys(keyed | {table: dimensions[name] for name, table in DIMENSION_TABLES.items()})
+
+    _, *facts = in_parallel(warehouse.spark, verify, *(partial(stage_facts, kind) for kind in KINDS))
+    warehouse.publish(*staged.values(), *facts)
 
 
 def add_new_members(warehouse: Warehouse) -> DataFrame:
@@ -66,16 +74,10 @@ def add_new_members(warehouse: Warehouse) -> DataFrame:
     warehouse.create(*LEDGERS.values(), *DIMENSION_TABLES.values())
     stored = read_dimensions(warehouse)
     with temporary_tables(warehouse.spark):
-        fresh = new_members(member_names(read_ledgers(warehouse)), as_members(stored))
-
-        def stage(name: str) -> Change:
-            change = warehouse.addition(DIMENSION_TABLES[name], as_table(fresh, name))
-            require_unique_keys(stored[name].union(warehouse.read_change(change)), change.table)
-            return change
-
-        changes = in_parallel(warehouse.spark, *(partial(stage, name) for name in DIMENSIONS))
-    warehouse.publish(*changes)
-    added = dict(zip(DIMENSIONS, map(warehouse.read_change, changes)))
+        staged = stage_dimensions(warehouse, new_members(member_names(read_ledgers(warehouse)), as_members(stored)))
+    added = {name: warehouse.read_change(change) for name, change in staged.items()}
+    require_unique_keys({table: stored[name].union(added[name]) for name, table in DIMENSION_TABLES.items()})
+    warehouse.publish(*(change.as_addition() for change in staged.values()))
     return as_members(stored).selectExpr("*", "false AS is_new").union(as_members(added).selectExpr("*", "true"))
 
 

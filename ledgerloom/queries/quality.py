@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.quality import STAR_TABLES, check_warehouse, quarantine_facts
+from ledgerloom.operators.checks import offending_values
+from ledgerloom.plans.quality import STAR_TABLES, check_warehouse, quarantine_facts, read_models
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.star import audit
+from ledgerloom.star.expectations import STAR_CHECKS
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +14,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_warehouse(Dataset(spark, data_dir).trial_warehouse(*STAR_TABLES)).results
 
 
+def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make each declared check fail."""
+    return offending_values(read_models(Dataset(spark, data_dir).trial_warehouse(*STAR_TABLES)), STAR_CHECKS)
+
+
 def quarantine_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound facts and the faulty ones apart, and return the faulty ones with their faults."""
     return quarantine_facts(Dataset(spark, data_dir).trial_warehouse(*STAR_TABLES))

@@ -9,8 +9,13 @@ from ledgerloom.plans.ingest import store_decoded, store_rejects, store_transact
 from ledgerloom.schemas import INBOX_OBJECTS, STATEMENT_FILES, STATEMENT_WORDS
 from ledgerloom.scratch import temporary_tables
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.documents import decode_in_page_runs
-from ledgerloom.sources.folders import newest_per_folder, require_objects
+from ledgerloom.sources.documents import decode_documents, decode_in_page_runs, repeated_uploads
+from ledgerloom.sources.folders import newest_files, newest_per_folder, require_objects
+
+
+def latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest object of the whole archive, which a single-statement load would take."""
+    return newest_files(require_objects(Dataset(spark, data_dir).read(STATEMENT_FILES)))
 
 
 def latest_file_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +36,16 @@ def decode_pdf_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         return store_decoded(data.trial_warehouse(), decode_in_page_runs(data.read(INBOX_OBJECTS)))
 
 
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox objects that cannot be decoded, and why."""
+    return decode_documents(Dataset(spark, data_dir).read(INBOX_OBJECTS)).unreadable
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox objects that repeat an older one under another key, and would take over all its rows."""
+    return repeated_uploads(Dataset(spark, data_dir).read(INBOX_OBJECTS))
+
+
 def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every statement as clean text."""
     return lines.group_lines(_words(spark, data_dir))
@@ -96,6 +111,16 @@ def layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.count_layouts(_words(spark, data_dir))
 
 
+def unknown_header_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header words that extraction does not know, which give away new columns in the export."""
+    return audit.unknown_labels(_words(spark, data_dir))
+
+
+def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that a statement prints twice, and whose rows are therefore extracted twice."""
+    return audit.reprinted_pages(_words(spark, data_dir))
+
+
 def infer_headerless_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that learned layouts recover from pages without a header."""
     return recover_transactions(_words(spark, data_dir))

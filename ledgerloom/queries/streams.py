@@ -6,6 +6,7 @@ from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans.load import read_ledgers
 from ledgerloom.plans.star import read_facts
 from ledgerloom.schemas import (
+    DAILY_VOLUMES,
     DIMENSION_TABLES,
     INBOX_OBJECTS,
     LEDGERS,
@@ -15,17 +16,18 @@ from ledgerloom.schemas import (
     TRANSACTIONS,
 )
 from ledgerloom.sources.dataset import Dataset
+from ledgerloom.sources.decoders import decode_word_dump
 from ledgerloom.streaming.loads import follow_requests
-from ledgerloom.streaming.monitor import DAILY_VOLUMES, follow_volumes
+from ledgerloom.streaming.monitor import follow_volumes
 from ledgerloom.streaming.star import admitted_members, follow_facts, follow_members, follow_totals
 from ledgerloom.streaming.statements import follow_inbox
 
 
 def stream_extract_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions of the inbox's objects, each appended once as it arrives."""
+    """The transactions of the inbox's word dumps, each appended once as it arrives."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse()
-    follow_inbox(warehouse, data.stream(INBOX_OBJECTS)).awaitTermination()
+    follow_inbox(warehouse, data.stream(INBOX_OBJECTS), decode_word_dump).awaitTermination()
     return warehouse.read(TRANSACTIONS)
 
 

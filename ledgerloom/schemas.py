@@ -10,6 +10,7 @@ DIMENSIONS = ("payee", "category", "envelope")
 LEDGER_KEY = ("txn_date", "category", "envelope", "amount")
 # Frames that hold both ledgers tell them apart by ``kind``.
 ROW_KEY = ("kind", *LEDGER_KEY)
+OWNER = ("kind", "source_file")
 ROW_VALUES = ("payee", "description", "source_file", "loaded_at")
 
 TEXT = T.StringType()
@@ -52,6 +53,7 @@ def columns(optional: tuple[str, ...] = (), /, **types: T.DataType) -> T.StructT
 
 _LABELS = {"payee": TEXT, "category": TEXT, "description": TEXT, "envelope": TEXT}
 _PARSED = ("txn_date", *_LABELS, "amount")
+_ROW_KEY = {"kind": TEXT, "txn_date": DATE, "category": TEXT, "envelope": TEXT, "amount": AMOUNT}
 _IDS = {f"{dimension}_id": LONG for dimension in DIMENSIONS}
 _FACT = {"txn_date": DATE, **_IDS, "amount": AMOUNT}
 _PERIOD_TOTALS = columns(mart=TEXT, period_start=DATE, amount=TOTAL, txn_count=LONG)
@@ -149,11 +151,7 @@ ROW_HISTORY = Table(
     "row_history",
     columns(
         ("load_id", "payee", "description", "valid_to", "end_reason"),
-        kind=TEXT,
-        txn_date=DATE,
-        category=TEXT,
-        envelope=TEXT,
-        amount=AMOUNT,
+        **_ROW_KEY,
         version_no=INT,
         load_id=LONG,
         source_file=TEXT,
@@ -187,3 +185,23 @@ PERIOD_CHANGES = Table(
 QUALITY_REPORT = Table(
     "audit", "quality_report", columns(model=TEXT, check_name=TEXT, column_name=TEXT, failures=LONG, passed=FLAG)
 )
+DAILY_VOLUMES = Table(
+    "audit",
+    "daily_volumes",
+    columns(load_date=DATE, kind=TEXT, row_count=LONG, request_count=LONG, bad_rows=LONG, amount=TOTAL),
+    ("load_date", "kind"),
+)
+
+# What the streams remember between batches. These tables are only appended to.
+# Each request that was the latest to hold a ledger key when it arrived.
+KEY_HOLDERS = Table("state", "key_holders", columns(**_ROW_KEY, requested_at=INSTANT, load_id=LONG), (), "txn_date")
+# Each sighting of a name that was among the earliest in its ledger when it arrived.
+EARLY_SIGHTINGS = Table(
+    "state", "early_sightings", columns(dimension=TEXT, member_name=TEXT, kind=TEXT, loaded_at=INSTANT)
+)
+# Each value that a request's counts have had. They only grow, so the largest is the latest.
+REQUEST_VOLUMES = Table(
+    "state",
+    "request_volumes",
+    columns(load_id=LONG, kind=TEXT, load_date=DATE, row_count=LONG, bad_rows=LONG, amount=TOTAL),
+)

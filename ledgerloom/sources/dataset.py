@@ -8,8 +8,12 @@ from ledgerloom.scratch import new_folder
 from ledgerloom.sources.storage import literal_path, read_parquet
 from ledgerloom.sources.warehouse import Warehouse
 
-# A stream that starts on a large backlog takes it in batches of about this size.
-BYTES_PER_BATCH = 64 << 30
+STREAM_OPTIONS = {
+    # A large backlog is taken in batches of about this size.
+    "maxBytesPerTrigger": 64 << 30,
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class Dataset:
@@ -31,7 +35,7 @@ class Dataset:
         """A table as a stream of its files, those present and those still to come."""
         # A stream refuses a plain path to a single file, but takes a pattern that matches one.
         pattern = f"{literal_path(self.folder)}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+        return self.spark.readStream.schema(table.schema).options(**STREAM_OPTIONS).parquet(pattern)
 
     def ledgers(self) -> DataFrame:
         """Both ledgers, told apart by ``kind``."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerloom.operators.merging import later_copies
 from ledgerloom.scratch import materialize
 from ledgerloom.sources import decoders
 from ledgerloom.sources.decoders import Decoder, decode_statement
@@ -58,6 +59,13 @@ def decode_in_page_runs(
     return DecodedDocuments(words, readable, unreadable)
 
 
+def repeated_uploads(objects: DataFrame) -> DataFrame:
+    """The non-empty objects that have the same bytes as an older one. Only digests are shuffled."""
+    digests = objects.where("length(content) > 0").selectExpr("source_file", "last_modified", "sha2(content, 256) AS digest")
+    copies = later_copies(digests, ["digest"], ["last_modified", "source_file"])
+    return copies.select("source_file", F.col("original.source_file").alias("original_file"), "copies")
+
+
 def _decode_slices(documents: DataFrame, start: Column, stop: Column, decoder: Decoder) -> DataFrame:
     slices = documents.select("source_file", "content", start.cast("int").alias("start"), stop.cast("int").alias("stop"))
     pages = slices.mapInArrow(partial(decoders.decode_batches, decoder=decoder), from_arrow_schema(decoders.PAGES))

@@ -15,7 +15,7 @@ ENTRIES = pa.schema(
         ("source_file", pa.string()),
         ("is_folder", pa.bool_()),
         ("size_bytes", pa.int64()),
-        ("modified_millis", pa.int64()),
+        ("modified_micros", pa.int64()),
     ]
 )
 _ENTRIES_PER_BATCH = 10_000
@@ -40,7 +40,7 @@ def open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool)
         for folder in batch["source_file"].filter(is_folder).to_pylist():
             for info in files.get_file_info(fs.FileSelector(base + folder, recursive=recursive, allow_not_found=True)):
                 if info.type in (fs.FileType.File, fs.FileType.Directory):
-                    values = (info.path.removeprefix(base), not info.is_file, info.size, (info.mtime_ns or 0) // 10**6)
+                    values = (info.path.removeprefix(base), not info.is_file, info.size, (info.mtime_ns or 0) // 1000)
                     entries.append(dict(zip(ENTRIES.names, values)))
                 if len(entries) >= _ENTRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(entries, ENTRIES)

@@ -33,16 +33,21 @@ def list_folder(spark: SparkSession, folder: str, spread_levels: int = 2) -> Dat
     """
     root = Storage(spark, folder).address
     schema = from_arrow_schema(filesystem.ENTRIES)
-    entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS size_bytes, 0L AS modified_millis")
+    entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS size_bytes, 0L AS modified_micros")
     for _ in range(spread_levels):
         entries = entries.mapInArrow(partial(filesystem.open_folders, root=root, recursive=False), schema)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "source_file")
     entries = entries.mapInArrow(partial(filesystem.open_folders, root=root, recursive=True), schema)
     files = entries.where("NOT is_folder").select(
-        "source_file", "size_bytes", F.timestamp_millis("modified_millis").alias("last_modified")
+        "source_file", "size_bytes", F.timestamp_micros("modified_micros").alias("last_modified")
     )
-    listing = require_objects(materialize(files, "listing"), f"The folder {folder}")
-    return listing.withColumn("last_modified_iso", iso_timestamp("last_modified"))
+    return require_objects(materialize(files, "listing"), f"The folder {folder}")
+
+
+def describe_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing as object stores show it: times cut to milliseconds, and repeated as ISO 8601 text."""
+    files = list_folder(spark, folder).withColumn("last_modified", F.timestamp_millis(F.unix_millis("last_modified")))
+    return files.withColumn("last_modified_iso", iso_timestamp("last_modified"))
 
 
 def require_objects(files: DataFrame, subject: str = "The listing") -> DataFrame:

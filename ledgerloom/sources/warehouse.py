@@ -6,12 +6,14 @@ half way leaves the tables as they were, and running readers keep the files they
 """
 
 import json
+import logging
+import threading
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConcurrentWriteError, ConstraintError
@@ -19,7 +21,11 @@ from ledgerloom.schemas import Table
 from ledgerloom.sources.catalog import Catalog, select_nothing
 from ledgerloom.sources.storage import Storage, is_full_address, read_parquet
 
-_MONTH = "year_month"
+logger = logging.getLogger(__name__)
+
+_ROUTE, _MONTH = "route", "year_month"
+# Lets the streams of one application take turns, also where a rename would overwrite.
+_MANIFEST_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,12 @@ class Change:
     """Written but unpublished rows, and the months of the table that they replace (None for all)."""
 
     table: Table
-    parts: tuple[Part, ...]
-    replaces: frozenset[int] | None
+    parts: tuple[Part, ...] = ()
+    replaces: frozenset[int] | None = None
+
+    def as_addition(self) -> "Change":
+        """The same rows, appended to the table."""
+        return replace(self, replaces=frozenset())
 
     def applied_to(self, parts: tuple[Part, ...]) -> tuple[Part, ...]:
         """The table's parts after this change."""
@@ -76,7 +86,8 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
-        self._seen = self._latest()
+        with _MANIFEST_LOCK:
+            self._seen = self._latest()
 
     def create(self, *tables: Table) -> None:
         """Refresh, then create those of ``tables`` that are absent, empty and with their declared schemas."""
@@ -86,7 +97,7 @@ class Warehouse:
             if (stored := self._seen.schemas.get(table.name, declared)) != declared:
                 raise ConstraintError(f"{table.name} is stored as {stored}, but declared as {declared}")
         if absent := [table for table in tables if not self.has(table)]:
-            self.publish(*(Change(table, (), None) for table in absent))
+            self.publish(*(Change(table) for table in absent))
         for table in tables:
             self._expose(table)
 
@@ -110,29 +121,53 @@ class Warehouse:
         """Write rows that are to replace the whole table."""
         folder = self._new_folder(table)
         _conform(rows, table).write.parquet(self._address(folder))
-        return Change(table, (Part(folder),), None)
+        return Change(table, (Part(folder),))
 
     def addition(self, table: Table, rows: DataFrame) -> Change:
         """Write rows that are to be appended to the table."""
-        return replace(self.replacement(table, rows), replaces=frozenset())
+        return self.replacement(table, rows).as_addition()
 
     def month_replacement(self, table: Table, rows: DataFrame, months: Collection[int]) -> Change:
         """Write rows that are to replace the given months. A month without rows ends up empty."""
-        if not months:
-            return Change(table, (), frozenset())
-        folder = self._new_folder(table)
-        by_month = _conform(rows, table).withColumn(_MONTH, F.expr(_month_of(table)))
-        # Rebalancing gives files of even size: it splits a large month and packs small ones together.
-        by_month.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(self._address(folder))
-        names = Storage(self.spark, self._address(folder)).names(f"{_MONTH}=*")
-        parts = tuple(Part(f"{folder}/{name}", int(name.partition("=")[2])) for name in names)
-        if stray := {part.month for part in parts}.difference(months):
-            raise ConstraintError(f"Rows for {table.name} lie in months that are not being replaced: {sorted(stray)}")
-        return Change(table, parts, frozenset(months))
+        return self.replacements({"all": table}, rows, F.lit("all"), {"all": months})["all"]
+
+    def replacements(
+        self,
+        tables: Mapping[str, Table],
+        rows: DataFrame,
+        route: Column,
+        months: Mapping[str, Collection[int]] | None = None,
+    ) -> dict[str, Change]:
+        """Write, in one pass, rows that are to replace several tables of one schema, or some months of each.
+
+        ``route`` gives each row's key in ``tables``. The changes can be published together or apart.
+        """
+        table = next(iter(tables.values()))
+        folder = self._new_folder(*tables.values())
+        routed = _conform(rows.withColumn(_ROUTE, route), table, _ROUTE)
+        if months is None:
+            writer = routed.write.partitionBy(_ROUTE)
+        else:
+            # Rebalancing gives files of even size: it splits a large month and packs small ones together.
+            by_month = routed.withColumn(_MONTH, F.expr(_month_of(table))).hint("rebalance", _ROUTE, _MONTH)
+            writer = by_month.write.partitionBy(_ROUTE, _MONTH)
+        writer.parquet(self._address(folder))
+
+        def change(name: str) -> Change:
+            branch = f"{folder}/{_ROUTE}={name}"
+            written = Storage(self.spark, self._address(branch))
+            if months is None:
+                return Change(tables[name], (Part(branch),) if written.last_name("*") else ())
+            parts = tuple(Part(f"{branch}/{leaf}", int(leaf.partition("=")[2])) for leaf in written.names(f"{_MONTH}=*"))
+            if stray := sorted({part.month for part in parts}.difference(months[name])):
+                raise ConstraintError(f"Rows for {tables[name].name} lie in months that are not replaced: {stray}")
+            return Change(tables[name], parts, frozenset(months[name]))
+
+        return {name: change(name) for name in tables}
 
     def adoption(self, table: Table, path: str) -> Change:
         """Let existing Parquet data become the table's content, without copying or ever changing it."""
-        return Change(table, (Part(Storage(self.spark, path).address),), None)
+        return Change(table, (Part(Storage(self.spark, path).address),))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table and publish it at once. Returns the table as stored."""
@@ -144,22 +179,31 @@ class Warehouse:
         self.store(table, self.read(table).hint("rebalance"))
 
     def publish(self, *changes: Change, marks: Mapping[str, int] | None = None) -> None:
-        """Make all ``changes`` and ``marks`` visible in one step."""
-        latest = self._latest()
-        tables = {change.table.name: change.table for change in changes}
-        if moved := [name for name in tables if latest.tables.get(name) != self._seen.tables.get(name)]:
+        """Make all ``changes`` and ``marks`` visible in one step.
+
+        Raises ``ConcurrentWriteError`` if another job has changed one of the tables since this handle saw it.
+        """
+        with _MANIFEST_LOCK:
+            while not self._try_to_publish(changes, marks or {}):
+                logger.info("Another job published at the same moment; trying again")
+        for change in changes:
+            self._expose(change.table)
+
+    def _try_to_publish(self, changes: tuple[Change, ...], marks: Mapping[str, int]) -> bool:
+        manifest = self._latest()
+        names = sorted({change.table.name for change in changes})
+        if moved := [name for name in names if manifest.tables.get(name) != self._seen.tables.get(name)]:
             raise ConcurrentWriteError(f"Another job has changed {', '.join(moved)}; run this one again")
         for change in changes:
-            latest.tables[change.table.name] = change.applied_to(latest.tables.get(change.table.name, ()))
-            latest.schemas[change.table.name] = change.table.schema.simpleString()
-        latest.marks.update(marks or {})
-        latest.version += 1
-        if not self._manifests.create_text(f"{latest.version:012d}.json", json.dumps(asdict(latest))):
-            raise ConcurrentWriteError("Another job has published at the same moment; run this one again")
-        self._seen.tables.update({name: latest.tables[name] for name in tables})
-        self._seen.marks.update(marks or {})
-        for table in tables.values():
-            self._expose(table)
+            manifest.tables[change.table.name] = change.applied_to(manifest.tables.get(change.table.name, ()))
+            manifest.schemas[change.table.name] = change.table.schema.simpleString()
+        manifest.marks.update(marks)
+        manifest.version += 1
+        if not self._manifests.create_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest))):
+            return False
+        self._seen.tables.update({name: manifest.tables[name] for name in names})
+        self._seen.marks.update(marks)
+        return True
 
     def _expose(self, table: Table) -> None:
         """Point the table's name in the SQL catalog at its current folders."""
@@ -175,8 +219,8 @@ class Warehouse:
         ]
         return reduce(DataFrame.union, scans) if scans else self.spark.sql(select_nothing(table))
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
+    def _new_folder(self, *tables: Table) -> str:
+        return f"{tables[0].layer}/{'-'.join(sorted({table.name for table in tables}))}/{uuid.uuid4().hex}"
 
     def _address(self, folder: str) -> str:
         """Adopted data has a full address. The warehouse's own is relative, so the root can be moved."""
@@ -197,6 +241,13 @@ def _month_of(table: Table) -> str:
     return f"year({table.date_column}) * 100 + month({table.date_column})"
 
 
+def _in_months(table: Table, months: Collection[int]) -> str:
+    """SQL that picks some months. It leads with their range of dates, which Parquet can skip data by."""
+    first, last = ("make_date({}, {}, 1)".format(*divmod(month, 100)) for month in (min(months), max(months)))
+    listed = ", ".join(map(str, sorted(months)))
+    return f"{table.date_column} BETWEEN {first} AND last_day({last}) AND {_month_of(table)} IN ({listed})"
+
+
 def _by_condition(table: Table, parts: tuple[Part, ...], months: Collection[int] | None) -> dict[str, list[str]]:
     """The folders that hold rows of the wanted months, grouped by the filter that picks those rows."""
     groups: dict[str, list[str]] = {}
@@ -204,16 +255,16 @@ def _by_condition(table: Table, parts: tuple[Part, ...], months: Collection[int]
         if part.month is not None:
             condition = "true" if months is None or part.month in months else None
         elif months is None:
-            condition = f"{_month_of(table)} NOT IN ({', '.join(map(str, part.without))})" if part.without else "true"
+            condition = f"NOT ({_in_months(table, part.without)})" if part.without else "true"
         else:
-            wanted = sorted(set(months).difference(part.without))
-            condition = f"{_month_of(table)} IN ({', '.join(map(str, wanted))})" if wanted else None
+            wanted = set(months).difference(part.without)
+            condition = _in_months(table, wanted) if wanted else None
         if condition:
             groups.setdefault(condition, []).append(part.folder)
     return groups
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
+def _conform(rows: DataFrame, table: Table, *extra_columns: str) -> DataFrame:
     """Cast rows to the declared schema. Parquet enforces no NOT NULL, so a null fails the write instead."""
     expressions = []
     for field in table.schema:
@@ -221,4 +272,4 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
         if not field.nullable:
             value = f"coalesce({value}, raise_error('{table.name}.{field.name} may not be null'))"
         expressions.append(f"{value} AS {field.name}")
-    return rows.selectExpr(*expressions)
+    return rows.selectExpr(*expressions, *extra_columns)

@@ -6,42 +6,24 @@ up batch by batch: the first in ``key_holders``, which remembers deleted keys to
 load log. Earlier batches are never replayed.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom import schemas
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.ledgers.replay import judge_requests
 from ledgerloom.operators.merging import keep_last, upsert
 from ledgerloom.operators.skew import lookup
-from ledgerloom.plans.load import log_entries, months_touched, of_kind, offending_rows, read_ledgers
-from ledgerloom.schemas import KINDS, LEDGER_KEY, LEDGERS, LOAD_LOG, REJECTED_ROWS, ROW_KEY
+from ledgerloom.plans.load import log_entries, months_touched, offending_rows, read_ledgers, stage_ledgers
+from ledgerloom.schemas import KEY_HOLDERS, LEDGERS, LOAD_LOG, OWNER, REJECTED_ROWS, ROW_KEY
 from ledgerloom.scratch import materialize
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import publish_batches
 
-KEY_HOLDERS = schemas.Table(
-    "audit",
-    "key_holders",
-    schemas.columns(
-        kind=schemas.TEXT,
-        txn_date=schemas.DATE,
-        category=schemas.TEXT,
-        envelope=schemas.TEXT,
-        amount=schemas.AMOUNT,
-        requested_at=schemas.INSTANT,
-        load_id=schemas.LONG,
-    ),
-    date_column="txn_date",
-)
-
-_FILE = ["kind", "source_file"]
-_TURN = "struct(requested_at, load_id)"
-
 
 def follow_requests(warehouse: Warehouse, requests: DataFrame, rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply a stream of ``requests``, whose parsed ``rows`` are at hand, as if they had come in order.
@@ -52,40 +34,37 @@ def follow_requests(warehouse: Warehouse, requests: DataFrame, rows: DataFrame,
     return publish_batches(requests, warehouse, "loads", tables, partial(_stage_batch, warehouse, rows), every=every)
 
 
-def _stage_batch(warehouse: Warehouse, rows: DataFrame, requests: DataFrame) -> list[Change]:
-    log = warehouse.read(LOAD_LOG)
-    requests = requests.distinct()
-    verdicts = judge_requests(LoadQueue(requests, lookup(rows, requests, "load_id", "left_semi")), applied=log)
-    verdicts = materialize(verdicts, "verdicts")
-    queue = LoadQueue(requests, lookup(rows, verdicts, ["load_id", "kind"], "left_semi"))
+def _stage_batch(warehouse: Warehouse, rows: DataFrame, arrived: DataFrame) -> list[Change]:
+    requests, log = arrived.distinct(), warehouse.read(LOAD_LOG)
+    queue = LoadQueue(requests, materialize(lookup(rows, requests, "load_id", "left_semi"), "batch_rows"))
+    verdicts = materialize(judge_requests(queue, applied=log), "verdicts")
     accepted = verdicts.where("accepted")
-    # Per file, its latest request in the batch, unless a still later one has been applied.
-    reloads = _later_than(keep_last(accepted, _FILE, ["requested_at", "load_id"]), log.where("accepted"), _FILE)
-    reloads = reloads.selectExpr(*_FILE, "load_id AS current_load_id")
-
-    claims = materialize(lookup(queue.last_rows(), accepted, ["load_id", "kind"], "inner"), "claims")
-    months = months_touched(claims, lookup(read_ledgers(warehouse), reloads, _FILE, "left_semi"))
-    holders = warehouse.read(KEY_HOLDERS, frozenset().union(*months.values()))
-    winners = _later_than(keep_last(claims, ROW_KEY, ["requested_at", "load_id"]), holders, list(ROW_KEY))
-    winners = materialize(winners.withColumn("loaded_at", F.col("requested_at")), "winners")
-
-    def stage_ledger(kind: str) -> Change:
-        stored = warehouse.read(LEDGERS[kind], months[kind]).selectExpr("*", "bigint(null) AS load_id")
-        merged = upsert(stored, of_kind(winners, kind), LEDGER_KEY, preserve=["loaded_at"])
-        # An old row stays if its file was not reloaded, and a new one if it comes from that very reload.
-        standing = lookup(merged, of_kind(reloads, kind), "source_file").where("load_id <=> current_load_id")
-        return warehouse.month_replacement(LEDGERS[kind], standing, months[kind])
-
-    return in_parallel(
+    claims, reloads = in_parallel(
+        warehouse.spark,
+        lambda: materialize(lookup(queue.last_rows(), accepted, ["load_id", "kind"], "inner"), "claims"),
+        lambda: _latest_unless_outdone(accepted, log.where("accepted"), OWNER),
+    )
+    months = months_touched(claims, lookup(read_ledgers(warehouse), reloads, OWNER, "left_semi"))
+    winners = _latest_unless_outdone(claims, warehouse.read(KEY_HOLDERS, frozenset().union(*months.values())), ROW_KEY)
+
+    stored = read_ledgers(warehouse, months).selectExpr("*", "bigint(null) AS load_id")
+    merged = upsert(stored, winners.withColumn("loaded_at", F.col("requested_at")), ROW_KEY, preserve=["loaded_at"])
+    # An old row stays if its file was not reloaded, and a new one if it comes from that very reload.
+    standing = lookup(merged, reloads.selectExpr(*OWNER, "load_id AS reload_id"), OWNER).where("load_id <=> reload_id")
+    ledgers, *records = in_parallel(
         warehouse.spark,
-        *(partial(stage_ledger, kind) for kind in KINDS),
+        lambda: stage_ledgers(warehouse, standing, months),
         lambda: warehouse.addition(KEY_HOLDERS, winners),
         lambda: warehouse.addition(LOAD_LOG, log_entries(queue, verdicts, claims)),
-        lambda: warehouse.addition(REJECTED_ROWS, offending_rows(queue, verdicts)),
+        lambda: warehouse.addition(REJECTED_ROWS, offending_rows(warehouse, queue, verdicts)),
     )
+    return [*ledgers.values(), *records]
 
 
-def _later_than(rows: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose request comes after that of every row in ``earlier`` with the same keys."""
-    rivals = lookup(earlier, rows.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.expr(f"max({_TURN}) AS rival"))
-    return rows.join(rivals, keys, "left").where(f"rival IS NULL OR rival < {_TURN}").drop("rival")
+def _latest_unless_outdone(rows: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store, per key, the row of the latest request, unless ``applied`` has the key from a still later one."""
+    turn = "struct(requested_at, load_id)"
+    rivals = lookup(applied, rows.select(*keys).distinct(), keys, "left_semi").groupBy(*keys)
+    latest = keep_last(rows, keys, ["requested_at", "load_id"])
+    compared = latest.join(rivals.agg(F.expr(f"max({turn}) AS rival")), list(keys), "left")
+    return materialize(compared.where(f"rival IS NULL OR rival < {turn}").drop("rival"), "latest")

@@ -15,21 +15,10 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.ledgers.queue import for_each_kind, is_faulty
 from ledgerloom.operators.merging import keep_last
-from ledgerloom.schemas import DATE, KINDS, LONG, TEXT, TOTAL, Table, columns
+from ledgerloom.schemas import DAILY_VOLUMES, KINDS, REQUEST_VOLUMES
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import publish_batches
 
-# Every state that a request's counts have gone through. They only grow, so the largest is the latest.
-REQUEST_VOLUMES = Table(
-    "audit", "request_volumes", columns(load_id=LONG, kind=TEXT, load_date=DATE, row_count=LONG, bad_rows=LONG, amount=TOTAL)
-)
-DAILY_VOLUMES = Table(
-    "audit",
-    "daily_volumes",
-    columns(load_date=DATE, kind=TEXT, row_count=LONG, request_count=LONG, bad_rows=LONG, amount=TOTAL),
-    ("load_date", "kind"),
-)
-
 _REQUEST = ["load_id", "kind"]
 _MEASURES = ("row_count", "request_count", "bad_rows", "amount")
 

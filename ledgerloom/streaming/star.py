@@ -10,19 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.load import of_kind
-from ledgerloom.plans.star import read_dimensions
-from ledgerloom.schemas import DIMENSION_TABLES, FACTS, INSTANT, PERIOD_TOTALS, TEXT, Table, columns
+from ledgerloom.plans.star import read_dimensions, stage_dimensions
+from ledgerloom.schemas import DIMENSION_TABLES, EARLY_SIGHTINGS, FACTS, PERIOD_TOTALS
 from ledgerloom.scratch import materialize
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
-from ledgerloom.star.dimensions import MEMBER, MIN_SIGHTINGS, as_members, as_table, new_members, sightings
+from ledgerloom.star.dimensions import MEMBER, MIN_SIGHTINGS, as_members, new_members, sightings
 from ledgerloom.star.facts import lowest_ids, resolve_ids
 from ledgerloom.star.marts import period_totals
 from ledgerloom.streaming.sink import publish_batches
 
-# The sightings that were among a name's earliest in their ledger when they arrived.
-EARLY_SIGHTINGS = Table("audit", "early_sightings", columns(dimension=TEXT, member_name=TEXT, kind=TEXT, loaded_at=INSTANT))
-
 
 def follow_totals(warehouse: Warehouse, ledgers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``period_totals`` current. The state is one row per period, so it needs no watermark."""
@@ -64,11 +61,12 @@ def _stage_members(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
     both = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
     earliest = materialize(_ranked(both, "is_new"), "earliest_sightings")
     admitted = new_members(_qualified(earliest).select(*MEMBER), as_members(read_dimensions(warehouse)))
-    return in_parallel(
+    remembered, dimensions = in_parallel(
         warehouse.spark,
         lambda: warehouse.addition(EARLY_SIGHTINGS, earliest.where("is_new")),
-        *(partial(warehouse.addition, table, as_table(admitted, name)) for name, table in DIMENSION_TABLES.items()),
+        lambda: stage_dimensions(warehouse, admitted),
     )
+    return [remembered, *(change.as_addition() for change in dimensions.values())]
 
 
 def _ranked(seen: DataFrame, *tie_breaks: str) -> DataFrame:

@@ -105,14 +105,18 @@ def random_tables(seed: int) -> dict[Table, list[dict]]:
     ids = [None, -1, 0, 1, 2, 3, 5, 2**40]
     facts = [row | {f"{name}_id": random.choice(ids) for name in names} for row in random.sample(ledgers, 200)]
     facts += random.choices(facts, k=40)
+    words = [word for key in FILES for number in random.sample(range(1, 90), 30) for word in random_page(random, key, number)]
+    reprints = [word | {"page": word["page"] + 90} for word in words if word["page"] <= 3]
     return {
+        schemas.INBOX_OBJECTS: [
+            {"source_file": key, "last_modified": at(number % 2), "content": b"\xff" * (number % 3)}
+            for number, key in enumerate(FILES)
+        ],
         schemas.STATEMENT_FILES: [
             {"source_file": key, "size_bytes": random.randrange(3), "last_modified": at(-24 * random.choice([298, 299]))}
             for key in [*FILES[1:], "a/unloaded.pdf"]
         ],
-        schemas.STATEMENT_WORDS: [
-            word for key in FILES for number in random.sample(range(1, 90), 30) for word in random_page(random, key, number)
-        ],
+        schemas.STATEMENT_WORDS: words + reprints,
         schemas.LOAD_REQUESTS: requests,
         schemas.PARSED_TXNS: rows,
         **{table: [row for row in ledgers if row["kind"] == kind] for kind, table in LEDGERS.items()},

@@ -125,5 +125,7 @@ def test_overlaps_equal_those_of_comparing_all_pairs(spark, monkeypatch, owners_
         held[f"other {number}"] = set(random.sample(days[8:], 3))
     holdings = spark.createDataFrame([(owner, day) for owner in held for day in held[owner]], "owner string, day date")
     shared = {pair: held[pair[0]] & held[pair[1]] for pair in combinations(sorted(held), 2)}
-    expected = {(*pair, len(items), min(items), max(items)): 1 for pair, items in shared.items() if items}
+    expected = {
+        (a, b, len(items), min(items), max(items), len(held[a]), len(held[b])): 1 for (a, b), items in shared.items() if items
+    }
     assert bag(similarity.overlapping_owners(holdings, "owner", ["day"], "day")) == expected

@@ -11,7 +11,7 @@ from tests.awkward import random_tables, write_dataset
 from tests.comparing import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if name in sql.names()}
-NEED_A_LISTING = ("latest_file_per_folder", "retract_statements")
+NEED_A_LISTING = ("latest_file", "latest_file_per_folder", "retract_statements")
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

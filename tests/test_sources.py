@@ -7,11 +7,11 @@ import pytest
 
 from ledgerloom.errors import EmptyListingError
 from ledgerloom.plans.ingest import store_words
-from ledgerloom.queries.statements import decode_pdf_statements
+from ledgerloom.queries.statements import decode_pdf_statements, unreadable_uploads
 from ledgerloom.schemas import INBOX_OBJECTS, UNREADABLE_FILES
 from ledgerloom.sources.decoders import decode_statement, decode_word_dump
 from ledgerloom.sources.documents import decode_in_page_runs
-from ledgerloom.sources.folders import list_folder, newest_files, read_files
+from ledgerloom.sources.folders import describe_folder, list_folder, newest_files, read_files
 from tests.building import at, frame, page, put_file, word_dump
 from tests.comparing import assert_same_rows, records
 from tests.one_by_one import words_of_objects
@@ -55,7 +55,7 @@ def test_every_file_is_listed_and_read_whatever_its_name(spark, tmp_path):
         put_file(folder, *file.values())
     (folder / "empty" / "folder").mkdir(parents=True)
     assert_same_rows(
-        read_files(list_folder(spark, str(folder)), str(folder)),
+        read_files(describe_folder(spark, str(folder)), str(folder)),
         [file | {"size_bytes": len(file["content"]), "last_modified_iso": file["last_modified"].isoformat()} for file in files],
     )
 
@@ -63,7 +63,7 @@ def test_every_file_is_listed_and_read_whatever_its_name(spark, tmp_path):
 def test_times_are_cut_to_milliseconds_and_ties_go_to_the_smallest_key(spark, tmp_path):
     for key, microsecond in {"a": 999, "b/é": 1999, "b/z": 1000}.items():
         put_file(tmp_path, key, b"", at(0).replace(microsecond=microsecond))
-    (newest,) = records(newest_files(list_folder(spark, str(tmp_path))))
+    (newest,) = records(newest_files(describe_folder(spark, str(tmp_path))))
     assert (newest["source_file"], newest["last_modified_iso"]) == ("b/z", "2025-01-01T00:00:00.001000+00:00")
 
 
@@ -108,7 +108,10 @@ def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark):
 
 
 def test_the_sample_inbox_is_decoded_word_for_word(spark, sample_dir):
-    _, words = words_of_objects(pq.read_table(f"{sample_dir}/inbox_objects.parquet").to_pylist())
+    objects = pq.read_table(f"{sample_dir}/inbox_objects.parquet").to_pylist()
+    readable, words = words_of_objects(objects)
+    unreadable = [file for file in objects if file not in readable]
+    assert_same_rows(unreadable_uploads(spark, sample_dir).drop("reason"), unreadable)
     assert_same_rows(decode_pdf_statements(spark, sample_dir), words)
 
 

@@ -1,18 +1,20 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConstraintError
 from ledgerloom.operators.checks import Between, NotNull, Relationship, Unique, UniqueCombination, run_checks
 from ledgerloom.plans.marts import publish_marts
 from ledgerloom.plans.quality import check_warehouse, quarantine_facts, read_models
 from ledgerloom.plans.star import add_new_members, read_dimensions, read_facts, rebuild_star
+from ledgerloom.queries.quality import quality_violations
 from ledgerloom.schemas import CHECKED_FACTS, DIMENSION_TABLES, FACTS
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.star.expectations import STAR_CHECKS
 from tests.building import entry, fill_ledgers, frame
-from tests.comparing import assert_same_rows, bag
+from tests.comparing import assert_same_rows, bag, run_sql
 
 COLUMNS = ("kind", "day", "payee", "category", "envelope", "amount", "payee_id", "category_id", "envelope_id")
 ROWS = [
@@ -123,6 +125,17 @@ def test_checks_can_be_declared_for_any_table(spark):
     assert {check: check.violations(models).count() for check in expected} == expected
 
 
+def test_offending_values_add_up_to_the_report(spark, sample_dir):
+    values = quality_violations(spark, sample_dir)
+    summed = values.groupBy("model", "check_name", "column_name").agg(F.sum("failures").alias("failures"))
+    assert_same_rows(summed, run_sql(sample_dir, "SELECT * FROM quality_report WHERE NOT passed"))
+    orphans = """
+        SELECT 'stage_' || kind AS model, dimension || '_id' AS column_name, missing_id::TEXT AS value, fact_rows AS failures
+        FROM orphan_fact_ids
+    """
+    assert_same_rows(values.where("check_name = 'relationship'").drop("check_name"), run_sql(sample_dir, orphans))
+
+
 def test_passing_and_quarantined_facts_together_are_the_input(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     warehouse = data.trial_warehouse(*FACTS.values(), *DIMENSION_TABLES.values())

@@ -1,5 +1,6 @@
 """Each stream gets its input in several batches, in no order, and is stopped and restarted between them."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -12,6 +13,7 @@ from ledgerloom.plans.load import read_ledgers
 from ledgerloom.plans.star import read_facts
 from ledgerloom.queries import streams
 from ledgerloom.schemas import (
+    DAILY_VOLUMES,
     DIMENSION_TABLES,
     INBOX_OBJECTS,
     LEDGERS,
@@ -27,11 +29,11 @@ from ledgerloom.schemas import (
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.loads import follow_requests
-from ledgerloom.streaming.monitor import DAILY_VOLUMES, follow_volumes
+from ledgerloom.streaming.monitor import follow_volumes
 from ledgerloom.streaming.star import admitted_members, follow_facts, follow_members, follow_totals
 from ledgerloom.streaming.statements import follow_inbox
 from tests.awkward import random_tables, write_dataset
-from tests.building import entry, fill_ledgers, frame, parsed, request, write_table
+from tests.building import at, entry, fill_ledgers, frame, parsed, request, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, run_sql
 from tests.one_by_one import words_of_objects
 
@@ -72,11 +74,13 @@ def in_thirds(tables, *wanted):
 
 
 def deliver(warehouse, folder: Path, batches, start):
-    """Let the batches arrive one by one, run the stream anew for each, and yield when it has caught up."""
+    """Let the batches arrive in ever older files, run the stream anew for each, and yield when it has caught up."""
     arriving = Dataset(warehouse.spark, str(folder))
     for number, batch in enumerate(batches):
         for table, rows in batch.items():
-            write_table(Path(arriving.path(table)) / f"{number}.parquet", table, rows)
+            path = Path(arriving.path(table)) / f"{number}.parquet"
+            write_table(path, table, rows)
+            os.utime(path, (0, at(-10_000 * number).timestamp()))
         if number == 1:
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 start(FailingAfterPublishing(warehouse.spark, warehouse.root), arriving).awaitTermination()
