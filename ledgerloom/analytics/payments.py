@@ -11,7 +11,7 @@ from ledgerloom.schemas import LEDGER_KEY, TOTAL
 from ledgerloom.scratch import materialize
 
 # Rows that agree in these columns look like the same charge.
-CHARGE = ("payee", "envelope", "amount")
+CHARGE = ("amount", "envelope", "payee")
 _IS_CHARGE = "payee IS NOT NULL AND amount > 0"
 
 

@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = {command: add(command) for command in (ingest, load, retract, star, marts, check, refresh)}
     for job in jobs.values():
         job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-        job.add_argument("--catalog", default="ledgerloom", help="the prefix of its SQL databases (default: %(default)s)")
+        job.add_argument("--catalog", default="ledgerloom", help="its SQL databases' prefix (default: %(default)s)")
     for command in (ingest, retract):
         jobs[command].add_argument("--folder", required=True, help="the folder of statements")
     jobs[ingest].add_argument("--all", action="store_true", help="load every statement, from the oldest to the newest")
@@ -123,8 +123,8 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _show_loads(loads: DataFrame) -> int:
-    counts = loads.groupBy("kind", "accepted").agg(F.count("*").alias("requests"), F.sum("rows_sent").alias("rows_sent"))
-    counts.orderBy("kind", "accepted").show()
+    counts = (F.count("*").alias("requests"), F.sum("rows_sent").alias("rows_sent"))
+    loads.groupBy("kind", "accepted").agg(*counts).orderBy("kind", "accepted").show()
     return int(not loads.where("NOT accepted").isEmpty())
 
 

@@ -56,8 +56,8 @@ def lost_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     dated = is_date(F.col("text"))
     landmarks = materialize(mark_words(words, layout).where(is_marker() | dated), "landmarks")
     dates = landmarks.where(dated).drop("bands")
-    gap = layout.header_gap
-    placed = _join_blocks(dates, blocks_of(landmarks, layout), f"header_top + {gap}D < top AND top <= next_header_top + {gap}D")
+    under_header = f"header_top + {layout.header_gap} < top AND top <= next_header_top + {layout.header_gap}"
+    placed = _join_blocks(dates, blocks_of(landmarks, layout), under_header)
     in_date_column = column_at(F.col("x0"), F.col("bands")).eqNullSafe("date")
     reason = (
         F.when(F.expr("header_top IS NULL"), F.when(F.expr("x0 = line_x0"), "no_header"))

@@ -36,13 +36,14 @@ def forecast_spending(expense: DataFrame, cutoff: date, horizon: int = 3, min_mo
         .withColumn("month", month_index("month_start") - month_index(F.lit(cutoff)))
         .groupBy("category")
         .agg(
-            F.expr("sort_array(collect_list(struct(month, double(amount) AS amount)) FILTER (WHERE month < 0)) AS past"),
+            F.expr("sort_array(collect_list(struct(month, amount)) FILTER (WHERE month < 0)) AS past"),
             F.expr("map_from_entries(collect_list(struct(month, amount)) FILTER (WHERE month >= 0)) AS actual"),
             F.expr("double(sum(if(month BETWEEN -12 AND -1, amount, 0))) / 12 AS baseline"),
         )
         .where(F.size("past") >= min_months)
     )
-    return series.select("*", F.posexplode(extend("past.month", "past.amount")).alias("month", "forecast")).select(
+    extended = extend("past.month", F.col("past.amount").cast("array<double>"))
+    return series.select("*", F.posexplode(extended).alias("month", "forecast")).select(
         "category",
         F.add_months(F.lit(cutoff), "month").alias("month_start"),
         F.expr("coalesce(try_element_at(actual, month), 0)").cast(TOTAL).alias("actual_amount"),

@@ -51,7 +51,8 @@ def recover_transactions(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     printed = rows_of_marked(repaired, layout)
     return (
         with_typed_values(carry_sections(printed, page_chunks(printed)))
-        .where(F.expr("txn_date IS NOT NULL AND amount IS NOT NULL") & F.coalesce(F.col("kind").isin(*KINDS), F.lit(True)))
+        .dropna(subset=["txn_date", "amount"])
+        .where(F.col("kind").isNull() | F.col("kind").isin(*KINDS))
         .select(*PAGE, "word_seq", "kind", "txn_date", "payee", "category", "description", "envelope", "amount")
     )
 
@@ -100,5 +101,10 @@ def _stand_in_headers(fitted: DataFrame, layout: Layout) -> DataFrame:
     tops = f"array_append(transform(title_tops, title_top -> title_top + 0.01), top - {layout.header_gap} - 1)"
     labels = "transform(template, label -> struct(date_x0 + label.distance AS x0, label.column_name AS column_name))"
     return fitted.selectExpr(
-        *PAGE, "0 AS word_seq", "true AS is_header", "false AS is_total", f"{labels} AS labels", f"explode({tops}) AS top"
+        *PAGE,
+        "0 AS word_seq",
+        "true AS is_header",
+        "false AS is_total",
+        f"{labels} AS labels",
+        f"explode({tops}) AS top",
     ).withColumns({"line_key": line_key(), "bands": bands_of(F.col("labels"))})

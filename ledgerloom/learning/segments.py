@@ -35,15 +35,17 @@ def common_categories(expense: DataFrame, min_percent: int) -> list[str]:
 
 def spending_profiles(expense: DataFrame, classes: list[str], min_rows: int) -> DataFrame:
     """For each envelope with at least ``min_rows`` rows, the share of them in each class and in none."""
-    position = F.array_position(F.lit(classes).cast("array<string>"), primary_category())
-    shares = f"transform(array_append(sequence(1, {len(classes)}, 1), 0), class -> coalesce(counts[class], 0) / row_count)"
+    # Classes are numbered from 1, and 0 stands for all other categories.
+    number = F.array_position(F.lit(classes).cast("array<string>"), primary_category())
+    shares = ", ".join(f"coalesce(counts[{place}], 0) / row_count" for place in (*range(1, len(classes) + 1), 0))
+    counts = F.map_from_entries(F.collect_list(F.struct("number", "count")))
     return (
-        expense.groupBy("envelope", position.cast("int").alias("class"))
+        expense.groupBy("envelope", number.alias("number"))
         .count()
         .groupBy("envelope")
-        .agg(F.sum("count").alias("row_count"), F.expr("map_from_entries(collect_list(struct(class, count))) AS counts"))
+        .agg(F.sum("count").alias("row_count"), counts.alias("counts"))
         .where(F.col("row_count") >= min_rows)
-        .select("envelope", "row_count", F.expr(shares if classes else "array(1D)").alias("profile"))
+        .selectExpr("envelope", "row_count", f"array({shares}) AS profile")
     )
 
 
@@ -61,6 +63,7 @@ def segment_accounts(
         own_segment = F.array_position(F.lit(different).cast("array<array<double>>"), F.col("profile")) - 1
         return Segmentation(classes, profiles.withColumn("segment", own_segment.cast("int")))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    fits = (partial(KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100).fit, points) for seed in range(starts))
-    model = min(in_parallel(expense.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+    attempts = (KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100) for seed in range(starts))
+    models = in_parallel(expense.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return Segmentation(classes, model.transform(points).drop("features"))

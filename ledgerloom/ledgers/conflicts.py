@@ -7,7 +7,7 @@ from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.operators.components import with_components, with_group_summary
 from ledgerloom.operators.similarity import overlapping_owners
 from ledgerloom.operators.skew import lookup
-from ledgerloom.schemas import ROW_KEY, TOTAL
+from ledgerloom.schemas import MATCH_KEY, ROW_KEY, TOTAL
 from ledgerloom.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def merged_purchases(queue: LoadQueue) -> DataFrame:
 
 def overlapping_statements(queue: LoadQueue) -> DataFrame:
     """The pairs of queued files that share ledger keys, with how many they share and how many each has."""
-    pairs = overlapping_owners(_keys_held(queue), "source_file", ROW_KEY, "txn_date")
+    pairs = overlapping_owners(_keys_held(queue), "source_file", MATCH_KEY, "txn_date")
     return pairs.toDF("file_a", "file_b", "shared_keys", "first_date", "last_date", "keys_a", "keys_b")
 
 
@@ -35,8 +35,8 @@ def statement_groups(queue: LoadQueue) -> DataFrame:
     """Each queued file's family: all files that chains of shared keys tie it to, named by the smallest."""
     held = _keys_held(queue)
     # Linking a key's holders to one of them connects them as well as linking all their pairs would.
-    shared = held.groupBy(*ROW_KEY).agg(F.min("source_file").alias("first_holder"), F.count("*").alias("holders"))
-    links = lookup(held, shared.where("holders > 1"), ROW_KEY, "inner").select("source_file", "first_holder")
+    shared = held.groupBy(*MATCH_KEY).agg(F.min("source_file").alias("first_holder"), F.count("*").alias("holders"))
+    links = lookup(held, shared.where("holders > 1"), MATCH_KEY, "inner").select("source_file", "first_holder")
     files = with_components(queue.requests.select("source_file").distinct(), "source_file", links)
     return with_group_summary(files, family=F.min("source_file"), family_size=F.count("*"))
 

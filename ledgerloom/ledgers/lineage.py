@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.ledgers.queue import for_each_kind, is_faulty
+from ledgerloom.ledgers.queue import for_each_kind, is_faulty, with_filled_key
 from ledgerloom.operators.skew import lookup
-from ledgerloom.schemas import ROW_KEY
+from ledgerloom.schemas import MATCH_KEY, ROW_KEY
 
 
 def statement_status(files: DataFrame, ledgers: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def statement_status(files: DataFrame, ledgers: DataFrame) -> DataFrame:
 def ledger_agreement(statements: DataFrame, transactions: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Per statement and kind, where its keys are stored and how many rows it owns but no longer contains."""
     statement = ["source_file", "kind"]
-    keys = transactions.where(~is_faulty()).fillna("", ["category", "envelope"]).select("source_file", *ROW_KEY).distinct()
+    keys = with_filled_key(transactions.where(~is_faulty())).select("source_file", *ROW_KEY).distinct()
     found = (
-        lookup(keys, ledgers.select(*ROW_KEY, F.col("source_file").alias("owner")), ROW_KEY)
+        lookup(keys, ledgers.select(*ROW_KEY, F.col("source_file").alias("owner")), MATCH_KEY)
         .groupBy(*statement)
         .agg(
             F.expr("count_if(owner = source_file) AS owned_keys"),

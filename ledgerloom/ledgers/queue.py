@@ -25,6 +25,11 @@ def is_faulty() -> Column:
     return F.expr(" OR ".join(FAULTS.values()))
 
 
+def with_filled_key(rows: DataFrame) -> DataFrame:
+    """Put '' for a missing category or envelope, as both are part of the ledger key."""
+    return rows.fillna("", ["category", "envelope"])
+
+
 def for_each_kind(rows: DataFrame) -> DataFrame:
     """Each row once per ledger."""
     return rows.withColumn("kind", F.explode(F.lit(list(KINDS))))
@@ -45,8 +50,8 @@ class LoadQueue:
         return cls(requests, transactions, link="source_file")
 
     def ledger_rows(self) -> DataFrame:
-        """The rows meant for a ledger. A missing category or envelope becomes '', as both are part of the key."""
-        return self.rows.where(F.col("kind").isin(*KINDS)).fillna("", ["category", "envelope"])
+        """The rows meant for a ledger."""
+        return with_filled_key(self.rows.where(F.col("kind").isin(*KINDS)))
 
     def sound_rows(self) -> DataFrame:
         """The ledger rows that break no constraint."""

@@ -15,7 +15,7 @@ from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, for_each_kind, is
 from ledgerloom.operators.merging import side_by_side
 from ledgerloom.operators.ordering import next_value, row_number, with_position, with_running
 from ledgerloom.operators.skew import lookup
-from ledgerloom.schemas import OWNER, ROW_HISTORY, ROW_KEY, ROW_VALUES
+from ledgerloom.schemas import MATCH_KEY, OWNER, ROW_HISTORY, ROW_KEY, ROW_VALUES
 from ledgerloom.scratch import materialize
 from ledgerloom.session import in_parallel
 
@@ -75,8 +75,8 @@ def row_transitions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     """Per stored or claimed key, its values before the loads (``old``) and after them (``new``), or null."""
     runs = plan.claims.drop("load_id").withColumn("reborn_at", F.lit(None).cast("timestamp"))
     if plan.chunk is not None:
-        runs = _join_runs(runs, [*ROW_KEY, plan.chunk])
-    both = side_by_side(plan.with_reload(ledgers), _join_runs(runs, list(ROW_KEY)), ROW_KEY)
+        runs = _join_runs(runs, [*MATCH_KEY, plan.chunk])
+    both = side_by_side(plan.with_reload(ledgers), _join_runs(runs, list(MATCH_KEY)), MATCH_KEY)
 
     stored_row = f"struct({', '.join(f'stored.{name}' for name in ROW_VALUES)})"
     # The first claim finds the stored row, and keeps its time, unless a reload has deleted it by then.
@@ -114,7 +114,8 @@ def row_versions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     """Every version of every row, starting from the stored ones, with when and why it ended."""
     stored = plan.with_reload(ledgers).withColumnRenamed("loaded_at", "requested_at").withColumn("step", F.lit(-1))
     versions = plan.claims.unionByName(stored, allowMissingColumns=True)
-    ordered = with_running(versions, ROW_KEY, ["step"], plan.chunk, version_no=row_number(), heir=next_value(_moment()))
+    running = {"version_no": row_number(), "heir": next_value(_moment())}
+    ordered = with_running(versions, MATCH_KEY, ["step"], plan.chunk, **running)
     end = F.least("heir", "reload")
     return ordered.withColumns(
         {
@@ -131,7 +132,7 @@ def lost_claims(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     columns = ["source_file", *ROW_KEY, "payee", "description"]
     standing = [rows.where("reload IS NULL").select(*columns) for rows in (plan.claims, plan.with_reload(ledgers))]
     dropped = plan.claims.groupBy(*ROW_KEY).agg(F.expr("max_by(reload IS NOT NULL, step) AS gone")).where("gone")
-    return lookup(DataFrame.union(*standing), dropped, ROW_KEY, "left_semi").select(*columns)
+    return lookup(DataFrame.union(*standing), dropped, MATCH_KEY, "left_semi").select(*columns)
 
 
 def _moment() -> Column:

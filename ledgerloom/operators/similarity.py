@@ -39,55 +39,61 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 
 
 def overlapping_owners(holdings: DataFrame, owner: str, item: Sequence[str], date: str) -> DataFrame:
-    """Per pair of owners, ``owner_a`` < ``owner_b``, the number and dates of shared items, and their own numbers.
+    """Per pair of owners that share items: how many, their range of dates, and how many items each has.
 
-    ``holdings`` is a stored table of distinct (owner, item). Items that have exactly the same owners are
-    first merged into one bundle, recognised by a 192-bit fingerprint of those owners. Many copies of
-    one document thus yield each of their pairs once, which is the size of the answer, and not once
-    per item. The pairs of a bundle with many owners are shared among tasks in square tiles.
+    ``holdings`` is a stored table of distinct (owner, item). Owners are not paired item by item. Items
+    with exactly the same owners are first merged into one bundle, so that many copies of one document
+    yield each of their pairs once, which is the size of the answer.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), owner)) for seed in range(3)))
-    bundles = (
-        holdings.groupBy(*item)
-        .agg(F.count("*").alias("owners"), fingerprint.alias("bundle"))
-        .where("owners > 1")
-        .groupBy("bundle", "owners")
-        .agg(
-            F.min(F.struct(*item)).alias("example"),
-            F.struct(F.count("*").alias("items"), F.min(date).alias("first"), F.max(date).alias("last")).alias("shared"),
-        )
-        .select("example.*", "bundle", "shared", F.ceil(F.col("owners") / OWNERS_PER_TILE).alias("strips"))
-    )
     sizes = holdings.groupBy(owner).agg(F.count("*").alias("size"))
-    members = lookup(lookup(holdings, bundles, item, "inner"), sizes, owner, "inner").select(
-        "bundle",
-        "shared",
-        "strips",
-        F.pmod(F.xxhash64(owner), F.col("strips")).alias("strip"),
-        F.struct(owner, "size").alias("member"),
+    bundled = lookup(holdings, _bundles(holdings, owner, item, date), item, "inner")
+    members = lookup(bundled, sizes, owner, "inner").selectExpr(
+        "bundle", "shared", "owners", f"struct({owner} AS name, size) AS member"
     )
     return (
         _pairs_by_tile(materialize(members, "bundle_members"))
-        .selectExpr(f"a.{owner} AS owner_a", f"b.{owner} AS owner_b", "a.size AS size_a", "b.size AS size_b", "shared.*")
-        .groupBy("owner_a", "owner_b")
+        .groupBy(F.col("a.name").alias("owner_a"), F.col("b.name").alias("owner_b"))
         .agg(
-            F.sum("items").alias("shared_items"),
-            F.min("first").alias("first_date"),
-            F.max("last").alias("last_date"),
-            F.max("size_a").alias("items_a"),
-            F.max("size_b").alias("items_b"),
+            F.sum("shared.items").alias("shared_items"),
+            F.min("shared.first").alias("first_date"),
+            F.max("shared.last").alias("last_date"),
+            F.max("a.size").alias("items_a"),
+            F.max("b.size").alias("items_b"),
         )
     )
 
 
+def _bundles(holdings: DataFrame, owner: str, item: Sequence[str], date: str) -> DataFrame:
+    """One item for each set of several owners, with a summary of all the items that it stands for.
+
+    A set is known by a 192-bit fingerprint, so the owners of a common item are never gathered in a list.
+    """
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), owner)) for seed in range(3)))
+    summary = F.struct(F.count("*").alias("items"), F.min(date).alias("first"), F.max(date).alias("last"))
+    return (
+        holdings.groupBy(*item)
+        .agg(F.count("*").alias("owners"), fingerprint.alias("bundle"))
+        .where("owners > 1")
+        .groupBy("bundle", "owners")
+        .agg(F.min(F.struct(*item)).alias("example"), summary.alias("shared"))
+        .select("example.*", "bundle", "owners", "shared")
+    )
+
+
 def _pairs_by_tile(members: DataFrame) -> DataFrame:
-    """Each two members of a bundle as ``a`` < ``b``. They meet in the one tile where their strips cross."""
+    """Each two members of a bundle, as ``a`` < ``b``.
+
+    A bundle's members are dealt into strips, and two of them meet in the one tile where their strips
+    cross. The tiles of a large bundle go to different tasks.
+    """
+    strips = f"ceil(owners / {OWNERS_PER_TILE})"
+    dealt = members.withColumn("strip", F.expr(f"pmod(xxhash64(member.name), {strips})"))
+    across = ("strip AS row", f"explode(sequence(strip, {strips} - 1)) AS column")
+    down = ("strip AS column", "explode(sequence(0, strip)) AS row")
     tile = ["bundle", "row", "column"]
-    rows = members.selectExpr("bundle", "shared", "member AS one", "strip AS row", "explode(sequence(strip, strips - 1)) AS column")
-    columns = members.selectExpr("bundle", "member AS other", "strip AS column", "explode(sequence(0, strip)) AS row")
     return (
-        spread(rows, *tile)
-        .join(spread(columns, *tile), tile)
+        spread(dealt.selectExpr("bundle", "shared", "member AS one", *across), *tile)
+        .join(spread(dealt.selectExpr("bundle", "member AS other", *down), *tile), tile)
         .where("row < column OR one < other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared")
     )

@@ -18,6 +18,7 @@ from ledgerloom.schemas import (
     KINDS,
     LEDGERS,
     LOAD_LOG,
+    MATCH_KEY,
     OWNER,
     REJECTED_ROWS,
     RETRACTIONS,
@@ -76,8 +77,8 @@ def plan_pending(warehouse: Warehouse, queue: LoadQueue) -> tuple[LoadPlan, Mont
     """
     warehouse.create(*LEDGERS.values(), LOAD_LOG, REJECTED_ROWS)
     plan = plan_loads(queue, warehouse.read(LOAD_LOG) if queue.link == "load_id" else None)
-    reloaded = lookup(read_ledgers(warehouse), plan.verdicts.where("accepted").select(*OWNER).distinct(), OWNER, "left_semi")
-    return plan, months_touched(plan.claims, reloaded)
+    reloaded_files = plan.verdicts.where("accepted").select(*OWNER).distinct()
+    return plan, months_touched(plan.claims, lookup(read_ledgers(warehouse), reloaded_files, OWNER, "inner"))
 
 
 def log_entries(queue: LoadQueue, verdicts: DataFrame, claims: DataFrame) -> DataFrame:
@@ -126,6 +127,9 @@ def apply_loads(warehouse: Warehouse, queue: LoadQueue, *along_with: Change) ->
     A request with a faulty row is rejected for that ledger, and the row goes to ``rejected_rows``. Any
     other request replaces its file's rows and takes over the keys it holds. Both ledgers, their log
     entries and the changes ``along_with`` them are published in one step.
+
+    Pending requests are applied on top of those of earlier runs. Where a request can turn up after later
+    ones have been applied, ``streaming.loads.follow_requests`` gives it its proper place.
     """
     staged = stage_loads(warehouse, queue)
     warehouse.publish(*(change for load in staged.values() for change in load.changes), *along_with)
@@ -141,9 +145,9 @@ def merge_rows(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
 
     def stage_merged() -> list[Change]:
         rows = queue.with_requests(queue.sound_rows())
-        winners = keep_last(rows, ROW_KEY, [*REQUEST_ORDER, "seq"], loaded_at=F.min("requested_at"))
+        winners = keep_last(rows, MATCH_KEY, [*REQUEST_ORDER, "seq"], loaded_at=F.min("requested_at"))
         months = months_touched(rows)
-        merged = upsert(read_ledgers(warehouse, months), winners, ROW_KEY, preserve=["loaded_at"])
+        merged = upsert(read_ledgers(warehouse, months), winners, MATCH_KEY, preserve=["loaded_at"])
         return list(stage_ledgers(warehouse, merged, months).values())
 
     ledgers, quarantine = in_parallel(
@@ -165,7 +169,8 @@ def retract_unlisted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     def stage_remaining() -> dict[str, Change]:
         months = months_touched(unlisted)
-        return stage_ledgers(warehouse, lookup(read_ledgers(warehouse, months), listed, "source_file", "left_semi"), months)
+        remaining = lookup(read_ledgers(warehouse, months), listed, "source_file", "left_semi")
+        return stage_ledgers(warehouse, remaining, months)
 
     deleted = unlisted.groupBy(*OWNER).agg(F.sum("count").alias("rows_deleted"))
     ledgers, report = in_parallel(warehouse.spark, stage_remaining, lambda: warehouse.addition(RETRACTIONS, deleted))

@@ -22,7 +22,8 @@ def publish_marts(warehouse: Warehouse) -> dict[str, str]:
         raise ValueError("Views need a warehouse that was opened with a catalog name")
     warehouse.create(*FACTS.values())
     facts = {kind: catalog.name_of(table.layer, table.name) for kind, table in FACTS.items()}
-    return {mart.name: catalog.publish_view("marts", mart.name, mart.sql.format(facts=facts[mart.kind])) for mart in MARTS}
+    queries = {mart.name: mart.sql.format(facts=facts[mart.kind]) for mart in MARTS}
+    return {name: catalog.publish_view("marts", name, query) for name, query in queries.items()}
 
 
 def store_totals(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.operators.checks import Check, run_checks
 from ledgerloom.plans.star import read_dimensions, read_facts
-from ledgerloom.schemas import CHECKED_FACTS, DIMENSION_TABLES, FACTS, LEDGERS, QUALITY_REPORT, QUARANTINED_FACTS
+from ledgerloom.schemas import CHECKED_FACTS, FACTS, LEDGERS, QUALITY_REPORT, QUARANTINED_FACTS, STAR_TABLES
 from ledgerloom.scratch import materialize, temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Warehouse
@@ -18,8 +18,6 @@ from ledgerloom.star.marts import MARTS
 
 logger = logging.getLogger(__name__)
 
-STAR_TABLES = (*DIMENSION_TABLES.values(), *FACTS.values())
-
 
 @dataclass(frozen=True)
 class QualityReport:

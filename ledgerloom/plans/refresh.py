@@ -23,7 +23,9 @@ class RefreshReport:
     quality: QualityReport
 
 
-def refresh_all(warehouse: Warehouse, files: DataFrame, words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> RefreshReport:
+def refresh_all(
+    warehouse: Warehouse, files: DataFrame, words: DataFrame, layout: Layout = DEFAULT_LAYOUT
+) -> RefreshReport:
     """Extract and load every listed statement that has words, rebuild the star, publish the marts, check them.
 
     Every stage publishes in one step and gives the same rows when repeated, so the remedy for a stop in

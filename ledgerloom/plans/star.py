@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.merging import delete_insert, require_unique_keys
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans.load import months_touched, of_kind, read_ledgers
-from ledgerloom.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_COLUMNS, FACTS, KINDS, LEDGERS
+from ledgerloom.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_COLUMNS, FACTS, KINDS, LEDGERS, STAR_TABLES
 from ledgerloom.scratch import temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
@@ -49,7 +49,7 @@ def rebuild_star(warehouse: Warehouse, kinds: Sequence[str] = KINDS, verify_keys
     any other kind are emptied: no reader ever sees new dimensions with old facts. With ``verify_keys``,
     a repeated ledger key or dimension id fails the job before it publishes.
     """
-    warehouse.create(*LEDGERS.values(), *DIMENSION_TABLES.values(), *FACTS.values())
+    warehouse.create(*LEDGERS.values(), *STAR_TABLES)
     ledgers = read_ledgers(warehouse)
     with temporary_tables(warehouse.spark):
         staged = stage_dimensions(warehouse, numbered_members(member_names(ledgers)))
@@ -87,7 +87,7 @@ def update_facts(warehouse: Warehouse, kind: str, loaded_since: datetime) -> Dat
     Stored facts that equal a new one in all five columns are deleted first. Only the months of the new
     facts are rewritten. Returns the table as stored.
     """
-    warehouse.create(*LEDGERS.values(), *DIMENSION_TABLES.values(), *FACTS.values())
+    warehouse.create(*LEDGERS.values(), *STAR_TABLES)
     recent = of_kind(read_ledgers(warehouse), kind).where(F.col("loaded_at") >= loaded_since)
     table, months = FACTS[kind], months_touched(recent)[kind]
     batch = resolve_ids(recent, lowest_ids(read_dimensions(warehouse)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.checks import offending_values
-from ledgerloom.plans.quality import STAR_TABLES, check_warehouse, quarantine_facts, read_models
+from ledgerloom.plans.quality import check_warehouse, quarantine_facts, read_models
+from ledgerloom.schemas import STAR_TABLES
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.star import audit
 from ledgerloom.star.expectations import STAR_CHECKS

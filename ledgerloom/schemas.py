@@ -10,6 +10,9 @@ DIMENSIONS = ("payee", "category", "envelope")
 LEDGER_KEY = ("txn_date", "category", "envelope", "amount")
 # Frames that hold both ledgers tell them apart by ``kind``.
 ROW_KEY = ("kind", *LEDGER_KEY)
+# The same key for joins and windows. Spark sorts much faster when the first column tells most rows apart.
+MATCH_KEY = ROW_KEY[::-1]
+# The file that a ledger row belongs to.
 OWNER = ("kind", "source_file")
 ROW_VALUES = ("payee", "description", "source_file", "loaded_at")
 
@@ -104,6 +107,7 @@ DIMENSION_TABLES = {
     for name in DIMENSIONS
 }
 FACTS = {kind: Table("stage", f"stage_{kind}", columns(tuple(_IDS), **_FACT), date_column="txn_date") for kind in KINDS}
+STAR_TABLES = (*DIMENSION_TABLES.values(), *FACTS.values())
 CHECKED_FACTS = Table("stage", "checked_facts", columns(tuple(_IDS), kind=TEXT, **_FACT))
 PERIOD_TOTALS = Table("marts", "period_totals", _PERIOD_TOTALS, ("mart", "period_start"), "period_start")
 

@@ -7,16 +7,15 @@ gives the optimiser a true size on which to base its choice of join.
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.storage import Storage, read_parquet
+from ledgerloom.sources.storage import ScratchFolder, read_parquet
 
-_tables_to_remove: ContextVar[list[str] | None] = ContextVar("tables_to_remove", default=None)
+_tables_to_remove: ContextVar[list[ScratchFolder] | None] = ContextVar("tables_to_remove", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,29 +32,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}_{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """A place in the shared folder that nothing has used yet."""
+    return ScratchFolder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a new intermediate table, and return that table."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder.address)
     if (made := _tables_to_remove.get()) is not None:
         made.append(folder)
-    return read_parquet(spark, rows.schema, folder)
+    return read_parquet(spark, rows.schema, folder.address)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the intermediate tables that ``materialize`` made inside it."""
-    made: list[str] = []
+    made: list[ScratchFolder] = []
     token = _tables_to_remove.set(made)
     try:
         yield
     finally:
         _tables_to_remove.reset(token)
         for folder in made:
-            Storage(spark, folder).remove_folder()
+            folder.remove()

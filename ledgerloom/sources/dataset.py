@@ -51,7 +51,7 @@ class Dataset:
 
     def trial_warehouse(self, *tables: Table, with_catalog: bool = False) -> Warehouse:
         """A new warehouse in the shared folder that starts out with the given tables of this data set."""
-        root = new_folder(self.spark, "warehouse")
+        root = new_folder(self.spark, "warehouse").address
         warehouse = Warehouse(self.spark, root, root.rpartition("/")[2] if with_catalog else None)
         if tables:
             warehouse.publish(*(warehouse.adoption(table, self.path(table)) for table in tables))

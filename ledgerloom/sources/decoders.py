@@ -31,15 +31,10 @@ _PAGES_PER_BATCH = 256
 def decode_word_dump(content: bytes, wanted: slice) -> tuple[int, list[list[Word]]]:
     """Read UTF-8 JSON of the form ``{"pages": [{"words": [{"text": ..., "x0": ..., "top": ...}]}]}``."""
     try:
-        dump = json.loads(content.decode(), parse_int=float, parse_constant=_refuse_constant)
-        pages = [[(word["text"], word["x0"], word["top"]) for word in _array(page["words"])] for page in _array(dump["pages"])]
+        pages = _array(json.loads(content.decode(), parse_int=float, parse_constant=_refuse_constant)["pages"])
+        return len(pages), [[_word(word) for word in _array(page["words"])] for page in pages[wanted]]
     except (KeyError, TypeError, RecursionError) as error:
         raise ValueError(f"not a word dump: {error!r}") from error
-    for words in pages:
-        for text, x0, top in words:
-            if not (type(text) is str and type(x0) is type(top) is float and math.isfinite(x0) and math.isfinite(top)):
-                raise ValueError("not a word dump: a word needs a text and two finite coordinates")
-    return len(pages), pages[wanted]
 
 
 def decode_pdf(content: bytes, wanted: slice) -> tuple[int, list[list[Word]]]:
@@ -105,5 +100,12 @@ def _array(value: object) -> list:
     return value
 
 
+def _word(word: dict) -> Word:
+    text, x0, top = word["text"], word["x0"], word["top"]
+    if not (type(text) is str and type(x0) is type(top) is float and math.isfinite(x0) and math.isfinite(top)):
+        raise TypeError("a word needs a text and two finite coordinates")
+    return text, x0, top
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.operators.merging import later_copies
+from ledgerloom.operators.skew import lookup
 from ledgerloom.scratch import materialize
 from ledgerloom.sources import decoders
 from ledgerloom.sources.decoders import Decoder, decode_statement
@@ -48,26 +49,26 @@ def decode_in_page_runs(
 
     run_length = F.greatest(F.lit(pages_per_run), F.ceil(F.col("page_count") / cores).cast("int"))
     runs = (
-        documents.join(long_documents, "source_file")
+        documents.join(materialize(long_documents, "long_documents"), "source_file")
         .withColumn("start", F.explode(F.sequence(F.lit(pages_per_run), F.col("page_count") - 1, run_length)))
         .repartition(4 * cores, "source_file", "start")
     )
     found = _sort_out(opening.union(_decode_slices(runs, F.col("start"), F.col("start") + run_length, decoder)))
     # A document with one damaged run is unreadable as a whole.
-    unreadable = found.unreadable.groupBy("source_file").agg(F.min("reason").alias("reason"))
-    words, readable = (rows.join(found.unreadable, "source_file", "left_anti") for rows in (found.words, found.readable))
+    unreadable = materialize(found.unreadable.groupBy("source_file").agg(F.min("reason").alias("reason")), "unreadable")
+    words, readable = (lookup(rows, unreadable, "source_file", "left_anti") for rows in (found.words, found.readable))
     return DecodedDocuments(words, readable, unreadable)
 
 
 def repeated_uploads(objects: DataFrame) -> DataFrame:
     """The non-empty objects that have the same bytes as an older one. Only digests are shuffled."""
-    digests = objects.where("length(content) > 0").selectExpr("source_file", "last_modified", "sha2(content, 256) AS digest")
+    digests = objects.where("length(content) > 0").withColumn("digest", F.sha2("content", 256)).drop("content")
     copies = later_copies(digests, ["digest"], ["last_modified", "source_file"])
     return copies.select("source_file", F.col("original.source_file").alias("original_file"), "copies")
 
 
 def _decode_slices(documents: DataFrame, start: Column, stop: Column, decoder: Decoder) -> DataFrame:
-    slices = documents.select("source_file", "content", start.cast("int").alias("start"), stop.cast("int").alias("stop"))
+    slices = documents.select("source_file", "content", start.alias("start"), stop.cast("int").alias("stop"))
     pages = slices.mapInArrow(partial(decoders.decode_batches, decoder=decoder), from_arrow_schema(decoders.PAGES))
     return materialize(pages, "pages")
 

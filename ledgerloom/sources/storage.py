@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,12 +65,20 @@ class Storage:
             stream.close()
         if not self._files.exists(target) and self._files.rename(draft, target):
             return True
-        self._files.delete(draft, False)
+        if not self._files.exists(target):
+            raise OSError(f"Could not create {name} in {self.address}")
         return False
 
-    def remove_folder(self) -> None:
-        """Remove the folder. Only for intermediate tables that the running job wrote itself."""
-        self._files.delete(self._folder, True)
-
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._path(f"{literal_path(self.address)}/{pattern}")) or []
+
+
+class ScratchFolder(Storage):
+    """A folder under a fresh random name. Nothing else can lie in it, so it alone may be removed again."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}_{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove what has been written to the folder."""
+        self._files.delete(self._folder, True)

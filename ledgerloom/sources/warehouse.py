@@ -152,18 +152,10 @@ class Warehouse:
             by_month = routed.withColumn(_MONTH, F.expr(_month_of(table))).hint("rebalance", _ROUTE, _MONTH)
             writer = by_month.write.partitionBy(_ROUTE, _MONTH)
         writer.parquet(self._address(folder))
-
-        def change(name: str) -> Change:
-            branch = f"{folder}/{_ROUTE}={name}"
-            written = Storage(self.spark, self._address(branch))
-            if months is None:
-                return Change(tables[name], (Part(branch),) if written.last_name("*") else ())
-            parts = tuple(Part(f"{branch}/{leaf}", int(leaf.partition("=")[2])) for leaf in written.names(f"{_MONTH}=*"))
-            if stray := sorted({part.month for part in parts}.difference(months[name])):
-                raise ConstraintError(f"Rows for {tables[name].name} lie in months that are not replaced: {stray}")
-            return Change(tables[name], parts, frozenset(months[name]))
-
-        return {name: change(name) for name in tables}
+        return {
+            name: self._found_change(tables[name], f"{folder}/{_ROUTE}={name}", months and months[name])
+            for name in tables
+        }
 
     def adoption(self, table: Table, path: str) -> Change:
         """Let existing Parquet data become the table's content, without copying or ever changing it."""
@@ -189,6 +181,16 @@ class Warehouse:
         for change in changes:
             self._expose(change.table)
 
+    def _found_change(self, table: Table, folder: str, months: Collection[int] | None) -> Change:
+        """The change that a partitioned write has left in ``folder``, which is absent if it got no rows."""
+        written = Storage(self.spark, self._address(folder))
+        if months is None:
+            return Change(table, (Part(folder),) if written.last_name("*") else ())
+        found = [int(name.removeprefix(f"{_MONTH}=")) for name in written.names(f"{_MONTH}=*")]
+        if stray := sorted(set(found).difference(months)):
+            raise ConstraintError(f"Rows for {table.name} lie in months that are not being replaced: {stray}")
+        return Change(table, tuple(Part(f"{folder}/{_MONTH}={month}", month) for month in found), frozenset(months))
+
     def _try_to_publish(self, changes: tuple[Change, ...], marks: Mapping[str, int]) -> bool:
         manifest = self._latest()
         names = sorted({change.table.name for change in changes})
@@ -242,10 +244,15 @@ def _month_of(table: Table) -> str:
 
 
 def _in_months(table: Table, months: Collection[int]) -> str:
-    """SQL that picks some months. It leads with their range of dates, which Parquet can skip data by."""
-    first, last = ("make_date({}, {}, 1)".format(*divmod(month, 100)) for month in (min(months), max(months)))
-    listed = ", ".join(map(str, sorted(months)))
-    return f"{table.date_column} BETWEEN {first} AND last_day({last}) AND {_month_of(table)} IN ({listed})"
+    """SQL that picks some months, as ranges of dates so that Parquet can skip the others unread."""
+    indexes = {month // 100 * 12 + month % 100 - 1 for month in months}
+    starts = sorted(index for index in indexes if index - 1 not in indexes)
+    ends = sorted(index + 1 for index in indexes if index + 1 not in indexes)
+
+    def from_month(index: int) -> str:
+        return f"{table.date_column} >= make_date({index // 12}, {index % 12 + 1}, 1)"
+
+    return " OR ".join(f"({from_month(start)} AND NOT {from_month(end)})" for start, end in zip(starts, ends))
 
 
 def _by_condition(table: Table, parts: tuple[Part, ...], months: Collection[int] | None) -> dict[str, list[str]]:

@@ -54,7 +54,9 @@ def new_members(names: DataFrame, stored: DataFrame) -> DataFrame:
 
 def as_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Dimension tables as rows of (dimension, member_id, member_name)."""
-    renamed = {name: rows.select(f"{name}_id", name).toDF("member_id", "member_name") for name, rows in dimensions.items()}
+    renamed = {
+        name: rows.selectExpr(f"{name}_id AS member_id", f"{name} AS member_name") for name, rows in dimensions.items()
+    }
     return union_tagged(renamed, "dimension")
 
 

@@ -18,14 +18,16 @@ from ledgerloom.ledgers.replay import judge_requests
 from ledgerloom.operators.merging import keep_last, upsert
 from ledgerloom.operators.skew import lookup
 from ledgerloom.plans.load import log_entries, months_touched, offending_rows, read_ledgers, stage_ledgers
-from ledgerloom.schemas import KEY_HOLDERS, LEDGERS, LOAD_LOG, OWNER, REJECTED_ROWS, ROW_KEY
+from ledgerloom.schemas import KEY_HOLDERS, LEDGERS, LOAD_LOG, MATCH_KEY, OWNER, REJECTED_ROWS
 from ledgerloom.scratch import materialize
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import publish_batches
 
 
-def follow_requests(warehouse: Warehouse, requests: DataFrame, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_requests(
+    warehouse: Warehouse, requests: DataFrame, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Apply a stream of ``requests``, whose parsed ``rows`` are at hand, as if they had come in order.
 
     A row's ``loaded_at`` is the time of the request that inserted it, and so does depend on arrival.
@@ -45,10 +47,11 @@ def _stage_batch(warehouse: Warehouse, rows: DataFrame, arrived: DataFrame) -> l
         lambda: _latest_unless_outdone(accepted, log.where("accepted"), OWNER),
     )
     months = months_touched(claims, lookup(read_ledgers(warehouse), reloads, OWNER, "left_semi"))
-    winners = _latest_unless_outdone(claims, warehouse.read(KEY_HOLDERS, frozenset().union(*months.values())), ROW_KEY)
+    holders = warehouse.read(KEY_HOLDERS, frozenset().union(*months.values()))
+    winners = _latest_unless_outdone(claims, holders, MATCH_KEY)
 
     stored = read_ledgers(warehouse, months).selectExpr("*", "bigint(null) AS load_id")
-    merged = upsert(stored, winners.withColumn("loaded_at", F.col("requested_at")), ROW_KEY, preserve=["loaded_at"])
+    merged = upsert(stored, winners.withColumn("loaded_at", F.col("requested_at")), MATCH_KEY, preserve=["loaded_at"])
     # An old row stays if its file was not reloaded, and a new one if it comes from that very reload.
     standing = lookup(merged, reloads.selectExpr(*OWNER, "load_id AS reload_id"), OWNER).where("load_id <=> reload_id")
     ledgers, *records = in_parallel(

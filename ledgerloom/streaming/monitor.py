@@ -23,7 +23,9 @@ _REQUEST = ["load_id", "kind"]
 _MEASURES = ("row_count", "request_count", "bad_rows", "amount")
 
 
-def follow_volumes(warehouse: Warehouse, requests: DataFrame, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_volumes(
+    warehouse: Warehouse, requests: DataFrame, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``daily_volumes`` current.
 
     A row may be delivered again at any time, so the state keeps the two numbers that identify each row

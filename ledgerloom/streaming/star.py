@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.load import of_kind
 from ledgerloom.plans.star import read_dimensions, stage_dimensions
-from ledgerloom.schemas import DIMENSION_TABLES, EARLY_SIGHTINGS, FACTS, PERIOD_TOTALS
+from ledgerloom.schemas import DIMENSION_TABLES, EARLY_SIGHTINGS, FACTS, PERIOD_TOTALS, STAR_TABLES
 from ledgerloom.scratch import materialize
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
@@ -38,7 +38,7 @@ def follow_facts(warehouse: Warehouse, ledgers: DataFrame, every: str | None = N
         facts = {table: resolve_ids(of_kind(batch, kind), dimensions) for kind, table in FACTS.items()}
         return in_parallel(warehouse.spark, *(partial(warehouse.addition, *entry) for entry in facts.items()))
 
-    return publish_batches(ledgers, warehouse, "facts", [*DIMENSION_TABLES.values(), *FACTS.values()], stage, every=every)
+    return publish_batches(ledgers, warehouse, "facts", STAR_TABLES, stage, every=every)
 
 
 def follow_members(warehouse: Warehouse, ledgers: DataFrame, every: str | None = None) -> StreamingQuery:

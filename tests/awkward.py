@@ -10,23 +10,42 @@ from ledgerloom.schemas import DIMENSION_TABLES, FACTS, KINDS, LEDGERS, ROW_KEY,
 from tests.building import at, request, write_table
 
 PAYEES = [
-    *(None, "", " ", "Лавка", "Лавка ", "лавка", "Лавка\t", "Лавка ", "ООО Рога, копыта", "!!!", "?", "ﬁrm", "😀 Кафе"),
-    *("Пекарня Ёжик", "Пекарня Ежиĸ", "Пекарня Ежики", "Пекарня Ужики", "Пекарняя Ужики", "abcdefg", "abcdefgh", "я" * 60),
+    *(
+        None,
+        "",
+        " ",
+        "Лавка",
+        "Лавка ",
+        "лавка",
+        "Лавка\t",
+        "Лавка\u00a0",
+        "ООО Рога, копыта",
+        "!!!",
+        "?",
+        "ﬁrm",
+        "😀 Кафе",
+    ),
+    *("Пекарня Ёжик", "Пекарня Ежиĸ", "Пекарня Ежики", "Пекарня Ужики", "Пекарняя Ужики"),
+    *("abcdefg", "abcdefgh", "я" * 60),
 ]
 CATEGORIES = [
     *("", "Еда", "Еда", "Еда", "Еда ", " Еда", "еда", "Ёлка", "Дом", "Home"),
     *("Еда, Дом", "Еда,Дом", "Дом,  Еда, Дом, Авто", ", Дом", ", "),
 ]
-ENVELOPES = ["", " ", "Карта", "Карта", "Карта", "Карта ", "Карта → Вклад", "Вклад →  Счёт → ", " → ", "А, Б", "Копилка"]
+ENVELOPES = [
+    "", " ", "Карта", "Карта", "Карта", "Карта ", "Карта → Вклад", "Вклад →  Счёт → ", " → ", "А, Б", "Копилка"
+]
 AMOUNTS = ["100.00", "100.00", "100.00", "0.00", "-100.01", "0.01", "55.55", "120.00", "70.00", "9999999999.99"]
 FILES = ["a/1.pdf", "a/2.pdf", "a/b/3.pdf", "A/1.pdf", "я/1.pdf", "/rooted.pdf", "loose.pdf", "😀/1.pdf", "ﬁ/1.pdf"]
 
 LABEL_WORDS = ["Контрагент", "Контраге", "КАТЕГОРИЯ", "ĸатегория", "Описание", "Наличность", "Сумма", "Дата", "Метка"]
-MARKER_WORDS = ["Расход", "РАСХОД", "доход ", "Доход", "Перевод", "Пёреводы", "Итого", "Продажа актива", "Перевод,"]
+MARKER_WORDS = [
+    "Расход", "РАСХОД", "доход\u00a0", "Доход", "Перевод", "Пёреводы", "Итого", "Продажа актива", "Перевод,"
+]
 DATE_WORDS = ["05.03.2024", "06.03.2024", "29.02.2024", "31.02.2024", "01.01.0000", "5.3.2024", "05.03.2024\n"]
 CELL_WORDS = [
-    *("Еда", "Еда,", "Дом,,", "Дом, ", ",", "Кафе-", "-", "бар", "Таĸси", "a b", " ", "", "→", "Карта"),
-    *("12", "1 234,505", "7.", ",5", "1.2,3", "₽", "₽", "−3", "$", "9999999999,995", "٣"),
+    *("Еда", "Еда,", "Дом,,", "Дом,\u00a0", ",", "Кафе-", "-", "бар", "Таĸси", "a\u2003b", "\u00a0", "", "→", "Карта"),
+    *("12", "1\u00a0234,505", "7.", ",5", "1.2,3", "₽", "₽", "−3", "$", "9999999999,995", "٣"),
 ]
 
 
@@ -52,7 +71,9 @@ def random_entry(random: Random) -> dict:
 
 
 def random_ledgers(random: Random, size: int) -> list[dict]:
-    return list({tuple(row[name] for name in ROW_KEY): row for row in (random_entry(random) for _ in range(size))}.values())
+    return list(
+        {tuple(row[name] for name in ROW_KEY): row for row in (random_entry(random) for _ in range(size))}.values()
+    )
 
 
 def random_queue(random: Random, ledgers: list[dict], size: int) -> tuple[list[dict], list[dict]]:
@@ -80,10 +101,17 @@ def random_page(random: Random, source_file: str, number: int) -> list[dict]:
     placed, top = [], random.choice([-30, -1, 20])
     for _ in range(random.randrange(4, 24)):
         shape = random.choice(["header", "marker", "row", "row", "row", "row", "cells"])
-        line = [(random.choice(CELL_WORDS + DATE_WORDS[:1]), random.randrange(0, 480, 20)) for _ in range(random.randrange(9))]
+        line = [
+            (random.choice(CELL_WORDS + DATE_WORDS[:1]), random.randrange(0, 480, 20))
+            for _ in range(random.randrange(9))
+        ]
         if shape == "header":
-            labels = [(label, random.randrange(-40, 400, 40)) for label in random.sample(LABEL_WORDS, random.randrange(6))]
-            line = [("Дата", random.choice([0, 40])), ("Сумма", 400), *labels, *[("Итого", 300)] * (random.random() < 0.1)]
+            labels = [
+                (label, random.randrange(-40, 400, 40)) for label in random.sample(LABEL_WORDS, random.randrange(6))
+            ]
+            line = [
+                ("Дата", random.choice([0, 40])), ("Сумма", 400), *labels, *[("Итого", 300)] * (random.random() < 0.1)
+            ]
         elif shape == "marker":
             line = [(word, 40) for word in random.choice(MARKER_WORDS).split(" ")] + line[:3]
         elif shape == "row":
@@ -105,7 +133,9 @@ def random_tables(seed: int) -> dict[Table, list[dict]]:
     ids = [None, -1, 0, 1, 2, 3, 5, 2**40]
     facts = [row | {f"{name}_id": random.choice(ids) for name in names} for row in random.sample(ledgers, 200)]
     facts += random.choices(facts, k=40)
-    words = [word for key in FILES for number in random.sample(range(1, 90), 30) for word in random_page(random, key, number)]
+    words = [
+        word for key in FILES for number in random.sample(range(1, 90), 30) for word in random_page(random, key, number)
+    ]
     reprints = [word | {"page": word["page"] + 90} for word in words if word["page"] <= 3]
     return {
         schemas.INBOX_OBJECTS: [
@@ -113,7 +143,11 @@ def random_tables(seed: int) -> dict[Table, list[dict]]:
             for number, key in enumerate(FILES)
         ],
         schemas.STATEMENT_FILES: [
-            {"source_file": key, "size_bytes": random.randrange(3), "last_modified": at(-24 * random.choice([298, 299]))}
+            {
+                "source_file": key,
+                "size_bytes": random.randrange(3),
+                "last_modified": at(-24 * random.choice([298, 299])),
+            }
             for key in [*FILES[1:], "a/unloaded.pdf"]
         ],
         schemas.STATEMENT_WORDS: words + reprints,
@@ -122,7 +156,10 @@ def random_tables(seed: int) -> dict[Table, list[dict]]:
         **{table: [row for row in ledgers if row["kind"] == kind] for kind, table in LEDGERS.items()},
         **{table: [row for row in facts if row["kind"] == kind] for kind, table in FACTS.items()},
         **{
-            table: [{f"{name}_id": member_id, name: random.choice([None, *names[name][:5]])} for member_id in range(-4, last)]
+            table: [
+                {f"{name}_id": member_id, name: random.choice([None, *names[name][:5]])}
+                for member_id in range(-4, last)
+            ]
             for (name, table), last in zip(DIMENSION_TABLES.items(), (4, 0, 3))
         },
     }

@@ -46,5 +46,7 @@ def run_sql(data_dir: str, select: str) -> pa.Table:
 def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
     """The columns, their types and the rows are those of the statement called ``name``."""
     expected = run_sql(data_dir, f"SELECT * FROM {name}")
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    assert actual.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)
+    ]
     assert_same_rows(actual, expected)

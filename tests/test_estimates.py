@@ -16,7 +16,9 @@ def data_dir(request, data_root, tmp_path_factory):
     if request.param == "large":
         return str(data_root / "sf0.1")
     tables = random_tables(seed=9)
-    return write_dataset(tmp_path_factory.mktemp("data"), tables if request.param == "awkward" else dict.fromkeys(tables, []))
+    return write_dataset(
+        tmp_path_factory.mktemp("data"), tables if request.param == "awkward" else dict.fromkeys(tables, [])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +32,14 @@ def test_distinct_counts(spark, data_dir, rows):
         for period in (f"{row['txn_date']:%Y-%m}", f"{row['txn_date']:%Y}", "all"):
             groups[row["kind"], period].append(row)
     estimates = reports.approx_distinct_payees(spark, data_dir).collect()
-    assert {(row.kind, row.period): row.row_count for row in estimates} == {key: len(group) for key, group in groups.items()}
+    assert {(row.kind, row.period): row.row_count for row in estimates} == {
+        key: len(group) for key, group in groups.items()
+    }
     for estimate in estimates:
         for label in ("payee", "envelope"):
-            exact = len({row[label].strip(" ") for row in groups[estimate.kind, estimate.period] if row[label] is not None})
+            exact = len(
+                {row[label].strip(" ") for row in groups[estimate.kind, estimate.period] if row[label] is not None}
+            )
             assert abs(estimate[f"{label}s"] - exact) <= 0.03 * exact
 
 
@@ -42,7 +48,9 @@ def test_quantiles(spark, data_dir, rows):
     for row in rows:
         groups[row["kind"], row["first_category"]].append(row["amount"])
     estimates = reports.approx_amount_quantiles(spark, data_dir).collect()
-    assert {(row.kind, row.category): row.row_count for row in estimates} == {key: len(group) for key, group in groups.items()}
+    assert {(row.kind, row.category): row.row_count for row in estimates} == {
+        key: len(group) for key, group in groups.items()
+    }
     for estimate in estimates:
         amounts, size = sorted(groups[estimate.kind, estimate.category]), estimate.row_count
         assert estimate.p50 <= estimate.p90 <= estimate.p99

@@ -55,7 +55,9 @@ PAGES = {
     "header before any title": ({70: HEADER, 100: f"{DAY}@40"}, []),
     "title above the page": ({-1: "Расход@40", 70: HEADER, 100: f"{DAY}@40"}, []),
     "header split over two lines": ({40: "Расход@40", 70.5: "Дата@40", 70.6: "Сумма@540", 100: f"{DAY}@40"}, []),
-    "word exactly six below the header": (OPENING | {76: "no@110", 76.25: "yes@110", 90: f"{DAY}@40"}, [{"payee": "yes"}]),
+    "word exactly six below the header": (
+        OPENING | {76: "no@110", 76.25: "yes@110", 90: f"{DAY}@40"}, [{"payee": "yes"}]
+    ),
     "total level with the header": ({40: "Расход@40", 70: f"Итого@600 {HEADER}", 100: f"{DAY}@40"}, [{}]),
     "row level with a total": (OPENING | {100: f"{DAY}@40 Итого@330"}, []),
     "date left of the page": (OPENING | {100: f"{DAY}@-1"}, []),

@@ -13,11 +13,11 @@ TEXT_CASES = {
         "Таĸси  ,  метро": "Такси, метро",
         "Кофе- Хаус": "Кофе-Хаус",
         "A - B": "A -B",
-        " Ёж\t и\nуж ": "Ёж и уж",
+        "\u00a0Ёж\t\u202fи\nуж ": "Ёж и уж",
         " ": "",
         None: "",
     },
-    text.normalise_token: {" ĸАТЕГОРИЯ\t": "категория", "Счёт": "счет", "а б": "а б", None: ""},
+    text.normalise_token: {"\u00a0ĸАТЕГОРИЯ\t": "категория", "Счёт": "счет", "а б": "а б", None: ""},
     amounts.parse_amount: {
         "-1 234,50 ₽": Decimal("1234.50"),
         "100 ₽ 200 ₽": Decimal(100),
@@ -49,7 +49,7 @@ TEXT_CASES = {
     },
     dates.is_date: {"99.99.9999": True, "1.2.2024": False, "01.02.2024\n": False, "٠١.٠٢.٢٠٢٤": False, None: False},
     labels.primary_category: {"a, b, c": "a", "a,b": "a,b", " a , b": " a ", ", b": "", "": ""},
-    labels.trim_name: {"  a b ": "a b", "\ta ": "\ta "},
+    labels.trim_name: {"  a b ": "a b", "\ta\u00a0": "\ta\u00a0"},
     labels.is_single_name: {"a": True, "": True, "a,b": False, None: False},
     labels.is_capitalised: {"Еда": True, "Zoo": True, "Ёлка": False, " Еда": False, "еда\nЕда": False, "": False},
     labels.folded_name: {"🛒 Ёжиĸ-Shop №1": "ежикshop1", "!!!": ""},
@@ -68,7 +68,7 @@ def test_text_function(spark, function):
 
 
 def test_only_whole_tokens_are_recognised(spark):
-    expected = {"ПЁРЕВОД ": "перевод", "аĸтива": "актива", "Перевод,": None, "переводчик": None, "a+b": "a+b"}
+    expected = {"ПЁРЕВОД\u00a0": "перевод", "аĸтива": "актива", "Перевод,": None, "переводчик": None, "a+b": "a+b"}
     assert evaluate(spark, lambda value: text.token_among(value, ["перевод", "актива", "a+b"]), expected) == expected
 
 

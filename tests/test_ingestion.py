@@ -20,7 +20,9 @@ def statement(expense: list[str], income: list[str] = ()) -> dict[float, str]:
     lines = {}
     for start, title, amounts in ((0, "Расход", expense), (400, "Доход", income)):
         lines |= {start + 40: f"{title}@40", start + 70: HEADER}
-        lines |= {start + 100 + 30 * row: f"01.01.2024@40 Еда@220 Карта@440 {text}@540" for row, text in enumerate(amounts)}
+        lines |= {
+            start + 100 + 30 * row: f"01.01.2024@40 Еда@220 Карта@440 {text}@540" for row, text in enumerate(amounts)
+        }
     return lines
 
 
@@ -62,20 +64,30 @@ def test_a_backfill_sets_faults_aside_and_can_be_repeated(warehouse, tmp_path):
     put_file(inbox, "half bad", word_dump(statement(["4", "?"], ["5"])), at(3))
     put_file(inbox, "blank", word_dump(), at(3))
     put_file(inbox, "broken", b"{", at(3))
-    fill_ledgers(warehouse, [entry(amount, source_file=key) for amount, key in enumerate(("half bad", "blank", "broken"), 7)])
+    fill_ledgers(
+        warehouse, [entry(amount, source_file=key) for amount, key in enumerate(("half bad", "blank", "broken"), 7)]
+    )
     expenses = {1: "z", 2: "a", 3: "b", 7: "half bad", 9: "broken"}
     for _ in range(2):
         report = ingest_folder(warehouse, str(inbox))
-        assert owners(warehouse) == {("expense", amount): key for amount, key in expenses.items()} | {("income", 5): "half bad"}
+        assert owners(warehouse) == {("expense", amount): key for amount, key in expenses.items()} | {
+            ("income", 5): "half bad"
+        }
         assert bag(report.unreadable, ["source_file"]) == {("broken",): 1}
-        assert set(bag(warehouse.read(REJECTED_ROWS), ["source_file", "seq", "reason"])) == {("half bad", 2, "null_amount")}
+        assert set(bag(warehouse.read(REJECTED_ROWS), ["source_file", "seq", "reason"])) == {
+            ("half bad", 2, "null_amount")
+        }
 
 
 def test_the_whole_chain_equals_its_steps_done_by_other_means(spark, sample_dir, tmp_path):
     files = run_sql(sample_dir, "SELECT * FROM statement_files SEMI JOIN statement_words USING (source_file)")
-    stored, extracted = (run_sql(sample_dir, f"SELECT * FROM {name}") for name in ("ledger_rows", "extract_transactions"))
+    stored, extracted = (
+        run_sql(sample_dir, f"SELECT * FROM {name}") for name in ("ledger_rows", "extract_transactions")
+    )
     loaded = load_files_one_by_one(stored.to_pylist(), files.to_pylist(), extracted.to_pylist())
-    after = write_dataset(tmp_path, {table: [row for row in loaded if row["kind"] == kind] for kind, table in LEDGERS.items()})
+    after = write_dataset(
+        tmp_path, {table: [row for row in loaded if row["kind"] == kind] for kind, table in LEDGERS.items()}
+    )
     expected = """
         SELECT mart, period_start, sum(amount) AS amount, count(*) AS txn_count,
             count(payee_id) AS with_payee, count(category_id) AS with_category, count(envelope_id) AS with_envelope
@@ -90,7 +102,9 @@ def test_the_whole_chain_equals_its_steps_done_by_other_means(spark, sample_dir,
 
 def test_the_chain_can_be_restarted_after_a_stop(spark, tmp_path, monkeypatch):
     files = frame(spark, STATEMENT_FILES, [{"source_file": key, "last_modified": at(1)} for key in ("a", "wordless")])
-    words = frame(spark, STATEMENT_WORDS, page("a", 1, statement(["1", "2"], ["0"])) + page("unlisted", 1, statement(["7"])))
+    words = frame(
+        spark, STATEMENT_WORDS, page("a", 1, statement(["1", "2"], ["0"])) + page("unlisted", 1, statement(["7"]))
+    )
     stopped = Warehouse(spark, str(tmp_path), catalog="restarted")
     publish = stopped.publish
 

@@ -54,7 +54,9 @@ def test_held_out_rows_teach_nothing_and_unknown_rows_get_the_commonest_label(sp
         entry(7, category="", payee="азс другая"),
     ]
     predictions = suggest_categories(frame(spark, EXPENSE, training + asked))
-    assert {row.amount: row.predicted_category for row in predictions.collect()} == {4: "Еда", 5: "Еда", 6: "Еда", 7: "Авто"}
+    assert {row.amount: row.predicted_category for row in predictions.collect()} == {
+        4: "Еда", 5: "Еда", 6: "Еда", 7: "Авто"
+    }
     assert bag(suggest_categories(frame(spark, EXPENSE, asked)), ["predicted_category"]) == {(None,): 4}
 
 
@@ -90,7 +92,9 @@ def test_a_forecast_follows_the_season_but_neither_a_typo_nor_the_future(spark):
         found = forecast_spending(frame(spark, EXPENSE, rows), CUTOFF).collect()
         return {(row.category, row.month_start.month): row.forecast for row in found}
 
-    expected = {(name, month): seasonal(month) * (name == "Еда") for name in ("Еда", "Ноль", "Возвраты") for month in (4, 5, 6)}
+    expected = {
+        (name, month): seasonal(month) * (name == "Еда") for name in ("Еда", "Ноль", "Возвраты") for month in (4, 5, 6)
+    }
     assert forecasts(past) == pytest.approx(expected, rel=0.02)
     assert forecasts(past) == forecasts([*past, entry(10**6, "2024-04-01"), entry(5, "2024-04-01", category="Молодая")])
 
@@ -98,13 +102,17 @@ def test_a_forecast_follows_the_season_but_neither_a_typo_nor_the_future(spark):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, data_root, size):
     rows = expenses_of(data_root / size)
-    classes = [name for name, count in Counter(row["first_category"] for row in rows).items() if 100 * count >= len(rows)]
+    classes = [
+        name for name, count in Counter(row["first_category"] for row in rows).items() if 100 * count >= len(rows)
+    ]
     counts = defaultdict(Counter)
     for row in rows:
         counts[row["envelope"]][row["first_category"] if row["first_category"] in classes else None] += 1
 
     found = reports.segment_envelopes(spark, str(data_root / size)).collect()
-    assert {row.envelope: row.row_count for row in found} == {name: seen.total() for name, seen in counts.items() if seen.total() >= 30}
+    assert {row.envelope: row.row_count for row in found} == {
+        name: seen.total() for name, seen in counts.items() if seen.total() >= 30
+    }
     profiles = np.array([[counts[row.envelope][name] / row.row_count for name in (*classes, None)] for row in found])
     segments = np.array([row.segment for row in found])
     assert set(segments) == set(range(6))
@@ -123,7 +131,9 @@ def test_too_few_different_profiles_still_get_segments(spark, envelopes, categor
 
 def test_rows_are_recovered_from_pages_whose_headers_were_removed(spark, sample_dir):
     words = Dataset(spark, sample_dir).read(STATEMENT_WORDS).withColumn("line_key", line_key())
-    headers = statements.statement_markers(spark, sample_dir).where("marker = 'header'").withColumn("line_key", line_key())
+    headers = statements.statement_markers(spark, sample_dir).where("marker = 'header'").withColumn(
+        "line_key", line_key()
+    )
     removed = headers.where(F.pmod(F.xxhash64(*PAGE), F.lit(3)) == 0)
     pages = set(bag(removed, list(PAGE)))
     recovered = recover_transactions(words.join(removed, list(LINE), "left_anti").drop("line_key")).drop("word_seq")
@@ -142,7 +152,11 @@ def test_a_headerless_page_borrows_a_shifted_template_and_a_cover_page_gives_not
     row = "01.03.2024@{} Лавка@{} Еда@{} Карта@{} 7@{}"
     words = [
         *page("taught", 1, {40: "Доход@40", 70: HEADER, 100: row.format(40, 110, 220, 440, 550)}),
-        *page("taught", 3, {40: row.format(40, 110, 220, 440, 550), 80: "Переводы@40", 120: row.format(40, 110, 220, 440, 550)}),
+        *page(
+            "taught",
+            3,
+            {40: row.format(40, 110, 220, 440, 550), 80: "Переводы@40", 120: row.format(40, 110, 220, 440, 550)},
+        ),
         *page("shifted", 1, {40: "Период@50 01.03.2024@81 –@127 31.03.2024@136"}),
         *page("shifted", 2, {30: "Дата@50", 31: "Сумма@550", 45: row.format(50, 120, 230, 450, 560)}),
     ]

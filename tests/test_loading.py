@@ -25,7 +25,12 @@ def random_load(seed):
 def test_a_sequence_of_loads_and_reloads(spark, warehouse):
     moved = {1: ("y", "A", at(2)), 2: (None, "B", at(2)), 3: ("w", "B", at(3))}
     steps = [
-        ("A", [entry(1, payee="x"), entry(1, payee="y"), entry(2, payee="z")], 2, {1: ("y", "A", at(1)), 2: ("z", "A", at(1))}),
+        (
+            "A",
+            [entry(1, payee="x"), entry(1, payee="y"), entry(2, payee="z")],
+            2,
+            {1: ("y", "A", at(1)), 2: ("z", "A", at(1))},
+        ),
         ("A", [entry(1, payee="y"), entry(2, payee="z")], 2, {1: ("y", "A", at(2)), 2: ("z", "A", at(2))}),
         ("B", [entry(2), entry(3, payee="w")], 2, moved),
         ("B", [entry(4), entry(None)], 0, moved),
@@ -33,10 +38,14 @@ def test_a_sequence_of_loads_and_reloads(spark, warehouse):
     ]
     for load_id, (source_file, rows, rows_sent, expected) in enumerate(steps, 1):
         log = apply_loads(warehouse, queue_of(spark, [request(load_id, source_file)], parsed(load_id, *rows)))
-        assert set(bag(log, ["kind", "accepted", "rows_sent"])) == {("expense", load_id != 4, rows_sent), ("income", True, 0)}
+        assert set(bag(log, ["kind", "accepted", "rows_sent"])) == {
+            ("expense", load_id != 4, rows_sent), ("income", True, 0)
+        }
         stored = records(read_ledgers(warehouse))
         assert {row["amount"]: (row["payee"], row["source_file"], row["loaded_at"]) for row in stored} == expected
-    assert bag(warehouse.read(REJECTED_ROWS), ["load_id", "seq", "reason", "source_file"]) == {(4, 2, "null_amount", "B"): 1}
+    assert bag(warehouse.read(REJECTED_ROWS), ["load_id", "seq", "reason", "source_file"]) == {
+        (4, 2, "null_amount", "B"): 1
+    }
 
 
 @pytest.mark.parametrize(("seed", "requests_per_chunk"), [(1, 10**6), (2, 1), (3, 16)])
@@ -69,7 +78,9 @@ def test_a_stopped_load_is_resumed_from_storage_alone(spark, warehouse, publishe
     third_run = Warehouse(spark, warehouse.root)
     assert apply_loads(third_run, queue_of(spark, requests, rows)).isEmpty()
     assert_same_rows(read_ledgers(third_run), load_one_by_one(ledgers, requests, rows))
-    assert bag(third_run.read(LOAD_LOG), ["load_id", "kind"]) == {(one["load_id"], kind): 1 for one in requests for kind in LEDGERS}
+    assert bag(third_run.read(LOAD_LOG), ["load_id", "kind"]) == {
+        (one["load_id"], kind): 1 for one in requests for kind in LEDGERS
+    }
 
 
 def test_a_reload_rewrites_only_the_months_it_touches(spark, warehouse):

@@ -31,7 +31,11 @@ def connected_sets(nodes, links):
 @pytest.mark.parametrize("chunk_size", [None, 1, 7, 1000])
 def test_running_values_do_not_depend_on_the_chunks(spark, many_partitions, chunk_size):
     random = Random(1)
-    rows = [(key, place, random.choice([None] * 9 + [place])) for key in "abc" for place in random.sample(range(-50, 99), 60)]
+    rows = [
+        (key, place, random.choice([None] * 9 + [place]))
+        for key in "abc"
+        for place in random.sample(range(-50, 99), 60)
+    ]
     expected = []
     for _, group in groupby(sorted(rows), key=lambda row: row[0]):
         known = None
@@ -108,7 +112,9 @@ def test_one_edit_links_connect_what_comparing_all_pairs_would(spark):
         return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
 
     random = Random(4)
-    forms = {"".join(random.choices("abя", k=random.randrange(6, 9))) for _ in range(400)} | {"z" * 900, "z" * 450 + "y" + "z" * 450}
+    forms = {"".join(random.choices("abя", k=random.randrange(6, 9))) for _ in range(400)} | {
+        "z" * 900, "z" * 450 + "y" + "z" * 450
+    }
     links = similarity.one_edit_links(spark.createDataFrame([(form,) for form in forms], "form string")).collect()
     expected = connected_sets(forms, [pair for pair in combinations(forms, 2) if one_edit_apart(*pair)])
     assert connected_sets(forms, links) == expected
@@ -126,6 +132,8 @@ def test_overlaps_equal_those_of_comparing_all_pairs(spark, monkeypatch, owners_
     holdings = spark.createDataFrame([(owner, day) for owner in held for day in held[owner]], "owner string, day date")
     shared = {pair: held[pair[0]] & held[pair[1]] for pair in combinations(sorted(held), 2)}
     expected = {
-        (a, b, len(items), min(items), max(items), len(held[a]), len(held[b])): 1 for (a, b), items in shared.items() if items
+        (
+            a, b, len(items), min(items), max(items), len(held[a]), len(held[b])
+        ): 1 for (a, b), items in shared.items() if items
     }
     assert bag(similarity.overlapping_owners(holdings, "owner", ["day"], "day")) == expected

@@ -33,7 +33,9 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
     }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["data"], case["name"]): pool.submit(compare, spark, folders[case["data"]], case["name"]) for case in cases}
+    yield {
+        (case["data"], case["name"]): pool.submit(compare, spark, folders[case["data"]], case["name"]) for case in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 

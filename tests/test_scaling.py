@@ -35,7 +35,9 @@ def largest_share(rows) -> float:
 def test_a_hot_label_is_split_over_tasks_when_dimensions_are_too_large_to_broadcast(spark, configure):
     configure(AS_ON_LARGE_DATA)
     labels = (f"if(pmod(hash(id, '{name}'), 3) = 0, '0', string(id % 997)) AS {name}" for name in DIMENSIONS)
-    ledger = spark.range(200_000, numPartitions=16).selectExpr("current_date() AS txn_date", "xxhash64(id) AS amount", *labels)
+    ledger = spark.range(200_000, numPartitions=16).selectExpr(
+        "current_date() AS txn_date", "xxhash64(id) AS amount", *labels
+    )
     dimensions = {name: spark.range(997).selectExpr(f"id AS {name}_id", f"string(id) AS {name}") for name in DIMENSIONS}
     facts = resolve_ids(ledger, lowest_ids(dimensions))
     assert len(facts.toArrow()) == 200_000

@@ -50,13 +50,18 @@ UNREADABLE = {
 
 def test_every_file_is_listed_and_read_whatever_its_name(spark, tmp_path):
     folder = tmp_path / "in box #1 %41"
-    files = [{"source_file": key, "content": b"x" * size, "last_modified": at(size / 8000)} for size, key in enumerate(KEYS)]
+    files = [
+        {"source_file": key, "content": b"x" * size, "last_modified": at(size / 8000)} for size, key in enumerate(KEYS)
+    ]
     for file in files:
         put_file(folder, *file.values())
     (folder / "empty" / "folder").mkdir(parents=True)
     assert_same_rows(
         read_files(describe_folder(spark, str(folder)), str(folder)),
-        [file | {"size_bytes": len(file["content"]), "last_modified_iso": file["last_modified"].isoformat()} for file in files],
+        [
+            file | {"size_bytes": len(file["content"]), "last_modified_iso": file["last_modified"].isoformat()}
+            for file in files
+        ],
     )
 
 
@@ -74,7 +79,7 @@ def test_an_empty_folder_fails(spark, tmp_path, name):
 
 
 def test_words_are_stored_and_unreadable_files_quarantined(warehouse, tmp_path):
-    lines = {1.5: "a@1 a@1", 2: "ĸ @-2.25"}
+    lines = {1.5: "a@1 a@1", 2: "ĸ\u00a0@-2.25"}
     readable = {
         "_twin": word_dump({}, lines),
         "twin": word_dump({}, lines),
@@ -85,7 +90,9 @@ def test_words_are_stored_and_unreadable_files_quarantined(warehouse, tmp_path):
         put_file(tmp_path / "inbox", key, content, at(0))
     words = store_words(warehouse, str(tmp_path / "inbox"))
     assert_same_rows(words, [*page("_twin", 2, lines), *page("twin", 2, lines), *page("extras", 1, {2: "@10"})])
-    assert sorted(row.source_file for row in warehouse.read(UNREADABLE_FILES).collect() if row.reason) == sorted(UNREADABLE)
+    assert sorted(
+        row.source_file for row in warehouse.read(UNREADABLE_FILES).collect() if row.reason
+    ) == sorted(UNREADABLE)
 
 
 def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark):
@@ -97,11 +104,18 @@ def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark):
 
     documents = {f"{length} pages": [{1: f"p{number}@1"} for number in range(length)] for length in (0, 3, 4, 6, 700)}
     smudged = [{1: "clean@1"}] * 5 + [{1: "smudge@1"}] * 9
-    objects = [{"source_file": key, "content": word_dump(*pages)} for key, pages in (documents | {"bad": smudged}).items()]
+    objects = [
+        {"source_file": key, "content": word_dump(*pages)} for key, pages in (documents | {"bad": smudged}).items()
+    ]
     decoded = decode_in_page_runs(frame(spark, INBOX_OBJECTS, objects), fussy_decoder, pages_per_run=3)
     assert_same_rows(
         decoded.words,
-        [word for key, pages in documents.items() for number, lines in enumerate(pages, 1) for word in page(key, number, lines)],
+        [
+            word
+            for key, pages in documents.items()
+            for number, lines in enumerate(pages, 1)
+            for word in page(key, number, lines)
+        ],
     )
     assert_same_rows(decoded.readable, [{"source_file": key} for key in documents])
     assert_same_rows(decoded.unreadable, [{"source_file": "bad", "reason": "ValueError: smudged page"}])

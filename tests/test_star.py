@@ -103,7 +103,9 @@ def test_a_fault_fails_just_its_checks(spark, star, model, row, failing):
     models[model] = models[model].union(spark.sql(f"SELECT {row}"))
     failed = run_checks(models, STAR_CHECKS).where("NOT passed").drop("passed")
     assert bag(failed) == {(model, *check, 1): 1 for check in failing}
-    listed = {(check.name, check.column): check.violations(models).count() for check in STAR_CHECKS if check.model == model}
+    listed = {
+        (check.name, check.column): check.violations(models).count() for check in STAR_CHECKS if check.model == model
+    }
     assert {check: count for check, count in listed.items() if count} == dict.fromkeys(failing, 1)
 
 
@@ -130,7 +132,8 @@ def test_offending_values_add_up_to_the_report(spark, sample_dir):
     summed = values.groupBy("model", "check_name", "column_name").agg(F.sum("failures").alias("failures"))
     assert_same_rows(summed, run_sql(sample_dir, "SELECT * FROM quality_report WHERE NOT passed"))
     orphans = """
-        SELECT 'stage_' || kind AS model, dimension || '_id' AS column_name, missing_id::TEXT AS value, fact_rows AS failures
+        SELECT 'stage_' || kind AS model, dimension || '_id' AS column_name,
+            missing_id::TEXT AS value, fact_rows AS failures
         FROM orphan_fact_ids
     """
     assert_same_rows(values.where("check_name = 'relationship'").drop("check_name"), run_sql(sample_dir, orphans))

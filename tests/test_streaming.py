@@ -165,7 +165,9 @@ def test_a_late_request_neither_overwrites_nor_revives(spark, warehouse, tmp_pat
     fill_ledgers(warehouse, [entry(4)])
     batches = [{LOAD_REQUESTS: [request(3, "B"), request(4, "B")]}, {LOAD_REQUESTS: [request(1, "A"), request(2, "B")]}]
     list(deliver(warehouse, tmp_path, batches, start))
-    assert bag(read_ledgers(warehouse), ["amount", "payee", "source_file"]) == {(1, "newest", "B"): 1, (3, None, "A"): 1}
+    assert bag(read_ledgers(warehouse), ["amount", "payee", "source_file"]) == {
+        (1, "newest", "B"): 1, (3, None, "A"): 1
+    }
 
 
 def test_statements(spark, warehouse, tmp_path, sample_dir):
@@ -173,9 +175,15 @@ def test_statements(spark, warehouse, tmp_path, sample_dir):
     readable, words = words_of_objects(objects)
     decoded = write_dataset(tmp_path / "decoded", {STATEMENT_WORDS: words})
     batches = in_thirds({INBOX_OBJECTS: objects}, INBOX_OBJECTS)
-    list(deliver(warehouse, tmp_path, batches, lambda warehouse, data: follow_inbox(warehouse, data.stream(INBOX_OBJECTS))))
+    list(
+        deliver(
+            warehouse, tmp_path, batches, lambda warehouse, data: follow_inbox(warehouse, data.stream(INBOX_OBJECTS))
+        )
+    )
     assert_matches_sql(warehouse.read(TRANSACTIONS), decoded, "extract_transactions")
-    assert_same_rows(warehouse.read(UNREADABLE_FILES).drop("reason"), [file for file in objects if file not in readable])
+    assert_same_rows(
+        warehouse.read(UNREADABLE_FILES).drop("reason"), [file for file in objects if file not in readable]
+    )
     assert_matches_sql(streams.stream_extract_statements(spark, sample_dir), decoded, "extract_transactions")
 
 
