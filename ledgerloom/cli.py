@@ -9,22 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ledgers.queue import LoadQueue
-from ledgerloom.plans.ingest import ingest_folder
+from ledgerloom.plans.ingest import ingest_folder, store_words
 from ledgerloom.plans.load import apply_loads, retract_unlisted
 from ledgerloom.plans.marts import publish_marts
 from ledgerloom.plans.quality import QualityReport, check_warehouse
 from ledgerloom.plans.refresh import refresh_all
 from ledgerloom.plans.star import rebuild_star
 from ledgerloom.queries.index import all_queries
-from ledgerloom.schemas import LOAD_REQUESTS, PARSED_TXNS, STATEMENT_FILES, STATEMENT_WORDS
+from ledgerloom.schemas import INBOX_OBJECTS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_FILES, STATEMENT_WORDS
 from ledgerloom.session import build_session
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.folders import list_folder
+from ledgerloom.sources.folders import describe_folder, list_folder, newest_files
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.star.expectations import STAR_CHECKS
+from ledgerloom.streaming.loads import follow_requests
+from ledgerloom.streaming.monitor import follow_volumes
+from ledgerloom.streaming.star import follow_facts, follow_members, follow_totals
+from ledgerloom.streaming.statements import follow_inbox
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+ROWS_SHOWN = 50
+# Each stream, and how it gets its inputs from a data set.
+STREAMS = {
+    "inbox": (follow_inbox, lambda data: [data.stream(INBOX_OBJECTS)]),
+    "loads": (follow_requests, lambda data: [data.stream(LOAD_REQUESTS), data.read(PARSED_TXNS)]),
+    "volumes": (follow_volumes, lambda data: [data.stream(LOAD_REQUESTS), data.stream(PARSED_TXNS)]),
+    "members": (follow_members, lambda data: [data.ledger_stream()]),
+    "facts": (follow_facts, lambda data: [data.ledger_stream()]),
+    "totals": (follow_totals, lambda data: [data.ledger_stream()]),
+}
+
+
+def files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the newest objects of a folder."""
+    newest_files(describe_folder(spark, options.folder), ROWS_SHOWN).show(ROWS_SHOWN, truncate=False)
+
+
+def words(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Decode all statements of a folder into the table of positioned words."""
+    print(f"Words stored: {store_words(_warehouse(spark, options), options.folder).count()}")
+
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the newest statement of a folder, or all of them. Exits with 1 if anything was set aside."""
@@ -32,7 +56,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     print(f"Objects listed: {report.objects_listed}")
     if unreadable := report.unreadable.count():
         print(f"Unreadable objects: {unreadable}")
-        report.unreadable.show(truncate=False)
+        report.unreadable.show(ROWS_SHOWN, truncate=False)
     return max(_show_loads(report.loads), int(unreadable > 0))
 
 
@@ -45,19 +69,19 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def retract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete the ledger rows of statements that a folder no longer holds."""
-    retract_unlisted(_warehouse(spark, options), list_folder(spark, options.folder)).show(truncate=False)
+    retract_unlisted(_warehouse(spark, options), list_folder(spark, options.folder)).show(ROWS_SHOWN, truncate=False)
 
 
 def star(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the dimensions and the facts from the ledgers."""
-    rebuild_star(_warehouse(spark, options))
+    rebuild_star(_warehouse(spark, options), collation=options.collation)
 
 
 def marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the three marts as views, and show their first rows."""
     for view in publish_marts(_warehouse(spark, options)).values():
         print(view)
-        spark.table(view).show()
+        spark.table(view).show(ROWS_SHOWN)
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -73,13 +97,20 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_quality(report.quality)
 
 
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a stream over a data set's tables until it has caught up, or for good with --every."""
+    start, sources = STREAMS[options.name]
+    inputs = sources(Dataset(spark, options.data))
+    start(_warehouse(spark, options), *inputs, every=options.every).awaitTermination()
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a data set, and show its first rows or write them all."""
     result = all_queries()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        result.show(ROWS_SHOWN, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -100,20 +131,23 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    jobs = {command: add(command) for command in (ingest, load, retract, star, marts, check, refresh)}
+    jobs = {command: add(command) for command in (words, ingest, load, retract, star, marts, check, refresh, follow)}
     for job in jobs.values():
         job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         job.add_argument("--catalog", default="ledgerloom", help="its SQL databases' prefix (default: %(default)s)")
-    for command in (ingest, retract):
-        jobs[command].add_argument("--folder", required=True, help="the folder of statements")
+    for lister in (add(files), jobs[words], jobs[ingest], jobs[retract]):
+        lister.add_argument("--folder", required=True, help="the folder of statements")
     jobs[ingest].add_argument("--all", action="store_true", help="load every statement, from the oldest to the newest")
+    jobs[star].add_argument("--collation", help="number members in this Spark collation's order, such as ru")
+    jobs[follow].add_argument("name", choices=STREAMS)
+    jobs[follow].add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
 
     queries = all_queries()
     summaries = "\n".join(f"  {name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     named = add(query, epilog=f"queries:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter)
     named.add_argument("name", choices=queries, metavar="name")
     named.add_argument("--output", help="a new folder for the result, as Parquet")
-    for reader in (jobs[load], jobs[refresh], named):
+    for reader in (jobs[load], jobs[refresh], jobs[follow], named):
         reader.add_argument("--data", required=True, help="a folder that holds each input table as <name>.parquet")
     return parser
 
@@ -132,5 +166,5 @@ def _show_quality(report: QualityReport) -> int:
     if report.passed:
         print("All checks passed")
     else:
-        report.results.where("NOT passed").show(len(STAR_CHECKS), truncate=False)
+        report.results.where("NOT passed").show(ROWS_SHOWN, truncate=False)
     return int(not report.passed)

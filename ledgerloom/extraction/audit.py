@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.extraction.blocks import BLOCK, blocks_of, carry_sections, column_at, page_chunks
+from ledgerloom.extraction.blocks import BLOCK, blocks_of, carry_sections, column_at, page_chunks, with_block_above
 from ledgerloom.extraction.cells import cell_of, plain_text, printed_rows, row_texts
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
-from ledgerloom.extraction.lines import LINE, PAGE, column_named, is_marker, mark_words
+from ledgerloom.extraction.lines import IS_MARKER, LINE, PAGE, column_named, mark_words
 from ledgerloom.extraction.transactions import with_typed_values
 from ledgerloom.functions.amounts import ROUBLE, parse_amount, printed_number, total
 from ledgerloom.functions.dates import is_date
@@ -54,10 +54,8 @@ def misread_amounts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFr
 def lost_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The dates that seem to start a printed row and yet give no transaction, each with the reason."""
     dated = is_date(F.col("text"))
-    landmarks = materialize(mark_words(words, layout).where(is_marker() | dated), "landmarks")
-    dates = landmarks.where(dated).drop("bands")
-    under_header = f"header_top + {layout.header_gap} < top AND top <= next_header_top + {layout.header_gap}"
-    placed = _join_blocks(dates, blocks_of(landmarks, layout), under_header)
+    landmarks = materialize(mark_words(words, layout).where(F.expr(IS_MARKER) | dated), "landmarks")
+    placed = with_block_above(landmarks.where(dated), "top", blocks_of(landmarks, layout), layout.header_gap)
     in_date_column = column_at(F.col("x0"), F.col("bands")).eqNullSafe("date")
     reason = (
         F.when(F.expr("header_top IS NULL"), F.when(F.expr("x0 = line_x0"), "no_header"))
@@ -72,17 +70,13 @@ def lost_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
 
 def printed_total_differences(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per statement and kind, the sum of its printed totals against the sum of its extracted rows."""
-    on_total_line = F.col("total_top").isNotNull()
+    marked, on_total_line = mark_words(words, layout), F.col("total_top").isNotNull()
     landmarks, printed = in_parallel(
         words.sparkSession,
-        lambda: materialize(mark_words(words, layout).where(is_marker() | on_total_line), "landmarks"),
-        lambda: printed_rows(words, layout),
-    )
-    total_words = _join_blocks(
-        landmarks.where(on_total_line).drop("bands"),
-        blocks_of(landmarks, layout),
-        "header_top < total_top AND total_top <= next_header_top",
+        lambda: materialize(marked.where(F.expr(IS_MARKER) | on_total_line), "landmarks"),
+        lambda: printed_rows(marked, layout),
     )
+    total_words = with_block_above(landmarks.where(on_total_line), "total_top", blocks_of(landmarks, layout), gap=0)
     totals = (
         total_words.withColumn("column_name", column_at(F.col("x0"), F.col("bands")))
         .groupBy(*LINE, "kind")
@@ -107,7 +101,7 @@ def printed_total_differences(words: DataFrame, layout: Layout = DEFAULT_LAYOUT)
 
 def count_layouts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per sequence of columns, how many headers and statements have it and how many of its rows are faulty."""
-    printed = printed_rows(words, layout)
+    printed = printed_rows(mark_words(words, layout), layout)
     is_transaction = ~F.col("is_header") & F.col("kind").isin(*KINDS)
     return (
         with_typed_values(carry_sections(printed, page_chunks(printed)))
@@ -146,10 +140,3 @@ def reprinted_pages(words: DataFrame) -> DataFrame:
     pages = words.groupBy(*PAGE).agg(F.sha2(content, 256).alias("digest"), F.count("*").alias("word_count"))
     reprints = later_copies(pages, ["source_file", "digest"], ["page"])
     return reprints.select(*PAGE, F.col("original.page").alias("original_page"), "word_count")
-
-
-def _join_blocks(words: DataFrame, blocks: DataFrame, vertical_condition: str) -> DataFrame:
-    """Give each word the one block of its page that meets the condition, or nulls."""
-    same_page = " AND ".join(f"word.{name} = block.{name}" for name in PAGE)
-    joined = words.alias("word").join(blocks.alias("block"), F.expr(f"{same_page} AND {vertical_condition}"), "left")
-    return joined.select("word.*", *(name for name in blocks.columns if name not in PAGE))

@@ -4,16 +4,19 @@ A block runs from a header down to the next header, title or total on its page.
 the title above it, or else from the statement's previous block, however many pages back that is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, PAGE_EDGE, PAGE_START, Layout
-from ledgerloom.extraction.lines import PAGE, is_marker, mark_words
+from ledgerloom.extraction.lines import IS_MARKER, PAGE, mark_words
 from ledgerloom.operators.ordering import last_known, with_running
 from ledgerloom.schemas import KINDS
 from ledgerloom.scratch import materialize
 
 BLOCK = (*PAGE, "header_top")
+DOCUMENT_ORDER = ("page", "top", "word_seq")
 # The most pages of one statement whose table rows are handled by a single task.
 PAGES_PER_CHUNK = 256
 
@@ -21,31 +24,36 @@ PAGES_PER_CHUNK = 256
 def locate_blocks(marked: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Relate the words of ``mark_words`` to the nearest header at or above them.
 
-    Adds that header's ``header_top`` and ``bands``, whether the word lies in its block's body
-    (``in_body``), and, on the header's own word, the title that it takes (``block_title``).
+    Adds that header's ``header_top`` and ``bands``, and whether the word lies in its block's body
+    (``in_body``). For a header or a body word, ``page_kind`` is the block's section if a title on the page
+    gives it, and null if it depends on earlier pages.
     """
-    top, is_header = F.col("top"), F.col("is_header")
     # Leading with line_key changes no order, and lets Spark reuse the sort that formed the lines.
     downwards = Window.partitionBy(*PAGE).orderBy("line_key", "top")
     so_far = downwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = downwards.rowsBetween(Window.unboundedPreceding, -1)
     above = {
-        "marker_top": F.max(F.when(is_marker(), top)).over(so_far),
-        "last_title": F.last("title", ignorenulls=True).over(so_far),
-        "title_top": F.max(F.when(F.col("title").isNotNull(), top)).over(so_far),
-        "previous_header_top": F.max(F.when(is_header, top)).over(before),
-    }
-    header = {
-        "header_top": F.max(F.when(is_header, top)).over(so_far),
-        "bands": F.last("bands", ignorenulls=True).over(so_far),
+        "header_top": "max(if(is_header, top, NULL))",
+        "bands": "last(bands) IGNORE NULLS",
+        "first_header_top": "min(if(is_header, top, NULL))",
+        "marker_top": f"max(if({IS_MARKER}, top, NULL))",
+        "title_top": "max(if(title IS NULL, NULL, top))",
+        "last_title": "last(title) IGNORE NULLS",
     }
-    header_top = F.col("header_top")
-    has_own_title = is_header & (F.col("title_top") > F.coalesce("previous_header_top", F.lit(PAGE_START)))
-    placement = {
-        "in_body": (F.col("marker_top") == header_top) & (header_top + layout.header_gap < top),
-        "block_title": F.when(has_own_title, F.col("last_title")),
-    }
-    return marked.withColumns(above | header).withColumns(placement).drop(*above)
+    return (
+        marked.withColumns({name: F.expr(value).over(so_far) for name, value in above.items()})
+        .selectExpr(
+            "*",
+            f"marker_top = header_top AND header_top + {layout.header_gap} < top AND top < {PAGE_EDGE} AS in_body",
+            f"if(title_top > least(first_header_top, {PAGE_START}), last_title, NULL) AS page_kind",
+        )
+        .drop("first_header_top", "marker_top", "title_top", "last_title")
+    )
+
+
+def table_words(marked: DataFrame, layout: Layout, kinds: Sequence[str]) -> DataFrame:
+    """The located headers, and the body words of all blocks that can turn out to be of the given kinds."""
+    possible = F.col("page_kind").isNull() | F.col("page_kind").isin(*kinds)
+    return locate_blocks(marked, layout).where(F.col("is_header") | (F.col("in_body") & possible))
 
 
 def column_at(x0: Column, bands: Column) -> Column:
@@ -63,30 +71,38 @@ def page_chunks(stored: DataFrame) -> Column | None:
 
 
 def carry_sections(rows: DataFrame, chunk: Column | None) -> DataFrame:
-    """Give each row, as ``kind``, the last title that a header at or before it has taken."""
-    order = ["page", "top", "word_seq"]
-    return with_running(rows, ["source_file"], order, chunk, kind=last_known(F.col("block_title")))
+    """Give each header and row its ``kind``: its own ``page_kind``, or else the statement's latest before it."""
+    return with_running(rows, ["source_file"], DOCUMENT_ORDER, chunk, kind=last_known(F.col("page_kind")))
 
 
 def blocks_of(stored_marked: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per block, from a stored selection of ``mark_words`` that holds all its markers."""
     # A total level with a header does not end its block, so the header sorts after it.
     next_marker = F.lead("top", 1, PAGE_EDGE).over(Window.partitionBy(*PAGE).orderBy("top", "is_header"))
-    next_header = F.lead("top", 1, float("inf")).over(Window.partitionBy(*PAGE).orderBy("top"))
-    headers = (
-        locate_blocks(stored_marked.where(is_marker()), layout)
-        .withColumn("block_end", next_marker)
-        .where("is_header")
-        .withColumn("next_header_top", next_header)
-    )
-    return carry_sections(headers, page_chunks(stored_marked)).select(
-        *BLOCK, "kind", "block_end", "next_header_top", "bands"
+    markers = locate_blocks(stored_marked.where(IS_MARKER), layout).withColumn("block_end", next_marker)
+    headers = carry_sections(markers.where("is_header"), page_chunks(stored_marked))
+    return headers.select(*BLOCK, "kind", "block_end", "bands")
+
+
+def with_block_above(words: DataFrame, level: str, blocks: DataFrame, gap: float) -> DataFrame:
+    """Give each word the lowest block of its page whose header lies over ``gap`` above its ``level``, or nulls.
+
+    The blocks are sorted in among the words, so no word is compared with more than its neighbours.
+    """
+    details = F.struct(*(name for name in blocks.columns if name not in PAGE))
+    starts = blocks.select(*PAGE, (F.col("header_top") + gap).alias(level), details.alias("start"))
+    downwards = Window.partitionBy(*PAGE).orderBy(level, F.col("start").isNotNull())
+    return (
+        words.unionByName(starts, allowMissingColumns=True)
+        .withColumn("block", F.last("start", ignorenulls=True).over(downwards))
+        .where("start IS NULL")
+        .select(*words.drop("bands").columns, "block.*")
     )
 
 
 def find_blocks(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per block, with its section, where it ends and whether the ledgers take its rows."""
-    markers = materialize(mark_words(words, layout).where(is_marker()), "markers")
+    markers = materialize(mark_words(words, layout).where(IS_MARKER), "markers")
     kept = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
     return blocks_of(markers, layout).select(*BLOCK, "kind", "block_end", kept.alias("kept"))
 

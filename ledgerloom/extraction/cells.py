@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.extraction.blocks import BLOCK, carry_sections, column_at, find_blocks, locate_blocks, page_chunks
+from ledgerloom.extraction.blocks import (
+    BLOCK,
+    DOCUMENT_ORDER,
+    carry_sections,
+    column_at,
+    find_blocks,
+    page_chunks,
+    table_words,
+)
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
 from ledgerloom.extraction.lines import PAGE, line_key, mark_words
 from ledgerloom.functions.dates import is_date
@@ -22,54 +30,41 @@ CELL_TEXTS = ("date_text", "payee", "category", "description", "envelope", "amou
 
 
 def assign_cells(located: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Give each body word of ``locate_blocks`` its ``column_name`` and its row's ``anchor_seq``.
+    """Give each body word of ``table_words`` its ``column_name`` and its row's ``anchor_seq``.
 
     The nearest anchor is the last one above the word or the first one below it, so one walk down the
     page finds it. Ties go to the upper anchor, then to the earlier one in flow order.
     """
-    top = F.col("top")
-    in_columns = located.withColumn(
-        "column_name", F.when(F.col("in_body"), column_at(F.col("x0"), F.col("bands")))
-    ).withColumn("is_anchor", F.col("column_name").eqNullSafe("date") & is_date(F.col("text")))
-
-    # Among anchors of one height the greatest struct is the one that is first in flow order.
-    anchor = F.struct("top", (-F.col("word_seq")).alias("precedence"), "header_top")
     downwards = Window.partitionBy(*PAGE).orderBy("line_key", "top", "word_seq")
+    # Among anchors of one height, the greatest of these structs is the first in flow order.
+    anchor = "if(is_anchor, struct(top, -word_seq AS precedence, header_top), NULL)"
     neighbours = {
-        "upper": F.max("anchor").over(downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "lower": F.expr("lead(anchor) IGNORE NULLS").over(downwards),
+        "above": F.max("anchor").over(downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "below": F.expr("lead(anchor) IGNORE NULLS").over(downwards),
     }
-
-    def distance(side: str) -> Column:
-        in_block = F.col(f"{side}.header_top") == F.col("header_top")
-        return F.when(in_block, F.abs(top - F.col(f"{side}.top"))).otherwise(float("inf"))
-
-    up, down = distance("upper"), distance("lower")
-    nearest = -F.when(up <= down, F.col("upper.precedence")).otherwise(F.col("lower.precedence"))
-    in_reach = F.col("column_name").isNotNull() & (F.least(up, down) <= layout.row_reach)
+    up, down = (f"if({side}.header_top = header_top, abs(top - {side}.top), double('inf'))" for side in neighbours)
+    in_reach = f"column_name IS NOT NULL AND least({up}, {down}) <= {layout.row_reach}"
+    nearest = f"-if({up} <= {down}, above.precedence, below.precedence)"
     return (
-        in_columns.withColumn("anchor", F.when(F.col("is_anchor"), anchor))
+        located.withColumn("column_name", F.when(F.col("in_body"), column_at(F.col("x0"), F.col("bands"))))
+        .withColumn("is_anchor", F.col("column_name").eqNullSafe("date") & is_date(F.col("text")))
+        .withColumn("anchor", F.expr(anchor))
         .withColumns(neighbours)
-        .withColumn("anchor_seq", F.when(in_reach, nearest))
+        .withColumn("anchor_seq", F.expr(f"if({in_reach}, {nearest}, NULL)"))
         .drop("anchor", *neighbours)
     )
 
 
 def trace_words(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per word that ends up in an expense or income transaction, with its column and anchor."""
-    placed = assign_cells(locate_blocks(mark_words(words, layout), layout), layout).where("anchor_seq IS NOT NULL")
-    # Joining by page alone keeps the words where they already are.
-    sections = (
-        find_blocks(words, layout)
-        .where("kept")
-        .groupBy(*PAGE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("header_top", "kind"))).alias("kinds"))
-    )
-    kind = F.try_element_at("kinds", "header_top")
+    placed = assign_cells(table_words(mark_words(words, layout), layout, KINDS), layout).where("anchor_seq IS NOT NULL")
+    openings = find_blocks(words, layout).groupBy(*PAGE).agg(F.min_by("kind", "header_top").alias("opening_kind"))
+    kind = F.coalesce("page_kind", "opening_kind")
+    # Joining by page keeps the words where they already are.
     return (
-        placed.join(sections, list(PAGE))
+        placed.join(openings, list(PAGE))
         .select(*PAGE, "word_seq", "text", kind.alias("kind"), "column_name", "anchor_seq")
-        .where(F.col("kind").isNotNull())
+        .where(F.col("kind").isin(*KINDS))
     )
 
 
@@ -119,7 +114,7 @@ def assemble_rows(assigned: DataFrame) -> DataFrame:
         .where(row_seq.isNotNull())
         .withColumn("column_name", F.when(row_seq == anchor_seq, F.col("column_name")))
     )
-    cells = members.groupBy(*BLOCK, "row_seq", "is_header", "block_title", "header_columns").agg(
+    cells = members.groupBy(*BLOCK, "row_seq", "is_header", "page_kind", "header_columns").agg(
         F.max(F.when(word_seq == row_seq, F.col("top"))).alias("top"),
         *(cell_of(name).alias(name) for name in ("date", "payee", "category", "description", "envelope", "amount")),
     )
@@ -128,7 +123,7 @@ def assemble_rows(assigned: DataFrame) -> DataFrame:
         "top",
         row_seq.alias("word_seq"),
         "is_header",
-        "block_title",
+        "page_kind",
         "header_columns",
         plain_text(F.col("date")).alias("date_text"),
         plain_text(F.col("payee")).alias("payee"),
@@ -139,21 +134,16 @@ def assemble_rows(assigned: DataFrame) -> DataFrame:
     )
 
 
-def printed_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Store the headers and rows of all tables, as far as each page alone can tell them."""
-    return rows_of_marked(mark_words(words, layout), layout)
-
-
-def rows_of_marked(marked: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """``printed_rows`` for words that are marked already."""
+def printed_rows(marked: DataFrame, layout: Layout = DEFAULT_LAYOUT, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Store all headers of ``mark_words``, and the rows that their own page does not rule out of ``kinds``."""
     named = marked.withColumn("header_columns", F.array_join("labels.column_name", ","))
-    return materialize(assemble_rows(assign_cells(locate_blocks(named, layout), layout)), "printed_rows")
+    return materialize(assemble_rows(assign_cells(table_words(named, layout, kinds), layout)), "printed_rows")
 
 
 def row_texts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT, kinds: Sequence[str] = KINDS) -> DataFrame:
     """The printed texts of every row in sections of the given kinds, numbered through each statement."""
-    printed = printed_rows(words, layout)
+    printed = printed_rows(mark_words(words, layout), layout, kinds)
     chunk = page_chunks(printed)
     rows = carry_sections(printed, chunk).where(~F.col("is_header") & F.col("kind").isin(*kinds))
-    numbered = with_running(rows, ["source_file"], ["page", "top", "word_seq"], chunk, seq=row_number())
+    numbered = with_running(rows, ["source_file"], DOCUMENT_ORDER, chunk, seq=row_number())
     return numbered.select("source_file", "seq", "page", "kind", *CELL_TEXTS)

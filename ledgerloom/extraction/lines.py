@@ -11,6 +11,8 @@ from ledgerloom.functions.text import clean_text, token_among
 
 PAGE = ("source_file", "page")
 LINE = (*PAGE, "line_key")
+# Holds for the words of ``mark_words`` that stand for a header, a title or a total.
+IS_MARKER = "is_header OR title IS NOT NULL OR is_total"
 
 
 def line_key(top: Column | str = "top") -> Column:
@@ -18,15 +20,10 @@ def line_key(top: Column | str = "top") -> Column:
     return F.floor(F.rint(top))
 
 
-def is_marker() -> Column:
-    """Whether a word of ``mark_words`` stands for a header, a title or a total."""
-    return F.col("is_header") | F.col("title").isNotNull() | F.col("is_total")
-
-
 def group_lines(words: DataFrame) -> DataFrame:
     """One row per line, with its word count and its cleaned text from left to right."""
     in_order = F.sort_array(F.collect_list(F.struct("x0", "word_seq", "text")))
-    return words.groupBy(*PAGE, line_key().cast("long").alias("line_key")).agg(
+    return words.groupBy(*PAGE, line_key().alias("line_key")).agg(
         F.count("*").alias("word_count"), clean_text(F.array_join(in_order["text"], " ")).alias("line_text")
     )
 
@@ -75,7 +72,7 @@ def mark_words(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
 def find_markers(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per header, section title and total, at the word that represents it."""
     roles = F.array(F.when(F.col("is_header"), "header"), F.col("title"), F.when(F.col("is_total"), "total"))
-    markers = mark_words(words, layout).where(is_marker())
+    markers = mark_words(words, layout).where(IS_MARKER)
     return markers.select(*PAGE, "word_seq", F.explode(F.array_compact(roles)).alias("marker"), "top")
 
 

@@ -1,5 +1,7 @@
 """Repair and normalise the text that statement exports print."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def token_among(text: Column, tokens: list[str]) -> Column:
 
     Few words do, so one pattern screens all words and only its matches are normalised.
     """
-    variants = {plain: f"[{plain}{variant}]" for variant, plain in VARIANT_LETTERS.items()}
-    spellings = ("".join(variants.get(letter, rf"\Q{letter}\E") for letter in token) for token in tokens)
-    return F.when(text.rlike(rf"(?iU)^\s*+(?:{'|'.join(spellings)})\s*\z"), normalise_token(text))
+    either_letter = str.maketrans({plain: f"[{plain}{variant}]" for variant, plain in VARIANT_LETTERS.items()})
+    spellings = "|".join(re.escape(token).translate(either_letter) for token in tokens)
+    return F.when(text.rlike(rf"(?iU)^\s*+(?:{spellings})\s*\z"), normalise_token(text))
 
 
 def ordered_distinct(pieces: Column) -> Column:

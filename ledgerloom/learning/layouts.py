@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.extraction.blocks import carry_sections, page_chunks
-from ledgerloom.extraction.cells import rows_of_marked
+from ledgerloom.extraction.cells import printed_rows
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
-from ledgerloom.extraction.lines import PAGE, bands_of, column_named, is_marker, line_key, mark_words
+from ledgerloom.extraction.lines import IS_MARKER, PAGE, bands_of, column_named, line_key, mark_words
 from ledgerloom.extraction.transactions import with_typed_values
 from ledgerloom.functions.dates import is_date
 from ledgerloom.functions.text import token_among
@@ -40,15 +40,15 @@ def recover_transactions(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     """
     headerless = ~F.max("is_header").over(Window.partitionBy(*PAGE))
     marked = mark_words(words, layout).withColumn("headerless", headerless)
-    marked = materialize(marked.where(F.col("headerless") | is_marker()), "headerless_pages")
+    marked = materialize(marked.where(f"headerless OR {IS_MARKER}"), "headerless_pages")
     strays = marked.where("headerless").withColumn(
         "labelled", column_named(token_among(F.col("text"), layout.vocabulary), layout)
     )
     fitted = _fit_templates(marked, strays)
 
-    body = strays.where(F.col("labelled").isNull() | is_marker()).drop("labelled")
+    body = strays.where(f"labelled IS NULL OR {IS_MARKER}").drop("labelled")
     repaired = marked.where("NOT headerless").unionByName(body).unionByName(_stand_in_headers(fitted, layout), True)
-    printed = rows_of_marked(repaired, layout)
+    printed = printed_rows(repaired, layout)
     return (
         with_typed_values(carry_sections(printed, page_chunks(printed)))
         .dropna(subset=["txn_date", "amount"])

@@ -86,7 +86,7 @@ def with_running(
     return chunked.join(from_other_chunks, [*keys, "_chunk"], "left").withColumns(combined).drop("_chunk", *carried)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add a number that grows along ``order``, with gaps, using a distributed sort.
 
     The result is stored, so every reader and every retried task sees the same numbers.
@@ -94,7 +94,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
 
 
-def with_dense_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_dense_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows of each group of non-null ``keys`` from 1, without gaps, in ascending ``order``.
 
     After a distributed sort, a row's number is its place in its partition plus the sizes of the

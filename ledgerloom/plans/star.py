@@ -42,17 +42,20 @@ def stage_dimensions(warehouse: Warehouse, members: DataFrame) -> dict[str, Chan
     return dict(zip(DIMENSIONS, in_parallel(warehouse.spark, *writes)))
 
 
-def rebuild_star(warehouse: Warehouse, kinds: Sequence[str] = KINDS, verify_keys: bool = True) -> None:
+def rebuild_star(
+    warehouse: Warehouse, kinds: Sequence[str] = KINDS, verify_keys: bool = True, collation: str | None = None
+) -> None:
     """Replace the three dimensions, and then the facts of the given kinds, by what the ledgers hold now.
 
     A new name renumbers the members after it, so all tables are published in one step, and the facts of
     any other kind are emptied: no reader ever sees new dimensions with old facts. With ``verify_keys``,
-    a repeated ledger key or dimension id fails the job before it publishes.
+    a repeated ledger key or dimension id fails the job before it publishes. Ids follow the names'
+    code points, or a ``collation``.
     """
     warehouse.create(*LEDGERS.values(), *STAR_TABLES)
     ledgers = read_ledgers(warehouse)
     with temporary_tables(warehouse.spark):
-        staged = stage_dimensions(warehouse, numbered_members(member_names(ledgers)))
+        staged = stage_dimensions(warehouse, numbered_members(member_names(ledgers), collation))
     dimensions = {name: warehouse.read_change(change) for name, change in staged.items()}
 
     def stage_facts(kind: str) -> Change:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans.load import read_ledgers
 from ledgerloom.plans.star import read_facts
 from ledgerloom.schemas import (
@@ -43,7 +42,7 @@ def stream_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and monthly totals, kept up as ledger rows arrive."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse()
-    follow_totals(warehouse, _ledger_stream(data)).awaitTermination()
+    follow_totals(warehouse, data.ledger_stream()).awaitTermination()
     return warehouse.read(PERIOD_TOTALS)
 
 
@@ -51,7 +50,7 @@ def stream_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension members, each admitted on its second sighting under an id that never changes."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse()
-    follow_members(warehouse, _ledger_stream(data)).awaitTermination()
+    follow_members(warehouse, data.ledger_stream()).awaitTermination()
     return admitted_members(warehouse)
 
 
@@ -59,7 +58,7 @@ def stream_resolve_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts appended for arriving ledger rows, with ids from the stored dimensions."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse(*DIMENSION_TABLES.values())
-    follow_facts(warehouse, _ledger_stream(data)).awaitTermination()
+    follow_facts(warehouse, data.ledger_stream()).awaitTermination()
     return read_facts(warehouse)
 
 
@@ -69,7 +68,3 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.trial_warehouse()
     follow_volumes(warehouse, data.stream(LOAD_REQUESTS), data.stream(PARSED_TXNS)).awaitTermination()
     return warehouse.read(DAILY_VOLUMES)
-
-
-def _ledger_stream(data: Dataset) -> DataFrame:
-    return union_tagged({kind: data.stream(table) for kind, table in LEDGERS.items()}, "kind")

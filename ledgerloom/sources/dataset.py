@@ -41,6 +41,10 @@ class Dataset:
         """Both ledgers, told apart by ``kind``."""
         return union_tagged({kind: self.read(table) for kind, table in LEDGERS.items()}, "kind")
 
+    def ledger_stream(self) -> DataFrame:
+        """Both ledgers as one stream of inserted rows."""
+        return union_tagged({kind: self.stream(table) for kind, table in LEDGERS.items()}, "kind")
+
     def facts(self) -> DataFrame:
         """Both stored fact tables, told apart by ``kind``."""
         return union_tagged({kind: self.read(table) for kind, table in FACTS.items()}, "kind")

@@ -39,9 +39,10 @@ def member_names(ledgers: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
     return counted.where(F.col("sightings") >= MIN_SIGHTINGS).select(*MEMBER)
 
 
-def numbered_members(names: DataFrame) -> DataFrame:
-    """Number each dimension's names from 1 in code-point order."""
-    return with_dense_numbers(names, ["dimension"], ["member_name"], "member_id")
+def numbered_members(names: DataFrame, collation: str | None = None) -> DataFrame:
+    """Number each dimension's names from 1, in code-point order or by a Spark ``collation`` such as 'ru'."""
+    alphabetical = [F.collate("member_name", collation)] if collation else []
+    return with_dense_numbers(names, ["dimension"], [*alphabetical, "member_name"], "member_id")
 
 
 def new_members(names: DataFrame, stored: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ DAY = "01.03.2024"
 PAGES = {
     "header before any title": ({70: HEADER, 100: f"{DAY}@40"}, []),
     "title above the page": ({-1: "Расход@40", 70: HEADER, 100: f"{DAY}@40"}, []),
+    "title between headers above the page": ({-40: HEADER, -20: "Расход@40", 70: HEADER, 100: f"{DAY}@40"}, [{}]),
     "header split over two lines": ({40: "Расход@40", 70.5: "Дата@40", 70.6: "Сумма@540", 100: f"{DAY}@40"}, []),
     "word exactly six below the header": (
         OPENING | {76: "no@110", 76.25: "yes@110", 90: f"{DAY}@40"}, [{"payee": "yes"}]

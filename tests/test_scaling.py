@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.extraction import cells
 from ledgerloom.extraction.blocks import PAGES_PER_CHUNK
+from ledgerloom.extraction.lines import mark_words
 from ledgerloom.queries import modelling, reports
 from ledgerloom.schemas import DIMENSIONS, LEDGERS, STATEMENT_WORDS
 from ledgerloom.sources.dataset import Dataset
@@ -47,7 +48,7 @@ def test_a_hot_label_is_split_over_tasks_when_dimensions_are_too_large_to_broadc
 
 def test_extraction_shuffles_and_sorts_the_words_once(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(cells, "materialize", lambda rows, purpose: rows)
-    plan = plan_of(cells.printed_rows(Dataset(spark, sample_dir).read(STATEMENT_WORDS)))
+    plan = plan_of(cells.printed_rows(mark_words(Dataset(spark, sample_dir).read(STATEMENT_WORDS))))
     assert re.findall(r"\+- (Exchange|Sort|FileScan|\w*Join|\w*Python)\b", plan) == ["Sort", "Exchange", "FileScan"]
 
 
@@ -77,5 +78,11 @@ def test_totals_read_only_dates_and_amounts(spark, sample_dir, query):
 def test_reading_some_months_pushes_their_dates_down(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     warehouse = Dataset(spark, sample_dir).trial_warehouse(LEDGERS["expense"])
-    plan = plan_of(warehouse.read(LEDGERS["expense"], {202312, 202402}))
-    assert "GreaterThanOrEqual(txn_date,2023-12-01), LessThanOrEqual(txn_date,2024-02-29)" in plan
+    plan = plan_of(warehouse.read(LEDGERS["expense"], {202312, 202401, 202403}))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)]", plan)
+    assert re.findall(r"(\w+)\(txn_date,([\d-]+)\)", pushed) == [
+        ("GreaterThanOrEqual", "2023-12-01"),
+        ("LessThan", "2024-02-01"),
+        ("GreaterThanOrEqual", "2024-03-01"),
+        ("LessThan", "2024-04-01"),
+    ]

@@ -12,6 +12,7 @@ from ledgerloom.queries.quality import quality_violations
 from ledgerloom.schemas import CHECKED_FACTS, DIMENSION_TABLES, FACTS
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.star.dimensions import numbered_members
 from ledgerloom.star.expectations import STAR_CHECKS
 from tests.building import entry, fill_ledgers, frame
 from tests.comparing import assert_same_rows, bag, run_sql
@@ -57,6 +58,13 @@ def test_members_and_ids(star):
     assert_same_rows(read_facts(star), ROWS)
 
 
+@pytest.mark.parametrize(("collation", "expected"), [(None, "ЁЕЖа"), ("ru", "аЕЁЖ")])
+def test_ids_follow_code_points_or_an_alphabet(spark, collation, expected):
+    names = spark.createDataFrame([("payee", name) for name in "ЖаЁЕ"], "dimension string, member_name string")
+    members = numbered_members(names, collation)
+    assert {row.member_id: row.member_name for row in members.collect()} == dict(enumerate(expected, 1))
+
+
 def test_views_are_ordered_and_follow_a_rebuild_that_leaves_nothing_old(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog="following")
     views = publish_marts(warehouse)

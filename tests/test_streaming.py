@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans.load import read_ledgers
 from ledgerloom.plans.star import read_facts
 from ledgerloom.queries import streams
@@ -90,9 +89,7 @@ def deliver(warehouse, folder: Path, batches, start):
 
 
 def on_ledgers(follow):
-    return lambda warehouse, data: follow(
-        warehouse, union_tagged({kind: data.stream(table) for kind, table in LEDGERS.items()}, "kind")
-    )
+    return lambda warehouse, data: follow(warehouse, data.ledger_stream())
 
 
 def adopt(warehouse, data_dir, tables):
