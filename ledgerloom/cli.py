@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import JobError
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.plans.ingest import ingest_folder, store_words
 from ledgerloom.plans.load import apply_loads, retract_unlisted
@@ -26,6 +27,8 @@ from ledgerloom.streaming.monitor import follow_volumes
 from ledgerloom.streaming.star import follow_facts, follow_members, follow_totals
 from ledgerloom.streaming.statements import follow_inbox
 
+logger = logging.getLogger("ledgerloom")
+
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 ROWS_SHOWN = 50
@@ -114,11 +117,15 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status."""
+    """Run one command, and return its exit status: 2 if it could not do its work."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    return options.command(SparkSession.getActiveSession() or build_session(options.master), options) or 0
+    logger.setLevel(logging.INFO)
+    try:
+        return options.command(SparkSession.getActiveSession() or build_session(options.master), options) or 0
+    except JobError as error:
+        logger.error("%s", error)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,13 +1,17 @@
 """The failures that callers are expected to handle."""
 
 
-class EmptyListingError(RuntimeError):
+class JobError(RuntimeError):
+    """A job has stopped on purpose, before publishing its rows."""
+
+
+class EmptyListingError(JobError):
     """A folder or listing holds no objects, which usually means that its address is wrong."""
 
 
-class ConstraintError(RuntimeError):
-    """Rows break the key or a required column of the table they are meant for."""
+class ConstraintError(JobError):
+    """Rows do not fit the key, the schema or the months of the table that they are meant for."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(JobError):
     """Another job changed a table between this job's read and its write."""

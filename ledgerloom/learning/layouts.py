@@ -57,25 +57,33 @@ def recover_transactions(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     )
 
 
-def _fit_templates(marked: DataFrame, strays: DataFrame) -> DataFrame:
-    """Per headerless page that any template fits, the best ``template`` and where its date column starts."""
-    headers = marked.where("is_header").selectExpr(*PAGE, "top", f"{_TEMPLATE} AS template")
-    pages = (
+def _dated_pages(strays: DataFrame) -> DataFrame:
+    """Per headerless page with dates: where its date column starts, its ``top``, and where its titles stand.
+
+    A title word in a row's description must not open a section, so a title's line has to start in the
+    date column and hold no date.
+    """
+    dated = is_date(F.col("text"))
+    is_real = "title.line_x0 < date_x0 + 0.5 AND NOT array_contains(dated_lines, title.line_key)"
+    return (
         strays.groupBy(*PAGE)
         .agg(
-            F.mode(F.when(is_date(F.col("text")), F.col("x0")), deterministic=True).alias("date_x0"),
+            F.mode(F.when(dated, F.col("x0")), deterministic=True).alias("date_x0"),
             F.min("top").alias("top"),
-            F.collect_list(F.when(F.col("title").isNotNull(), F.col("top"))).alias("title_tops"),
+            F.collect_set(F.when(dated, F.col("line_key"))).alias("dated_lines"),
+            F.expr("collect_list(struct(top, line_key, line_x0)) FILTER (WHERE title IS NOT NULL) AS titles"),
         )
         .where("date_x0 IS NOT NULL")
+        .selectExpr(*PAGE, "date_x0", "top", f"filter(titles, title -> {is_real}).top AS title_tops")
     )
-    pages = with_running(
-        headers.unionByName(pages, allowMissingColumns=True),
-        ["source_file"],
-        ["page", "top"],
-        page_chunks(marked),
-        own_template=last_known(F.col("template")),
-    )
+
+
+def _fit_templates(marked: DataFrame, strays: DataFrame) -> DataFrame:
+    """The rows of ``_dated_pages`` that any template fits, each with the best ``template``."""
+    headers = marked.where("is_header").selectExpr(*PAGE, "top", f"{_TEMPLATE} AS template")
+    in_sequence = headers.unionByName(_dated_pages(strays), allowMissingColumns=True)
+    own_template = last_known(F.col("template"))
+    pages = with_running(in_sequence, ["source_file"], ["page", "top"], page_chunks(marked), own_template=own_template)
     pages = materialize(pages.where("date_x0 IS NOT NULL").drop("template"), "dated_pages")
 
     starts = strays.drop("top").join(pages, list(PAGE)).withColumn("distance", F.expr("floor(x0 - date_x0 + 0.5)"))

@@ -14,8 +14,8 @@ from ledgerloom.schemas import EXTRACTION_REJECTS, STATEMENT_WORDS, TRANSACTIONS
 from ledgerloom.scratch import materialize, temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.decoders import Decoder, decode_statement
-from ledgerloom.sources.documents import DecodedDocuments, decode_documents
-from ledgerloom.sources.folders import list_folder, newest_files, read_files
+from ledgerloom.sources.documents import DecodedDocuments, decode_files
+from ledgerloom.sources.folders import list_folder, newest_files
 from ledgerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def ingest_folder(
         listing = list_folder(spark, folder)
         warehouse.create(UNREADABLE_FILES)
         chosen = listing if newest is None else newest_files(listing, newest)
-        decoded = decode_documents(read_files(chosen, folder), decoder)
+        decoded = decode_files(chosen, folder, decoder)
         transactions, unreadable, objects_listed = in_parallel(
             spark,
             lambda: materialize(transactions_from_words(decoded.words, layout), "transactions"),
@@ -63,8 +63,7 @@ def ingest_folder(
 def store_words(warehouse: Warehouse, folder: str, decoder: Decoder = decode_statement) -> DataFrame:
     """Replace ``statement_words`` by the words of all files under ``folder``, quarantining unreadable ones."""
     with temporary_tables(warehouse.spark):
-        documents = read_files(list_folder(warehouse.spark, folder), folder)
-        return store_decoded(warehouse, decode_documents(documents, decoder))
+        return store_decoded(warehouse, decode_files(list_folder(warehouse.spark, folder), folder, decoder))
 
 
 def store_decoded(warehouse: Warehouse, decoded: DecodedDocuments) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerloom.plans.ingest import store_decoded, store_rejects, store_transact
 from ledgerloom.schemas import INBOX_OBJECTS, STATEMENT_FILES, STATEMENT_WORDS
 from ledgerloom.scratch import temporary_tables
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.documents import decode_documents, decode_in_page_runs, repeated_uploads
+from ledgerloom.sources.documents import decode_objects, repeated_uploads
 from ledgerloom.sources.folders import newest_files, newest_per_folder, require_objects
 
 
@@ -33,12 +33,12 @@ def decode_pdf_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the words of the inbox's PDFs and word dumps, sharing long documents among tasks by page."""
     data = Dataset(spark, data_dir)
     with temporary_tables(spark):
-        return store_decoded(data.trial_warehouse(), decode_in_page_runs(data.read(INBOX_OBJECTS)))
+        return store_decoded(data.trial_warehouse(), decode_objects(data.read(INBOX_OBJECTS)))
 
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox objects that cannot be decoded, and why."""
-    return decode_documents(Dataset(spark, data_dir).read(INBOX_OBJECTS)).unreadable
+    return decode_objects(Dataset(spark, data_dir).read(INBOX_OBJECTS)).unreadable
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,13 @@ class Catalog:
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"A catalog name may hold only letters, digits and underscores: {name!r}")
-        self._spark, self._name, self._root = spark, name, root
+        self.name = name
+        self._spark, self._root = spark, root
         self._layers: set[str] = set()
 
     def name_of(self, layer: str, name: str) -> str:
         """The qualified SQL name of a table or view. Its layer's database is created if absent."""
-        database = f"{self._name}_{layer}"
+        database = f"{self.name}_{layer}"
         if layer not in self._layers:
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {self._location(layer)}")
             self._layers.add(layer)
@@ -61,7 +62,7 @@ class Catalog:
         files = self.name_of(table.layer, f"{table.name}_files")
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}, part STRING) USING parquet "
-            f"PARTITIONED BY (part) LOCATION {self._location(f'{table.layer}/{table.name}')}"
+            f"PARTITIONED BY (part) LOCATION {self._location(folders[0])}"
         )
         parts = {_quoted(_digest(folder)): self._location(folder) for folder in folders}
         additions = " ".join(f"PARTITION (part = {part}) LOCATION {location}" for part, location in parts.items())

@@ -1,21 +1,32 @@
-"""Decode documents into positioned words across the cluster, setting unreadable ones aside."""
+"""Decode documents into positioned words across the cluster, setting unreadable ones aside.
 
+Laying out a PDF page costs far more than opening the file, so one consolidated statement could hold up
+a whole job. A first pass therefore decodes only the opening run of pages of every document, which for
+most is all of it, and learns its length. A second pass deals out the rest of the long ones.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.operators.merging import later_copies
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, spread
 from ledgerloom.scratch import materialize
 from ledgerloom.sources import decoders
 from ledgerloom.sources.decoders import Decoder, decode_statement
+from ledgerloom.sources.folders import read_files
 
 cloudpickle.register_pickle_by_value(decoders)
 
+PAGES_PER_RUN = 32
+# Each run needs its own copy of the bytes, so a very long document gets longer runs and not more of them.
+RUNS_PER_DOCUMENT = 64
+
 
 @dataclass(frozen=True)
 class DecodedDocuments:
@@ -26,38 +37,14 @@ class DecodedDocuments:
     unreadable: DataFrame
 
 
-def decode_documents(documents: DataFrame, decoder: Decoder = decode_statement) -> DecodedDocuments:
-    """Decode each of (source_file, content) once, whole, in the task that holds it."""
-    return _sort_out(_decode_slices(documents, F.lit(0), F.lit(None), decoder))
-
-
-def decode_in_page_runs(
-    documents: DataFrame, decoder: Decoder = decode_statement, pages_per_run: int = 32
-) -> DecodedDocuments:
-    """Like ``decode_documents``, but with the pages of a long document shared among many tasks.
-
-    Laying out a PDF page costs far more than opening the file, so one consolidated statement would
-    otherwise hold up the whole job. A first pass decodes the opening run of every document and learns
-    its length. A second pass deals out the rest of the long ones, in at most one run per core each,
-    which bounds how often their bytes are copied.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    opening = _decode_slices(documents, F.lit(0), F.lit(pages_per_run), decoder)
-    long_documents = opening.where(F.col("page_count") > pages_per_run).select("source_file", "page_count")
-    if long_documents.isEmpty():
-        return _sort_out(opening)
-
-    run_length = F.greatest(F.lit(pages_per_run), F.ceil(F.col("page_count") / cores).cast("int"))
-    runs = (
-        documents.join(materialize(long_documents, "long_documents"), "source_file")
-        .withColumn("start", F.explode(F.sequence(F.lit(pages_per_run), F.col("page_count") - 1, run_length)))
-        .repartition(4 * cores, "source_file", "start")
-    )
-    found = _sort_out(opening.union(_decode_slices(runs, F.col("start"), F.col("start") + run_length, decoder)))
-    # A document with one damaged run is unreadable as a whole.
-    unreadable = materialize(found.unreadable.groupBy("source_file").agg(F.min("reason").alias("reason")), "unreadable")
-    words, readable = (lookup(rows, unreadable, "source_file", "left_anti") for rows in (found.words, found.readable))
-    return DecodedDocuments(words, readable, unreadable)
+def decode_objects(objects: DataFrame, decoder: Decoder = decode_statement) -> DecodedDocuments:
+    """Decode a table of (source_file, content)."""
+    return _decode(objects, lambda runs: spread(objects.join(runs, "source_file"), "source_file", "start"), decoder)
+
+
+def decode_files(files: DataFrame, folder: str, decoder: Decoder = decode_statement) -> DecodedDocuments:
+    """Read and decode the listed files of a folder."""
+    return _decode(read_files(files, folder), lambda runs: read_files(files.join(runs, "source_file"), folder), decoder)
 
 
 def repeated_uploads(objects: DataFrame) -> DataFrame:
@@ -67,16 +54,34 @@ def repeated_uploads(objects: DataFrame) -> DataFrame:
     return copies.select("source_file", F.col("original.source_file").alias("original_file"), "copies")
 
 
-def _decode_slices(documents: DataFrame, start: Column, stop: Column, decoder: Decoder) -> DataFrame:
-    slices = documents.select("source_file", "content", start.alias("start"), stop.cast("int").alias("stop"))
-    pages = slices.mapInArrow(partial(decoders.decode_batches, decoder=decoder), from_arrow_schema(decoders.PAGES))
-    return materialize(pages, "pages")
+def _decode(documents: DataFrame, add_content: Callable[[DataFrame], DataFrame], decoder: Decoder) -> DecodedDocuments:
+    pages = _decode_runs(documents.selectExpr("*", "0 AS start", f"{PAGES_PER_RUN} AS stop"), decoder)
+    long_documents = pages.where(F.col("page_count") > PAGES_PER_RUN)
+    if not long_documents.count():
+        return _sorted_out(pages, _problems(pages))
+
+    length = f"greatest({PAGES_PER_RUN}, ceil(page_count / {RUNS_PER_DOCUMENT}))"
+    starts = long_documents.selectExpr("*", f"explode(sequence({PAGES_PER_RUN}, page_count - 1, {length})) AS start")
+    runs = materialize(starts.selectExpr("source_file", "start", f"start + {length} AS stop"), "page_runs")
+    pages = pages.union(_decode_runs(add_content(runs), decoder))
+    # A document with one damaged run is unreadable as a whole.
+    unreadable = materialize(_problems(pages).groupBy("source_file").agg(F.min("reason").alias("reason")), "unreadable")
+    return _sorted_out(lookup(pages, unreadable, "source_file", "left_anti"), unreadable)
+
+
+def _decode_runs(runs: DataFrame, decoder: Decoder) -> DataFrame:
+    decode, schema = partial(decoders.decode_batches, decoder=decoder), from_arrow_schema(decoders.PAGES)
+    return materialize(runs.select("source_file", "content", "start", "stop").mapInArrow(decode, schema), "pages")
+
+
+def _problems(pages: DataFrame) -> DataFrame:
+    return pages.where("problem IS NOT NULL").selectExpr("source_file", "problem AS reason")
 
 
-def _sort_out(pages: DataFrame) -> DecodedDocuments:
-    words = pages.select("source_file", "page", F.posexplode("words").alias("index", "word"))
+def _sorted_out(pages: DataFrame, unreadable: DataFrame) -> DecodedDocuments:
+    words = pages.selectExpr("source_file", "page", "posexplode(words) AS (index, word)")
     return DecodedDocuments(
-        words=words.select("source_file", "page", (F.col("index") + 1).alias("word_seq"), "word.*"),
+        words=words.selectExpr("source_file", "page", "index + 1 AS word_seq", "word.*"),
         readable=pages.where("page_count IS NOT NULL").select("source_file"),
-        unreadable=pages.where("problem IS NOT NULL").select("source_file", F.col("problem").alias("reason")),
+        unreadable=unreadable,
     )

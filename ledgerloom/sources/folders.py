@@ -64,7 +64,7 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
     tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, (size or 0) // BYTES_PER_TASK)))
     schema = T.StructType([*files.schema, T.StructField("content", T.BinaryType())])
     fetch = partial(filesystem.fetch_contents, root=Storage(spark, folder).address)
-    return files.repartition(tasks, "source_file").mapInArrow(fetch, schema)
+    return files.repartition(tasks, *files.columns).mapInArrow(fetch, schema)
 
 
 def newest_files(files: DataFrame, count: int = 1) -> DataFrame:

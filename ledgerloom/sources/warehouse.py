@@ -67,22 +67,25 @@ class _Manifest:
     tables: dict[str, tuple[Part, ...]]
     schemas: dict[str, str]
     marks: dict[str, int]
+    catalog: str | None = None
 
 
 class Warehouse:
     """The tables under ``root``, as of the moment when this handle was opened or last refreshed.
 
     With a ``catalog`` name, the tables of each layer also appear in the SQL database ``<catalog>_<layer>``.
+    The warehouse remembers the name, so later jobs keep those tables current without being told.
     Months are numbers such as 202403.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: str | None = None) -> None:
         self.spark = spark
         self.root = Storage(spark, root).address
-        self.catalog = Catalog(spark, catalog, self.root) if catalog else None
-        self._exposed: dict[str, tuple[Part, ...]] = {}
         self._manifests = Storage(spark, f"{self.root}/manifests")
         self._seen = self._latest()
+        catalog = catalog or self._seen.catalog
+        self.catalog = Catalog(spark, catalog, self.root) if catalog else None
+        self._exposed: dict[str, tuple[Part, ...]] = {}
 
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
@@ -96,7 +99,8 @@ class Warehouse:
             declared = table.schema.simpleString()
             if (stored := self._seen.schemas.get(table.name, declared)) != declared:
                 raise ConstraintError(f"{table.name} is stored as {stored}, but declared as {declared}")
-        if absent := [table for table in tables if not self.has(table)]:
+        absent = [table for table in tables if not self.has(table)]
+        if absent or (self.catalog and self.catalog.name != self._seen.catalog):
             self.publish(*(Change(table) for table in absent))
         for table in tables:
             self._expose(table)
@@ -200,6 +204,7 @@ class Warehouse:
             manifest.tables[change.table.name] = change.applied_to(manifest.tables.get(change.table.name, ()))
             manifest.schemas[change.table.name] = change.table.schema.simpleString()
         manifest.marks.update(marks)
+        manifest.catalog = self.catalog.name if self.catalog else manifest.catalog
         manifest.version += 1
         if not self._manifests.create_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest))):
             return False

@@ -8,7 +8,7 @@ from ledgerloom.extraction.transactions import transactions_from_words
 from ledgerloom.schemas import TRANSACTIONS, UNREADABLE_FILES
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.decoders import Decoder, decode_statement
-from ledgerloom.sources.documents import decode_documents
+from ledgerloom.sources.documents import decode_objects
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import publish_batches
 
@@ -26,7 +26,7 @@ def follow_inbox(
     """
 
     def stage(batch: DataFrame) -> list[Change]:
-        decoded = decode_documents(batch, decoder)
+        decoded = decode_objects(batch, decoder)
         return in_parallel(
             warehouse.spark,
             lambda: warehouse.addition(TRANSACTIONS, transactions_from_words(decoded.words, layout)),

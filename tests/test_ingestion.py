@@ -132,6 +132,16 @@ def test_the_command_line_takes_files_to_checked_marts(spark, tmp_path, capsys):
     assert "Objects listed: 1" in shown and "1234.50" in shown and "All checks passed" in shown
 
 
+def test_the_command_line_reports_an_empty_folder(spark, tmp_path, caplog):
+    assert main(["files", "--folder", str(tmp_path)]) == 2
+    assert "holds no objects" in caplog.text
+
+
+def test_the_command_line_runs_a_stream(spark, sample_dir, tmp_path):
+    assert main(["follow", "totals", "--data", sample_dir, "--warehouse", str(tmp_path), "--catalog", "followed"]) == 0
+    assert_same_rows(spark.table("followed_marts.period_totals"), run_sql(sample_dir, "SELECT * FROM stream_marts"))
+
+
 def test_the_command_line_writes_a_named_query(spark, sample_dir, tmp_path):
     assert main(["query", "income_by_month", "--data", sample_dir, "--output", str(tmp_path / "out")]) == 0
     assert bag(pq.read_table(tmp_path / "out")) == bag(run_sql(sample_dir, "SELECT * FROM income_by_month"))

@@ -145,7 +145,7 @@ def test_rows_are_recovered_from_pages_whose_headers_were_removed(spark, sample_
     found, truth = on_those_pages(recovered.where("kind IS NOT NULL")), on_those_pages(run_sql(sample_dir, printed))
     exact = (found & truth).total()
     assert truth.total() > 1000
-    assert exact / truth.total() > 0.9 and exact / found.total() > 0.9
+    assert exact / truth.total() > 0.95 and exact / found.total() > 0.9
 
 
 def test_a_headerless_page_borrows_a_shifted_template_and_a_cover_page_gives_nothing(spark):
@@ -157,6 +157,7 @@ def test_a_headerless_page_borrows_a_shifted_template_and_a_cover_page_gives_not
             3,
             {40: row.format(40, 110, 220, 440, 550), 80: "Переводы@40", 120: row.format(40, 110, 220, 440, 550)},
         ),
+        *page("taught", 2, {40: row.format(40, 110, 220, 440, 550) + " Перевод@330"}),
         *page("shifted", 1, {40: "Период@50 01.03.2024@81 –@127 31.03.2024@136"}),
         *page("shifted", 2, {30: "Дата@50", 31: "Сумма@550", 45: row.format(50, 120, 230, 450, 560)}),
     ]

@@ -10,7 +10,7 @@ from ledgerloom.plans.ingest import store_words
 from ledgerloom.queries.statements import decode_pdf_statements, unreadable_uploads
 from ledgerloom.schemas import INBOX_OBJECTS, UNREADABLE_FILES
 from ledgerloom.sources.decoders import decode_statement, decode_word_dump
-from ledgerloom.sources.documents import decode_in_page_runs
+from ledgerloom.sources.documents import PAGES_PER_RUN, RUNS_PER_DOCUMENT, decode_files, decode_objects
 from ledgerloom.sources.folders import describe_folder, list_folder, newest_files, read_files
 from tests.building import at, frame, page, put_file, word_dump
 from tests.comparing import assert_same_rows, records
@@ -95,19 +95,26 @@ def test_words_are_stored_and_unreadable_files_quarantined(warehouse, tmp_path):
     ) == sorted(UNREADABLE)
 
 
-def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark):
+@pytest.mark.parametrize("source", ["table", "folder"])
+def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark, tmp_path, source):
     def fussy_decoder(content, wanted):
         page_count, pages = decode_word_dump(content, wanted)
         if any(text == "smudge" for words in pages for text, _, _ in words):
             raise ValueError("smudged page")
         return page_count, pages
 
-    documents = {f"{length} pages": [{1: f"p{number}@1"} for number in range(length)] for length in (0, 3, 4, 6, 700)}
-    smudged = [{1: "clean@1"}] * 5 + [{1: "smudge@1"}] * 9
+    lengths = (0, PAGES_PER_RUN, PAGES_PER_RUN + 1, 2 * PAGES_PER_RUN, PAGES_PER_RUN * RUNS_PER_DOCUMENT + 99)
+    documents = {f"{length} pages": [{1: f"p{number}@1"} for number in range(length)] for length in lengths}
+    smudged = [{1: "clean@1"}] * PAGES_PER_RUN + [{1: "smudge@1"}] * 2 * PAGES_PER_RUN
     objects = [
         {"source_file": key, "content": word_dump(*pages)} for key, pages in (documents | {"bad": smudged}).items()
     ]
-    decoded = decode_in_page_runs(frame(spark, INBOX_OBJECTS, objects), fussy_decoder, pages_per_run=3)
+    if source == "table":
+        decoded = decode_objects(frame(spark, INBOX_OBJECTS, objects), fussy_decoder)
+    else:
+        for file in objects:
+            put_file(tmp_path, *file.values(), at(0))
+        decoded = decode_files(list_folder(spark, str(tmp_path)), str(tmp_path), fussy_decoder)
     assert_same_rows(
         decoded.words,
         [

@@ -73,7 +73,7 @@ def test_views_are_ordered_and_follow_a_rebuild_that_leaves_nothing_old(spark, t
     rebuild_star(warehouse)
     assert spark.table(views["expense_by_day"]).collect() == [(date(2020, 1, 1), 3)]
 
-    later = Warehouse(spark, str(tmp_path), catalog="following")
+    later = Warehouse(spark, str(tmp_path))
     fill_ledgers(later, ROWS)
     rebuild_star(later)
     assert_same_rows(read_facts(later), ROWS)
