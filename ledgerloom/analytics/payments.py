@@ -92,11 +92,10 @@ def outsized_expenses(expense: DataFrame, deviations: int = 10, min_rows: int =
     centres = exact_medians(amounts, "first_category").where(F.col("row_count") >= min_rows)
     centres = materialize(centres.selectExpr("first_category", "median AS median_amount"), "medians")
 
-    distances = lookup(amounts, centres, "first_category", "inner").groupBy(
-        "first_category", F.expr("abs(value - median_amount) AS value")
-    )
-    spreads = exact_medians(distances.agg(F.sum("copies").alias("copies")), "first_category").where("median > 0")
-    norms = centres.join(spreads.withColumn("median_deviation", F.col("median").cast(TOTAL)), "first_category")
+    centred = lookup(amounts, centres, "first_category", "inner")
+    distances = centred.withColumn("value", F.expr("abs(value - median_amount)"))
+    spreads = exact_medians(distances, "first_category").withColumn("median_deviation", F.col("median").cast(TOTAL))
+    norms = materialize(centres.join(spreads.where("median_deviation > 0"), "first_category"), "norms")
     return (
         lookup(rows, norms, "first_category", "inner")
         .where(F.expr("amount - median_amount") > deviations * F.col("median_deviation"))

@@ -8,6 +8,7 @@ from ledgerloom.functions.dates import enclosing_periods, month_index, month_sta
 from ledgerloom.functions.labels import CATEGORY_SEPARATOR, primary_category, split_names
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import TOTAL
+from ledgerloom.scratch import materialize
 from ledgerloom.star.dimensions import member_names
 
 
@@ -94,7 +95,12 @@ def _member_totals(ledgers: DataFrame, how: str) -> DataFrame:
         .groupBy(month_start().alias("month_start"), primary_category().alias("category"), "payee")
         .agg(total().alias("amount"), F.count("*").alias("txn_count"))
     )
-    for dimension in ("category", "payee"):
-        members = member_names(ledgers, [dimension]).selectExpr(f"member_name AS {dimension}", "member_name")
-        totals = lookup(totals, members, dimension, how).withColumn(dimension, F.col("member_name")).drop("member_name")
+    members = {
+        # Stored, the few categories are known to be few in time to spare the totals a shuffle.
+        "category": materialize(member_names(ledgers, ["category"]), "categories"),
+        "payee": member_names(ledgers, ["payee"]),
+    }
+    for label, names in members.items():
+        matched = lookup(totals, names.selectExpr(f"member_name AS {label}", "member_name"), label, how)
+        totals = matched.drop(label).withColumnRenamed("member_name", label)
     return totals

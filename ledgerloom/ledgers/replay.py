@@ -132,7 +132,8 @@ def lost_claims(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     columns = ["source_file", *ROW_KEY, "payee", "description"]
     standing = [rows.where("reload IS NULL").select(*columns) for rows in (plan.claims, plan.with_reload(ledgers))]
     dropped = plan.claims.groupBy(*ROW_KEY).agg(F.expr("max_by(reload IS NOT NULL, step) AS gone")).where("gone")
-    return lookup(DataFrame.union(*standing), dropped, MATCH_KEY, "left_semi").select(*columns)
+    lost = lookup(DataFrame.union(*standing), materialize(dropped, "dropped_keys"), MATCH_KEY, "left_semi")
+    return lost.select(*columns)
 
 
 def _moment() -> Column:

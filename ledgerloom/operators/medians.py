@@ -12,8 +12,8 @@ KOPECKS_PER_BUCKET = 10_000
 def exact_medians(histogram: DataFrame, key: str) -> DataFrame:
     """Per ``key``, its ``row_count`` n and its ``median``, the value at position ceil(n / 2).
 
-    ``histogram`` has amounts of money as ``value`` and how often each occurs as ``copies``. Counting by
-    bucket finds the one bucket that holds a group's median, and only that bucket is sorted.
+    ``histogram`` has amounts of money as ``value`` and how often each occurs as ``copies``, in one or a few
+    rows per value. Counting by bucket finds the one that holds a group's median, and only that is sorted.
     """
     bucketed = histogram.withColumn("bucket", F.floor(F.col("value") * 100 / KOPECKS_PER_BUCKET))
     group = Window.partitionBy(key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start, year_month
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, rows_of_other_kinds, violations
-from ledgerloom.ledgers.replay import LoadPlan, loaded_ledgers, plan_loads, row_versions
+from ledgerloom.ledgers.replay import LoadPlan, loaded_ledgers, net_changes, plan_loads, row_versions
 from ledgerloom.operators.merging import keep_last, not_yet_in, require_unique_keys, upsert
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
@@ -138,6 +138,12 @@ def apply_loads(warehouse: Warehouse, queue: LoadQueue, *along_with: Change) ->
     return reduce(DataFrame.union, (warehouse.read_change(load.log) for load in staged.values()))
 
 
+def preview_loads(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
+    """The net inserts, updates and deletes that ``apply_loads`` would make. The ledgers stay as they are."""
+    plan, months = plan_pending(warehouse, queue)
+    return net_changes(plan, read_ledgers(warehouse, months))
+
+
 def merge_rows(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
     """Upsert every sound queued row and delete nothing. Returns the rows left out, which are quarantined."""
     warehouse.create(*LEDGERS.values(), REJECTED_ROWS)

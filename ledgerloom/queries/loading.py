@@ -84,7 +84,7 @@ def refresh_changed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net inserts, updates and deletes that the queue would make."""
-    return replay.net_changes(replay.plan_loads(_queue(spark, data_dir)), Dataset(spark, data_dir).ledgers())
+    return load.preview_loads(_with_ledgers(spark, data_dir), _queue(spark, data_dir))
 
 
 def ledger_row_history(spark: SparkSession, data_dir: str) -> DataFrame:

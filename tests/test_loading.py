@@ -4,16 +4,24 @@ import pytest
 
 from ledgerloom.errors import ConstraintError, EmptyListingError
 from ledgerloom.ledgers import replay
-from ledgerloom.plans.load import apply_loads, merge_rows, of_kind, read_ledgers, retract_unlisted, stage_loads
+from ledgerloom.plans.load import (
+    apply_loads,
+    merge_rows,
+    of_kind,
+    preview_loads,
+    read_ledgers,
+    retract_unlisted,
+    stage_loads,
+)
 from ledgerloom.plans.marts import load_and_adjust_totals
 from ledgerloom.queries import loading
-from ledgerloom.schemas import LEDGERS, LOAD_LOG, PERIOD_TOTALS, REJECTED_ROWS, STATEMENT_FILES
+from ledgerloom.schemas import LEDGERS, LOAD_LOG, PERIOD_TOTALS, REJECTED_ROWS, ROW_KEY, ROW_VALUES, STATEMENT_FILES
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.star.marts import period_totals
 from tests.awkward import random_ledgers, random_queue, random_tables, write_dataset
 from tests.building import at, entry, fill_ledgers, frame, parsed, queue_of, request
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, records
-from tests.one_by_one import load_one_by_one
+from tests.one_by_one import key_of, load_one_by_one
 
 
 def random_load(seed):
@@ -83,6 +91,17 @@ def test_a_stopped_load_is_resumed_from_storage_alone(spark, warehouse, publishe
     }
 
 
+def test_a_preview_changes_nothing_and_foretells_the_load(spark, warehouse):
+    ledgers, requests, rows = random_load(7)
+    fill_ledgers(warehouse, ledgers)
+    foretold = {key_of(row): row for row in ledgers}
+    for change in records(preview_loads(warehouse, queue_of(spark, requests, rows))):
+        foretold[key_of(change)] = change | {name: change[f"new_{name}"] for name in ROW_VALUES[:-1]}
+    assert_same_rows(read_ledgers(Warehouse(spark, warehouse.root)), ledgers)
+    remaining, columns = [row for row in foretold.values() if row["source_file"]], [*ROW_KEY, *ROW_VALUES[:-1]]
+    assert bag(remaining, columns) == bag(load_one_by_one(ledgers, requests, rows), columns)
+
+
 def test_a_reload_rewrites_only_the_months_it_touches(spark, warehouse):
     rows = [*parsed(1, entry(1, "2024-01-05")), *parsed(2, entry(2, "2024-02-05")), *parsed(3, entry(3, "2024-03-05"))]
     apply_loads(warehouse, queue_of(spark, [request(1, "A"), request(2, "B")], rows))
