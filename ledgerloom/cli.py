@@ -17,7 +17,14 @@ from ledgerloom.plans.quality import QualityReport, check_warehouse
 from ledgerloom.plans.refresh import refresh_all
 from ledgerloom.plans.star import rebuild_star
 from ledgerloom.queries.index import all_queries
-from ledgerloom.schemas import INBOX_OBJECTS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_FILES, STATEMENT_WORDS
+from ledgerloom.schemas import (
+    APPENDED_TABLES,
+    INBOX_OBJECTS,
+    LOAD_REQUESTS,
+    PARSED_TXNS,
+    STATEMENT_FILES,
+    STATEMENT_WORDS,
+)
 from ledgerloom.session import build_session
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.folders import describe_folder, list_folder, newest_files
@@ -107,6 +114,13 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     start(_warehouse(spark, options), *inputs, every=options.every).awaitTermination()
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the folders of a table that a stream appends to. Run it while that stream is stopped."""
+    warehouse, table = _warehouse(spark, options), APPENDED_TABLES[options.table]
+    warehouse.create(table)
+    warehouse.compact(table)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a data set, and show its first rows or write them all."""
     result = all_queries()[options.name](spark, options.data)
@@ -138,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    jobs = {command: add(command) for command in (words, ingest, load, retract, star, marts, check, refresh, follow)}
+    jobs = {job: add(job) for job in (words, ingest, load, retract, star, marts, check, refresh, follow, compact)}
     for job in jobs.values():
         job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         job.add_argument("--catalog", default="ledgerloom", help="its SQL databases' prefix (default: %(default)s)")
@@ -146,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         lister.add_argument("--folder", required=True, help="the folder of statements")
     jobs[ingest].add_argument("--all", action="store_true", help="load every statement, from the oldest to the newest")
     jobs[star].add_argument("--collation", help="number members in this Spark collation's order, such as ru")
+    jobs[compact].add_argument("table", choices=APPENDED_TABLES)
     jobs[follow].add_argument("name", choices=STREAMS)
     jobs[follow].add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
 

@@ -12,11 +12,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     No broadcast is forced, because such tables grow with the data. Spark measures ``table`` and
     broadcasts it if it is small; otherwise it shuffles both sides and splits the hot partitions of
-    ``rows`` over many tasks. It can only split if both sides come straight from a shuffle, though. A
-    ``table`` that was just grouped by ``keys`` would skip its shuffle, so ``coalesce``, which here moves
-    no data, makes Spark forget that grouping.
+    ``rows`` over many tasks. It does not split, though, if the step before or after the join shares the
+    join's partitioning, as a grouping by the same keys would. So both steps are kept from sharing it.
     """
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys if isinstance(keys, str) else list(keys), how)
+    joined = rows.join(_forget_partitioning(table), keys if isinstance(keys, str) else list(keys), how)
+    return _forget_partitioning(joined)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -27,3 +27,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than there are moves no data, but leaves the partitioning unknown."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

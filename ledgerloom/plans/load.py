@@ -57,6 +57,11 @@ def read_ledgers(warehouse: Warehouse, months: Months | None = None) -> DataFram
     return union_tagged(frames, "kind").select(*ROW_KEY, *ROW_VALUES)
 
 
+def owned_months(warehouse: Warehouse) -> DataFrame:
+    """How many stored rows (``count``) each file owns in each month, which ``txn_date`` gives by its first day."""
+    return read_ledgers(warehouse).groupBy(*OWNER, month_start().alias("txn_date")).count()
+
+
 def months_touched(*frames: DataFrame) -> Months:
     """Per kind, the months in which any of the frames has a row. The calendar bounds their number."""
     found = reduce(DataFrame.union, (rows.select("kind", year_month()) for rows in frames)).distinct().collect()
@@ -77,8 +82,8 @@ def plan_pending(warehouse: Warehouse, queue: LoadQueue) -> tuple[LoadPlan, Mont
     """
     warehouse.create(*LEDGERS.values(), LOAD_LOG, REJECTED_ROWS)
     plan = plan_loads(queue, warehouse.read(LOAD_LOG) if queue.link == "load_id" else None)
-    reloaded_files = plan.verdicts.where("accepted").select(*OWNER).distinct()
-    return plan, months_touched(plan.claims, lookup(read_ledgers(warehouse), reloaded_files, OWNER, "inner"))
+    reloaded = owned_months(warehouse).join(plan.verdicts.where("accepted"), list(OWNER), "left_semi")
+    return plan, months_touched(plan.claims, reloaded)
 
 
 def log_entries(queue: LoadQueue, verdicts: DataFrame, claims: DataFrame) -> DataFrame:
@@ -170,8 +175,7 @@ def retract_unlisted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Delete the rows whose file is no longer in the listing, and return their number per file and kind."""
     listed = require_objects(files).select("source_file")
     warehouse.create(*LEDGERS.values(), RETRACTIONS)
-    owned = read_ledgers(warehouse).groupBy(*OWNER, month_start().alias("txn_date")).count()
-    unlisted = owned.join(listed, "source_file", "left_anti")
+    unlisted = owned_months(warehouse).join(listed, "source_file", "left_anti")
 
     def stage_remaining() -> dict[str, Change]:
         months = months_touched(unlisted)

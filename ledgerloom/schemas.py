@@ -209,3 +209,19 @@ REQUEST_VOLUMES = Table(
     "request_volumes",
     columns(load_id=LONG, kind=TEXT, load_date=DATE, row_count=LONG, bad_rows=LONG, amount=TOTAL),
 )
+
+# The tables that jobs append to, by name.
+APPENDED_TABLES = {
+    table.name: table
+    for table in (
+        TRANSACTIONS,
+        *STAR_TABLES,
+        UNREADABLE_FILES,
+        REJECTED_ROWS,
+        LOAD_LOG,
+        RETRACTIONS,
+        KEY_HOLDERS,
+        EARLY_SIGHTINGS,
+        REQUEST_VOLUMES,
+    )
+}

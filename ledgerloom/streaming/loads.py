@@ -17,7 +17,7 @@ from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.ledgers.replay import judge_requests
 from ledgerloom.operators.merging import keep_last, upsert
 from ledgerloom.operators.skew import lookup
-from ledgerloom.plans.load import log_entries, months_touched, offending_rows, read_ledgers, stage_ledgers
+from ledgerloom.plans.load import log_entries, months_touched, offending_rows, owned_months, read_ledgers, stage_ledgers
 from ledgerloom.schemas import KEY_HOLDERS, LEDGERS, LOAD_LOG, MATCH_KEY, OWNER, REJECTED_ROWS
 from ledgerloom.scratch import materialize
 from ledgerloom.session import in_parallel
@@ -46,7 +46,7 @@ def _stage_batch(warehouse: Warehouse, rows: DataFrame, arrived: DataFrame) -> l
         lambda: materialize(lookup(queue.last_rows(), accepted, ["load_id", "kind"], "inner"), "claims"),
         lambda: _latest_unless_outdone(accepted, log.where("accepted"), OWNER),
     )
-    months = months_touched(claims, lookup(read_ledgers(warehouse), reloads, OWNER, "left_semi"))
+    months = months_touched(claims, owned_months(warehouse).join(reloads, list(OWNER), "left_semi"))
     holders = warehouse.read(KEY_HOLDERS, frozenset().union(*months.values()))
     winners = _latest_unless_outdone(claims, holders, MATCH_KEY)
 

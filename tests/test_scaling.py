@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from ledgerloom.extraction import cells
 from ledgerloom.extraction.blocks import PAGES_PER_CHUNK
 from ledgerloom.extraction.lines import mark_words
+from ledgerloom.ledgers.queue import LoadQueue, violations
 from ledgerloom.queries import modelling, reports
-from ledgerloom.schemas import DIMENSIONS, LEDGERS, STATEMENT_WORDS
+from ledgerloom.schemas import DIMENSIONS, LEDGERS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_WORDS
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.star.facts import lowest_ids, resolve_ids
-from tests.building import HEADER, frame, page
+from tests.building import HEADER, frame, page, request
 
 AS_ON_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -46,6 +48,16 @@ def test_a_hot_label_is_split_over_tasks_when_dimensions_are_too_large_to_broadc
     assert largest_share(facts) < 0.1
 
 
+def test_a_huge_request_is_split_although_its_rows_are_grouped_by_request_afterwards(spark, configure):
+    configure(AS_ON_LARGE_DATA)
+    rows = spark.range(200_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 997) AS load_id", "id AS seq")
+    rows = rows.withColumn("kind", F.lit("expense")).unionByName(frame(spark, PARSED_TXNS, []), True)
+    requests = frame(spark, LOAD_REQUESTS, [request(load_id, "a.pdf") for load_id in range(997)])
+    broken = violations(LoadQueue(requests, rows))
+    assert len(broken.toArrow()) == 2 * 200_000
+    assert "skew=true" in plan_of(broken)
+
+
 def test_extraction_shuffles_and_sorts_the_words_once(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(cells, "materialize", lambda rows, purpose: rows)
     plan = plan_of(cells.printed_rows(mark_words(Dataset(spark, sample_dir).read(STATEMENT_WORDS))))

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from ledgerloom.errors import ConcurrentWriteError, ConstraintError
 from ledgerloom.schemas import FACTS, LEDGERS
 from ledgerloom.scratch import materialize, shared_folder, temporary_tables
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Warehouse
 from tests.building import entry, frame, write_table
 
@@ -96,6 +98,13 @@ def test_a_job_cannot_overwrite_a_change_that_it_has_not_seen(spark, warehouse):
     assert [amounts(warehouse.read(table)) for table in LEDGERS.values()] == [[1], [1]]
 
 
+def test_jobs_on_different_tables_can_publish_at_the_same_time(spark, warehouse):
+    tables = [replace(LEDGER, name=f"table_{number}") for number in range(8)]
+    in_parallel(spark, *(partial(Warehouse(spark, warehouse.root).create, table) for table in tables))
+    warehouse.refresh()
+    assert all(map(warehouse.has, tables))
+
+
 def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
     outer = materialize(spark.range(3), "outer")
     with temporary_tables(spark):
