@@ -56,7 +56,7 @@ def lost_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     dated = is_date(F.col("text"))
     landmarks = materialize(mark_words(words, layout).where(F.expr(IS_MARKER) | dated), "landmarks")
     placed = with_block_above(landmarks.where(dated), "top", blocks_of(landmarks, layout), layout.header_gap)
-    in_date_column = column_at(F.col("x0"), F.col("bands")).eqNullSafe("date")
+    in_date_column = column_at().eqNullSafe("date")
     reason = (
         F.when(F.expr("header_top IS NULL"), F.when(F.expr("x0 = line_x0"), "no_header"))
         .when(~in_date_column, None)
@@ -78,7 +78,7 @@ def printed_total_differences(words: DataFrame, layout: Layout = DEFAULT_LAYOUT)
     )
     total_words = with_block_above(landmarks.where(on_total_line), "total_top", blocks_of(landmarks, layout), gap=0)
     totals = (
-        total_words.withColumn("column_name", column_at(F.col("x0"), F.col("bands")))
+        total_words.withColumn("column_name", column_at())
         .groupBy(*LINE, "kind")
         .agg(parse_amount(plain_text(cell_of("amount"))).alias("printed"))
         .select("source_file", "kind", "printed")

@@ -56,10 +56,9 @@ def table_words(marked: DataFrame, layout: Layout, kinds: Sequence[str]) -> Data
     return locate_blocks(marked, layout).where(F.col("is_header") | (F.col("in_body") & possible))
 
 
-def column_at(x0: Column, bands: Column) -> Column:
-    """The name of the column whose band holds ``x0``, or null."""
-    holding = F.filter(bands, lambda band: (x0 < band["right_edge"]) & (band["left_edge"] <= x0))
-    return F.get(holding, 0)["column_name"]
+def column_at() -> Column:
+    """The name of the column whose band, among the word's ``bands``, holds its ``x0``; or null."""
+    return F.expr("get(filter(bands, band -> x0 < band.right_edge AND band.left_edge <= x0), 0).column_name")
 
 
 def page_chunks(stored: DataFrame) -> Column | None:

@@ -46,7 +46,7 @@ def assign_cells(located: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     in_reach = f"column_name IS NOT NULL AND least({up}, {down}) <= {layout.row_reach}"
     nearest = f"-if({up} <= {down}, above.precedence, below.precedence)"
     return (
-        located.withColumn("column_name", F.when(F.col("in_body"), column_at(F.col("x0"), F.col("bands"))))
+        located.withColumn("column_name", F.when(F.col("in_body"), column_at()))
         .withColumn("is_anchor", F.col("column_name").eqNullSafe("date") & is_date(F.col("text")))
         .withColumn("anchor", F.expr(anchor))
         .withColumns(neighbours)
@@ -97,8 +97,8 @@ def distinct_phrases(cell: Column) -> Column:
 
 def cell_of(column_name: str) -> Column:
     """Aggregate a group's words of one column, in reading order."""
-    word = F.struct("top", "x0", "word_seq", "text")
-    return F.sort_array(F.collect_list(F.when(F.col("column_name") == column_name, word)))
+    words = f"collect_list(struct(top, x0, word_seq, text)) FILTER (WHERE column_name = '{column_name}')"
+    return F.expr(f"sort_array({words})")
 
 
 def assemble_rows(assigned: DataFrame) -> DataFrame:
@@ -106,31 +106,27 @@ def assemble_rows(assigned: DataFrame) -> DataFrame:
 
     ``top`` and ``word_seq`` are the anchor's or the header's own.
     """
-    word_seq, anchor_seq, row_seq = F.col("word_seq"), F.col("anchor_seq"), F.col("row_seq")
     # An overprinted date lends its text to the twin that precedes it, yet still starts a row of its own.
-    starts_other_row = F.col("is_header") | (F.col("is_anchor") & (word_seq != anchor_seq))
-    members = (
-        assigned.withColumn("row_seq", F.explode(F.array(anchor_seq, F.when(starts_other_row, word_seq))))
-        .where(row_seq.isNotNull())
-        .withColumn("column_name", F.when(row_seq == anchor_seq, F.col("column_name")))
-    )
-    cells = members.groupBy(*BLOCK, "row_seq", "is_header", "page_kind", "header_columns").agg(
-        F.max(F.when(word_seq == row_seq, F.col("top"))).alias("top"),
-        *(cell_of(name).alias(name) for name in ("date", "payee", "category", "description", "envelope", "amount")),
-    )
-    return cells.select(
-        *BLOCK,
-        "top",
-        row_seq.alias("word_seq"),
-        "is_header",
-        "page_kind",
-        "header_columns",
-        plain_text(F.col("date")).alias("date_text"),
-        plain_text(F.col("payee")).alias("payee"),
-        distinct_phrases(F.col("category")).alias("category"),
-        plain_text(F.col("description")).alias("description"),
-        distinct_lines(F.col("envelope")).alias("envelope"),
-        plain_text(F.col("amount")).alias("amount_text"),
+    other_row = "if(is_header OR (is_anchor AND word_seq != anchor_seq), word_seq, NULL)"
+    cells = (cell_of(name).alias(name) for name in ("date", "payee", "category", "description", "envelope", "amount"))
+    row = (*BLOCK, "is_header", "page_kind", "header_columns")
+    return (
+        assigned.withColumn("row_seq", F.expr(f"explode(array(anchor_seq, {other_row}))"))
+        .where("row_seq IS NOT NULL")
+        .withColumn("column_name", F.expr("if(row_seq = anchor_seq, column_name, NULL)"))
+        .groupBy(*row, "row_seq")
+        .agg(F.expr("max(if(word_seq = row_seq, top, NULL))").alias("row_top"), *cells)
+        .select(
+            *row,
+            F.col("row_top").alias("top"),
+            F.col("row_seq").alias("word_seq"),
+            plain_text(F.col("date")).alias("date_text"),
+            plain_text(F.col("payee")).alias("payee"),
+            distinct_phrases(F.col("category")).alias("category"),
+            plain_text(F.col("description")).alias("description"),
+            distinct_lines(F.col("envelope")).alias("envelope"),
+            plain_text(F.col("amount")).alias("amount_text"),
+        )
     )
 
 

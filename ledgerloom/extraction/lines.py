@@ -36,37 +36,28 @@ def mark_words(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     ``title`` is the section kind. Every total word stands for itself (``is_total``). All words learn
     their line's left edge (``line_x0``), its highest total word (``total_top``) and ``on_header_line``.
     """
-    token = F.col("token")
     # The order does not matter here, but with it this one sort serves every later walk down the page.
     line = Window.partitionBy(*LINE).orderBy("top", "word_seq")
     line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_total = token.eqNullSafe(layout.total_token)
-    with_lines = (
+    of_line = {
+        "keywords": "collect_list(if(token IS NULL, NULL, struct(x0, token)))",
+        "leftmost": "min(struct(x0, word_seq))",
+        "first_seq": "min(word_seq)",
+        "total_top": "min(if(is_total, top, NULL))",
+    }
+    section = F.coalesce(*(F.when(_line_has(tokens), kind) for kind, tokens in layout.titles))
+    return (
         words.repartition(*PAGE)
         .withColumns({"line_key": line_key(), "token": token_among(F.col("text"), layout.vocabulary)})
-        .withColumns(
-            {
-                "keywords": F.collect_list(F.when(token.isNotNull(), F.struct("x0", "token"))).over(line),
-                "leftmost": F.min(F.struct("x0", "word_seq")).over(line),
-                "first_seq": F.min("word_seq").over(line),
-                "total_top": F.min(F.when(is_total, F.col("top"))).over(line),
-            }
-        )
+        .withColumn("is_total", F.col("token").eqNullSafe(layout.total_token))
+        .withColumns({name: F.expr(value).over(line) for name, value in of_line.items()})
+        .withColumn("on_header_line", _line_has(layout.header_tokens))
+        .selectExpr("*", "leftmost.x0 AS line_x0", "on_header_line AND word_seq = leftmost.word_seq AS is_header")
+        .withColumn("title", F.when(F.expr("NOT on_header_line AND word_seq = first_seq"), section))
+        .withColumn("labels", F.when(F.col("is_header"), _header_labels(layout)))
+        .withColumn("bands", bands_of("labels"))
+        .drop("token", "keywords", "leftmost", "first_seq")
     )
-    on_header_line = _line_has(layout.header_tokens)
-    is_header = (F.col("word_seq") == F.col("leftmost.word_seq")) & on_header_line
-    section = F.coalesce(*(F.when(_line_has(tokens), kind) for kind, tokens in layout.titles))
-    return with_lines.select(
-        *words.columns,
-        "line_key",
-        F.col("leftmost.x0").alias("line_x0"),
-        "total_top",
-        on_header_line.alias("on_header_line"),
-        is_header.alias("is_header"),
-        F.when((F.col("word_seq") == F.col("first_seq")) & ~on_header_line, section).alias("title"),
-        is_total.alias("is_total"),
-        F.when(is_header, _header_labels(layout)).alias("labels"),
-    ).withColumn("bands", bands_of(F.col("labels")))
 
 
 def find_markers(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -81,31 +72,22 @@ def column_named(token: Column, layout: Layout) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(text) for label in layout.labels for text in label)), token)
 
 
-def bands_of(labels: Column) -> Column:
-    """The horizontal stretch that each label governs.
+def bands_of(labels: str) -> Column:
+    """The horizontal stretch that each label in the column ``labels`` governs.
 
     A band starts at its label, except that the first starts at the page's edge and the last, whose
     values are set flush right, halfway from the label before it.
     """
-    count = F.size(labels)
-
-    def edge(index: Column) -> Column:
-        at_label = F.get(labels["x0"], index)
-        return (
-            F.when(index == 0, 0.0)
-            .when(index == count, PAGE_EDGE)
-            .when(index == count - 1, (F.get(labels["x0"], index - 1) + at_label) / 2)
-            .otherwise(at_label)
-        )
-
-    return F.transform(
-        labels,
-        lambda label, index: F.struct(
-            label["column_name"].alias("column_name"),
-            edge(index).alias("left_edge"),
-            edge(index + 1).alias("right_edge"),
-        ),
-    )
+
+    def edge(index: str) -> str:
+        return f"""CASE {index}
+            WHEN 0 THEN 0
+            WHEN size({labels}) THEN {PAGE_EDGE}
+            WHEN size({labels}) - 1 THEN ({labels}[{index} - 1].x0 + {labels}[{index}].x0) / 2
+            ELSE {labels}[{index}].x0 END"""
+
+    band = f"label.column_name AS column_name, {edge('place')} AS left_edge, {edge('place + 1')} AS right_edge"
+    return F.expr(f"transform({labels}, (label, place) -> struct({band}))")
 
 
 def _line_has(tokens: tuple[str, ...]) -> Column:

@@ -115,4 +115,4 @@ def _stand_in_headers(fitted: DataFrame, layout: Layout) -> DataFrame:
         "false AS is_total",
         f"{labels} AS labels",
         f"explode({tops}) AS top",
-    ).withColumns({"line_key": line_key(), "bands": bands_of(F.col("labels"))})
+    ).withColumns({"line_key": line_key(), "bands": bands_of("labels")})

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression can double the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One extraction alone generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
