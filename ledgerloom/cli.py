@@ -38,6 +38,7 @@ logger = logging.getLogger("ledgerloom")
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+DEFAULT_CATALOG = "ledgerloom"
 ROWS_SHOWN = 50
 # Each stream, and how it gets its inputs from a data set.
 STREAMS = {
@@ -155,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = {job: add(job) for job in (words, ingest, load, retract, star, marts, check, refresh, follow, compact)}
     for job in jobs.values():
         job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-        job.add_argument("--catalog", default="ledgerloom", help="its SQL databases' prefix (default: %(default)s)")
+        job.add_argument("--catalog", help=f"its SQL databases' prefix; by default its last one, or {DEFAULT_CATALOG}")
     for lister in (add(files), jobs[words], jobs[ingest], jobs[retract]):
         lister.add_argument("--folder", required=True, help="the folder of statements")
     jobs[ingest].add_argument("--all", action="store_true", help="load every statement, from the oldest to the newest")
@@ -175,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.catalog)
+    warehouse = Warehouse(spark, options.warehouse, options.catalog)
+    return warehouse if warehouse.catalog else Warehouse(spark, options.warehouse, DEFAULT_CATALOG)
 
 
 def _show_loads(loads: DataFrame) -> int:

@@ -21,9 +21,9 @@ from ledgerloom.operators.ordering import last_known, with_running
 from ledgerloom.schemas import KINDS
 from ledgerloom.scratch import materialize
 
-# A template is offered to all statements if at least one header in this many has it, so at most this
-# many are. A rarer one is offered only to the pages that follow it in its own statement.
-COMMON_TEMPLATES = 500
+# A template with a smaller share of all headers may be a misprint, and is trusted only in its own statement.
+# No more than 500 can reach this share, so those that do are safe to broadcast.
+MIN_TEMPLATE_SHARE = 0.002
 # A remnant of the page's own header that names the template's column counts as much as this many words.
 LABEL_WEIGHT = 100
 
@@ -47,8 +47,9 @@ def recover_transactions(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     fitted = _fit_templates(marked, strays)
 
     body = strays.where(f"labelled IS NULL OR {IS_MARKER}").drop("labelled")
-    repaired = marked.where("NOT headerless").unionByName(body).unionByName(_stand_in_headers(fitted, layout), True)
-    printed = printed_rows(repaired, layout)
+    repaired = body.unionByName(_stand_in_headers(fitted, layout), allowMissingColumns=True)
+    # The other pages' markers come along, because sections carry over from page to page.
+    printed = printed_rows(marked.where("NOT headerless").unionByName(repaired), layout)
     return (
         with_typed_values(carry_sections(printed, page_chunks(printed)))
         .dropna(subset=["txn_date", "amount"])
@@ -87,7 +88,7 @@ def _fit_templates(marked: DataFrame, strays: DataFrame) -> DataFrame:
     pages = materialize(pages.where("date_x0 IS NOT NULL").drop("template"), "dated_pages")
 
     starts = strays.drop("top").join(pages, list(PAGE)).withColumn("distance", F.expr("floor(x0 - date_x0 + 0.5)"))
-    common = headers.groupBy("template").count().where(F.col("count") * COMMON_TEMPLATES >= headers.count())
+    common = headers.groupBy("template").count().where(F.col("count") >= MIN_TEMPLATE_SHARE * headers.count())
     common_fits = starts.join(F.broadcast(common.selectExpr("*", "inline(template)")), "distance")
     own_fits = starts.selectExpr("*", "own_template AS template", "inline(own_template) AS (start, column_name)")
     scores = (

@@ -16,7 +16,7 @@ from ledgerloom.session import in_parallel
 from ledgerloom.sources.decoders import Decoder, decode_statement
 from ledgerloom.sources.documents import DecodedDocuments, decode_files
 from ledgerloom.sources.folders import list_folder, newest_files
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +39,8 @@ def ingest_folder(
 ) -> IngestReport:
     """Load all statements under ``folder`` into the ledgers, or only the ``newest`` so many objects.
 
-    Files take effect from the oldest to the newest, and only the chosen ones are read. The unreadable
-    ones become the new ``unreadable_files`` and faulty rows join ``rejected_rows``; neither stops other files.
+    Files take effect from the oldest to the newest, and only the chosen ones are read. An unreadable
+    file goes to ``unreadable_files`` and a faulty row to ``rejected_rows``; neither stops other files.
     """
     spark = warehouse.spark
     with temporary_tables(spark):
@@ -48,15 +48,15 @@ def ingest_folder(
         warehouse.create(UNREADABLE_FILES)
         chosen = listing if newest is None else newest_files(listing, newest)
         decoded = decode_files(chosen, folder, decoder)
-        transactions, unreadable, objects_listed = in_parallel(
+        transactions, (others, unreadable), objects_listed = in_parallel(
             spark,
             lambda: materialize(transactions_from_words(decoded.words, layout), "transactions"),
-            lambda: warehouse.replacement(UNREADABLE_FILES, decoded.unreadable),
+            lambda: _stage_quarantine(warehouse, decoded),
             listing.count,
         )
         logger.info("Listed %d objects under %s", objects_listed, folder)
         queue = LoadQueue.of_statements(listing.join(decoded.readable, "source_file"), transactions)
-        loads = apply_loads(warehouse, queue, unreadable)
+        loads = apply_loads(warehouse, queue, others, unreadable)
     return IngestReport(objects_listed, warehouse.read_change(unreadable), loads)
 
 
@@ -69,12 +69,12 @@ def store_words(warehouse: Warehouse, folder: str, decoder: Decoder = decode_sta
 def store_decoded(warehouse: Warehouse, decoded: DecodedDocuments) -> DataFrame:
     """Publish decoded words together with the list of unreadable files, and return the words as stored."""
     warehouse.create(STATEMENT_WORDS, UNREADABLE_FILES)
-    changes = in_parallel(
+    words, quarantine = in_parallel(
         warehouse.spark,
         lambda: warehouse.replacement(STATEMENT_WORDS, decoded.words),
-        lambda: warehouse.replacement(UNREADABLE_FILES, decoded.unreadable),
+        lambda: _stage_quarantine(warehouse, decoded),
     )
-    warehouse.publish(*changes)
+    warehouse.publish(words, *quarantine)
     return warehouse.read(STATEMENT_WORDS)
 
 
@@ -91,3 +91,10 @@ def store_rejects(warehouse: Warehouse, words: DataFrame, layout: Layout = DEFAU
     """Replace ``extraction_rejects`` by the printed rows that would fail a load."""
     with temporary_tables(warehouse.spark):
         return warehouse.store(EXTRACTION_REJECTS, rejected_rows(words, layout))
+
+
+def _stage_quarantine(warehouse: Warehouse, decoded: DecodedDocuments) -> tuple[Change, Change]:
+    """Cut ``unreadable_files`` down to the files that were not tried this time, and add those that failed."""
+    tried = decoded.readable.union(decoded.unreadable.select("source_file"))
+    others = warehouse.read(UNREADABLE_FILES).join(tried, "source_file", "left_anti")
+    return warehouse.replacement(UNREADABLE_FILES, others), warehouse.addition(UNREADABLE_FILES, decoded.unreadable)

@@ -28,29 +28,33 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return union_tagged({kind: warehouse.read(table) for kind, table in FACTS.items()}, "kind")
 
 
-def rebuild_dimension(warehouse: Warehouse, name: str) -> DataFrame:
-    """Replace one stored dimension in full. Its ids may change, so stored facts need ``rebuild_star``."""
+def stage_dimensions(warehouse: Warehouse, members: DataFrame, names: Sequence[str] = DIMENSIONS) -> dict[str, Change]:
+    """Write rows of (dimension, member_id, member_name) that are to replace the named dimensions."""
+    writes = (partial(warehouse.replacement, DIMENSION_TABLES[name], as_table(members, name)) for name in names)
+    return dict(zip(names, in_parallel(warehouse.spark, *writes)))
+
+
+def rebuild_dimensions(warehouse: Warehouse, names: Sequence[str] = DIMENSIONS) -> None:
+    """Replace the named dimensions in full. Their ids may change, so stored facts must be rebuilt next."""
     warehouse.create(*LEDGERS.values())
     with temporary_tables(warehouse.spark):
-        members = numbered_members(member_names(read_ledgers(warehouse), [name]))
-        return warehouse.store(DIMENSION_TABLES[name], as_table(members, name))
+        members = numbered_members(member_names(read_ledgers(warehouse), names))
+        warehouse.publish(*stage_dimensions(warehouse, members, names).values())
 
 
-def stage_dimensions(warehouse: Warehouse, members: DataFrame) -> dict[str, Change]:
-    """Write rows of (dimension, member_id, member_name) that are to replace the three dimensions."""
-    writes = (partial(warehouse.replacement, DIMENSION_TABLES[name], as_table(members, name)) for name in DIMENSIONS)
-    return dict(zip(DIMENSIONS, in_parallel(warehouse.spark, *writes)))
+def rebuild_facts(warehouse: Warehouse, kind: str) -> DataFrame:
+    """Replace one fact table in full, using the stored dimensions. Returns the table as stored."""
+    warehouse.create(*LEDGERS.values(), *DIMENSION_TABLES.values())
+    facts = resolve_ids(of_kind(read_ledgers(warehouse), kind), lowest_ids(read_dimensions(warehouse)))
+    return warehouse.store(FACTS[kind], facts)
 
 
-def rebuild_star(
-    warehouse: Warehouse, kinds: Sequence[str] = KINDS, verify_keys: bool = True, collation: str | None = None
-) -> None:
-    """Replace the three dimensions, and then the facts of the given kinds, by what the ledgers hold now.
+def rebuild_star(warehouse: Warehouse, collation: str | None = None) -> None:
+    """Replace the three dimensions, and then both fact tables, by what the ledgers hold now.
 
-    A new name renumbers the members after it, so all tables are published in one step, and the facts of
-    any other kind are emptied: no reader ever sees new dimensions with old facts. With ``verify_keys``,
-    a repeated ledger key or dimension id fails the job before it publishes. Ids follow the names'
-    code points, or a ``collation``.
+    Ids follow the names' code points, or a ``collation``. A new name renumbers the members after it, so
+    all five tables are published in one step, and a stop never leaves new dimensions with old facts. A
+    repeated ledger key or dimension id fails the job before that.
     """
     warehouse.create(*LEDGERS.values(), *STAR_TABLES)
     ledgers = read_ledgers(warehouse)
@@ -59,16 +63,13 @@ def rebuild_star(
     dimensions = {name: warehouse.read_change(change) for name, change in staged.items()}
 
     def stage_facts(kind: str) -> Change:
-        if kind not in kinds:
-            return Change(FACTS[kind])
         return warehouse.replacement(FACTS[kind], resolve_ids(of_kind(ledgers, kind), dimensions))
 
-    def verify() -> None:
-        if verify_keys:
-            keyed = {table: of_kind(ledgers, kind) for kind, table in LEDGERS.items()}
-            require_unique_keys(keyed | {table: dimensions[name] for name, table in DIMENSION_TABLES.items()})
+    def verify_keys() -> None:
+        keyed = {table: of_kind(ledgers, kind) for kind, table in LEDGERS.items()}
+        require_unique_keys(keyed | {table: dimensions[name] for name, table in DIMENSION_TABLES.items()})
 
-    _, *facts = in_parallel(warehouse.spark, verify, *(partial(stage_facts, kind) for kind in KINDS))
+    _, *facts = in_parallel(warehouse.spark, verify_keys, *(partial(stage_facts, kind) for kind in KINDS))
     warehouse.publish(*staged.values(), *facts)
 
 

@@ -26,17 +26,17 @@ from ledgerloom.star.marts import EXPENSE_BY_DAY, EXPENSE_BY_MONTH, INCOME_BY_MO
 
 def dim_payee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payees that recur in a ledger, numbered by name."""
-    return star.rebuild_dimension(_with_ledgers(spark, data_dir), "payee")
+    return _rebuilt_dimension(spark, data_dir, "payee")
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the capitalised single categories that recur in a ledger, numbered by name."""
-    return star.rebuild_dimension(_with_ledgers(spark, data_dir), "category")
+    return _rebuilt_dimension(spark, data_dir, "category")
 
 
 def dim_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cash accounts that recur in a ledger, numbered by name."""
-    return star.rebuild_dimension(_with_ledgers(spark, data_dir), "envelope")
+    return _rebuilt_dimension(spark, data_dir, "envelope")
 
 
 def fact_expense(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +106,16 @@ def _with_ledgers(spark: SparkSession, data_dir: str) -> Warehouse:
     return Dataset(spark, data_dir).trial_warehouse(*LEDGERS.values())
 
 
+def _rebuilt_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = _with_ledgers(spark, data_dir)
+    star.rebuild_dimensions(warehouse, [name])
+    return warehouse.read(DIMENSION_TABLES[name])
+
+
 def _rebuilt_facts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     warehouse = _with_ledgers(spark, data_dir)
-    star.rebuild_star(warehouse, [kind], verify_keys=False)
-    return warehouse.read(FACTS[kind])
+    star.rebuild_dimensions(warehouse)
+    return star.rebuild_facts(warehouse, kind)
 
 
 def _ledger_view(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:

@@ -6,7 +6,7 @@ from ledgerloom.plans.ingest import ingest_folder
 from ledgerloom.plans.load import read_ledgers
 from ledgerloom.plans.refresh import refresh_all
 from ledgerloom.queries.modelling import refresh_warehouse
-from ledgerloom.schemas import LEDGERS, REJECTED_ROWS, STATEMENT_FILES, STATEMENT_WORDS
+from ledgerloom.schemas import LEDGERS, REJECTED_ROWS, STATEMENT_FILES, STATEMENT_WORDS, UNREADABLE_FILES
 from ledgerloom.sources.decoders import decode_word_dump
 from ledgerloom.sources.warehouse import Warehouse
 from tests.awkward import write_dataset
@@ -51,7 +51,10 @@ def test_an_unreadable_newest_file_changes_nothing(warehouse, tmp_path):
     put_file(tmp_path / "inbox", "good.pdf", word_dump(statement(["1"])), at(1))
     put_file(tmp_path / "inbox", "old.pdf", b"", at(2))
     fill_ledgers(warehouse, [entry(8)])
+    quarantined = [{"source_file": key, "reason": "earlier"} for key in ("old.pdf", "other.pdf")]
+    warehouse.store(UNREADABLE_FILES, frame(warehouse.spark, UNREADABLE_FILES, quarantined))
     report = ingest_folder(warehouse, str(tmp_path / "inbox"), newest=1)
+    assert_same_rows(warehouse.read(UNREADABLE_FILES).drop("reason"), quarantined)
     assert bag(report.unreadable, ["source_file"]) == {("old.pdf",): 1}
     assert_same_rows(read_ledgers(warehouse), [entry(8)])
 
@@ -125,11 +128,12 @@ def test_the_chain_can_be_restarted_after_a_stop(spark, tmp_path, monkeypatch):
 
 def test_the_command_line_takes_files_to_checked_marts(spark, tmp_path, capsys):
     put_file(tmp_path / "inbox", "a.pdf", word_dump(statement(["1200,50", "34"], ["5"])), at(1))
-    place = ["--warehouse", str(tmp_path / "warehouse"), "--catalog", "commands"]
-    assert main(["ingest", *place, "--folder", str(tmp_path / "inbox")]) == 0
+    place = ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(["ingest", *place, "--catalog", "commands", "--folder", str(tmp_path / "inbox")]) == 0
     assert [main([command, *place]) for command in ("star", "marts", "check")] == [0, 0, 0]
     shown = capsys.readouterr().out
     assert "Objects listed: 1" in shown and "1234.50" in shown and "All checks passed" in shown
+    assert "commands_marts.expense_by_day" in shown
 
 
 def test_the_command_line_reports_an_empty_folder(spark, tmp_path, caplog):
