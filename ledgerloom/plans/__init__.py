@@ -1 +1 @@
-"""The batch jobs. Each reads and writes a ``Warehouse``, and can be run again after a stop at any point."""
+"""The batch jobs. Each reads and writes a ``Warehouse``, and leaves no half-done change if it stops."""

@@ -43,7 +43,7 @@ def ingest_folder(
     file goes to ``unreadable_files`` and a faulty row to ``rejected_rows``; neither stops other files.
     """
     spark = warehouse.spark
-    with temporary_tables(spark):
+    with temporary_tables():
         listing = list_folder(spark, folder)
         warehouse.create(UNREADABLE_FILES)
         chosen = listing if newest is None else newest_files(listing, newest)
@@ -62,7 +62,7 @@ def ingest_folder(
 
 def store_words(warehouse: Warehouse, folder: str, decoder: Decoder = decode_statement) -> DataFrame:
     """Replace ``statement_words`` by the words of all files under ``folder``, quarantining unreadable ones."""
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         return store_decoded(warehouse, decode_files(list_folder(warehouse.spark, folder), folder, decoder))
 
 
@@ -80,7 +80,7 @@ def store_decoded(warehouse: Warehouse, decoded: DecodedDocuments) -> DataFrame:
 
 def store_transactions(warehouse: Warehouse, words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Replace ``transactions`` by the rows extracted from ``words``, and report how many are faulty."""
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         transactions = warehouse.store(TRANSACTIONS, transactions_from_words(words, layout))
     if faulty := transactions.where(is_faulty()).count():
         logger.warning("%d extracted rows have no readable date or amount", faulty)
@@ -89,7 +89,7 @@ def store_transactions(warehouse: Warehouse, words: DataFrame, layout: Layout =
 
 def store_rejects(warehouse: Warehouse, words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Replace ``extraction_rejects`` by the printed rows that would fail a load."""
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         return warehouse.store(EXTRACTION_REJECTS, rejected_rows(words, layout))
 
 

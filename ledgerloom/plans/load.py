@@ -122,7 +122,7 @@ def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, months: M
 
 def stage_loads(warehouse: Warehouse, queue: LoadQueue) -> dict[str, StagedLoad]:
     """Validate, order and write the pending requests of a queue, without publishing anything."""
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         return stage_plan(warehouse, queue, *plan_pending(warehouse, queue))
 
 
@@ -191,5 +191,5 @@ def retract_unlisted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def store_history(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
     """Store the versions that the ledgers' rows go through under a queue, leaving the ledgers as they are."""
     warehouse.create(*LEDGERS.values())
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         return warehouse.store(ROW_HISTORY, row_versions(plan_loads(queue), read_ledgers(warehouse)))

@@ -41,7 +41,7 @@ def load_and_adjust_totals(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
     warehouse.refresh()
     if not warehouse.has(PERIOD_TOTALS):
         store_totals(warehouse)
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         plan, months = plan_pending(warehouse, queue)
         (report, totals), staged = in_parallel(
             warehouse.spark,

@@ -47,7 +47,7 @@ def quarantine_facts(warehouse: Warehouse) -> DataFrame:
     """Split the stored facts into ``checked_facts`` and ``quarantined_facts``, and return the latter."""
     warehouse.create(*STAR_TABLES)
     is_bad = " OR ".join(FACT_FLAGS)
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         flagged = materialize(flag_facts(read_facts(warehouse), read_dimensions(warehouse)), "flagged_facts")
         changes = in_parallel(
             warehouse.spark,

@@ -37,7 +37,7 @@ def stage_dimensions(warehouse: Warehouse, members: DataFrame, names: Sequence[s
 def rebuild_dimensions(warehouse: Warehouse, names: Sequence[str] = DIMENSIONS) -> None:
     """Replace the named dimensions in full. Their ids may change, so stored facts must be rebuilt next."""
     warehouse.create(*LEDGERS.values())
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         members = numbered_members(member_names(read_ledgers(warehouse), names))
         warehouse.publish(*stage_dimensions(warehouse, members, names).values())
 
@@ -58,7 +58,7 @@ def rebuild_star(warehouse: Warehouse, collation: str | None = None) -> None:
     """
     warehouse.create(*LEDGERS.values(), *STAR_TABLES)
     ledgers = read_ledgers(warehouse)
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         staged = stage_dimensions(warehouse, numbered_members(member_names(ledgers), collation))
     dimensions = {name: warehouse.read_change(change) for name, change in staged.items()}
 
@@ -77,7 +77,7 @@ def add_new_members(warehouse: Warehouse) -> DataFrame:
     """Append the ledgers' new names to the dimensions, renumbering nothing. Returns all members with ``is_new``."""
     warehouse.create(*LEDGERS.values(), *DIMENSION_TABLES.values())
     stored = read_dimensions(warehouse)
-    with temporary_tables(warehouse.spark):
+    with temporary_tables():
         staged = stage_dimensions(warehouse, new_members(member_names(read_ledgers(warehouse)), as_members(stored)))
     added = {name: warehouse.read_change(change) for name, change in staged.items()}
     require_unique_keys({table: stored[name].union(added[name]) for name, table in DIMENSION_TABLES.items()})
@@ -88,8 +88,9 @@ def add_new_members(warehouse: Warehouse) -> DataFrame:
 def update_facts(warehouse: Warehouse, kind: str, loaded_since: datetime) -> DataFrame:
     """Merge the ledger rows loaded since a time into the stored facts, using the stored dimensions.
 
-    Stored facts that equal a new one in all five columns are deleted first. Only the months of the new
-    facts are rewritten. Returns the table as stored.
+    Stored facts that equal a new one in all five columns are deleted first. A null id equals nothing, so
+    merging the same rows twice doubles those that have one. Only the months of the new facts are
+    rewritten. Returns the table as stored.
     """
     warehouse.create(*LEDGERS.values(), *STAR_TABLES)
     recent = of_kind(read_ledgers(warehouse), kind).where(F.col("loaded_at") >= loaded_since)

@@ -32,7 +32,7 @@ def pending_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_pdf_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the words of the inbox's PDFs and word dumps, sharing long documents among tasks by page."""
     data = Dataset(spark, data_dir)
-    with temporary_tables(spark):
+    with temporary_tables():
         return store_decoded(data.trial_warehouse(), decode_objects(data.read(INBOX_OBJECTS)))
 
 

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables() -> Iterator[None]:
     """Remove, when the block ends, the intermediate tables that ``materialize`` made inside it."""
     made: list[ScratchFolder] = []
     token = _tables_to_remove.set(made)

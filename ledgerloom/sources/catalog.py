@@ -29,7 +29,9 @@ class Catalog:
         """The qualified SQL name of a table or view. Its layer's database is created if absent."""
         database = f"{self.name}_{layer}"
         if layer not in self._layers:
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {self._location(layer)}")
+            # Dropping a database deletes its folder, so that folder holds none of the data.
+            location = self._location(f"databases/{database}")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
             self._layers.add(layer)
         return f"{database}.{name}"
 
@@ -64,7 +66,7 @@ class Catalog:
             f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}, part STRING) USING parquet "
             f"PARTITIONED BY (part) LOCATION {self._location(folders[0])}"
         )
-        parts = {_quoted(_digest(folder)): self._location(folder) for folder in folders}
+        parts = {_quoted(_digest(location)): location for location in map(self._location, folders)}
         additions = " ".join(f"PARTITION (part = {part}) LOCATION {location}" for part, location in parts.items())
         self._spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {additions}")
         return f"(SELECT * FROM {files} WHERE part IN ({', '.join(parts)}))"
@@ -73,8 +75,8 @@ class Catalog:
         return _quoted(f"{self._root}/{folder}")
 
 
-def _digest(folder: str) -> str:
-    return hashlib.sha256(folder.encode()).hexdigest()[:24]
+def _digest(address: str) -> str:
+    return hashlib.sha256(address.encode()).hexdigest()[:24]
 
 
 def _quoted(text: str) -> str:

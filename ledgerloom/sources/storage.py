@@ -20,8 +20,9 @@ def is_full_address(path: str) -> bool:
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
-    """Read Parquet files or folders with a declared schema."""
-    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+    """Read Parquet files or folders with a declared schema, leaving out other columns that folder names give."""
+    rows = spark.read.schema(schema).parquet(*map(literal_path, paths))
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 class Storage:

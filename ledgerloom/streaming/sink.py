@@ -36,7 +36,7 @@ def publish_batches(
             # A stateful query saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with temporary_tables(warehouse.spark):
+        with temporary_tables():
             warehouse.publish(*stage(batch), marks={name: number})
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{warehouse.root}/streams/{name}")

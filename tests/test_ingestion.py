@@ -91,16 +91,7 @@ def test_the_whole_chain_equals_its_steps_done_by_other_means(spark, sample_dir,
     after = write_dataset(
         tmp_path, {table: [row for row in loaded if row["kind"] == kind] for kind, table in LEDGERS.items()}
     )
-    expected = """
-        SELECT mart, period_start, sum(amount) AS amount, count(*) AS txn_count,
-            count(payee_id) AS with_payee, count(category_id) AS with_category, count(envelope_id) AS with_envelope
-        FROM (
-            SELECT *, 'expense_by_day' AS mart, txn_date AS period_start FROM build_star WHERE kind = 'expense'
-            UNION ALL SELECT *, kind || '_by_month', date_trunc('month', txn_date)::DATE FROM build_star
-        )
-        GROUP BY ALL
-    """
-    assert_same_rows(refresh_warehouse(spark, sample_dir), run_sql(after, expected))
+    assert_same_rows(refresh_warehouse(spark, sample_dir), run_sql(after, "SELECT * FROM period_id_coverage"))
 
 
 def test_the_chain_can_be_restarted_after_a_stop(spark, tmp_path, monkeypatch):

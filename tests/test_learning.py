@@ -62,17 +62,8 @@ def test_held_out_rows_teach_nothing_and_unknown_rows_get_the_commonest_label(sp
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_forecasts_beat_the_yearly_mean(spark, data_root, size):
-    expected = """
-        SELECT first_category AS category, target AS month_start,
-            sum(if(month_start = target, amount, 0)) AS actual_amount,
-            sum(if(month_start BETWEEN '2023-04-01' AND '2024-03-01', amount, 0))::DOUBLE / 12 AS baseline
-        FROM (SELECT *, unnest(['2024-04-01', '2024-05-01', '2024-06-01']::DATE[]) AS target FROM ledger_rows)
-        WHERE kind = 'expense'
-        GROUP BY first_category, target
-        HAVING count(DISTINCT date_trunc('month', txn_date)) FILTER (txn_date < '2024-04-01') >= 12
-    """
     forecasts = reports.forecast_category_spend(spark, str(data_root / size))
-    assert_same_rows(forecasts.drop("forecast"), run_sql(data_root / size, expected))
+    assert_same_rows(forecasts.drop("forecast"), run_sql(data_root / size, "SELECT * FROM forecast_baselines"))
     assert all(0 <= row.forecast < math.inf for row in forecasts.collect())
     errors = forecast_errors(forecasts)
     assert errors.forecast < errors.baseline

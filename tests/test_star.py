@@ -139,12 +139,10 @@ def test_offending_values_add_up_to_the_report(spark, sample_dir):
     values = quality_violations(spark, sample_dir)
     summed = values.groupBy("model", "check_name", "column_name").agg(F.sum("failures").alias("failures"))
     assert_same_rows(summed, run_sql(sample_dir, "SELECT * FROM quality_report WHERE NOT passed"))
-    orphans = """
-        SELECT 'stage_' || kind AS model, dimension || '_id' AS column_name,
-            missing_id::TEXT AS value, fact_rows AS failures
-        FROM orphan_fact_ids
-    """
-    assert_same_rows(values.where("check_name = 'relationship'").drop("check_name"), run_sql(sample_dir, orphans))
+    assert_same_rows(
+        values.where("check_name = 'relationship'").drop("check_name"),
+        run_sql(sample_dir, "SELECT * FROM relationship_violations"),
+    )
 
 
 def test_passing_and_quarantined_facts_together_are_the_input(spark, sample_dir):

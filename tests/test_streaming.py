@@ -36,17 +36,6 @@ from tests.building import at, entry, fill_ledgers, frame, parsed, request, writ
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, run_sql
 from tests.one_by_one import words_of_objects
 
-MEMBERS_SINCE = """
-    SELECT dimension, member_name, min(second_sighting) AS member_since
-    FROM (
-        SELECT dimension, member_name, kind, list(loaded_at ORDER BY loaded_at)[2] AS second_sighting
-        FROM member_sightings
-        GROUP BY ALL
-    )
-    WHERE second_sighting IS NOT NULL
-    GROUP BY ALL
-"""
-
 
 class FailingAfterPublishing(Warehouse):
     """Stops its stream at the worst moment: the batch is published, but Spark has not noted it as done."""
@@ -121,7 +110,7 @@ def test_members_keep_their_ids(warehouse, tmp_path, tables):
     assert len({member[:2] for member in given if member[1] >= 1}) == len(given)
     assert {name for _, _, name in given if name.startswith("A ")} == {"A far apart"}
     everything = {table: [row for batch in batches for row in batch[table]] for table in LEDGERS.values()}
-    expected = run_sql(write_dataset(tmp_path / "complete", everything), MEMBERS_SINCE)
+    expected = run_sql(write_dataset(tmp_path / "complete", everything), "SELECT * FROM member_admissions")
     assert_same_rows(admitted_members(warehouse).drop("member_id"), expected)
 
 
@@ -188,5 +177,5 @@ def test_catching_up_with_the_sample_in_one_go(spark, sample_dir):
     ledgers = streams.stream_load_ledgers(spark, sample_dir)
     assert_same_rows(ledgers.drop("loaded_at"), run_sql(sample_dir, "SELECT * FROM load_ledgers"))
     members = streams.stream_dimension_members(spark, sample_dir)
-    assert_same_rows(members.drop("member_id"), run_sql(sample_dir, MEMBERS_SINCE))
+    assert_same_rows(members.drop("member_id"), run_sql(sample_dir, "SELECT * FROM member_admissions"))
     assert_same_rows(members.drop("member_since"), run_sql(sample_dir, "SELECT * FROM rebuilt_members"))

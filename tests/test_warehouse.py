@@ -70,6 +70,20 @@ def test_months_are_replaced_alike_for_frames_and_sql_and_no_file_is_removed(spa
     assert len(warehouse.read(LEDGER).inputFiles()) == 1
 
 
+def test_data_partitioned_by_another_column_can_be_adopted(spark, warehouse, tmp_path):
+    write_table(tmp_path / "old" / "year=2024" / "part.parquet", LEDGER, [JANUARY, MARCH])
+    warehouse.publish(warehouse.adoption(LEDGER, str(tmp_path / "old")))
+    warehouse.publish(warehouse.month_replacement(LEDGER, frame(spark, LEDGER, [FEBRUARY]), {202402, 202403}))
+    assert amounts(warehouse.read(LEDGER)) == [1, 2]
+
+
+def test_dropping_the_sql_database_loses_no_rows(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), catalog="dropped").store(LEDGER, frame(spark, LEDGER, [JANUARY]))
+    spark.sql("DROP DATABASE dropped_raw CASCADE")
+    Warehouse(spark, str(tmp_path)).create(LEDGER)
+    assert amounts(spark.table("dropped_raw.raw_expense")) == [1]
+
+
 def test_paths_may_hold_pattern_characters(spark, tmp_path):
     root = str(tmp_path / "w[1]{a,b}*")
     Warehouse(spark, root).store(LEDGER, frame(spark, LEDGER, [JANUARY]))
@@ -107,7 +121,7 @@ def test_jobs_on_different_tables_can_publish_at_the_same_time(spark, warehouse)
 
 def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
     outer = materialize(spark.range(3), "outer")
-    with temporary_tables(spark):
+    with temporary_tables():
         (inner_file,) = materialize(spark.range(3).coalesce(1), "inner").inputFiles()
         assert shared_folder(spark).removeprefix("file:") in inner_file
     assert not Path(inner_file.removeprefix("file://")).parent.exists()
