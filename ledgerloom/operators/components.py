@@ -1,43 +1,25 @@
 """Connected components of a graph that is given as a table of links.
 
-The graph is contracted in passes, after Bögeholz, Brand and Todor, "In-database connected component
-analysis" (2020): every node moves to the neighbour with the least hash, or stays if that is itself.
-A pass is one aggregate and two joins, removes a constant share of the nodes whatever the graph's shape,
-and drops finished components. Long chains therefore take a logarithmic number of passes, and no
-component or neighbourhood is ever gathered in one place.
+Every link points from its greater node to its lesser one. Two rewirings alternate, after Kiveris et al.,
+"Connected components in MapReduce and beyond" (2014), until each component is a star around its least
+node. Either is one aggregate and one join and never adds a link. A long chain takes a logarithmic
+number of passes, and no component or neighbourhood is ever gathered in one place.
 """
 
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import lookup
-from ledgerloom.scratch import materialize
-
-# Once no more links than this are left, one task settles them faster than further passes could start.
-LINKS_PER_TASK = 100_000
+from ledgerloom.scratch import materialize, materialized
 
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add to ``nodes`` a ``component`` label, equal for just those that a chain of links connects.
+    """Add to ``nodes`` a ``component`` label: the least node that a chain of links leads to, itself included.
 
     ``links`` has two columns with values of the column ``node``. Their direction and repeats do not matter.
     """
-    links = _proper_links(links.toDF("a", "b"))
-    moves = []
-    for seed in count():
-        if links.count() <= LINKS_PER_TASK:
-            break
-        moves.append(_choose_moves(links, seed))
-        links = _proper_links(_follow(_follow(links, "a", moves[-1]), "b", moves[-1]))
-
-    # Going back through the passes composes the moves, from the smallest table to the largest.
-    labels = _settle(links)
-    for earlier in reversed(moves):
-        labels = materialize(_follow(earlier, "target", labels), "labels")
-    return _follow(nodes.withColumn("component", F.col(node)), "component", labels)
+    labelled = lookup(nodes, _stars(links).toDF(node, "component"), node)
+    return labelled.select(*nodes.columns, F.coalesce("component", node).alias("component"))
 
 
 def with_group_summary(labelled: DataFrame, **aggregates: Column) -> DataFrame:
@@ -47,41 +29,33 @@ def with_group_summary(labelled: DataFrame, **aggregates: Column) -> DataFrame:
     return lookup(labelled, summary, "component", "inner").drop("component")
 
 
-def _proper_links(links: DataFrame) -> DataFrame:
-    ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "links")
-
-
-def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["target"].alias("target")), "moves")
+@materialized("stars")
+def _stars(links: DataFrame) -> DataFrame:
+    """One link from every node but the least of its component to that least node."""
+    directed = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = materialize(directed.distinct(), "links")
+    while not _only_stars(links):
+        links = materialize(_join_siblings(_skip_parents(links)).distinct(), "links")
+    return links
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its target in ``moves``, if it has one."""
-    moved = lookup(rows, moves.toDF(column, "_target"), column)
-    return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+def _only_stars(links: DataFrame) -> bool:
+    """Whether no node that a link starts from is part of any other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("starts", "node"))
+    nodes = ends.groupBy("node").agg(F.max("starts").alias("starts"), F.count("*").alias("links"))
+    return nodes.where("starts = 1 AND links > 1").count() == 0
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    """Label the nodes of at most ``LINKS_PER_TASK`` links by union-find."""
+def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low")).toDF(name, "least")
 
-    def label(batches):
-        parent = {}
 
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
+def _skip_parents(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link on to its own least neighbour."""
+    return lookup(links, _least_neighbours(links, "low"), "low").selectExpr("high", "coalesce(least, low) AS low")
 
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        if nodes := list(parent):
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch({"a": pa.array(nodes, node_type), "b": pa.array(roots, node_type)})
 
-    return links.coalesce(1).mapInArrow(label, links.schema).toDF("node", "target")
+def _join_siblings(links: DataFrame) -> DataFrame:
+    """Leave each node one link, to its least neighbour, and tie its other lesser neighbours to that one."""
+    compared = lookup(links, _least_neighbours(links, "high"), "high", "inner")
+    return compared.selectExpr("if(low = least, high, low) AS high", "least AS low")

@@ -40,6 +40,16 @@ def row_number() -> Running:
     )
 
 
+def sum_before(value: Column) -> Running:
+    """The sum of ``value`` over the group's earlier rows; 0 in its first row."""
+    return Running(
+        within_chunk=lambda window: F.sum(value).over(_through(window, -1)),
+        summarise=lambda order: F.sum(value),
+        across_chunks=lambda total, window: F.sum(total).over(_through(window, -1)),
+        combine=lambda own, before: F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0)),
+    )
+
+
 def last_known(value: Column) -> Running:
     """The latest non-null ``value`` up to and including the row."""
     return Running(

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+from ledgerloom.session import SKEW_SETTINGS, ensure_settings
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -12,11 +12,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     No broadcast is forced, because such tables grow with the data. Spark measures ``table`` and
     broadcasts it if it is small; otherwise it shuffles both sides and splits the hot partitions of
-    ``rows`` over many tasks. It does not split, though, if the step before or after the join shares the
-    join's partitioning, as a grouping by the same keys would. So both steps are kept from sharing it.
+    ``rows`` over many tasks. The settings for that are switched on in the session.
     """
-    joined = rows.join(_forget_partitioning(table), keys if isinstance(keys, str) else list(keys), how)
-    return _forget_partitioning(joined)
+    ensure_settings(rows.sparkSession, SKEW_SETTINGS)
+    return rows.join(table, keys if isinstance(keys, str) else list(keys), how)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle that should keep all its cores busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -24,11 +28,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself Spark would pack them into few tasks, going by their size before they multiply.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
-
-
-def _forget_partitioning(rows: DataFrame) -> DataFrame:
-    """Coalescing to more partitions than there are moves no data, but leaves the partitioning unknown."""
-    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -7,9 +7,10 @@ gives the optimiser a true size on which to base its choice of join.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,22 @@ def new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a new intermediate table, and return that table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder.address)
-    if (made := _tables_to_remove.get()) is not None:
-        made.append(folder)
-    return read_parquet(spark, rows.schema, folder.address)
+    return _write_table(rows, purpose, _tables_to_remove.get())
+
+
+def materialized(purpose: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Make a function store its result, and then remove the intermediate tables that led to it."""
+
+    def decorate(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(build)
+        def build_and_store(*args, **options) -> DataFrame:
+            callers_tables = _tables_to_remove.get()
+            with temporary_tables():
+                return _write_table(build(*args, **options), purpose, callers_tables)
+
+        return build_and_store
+
+    return decorate
 
 
 @contextmanager
@@ -58,3 +69,12 @@ def temporary_tables() -> Iterator[None]:
         _tables_to_remove.reset(token)
         for folder in made:
             folder.remove()
+
+
+def _write_table(rows: DataFrame, purpose: str, to_remove: list[ScratchFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    if to_remove is not None:
+        to_remove.append(folder)
+    rows.write.parquet(folder.address)
+    return read_parquet(spark, rows.schema, folder.address)

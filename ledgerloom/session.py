@@ -1,20 +1,25 @@
 """Create a Spark session, and run independent Spark actions side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Joins on a payee, an envelope or a request count on Spark to split their hot partitions.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on a payee, an envelope or a request count on Spark to split their hot partitions.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Recording the Python call site of every column expression can double the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One extraction alone generates about as many classes as the default cache holds.
@@ -28,6 +33,27 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ensure_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Put settings that a job depends on into force, in case the session was built without them."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    ensure_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 
