@@ -72,9 +72,7 @@ def test_merging_rules(spark):
     assert bag(delete_insert(repeated, repeated, ["key"])) == {(1, 1, "a"): 1, (1, 2, None): 1, (None, 1, "b"): 2}
 
 
-@pytest.mark.parametrize("links_per_task", [0, 40, 10**6])
-def test_components_of_chains_stars_and_loners(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+def test_components_of_chains_stars_and_loners(spark):
     random = Random(2)
     nodes = [f"{number:04d}" for number in range(700)]
     links = [
@@ -87,8 +85,7 @@ def test_components_of_chains_stars_and_loners(spark, monkeypatch, links_per_tas
         "name",
         spark.createDataFrame(links * 2, "one string, other string"),
     )
-    found = {frozenset(names) for _, names in labelled.groupBy("component").agg(F.collect_list("name")).collect()}
-    assert found == connected_sets(nodes, links)
+    assert dict(labelled.collect()) == {name: min(names) for names in connected_sets(nodes, links) for name in names}
 
 
 def test_medians_are_exact(spark, many_partitions):
