@@ -1,11 +1,12 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import materialize, materialized
 from ledgerloom.session import using_settings
 
 # A table of a few numbers per row is broadcast up to this many rows.
@@ -14,15 +15,31 @@ BROADCAST_ROWS = 1_000_000
 # Groups that are put in a seeded order are cut into 2**_ORDER_BITS chunks, each sorted on its own.
 _ORDER_BITS = 12
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 DOCUMENT_KEY = ["doc_id", "variant"]
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table, and at once free the disk that its shuffles took."""
-    with using_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with using_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows, purpose)
 
 
+def stored(purpose: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Make a function of a DataFrame ``store`` its result, and remove the tables that led to it."""
+
+    def decorate(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(build)
+        def build_and_store(rows: DataFrame, *args, **options) -> DataFrame:
+            with using_settings(rows.sparkSession, _FREE_SHUFFLES):
+                return materialized(purpose)(build)(rows, *args, **options)
+
+        return build_and_store
+
+    return decorate
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and have it broadcast if they are few. Otherwise its joins shuffle."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

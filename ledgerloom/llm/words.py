@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,7 +58,8 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> Words:
     """Find the words of all texts. A null text has none."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    data, offsets = flat_bytes(texts)
+    data = data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(0x20)
     inside = ~is_blank(data)
     edges = np.ones(len(data) + 1, bool)
     edges[1:-1] = inside[1:] != inside[:-1]
