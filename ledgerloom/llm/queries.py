@@ -8,9 +8,14 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.contamination import contamination_report
 from ledgerloom.llm.frames import text_bytes
+from ledgerloom.llm.jaccard import near_duplicate_groups
 from ledgerloom.llm.language import LanguageModel
 from ledgerloom.llm.mixing import Mix, SizedCorpus
+from ledgerloom.llm.passages import remove_passages
+from ledgerloom.llm.repeats import remove_repeats
+from ledgerloom.llm.scoring import CorpusModel
 from ledgerloom.llm.search import quantized, top_matches
 from ledgerloom.llm.sharding import assign_slots, even_tree, locate
 from ledgerloom.llm.token_shards import TokenShards
@@ -35,6 +40,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "margin", "rejected")
 
 
+def dedupe_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 50 words or more that nearly repeat an earlier document's, and report what each text loses."""
+    cut = remove_passages(read_table(spark, data_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards by its id, and show where a 41st shard would leave it."""
     records = read_table(spark, data_dir, "documents").select(
@@ -59,12 +70,26 @@ def token_manifest(docs: DataFrame) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model of six sevenths of them, next to a word-frequency baseline."""
+    docs = read_table(spark, data_dir, "documents")
+    model = CorpusModel.fit(docs.where(~_held_out(7, 2)))
+    counts = ["n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")]
+    return model.score(docs).select("doc_id", _held_out(7, 2), *counts, "base_score", "score", "bits_per_byte")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the highest inner product."""
     vectors = quantized(read_table(spark, data_dir, "embeddings"))
     return top_matches(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
+def dedupe_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every string of 100 bytes that has occurred before, and report what each text loses."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     usage = standard_mix(read_table(spark, data_dir, "documents")).usage()
@@ -77,6 +102,16 @@ def standard_mix(docs: DataFrame) -> Mix:
     return corpus.mix(dict(zip(corpus.source_sizes, cycle(SOURCE_WEIGHTS))))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, word for word or nearly so."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the checksum of the id's digits puts a document in the given fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold).alias("held_out")
