@@ -1,11 +1,17 @@
 """Keep work evenly divided when one key holds a large share of the rows, or when few rows turn into many."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.session import SKEW_SETTINGS, ensure_settings
 
+SALTS = 64
+COPIES_PER_PIECE = 1024
+
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` that has few rows per key.
@@ -15,7 +21,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     ``rows`` over many tasks. The settings for that are switched on in the session.
     """
     ensure_settings(rows.sparkSession, SKEW_SETTINGS)
-    return rows.join(table, keys if isinstance(keys, str) else list(keys), how)
+    # Spark splits only a join that shuffles both sides itself, which it would not do for a table just grouped
+    # by these keys. Coalescing to more partitions than there are moves nothing, but hides that grouping.
+    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys if isinstance(keys, str) else list(keys), how)
+
+
+def salted_lookups(stored: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join a stored table to a short table for each key, dealing every value's rows over ``SALTS`` tasks.
+
+    Spark goes by compressed bytes, and so overlooks a hot key whose rows are all alike. The salt is the
+    row's place in its file, which a repeated task finds unchanged.
+    """
+    joined = stored.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), SALTS))
+    for key, table in tables.items():
+        joined = lookup(joined, table.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))")), [key, "_salt"])
+    return joined.drop("_salt")
+
+
+def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive column ``copies`` says. Very many copies are made by many tasks."""
+    count = F.col(copies)
+    pieces = counted.where(count > COPIES_PER_PIECE).withColumn(
+        "_made", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_PIECE)))
+    )
+    pieces = spread(pieces, *pieces.columns).withColumn(copies, F.least(count - F.col("_made"), F.lit(COPIES_PER_PIECE)))
+    bounded = counted.where(count <= COPIES_PER_PIECE).union(pieces.drop("_made"))
+    return bounded.withColumn(copies, F.explode(F.sequence(F.lit(1), count))).drop(copies)
 
 
 def task_count(spark: SparkSession) -> int:
