@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.extraction.blocks import BLOCK, blocks_of, carry_sections, column_at, page_chunks, with_block_above
-from ledgerloom.extraction.cells import cell_of, plain_text, printed_rows, row_texts
+from ledgerloom.extraction.blocks import BLOCK, blocks_of, carry_sections, column_at, locate_blocks, with_block_above
+from ledgerloom.extraction.cells import assemble_rows, assign_cells, printed_rows, row_texts
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
 from ledgerloom.extraction.lines import IS_MARKER, LINE, PAGE, column_named, mark_words
 from ledgerloom.extraction.transactions import with_typed_values
-from ledgerloom.functions.amounts import ROUBLE, parse_amount, printed_number, total
+from ledgerloom.functions.amounts import ROUBLE, printed_number, total
 from ledgerloom.functions.dates import is_date
 from ledgerloom.functions.text import normalise_token
 from ledgerloom.operators.merging import later_copies
@@ -16,7 +16,6 @@ from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import with_reasons
 from ledgerloom.schemas import EXTRACTION_REJECTS, KINDS, TOTAL
 from ledgerloom.scratch import materialize
-from ledgerloom.session import in_parallel
 
 
 def rejected_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -70,30 +69,17 @@ def lost_rows(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
 
 def printed_total_differences(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per statement and kind, the sum of its printed totals against the sum of its extracted rows."""
-    marked, on_total_line = mark_words(words, layout), F.col("total_top").isNotNull()
-    landmarks, printed = in_parallel(
-        words.sparkSession,
-        lambda: materialize(marked.where(F.expr(IS_MARKER) | on_total_line), "landmarks"),
-        lambda: printed_rows(marked, layout),
-    )
-    total_words = with_block_above(landmarks.where(on_total_line), "total_top", blocks_of(landmarks, layout), gap=0)
-    totals = (
-        total_words.withColumn("column_name", column_at())
-        .groupBy(*LINE, "kind")
-        .agg(parse_amount(plain_text(cell_of("amount"))).alias("printed"))
-        .select("source_file", "kind", "printed")
-    )
+    printed = materialize(_rows_and_totals(mark_words(words, layout), layout), "rows_and_totals")
+    is_total = F.col("total_line").isNotNull()
     # Headers stay among the rows, so that a block without rows still puts its statement in the report.
-    rows = with_typed_values(carry_sections(printed, page_chunks(printed)))
     return (
-        rows.select("source_file", "kind", "is_header", "amount")
-        .unionByName(totals, allowMissingColumns=True)
+        with_typed_values(carry_sections(printed))
         .where(F.col("kind").isin(*KINDS))
         .groupBy("source_file", "kind")
         .agg(
-            F.sum("printed").alias("printed_total"),
-            F.count_if(~F.col("is_header")).alias("txn_count"),
-            total().alias("extracted_total"),
+            F.sum(F.when(is_total, F.col("amount"))).alias("printed_total"),
+            F.count_if(~F.col("is_header") & ~is_total).alias("txn_count"),
+            total(F.when(~is_total, F.col("amount"))).alias("extracted_total"),
         )
         .withColumn("difference", F.expr("printed_total - extracted_total").cast(TOTAL))
     )
@@ -104,7 +90,7 @@ def count_layouts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     printed = printed_rows(mark_words(words, layout), layout)
     is_transaction = ~F.col("is_header") & F.col("kind").isin(*KINDS)
     return (
-        with_typed_values(carry_sections(printed, page_chunks(printed)))
+        with_typed_values(carry_sections(printed))
         .select(*BLOCK, "is_header", "header_columns", "txn_date", "amount", is_transaction.alias("is_transaction"))
         .withColumn("layout", F.max("header_columns").over(Window.partitionBy(*BLOCK)))
         .groupBy("layout")
@@ -140,3 +126,28 @@ def reprinted_pages(words: DataFrame) -> DataFrame:
     pages = words.groupBy(*PAGE).agg(F.sha2(content, 256).alias("digest"), F.count("*").alias("word_count"))
     reprints = later_copies(pages, ["source_file", "digest"], ["page"])
     return reprints.select(*PAGE, F.col("original.page").alias("original_page"), "word_count")
+
+
+def _rows_and_totals(marked: DataFrame, layout: Layout) -> DataFrame:
+    """Assemble, in one walk down each page, its headers, its rows and each ``total_line`` under a header.
+
+    A word on a total's line may also belong to a row, so it is given a second copy for the total.
+    """
+    header = F.last(F.expr("if(is_header, struct(top, word_seq, bands, page_kind), NULL)"), ignorenulls=True)
+    by_line = Window.partitionBy(*PAGE).orderBy("line_key")
+    latest, earlier = (header.over(by_line.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -1))
+    above = F.when(latest["top"] < F.col("total_top"), latest).when(F.col("total_top").isNotNull(), earlier)
+    assigned = assign_cells(locate_blocks(marked, layout).withColumn("summed", above), layout)
+    as_total = {
+        "header_top": F.col("summed.top"),
+        "page_kind": F.col("summed.page_kind"),
+        "anchor_seq": F.col("summed.word_seq"),
+        "column_name": column_at("summed.bands"),
+        "is_header": F.lit(False),
+        "is_anchor": F.lit(False),
+    }
+    copies = assigned.withColumn("total_line", F.expr("explode(if(summed IS NULL, array(NULL), array(NULL, line_key)))"))
+    is_copy = F.col("total_line").isNotNull()
+    copies = copies.withColumns({name: F.when(is_copy, value).otherwise(F.col(name)) for name, value in as_total.items()})
+    rows = assemble_rows(copies, "total_line").withColumn("top", F.coalesce("top", "header_top"))
+    return rows.select(*PAGE, "top", "word_seq", "is_header", "total_line", "page_kind", "date_text", "amount_text")

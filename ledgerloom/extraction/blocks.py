@@ -56,22 +56,19 @@ def table_words(marked: DataFrame, layout: Layout, kinds: Sequence[str]) -> Data
     return locate_blocks(marked, layout).where(F.col("is_header") | (F.col("in_body") & possible))
 
 
-def column_at() -> Column:
+def column_at(bands: str = "bands") -> Column:
     """The name of the column whose band, among the word's ``bands``, holds its ``x0``; or null."""
-    return F.expr("get(filter(bands, band -> x0 < band.right_edge AND band.left_edge <= x0), 0).column_name")
+    return F.expr(f"get(filter({bands}, band -> x0 < band.right_edge AND band.left_edge <= x0), 0).column_name")
 
 
-def page_chunks(stored: DataFrame) -> Column | None:
-    """Runs of consecutive pages for ``with_running``; None if no statement in the table exceeds one run."""
-    first, last = stored.agg(F.min("page"), F.max("page")).first()
-    if first is None or last - first < PAGES_PER_CHUNK:
-        return None
+def page_chunk() -> Column:
+    """The run of consecutive pages that a row belongs to, for ``with_running``."""
     return F.floor(F.col("page") / PAGES_PER_CHUNK)
 
 
-def carry_sections(rows: DataFrame, chunk: Column | None) -> DataFrame:
+def carry_sections(rows: DataFrame) -> DataFrame:
     """Give each header and row its ``kind``: its own ``page_kind``, or else the statement's latest before it."""
-    return with_running(rows, ["source_file"], DOCUMENT_ORDER, chunk, kind=last_known(F.col("page_kind")))
+    return with_running(rows, ["source_file"], DOCUMENT_ORDER, page_chunk(), kind=last_known(F.col("page_kind")))
 
 
 def blocks_of(stored_marked: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -79,7 +76,7 @@ def blocks_of(stored_marked: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
     # A total level with a header does not end its block, so the header sorts after it.
     next_marker = F.lead("top", 1, PAGE_EDGE).over(Window.partitionBy(*PAGE).orderBy("top", "is_header"))
     markers = locate_blocks(stored_marked.where(IS_MARKER), layout).withColumn("block_end", next_marker)
-    headers = carry_sections(markers.where("is_header"), page_chunks(stored_marked))
+    headers = carry_sections(markers.where("is_header"))
     return headers.select(*BLOCK, "kind", "block_end", "bands")
 
 

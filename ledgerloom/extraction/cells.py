@@ -8,15 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.extraction.blocks import (
-    BLOCK,
-    DOCUMENT_ORDER,
-    carry_sections,
-    column_at,
-    find_blocks,
-    page_chunks,
-    table_words,
-)
+from ledgerloom.extraction.blocks import BLOCK, DOCUMENT_ORDER, carry_sections, column_at, page_chunk, table_words
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
 from ledgerloom.extraction.lines import PAGE, line_key, mark_words
 from ledgerloom.functions.dates import is_date
@@ -57,15 +49,17 @@ def assign_cells(located: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
 
 def trace_words(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per word that ends up in an expense or income transaction, with its column and anchor."""
-    placed = assign_cells(table_words(mark_words(words, layout), layout, KINDS), layout).where("anchor_seq IS NOT NULL")
-    openings = find_blocks(words, layout).groupBy(*PAGE).agg(F.min_by("kind", "header_top").alias("opening_kind"))
-    kind = F.coalesce("page_kind", "opening_kind")
-    # Joining by page keeps the words where they already are.
-    return (
-        placed.join(openings, list(PAGE))
-        .select(*PAGE, "word_seq", "text", kind.alias("kind"), "column_name", "anchor_seq")
-        .where(F.col("kind").isin(*KINDS))
-    )
+    assigned = assign_cells(table_words(mark_words(words, layout), layout, KINDS), layout)
+    columns = [*PAGE, "word_seq", "text", "page_kind", "column_name", "anchor_seq"]
+    stored = assigned.where("is_header OR anchor_seq IS NOT NULL").select(*columns, "is_header", "top")
+    stored = materialize(stored, "placed_words")
+    headers, placed = carry_sections(stored.where("is_header")), stored.where("anchor_seq IS NOT NULL")
+
+    # Only the words above their page's first title need to learn what earlier pages carry over.
+    openings = headers.groupBy(*PAGE).agg(F.min_by("kind", "top").alias("page_kind"))
+    continued = placed.where("page_kind IS NULL").drop("page_kind").join(openings, list(PAGE))
+    traced = placed.select(*columns).union(continued.select(*columns))
+    return traced.withColumnRenamed("page_kind", "kind").where(F.col("kind").isin(*KINDS))
 
 
 def plain_text(cell: Column) -> Column:
@@ -101,15 +95,15 @@ def cell_of(column_name: str) -> Column:
     return F.expr(f"sort_array({words})")
 
 
-def assemble_rows(assigned: DataFrame) -> DataFrame:
+def assemble_rows(assigned: DataFrame, *details: str) -> DataFrame:
     """Collapse the words of ``assign_cells`` into one row of texts per anchor, and one row per header.
 
-    ``top`` and ``word_seq`` are the anchor's or the header's own.
+    ``top`` and ``word_seq`` are the anchor's or the header's own. Words that differ in ``details`` stay apart.
     """
     # An overprinted date lends its text to the twin that precedes it, yet still starts a row of its own.
     other_row = "if(is_header OR (is_anchor AND word_seq != anchor_seq), word_seq, NULL)"
     cells = (cell_of(name).alias(name) for name in ("date", "payee", "category", "description", "envelope", "amount"))
-    row = (*BLOCK, "is_header", "page_kind", "header_columns")
+    row = (*BLOCK, "is_header", "page_kind", *details)
     return (
         assigned.withColumn("row_seq", F.expr(f"explode(array(anchor_seq, {other_row}))"))
         .where("row_seq IS NOT NULL")
@@ -133,13 +127,13 @@ def assemble_rows(assigned: DataFrame) -> DataFrame:
 def printed_rows(marked: DataFrame, layout: Layout = DEFAULT_LAYOUT, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Store all headers of ``mark_words``, and the rows that their own page does not rule out of ``kinds``."""
     named = marked.withColumn("header_columns", F.array_join("labels.column_name", ","))
-    return materialize(assemble_rows(assign_cells(table_words(named, layout, kinds), layout)), "printed_rows")
+    assigned = assign_cells(table_words(named, layout, kinds), layout)
+    return materialize(assemble_rows(assigned, "header_columns"), "printed_rows")
 
 
 def row_texts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT, kinds: Sequence[str] = KINDS) -> DataFrame:
     """The printed texts of every row in sections of the given kinds, numbered through each statement."""
     printed = printed_rows(mark_words(words, layout), layout, kinds)
-    chunk = page_chunks(printed)
-    rows = carry_sections(printed, chunk).where(~F.col("is_header") & F.col("kind").isin(*kinds))
-    numbered = with_running(rows, ["source_file"], DOCUMENT_ORDER, chunk, seq=row_number())
+    rows = carry_sections(printed).where(~F.col("is_header") & F.col("kind").isin(*kinds))
+    numbered = with_running(rows, ["source_file"], DOCUMENT_ORDER, page_chunk(), seq=row_number())
     return numbered.select("source_file", "seq", "page", "kind", *CELL_TEXTS)

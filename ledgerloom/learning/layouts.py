@@ -3,13 +3,14 @@
 Exports use a handful of *templates*: sequences of columns at fixed distances from the date column,
 shifted by each statement's margin. The templates are learned from the pages that have headers. A page
 without one takes the template at whose column starts most of its words begin, is given headers made from
-it, and then goes through the usual extraction.
+it, and then goes through the usual extraction. Every template competes, however rare: a page meets those
+that share two column starts with it, and the one that its own statement used last.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.extraction.blocks import carry_sections, page_chunks
+from ledgerloom.extraction.blocks import carry_sections, page_chunk
 from ledgerloom.extraction.cells import printed_rows
 from ledgerloom.extraction.layout import DEFAULT_LAYOUT, Layout
 from ledgerloom.extraction.lines import IS_MARKER, PAGE, bands_of, column_named, line_key, mark_words
@@ -18,12 +19,12 @@ from ledgerloom.functions.dates import is_date
 from ledgerloom.functions.text import token_among
 from ledgerloom.operators.merging import keep_last
 from ledgerloom.operators.ordering import last_known, with_running
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import KINDS
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import materialize, materialized
 
-# A template with a smaller share of all headers may be a misprint, and is trusted only in its own statement.
-# No more than 500 can reach this share, so those that do are safe to broadcast.
-MIN_TEMPLATE_SHARE = 0.002
+# A page has a column wherever words begin at least once for every so many dates.
+DATES_PER_COLUMN_WORD = 4
 # A remnant of the page's own header that names the template's column counts as much as this many words.
 LABEL_WEIGHT = 100
 
@@ -31,12 +32,16 @@ LABEL_WEIGHT = 100
 _TEMPLATE = """transform(labels, label -> struct(
     floor(label.x0 - get(filter(labels, other -> other.column_name = 'date'), 0).x0 + 0.5) AS distance,
     label.column_name AS column_name))"""
+# Amounts are set flush right, so only the other columns start where their labels do.
+_TEXT_STARTS = "array_distinct(filter(template, label -> label.column_name NOT IN ('date', 'amount')).distance)"
 
 
+@materialized("recovered_rows")
 def recover_transactions(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The rows with a readable date and amount on pages without a header, outside skipped sections.
+    """The rows on pages without a header, outside skipped sections. A page that no template fits has none.
 
-    A row is identified by the ``word_seq`` of its date. ``kind`` is null if no title precedes it.
+    A row is identified by the ``word_seq`` of its date. ``kind`` is null if no title precedes it, and so is
+    a date or an amount that cannot be read.
     """
     headerless = ~F.max("is_header").over(Window.partitionBy(*PAGE))
     marked = mark_words(words, layout).withColumn("headerless", headerless)
@@ -51,8 +56,8 @@ def recover_transactions(words: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     # The other pages' markers come along, because sections carry over from page to page.
     printed = printed_rows(marked.where("NOT headerless").unionByName(repaired), layout)
     return (
-        with_typed_values(carry_sections(printed, page_chunks(printed)))
-        .dropna(subset=["txn_date", "amount"])
+        with_typed_values(carry_sections(printed))
+        .where("NOT is_header")
         .where(F.col("kind").isNull() | F.col("kind").isin(*KINDS))
         .select(*PAGE, "word_seq", "kind", "txn_date", "payee", "category", "description", "envelope", "amount")
     )
@@ -70,12 +75,13 @@ def _dated_pages(strays: DataFrame) -> DataFrame:
         strays.groupBy(*PAGE)
         .agg(
             F.mode(F.when(dated, F.col("x0")), deterministic=True).alias("date_x0"),
+            F.count_if(dated).alias("dates"),
             F.min("top").alias("top"),
             F.collect_set(F.when(dated, F.col("line_key"))).alias("dated_lines"),
             F.expr("collect_list(struct(top, line_key, line_x0)) FILTER (WHERE title IS NOT NULL) AS titles"),
         )
         .where("date_x0 IS NOT NULL")
-        .selectExpr(*PAGE, "date_x0", "top", f"filter(titles, title -> {is_real}).top AS title_tops")
+        .selectExpr(*PAGE, "date_x0", "dates", "top", f"filter(titles, title -> {is_real}).top AS title_tops")
     )
 
 
@@ -84,25 +90,37 @@ def _fit_templates(marked: DataFrame, strays: DataFrame) -> DataFrame:
     headers = marked.where("is_header").selectExpr(*PAGE, "top", f"{_TEMPLATE} AS template")
     in_sequence = headers.unionByName(_dated_pages(strays), allowMissingColumns=True)
     own_template = last_known(F.col("template"))
-    pages = with_running(in_sequence, ["source_file"], ["page", "top"], page_chunks(marked), own_template=own_template)
+    pages = with_running(in_sequence, ["source_file"], ["page", "top"], page_chunk(), own_template=own_template)
     pages = materialize(pages.where("date_x0 IS NOT NULL").drop("template"), "dated_pages")
 
-    starts = strays.drop("top").join(pages, list(PAGE)).withColumn("distance", F.expr("floor(x0 - date_x0 + 0.5)"))
-    common = headers.groupBy("template").count().where(F.col("count") >= MIN_TEMPLATE_SHARE * headers.count())
-    common_fits = starts.join(F.broadcast(common.selectExpr("*", "inline(template)")), "distance")
-    own_fits = starts.selectExpr("*", "own_template AS template", "inline(own_template) AS (start, column_name)")
-    scores = (
-        common_fits.where("template IS DISTINCT FROM own_template")
-        .unionByName(own_fits.where("start = distance"), allowMissingColumns=True)
-        .where("column_name != 'date'")
-        .groupBy(*PAGE, "template")
-        .agg(
-            F.expr(f"sum(if(labelled = column_name, {LABEL_WEIGHT}, 1)) AS evidence"),
-            F.expr("bool_or(count IS NULL) AS is_own"),
-            F.max("count").alias("popularity"),
-        )
-    )
-    return keep_last(scores, PAGE, ["evidence", "is_own", "popularity"]).join(pages, list(PAGE))
+    placed = strays.drop("top").join(pages, list(PAGE)).withColumn("distance", F.expr("floor(x0 - date_x0 + 0.5)"))
+    starts = placed.groupBy(*PAGE, "distance").agg(F.count("*").alias("words"), F.collect_set("labelled").alias("labels"))
+    starts = starts.groupBy(*PAGE).agg(F.collect_list(F.struct("distance", "words", "labels")).alias("starts"))
+    pages = materialize(pages.join(starts, list(PAGE)), "page_starts")
+
+    templates = headers.groupBy("template").agg(F.count("*").alias("popularity"))
+    own = pages.selectExpr("*", "own_template AS template")
+    candidates = _sharing_two_starts(pages, templates).unionByName(own, allowMissingColumns=True)
+    named = "array_remove(filter(template, label -> label.distance = start.distance).column_name, 'date')"
+    support = f"if(size({named}) > 0, start.words, 0) + if(arrays_overlap({named}, start.labels), {LABEL_WEIGHT}, 0)"
+    evidence = f"aggregate(starts, 0L, (so_far, start) -> so_far + {support})"
+    # A cover page has dates too, but its other words do not begin where a template's columns do.
+    fits = f"size(array_intersect({_TEXT_STARTS}, starts.distance)) >= least(2, size({_TEXT_STARTS})) AND evidence > 0"
+    scored = candidates.selectExpr("*", f"{evidence} AS evidence", "template <=> own_template AS is_own").where(fits)
+    ranking = ["evidence", "is_own", "popularity"]
+    return keep_last(scored.select(*PAGE, *ranking, "template", "date_x0", "top", "title_tops"), PAGE, ranking)
+
+
+def _sharing_two_starts(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Join on pairs of column starts. For a template with a single text column, the date's start is the other."""
+    columns = f"filter(starts, start -> start.words * {DATES_PER_COLUMN_WORD} >= dates).distance"
+    needed = f"if(size({_TEXT_STARTS}) > 1, {_TEXT_STARTS}, array_append({_TEXT_STARTS}, 0L))"
+    return lookup(pages.select("*", _each_pair(columns)), templates.select("*", _each_pair(needed)), "pair", "inner")
+
+
+def _each_pair(distances: str) -> Column:
+    further = f"transform(filter({distances}, far -> far > near), far -> struct(near, far))"
+    return F.expr(f"explode(flatten(transform({distances}, near -> {further}))) AS pair")
 
 
 def _stand_in_headers(fitted: DataFrame, layout: Layout) -> DataFrame:

@@ -69,17 +69,12 @@ def next_value(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | None, **values: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, **values: Running
 ) -> DataFrame:
     """Add running ``values`` over each group of non-null ``keys``, taken in ascending ``order``.
 
     ``chunk`` must never decrease along that order, and should hold a bounded number of a group's rows.
-    Pass None only after checking that every group is that small as a whole.
     """
-    if chunk is None:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: value.within_chunk(group) for name, value in values.items()})
-
     chunked = rows.withColumn("_chunk", chunk)
     carried = {f"_carried_{name}": value for name, value in values.items()}
     chunks = Window.partitionBy(*keys).orderBy("_chunk")

@@ -28,7 +28,7 @@ def connected_sets(nodes, links):
     return set(groups.values())
 
 
-@pytest.mark.parametrize("chunk_size", [None, 1, 7, 1000])
+@pytest.mark.parametrize("chunk_size", [10**6, 1, 7, 1000])
 def test_running_values_do_not_depend_on_the_chunks(spark, many_partitions, chunk_size):
     random = Random(1)
     rows = [
@@ -46,7 +46,7 @@ def test_running_values_do_not_depend_on_the_chunks(spark, many_partitions, chun
         spark.createDataFrame(rows, "key string, place int, value int"),
         ["key"],
         ["place"],
-        chunk_size and F.floor(F.col("place") / chunk_size),
+        F.floor(F.col("place") / chunk_size),
         number=row_number(),
         known=last_known(F.col("value")),
         following=next_value(F.col("place")),

@@ -9,17 +9,21 @@ from ledgerloom.queries import sql
 from ledgerloom.queries.index import all_queries
 from tests.awkward import random_tables, write_dataset
 from tests.comparing import assert_matches_sql
+from tests.plans import plan_of, written_plans
 
 QUERIES = {name: query for name, query in all_queries().items() if name in sql.names()}
 NEED_A_LISTING = ("latest_file", "latest_file_per_folder", "retract_statements")
+ALSO_LIST_THE_STATEMENTS = ("reconcile_statements_to_ledgers",)
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def compare(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+    with written_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
+    planned = "".join([*plans, plan_of(result)])
+    assert not [operator for operator in NEVER_PLANNED if operator in planned]
+    assert planned.count("/statement_words.parquet]") <= 1 + (name in ALSO_LIST_THE_STATEMENTS)
     assert_matches_sql(result, data_dir, name)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in NEVER_PLANNED if operator in plan]
 
 
 @pytest.fixture(scope="module")
