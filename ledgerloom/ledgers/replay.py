@@ -4,8 +4,12 @@ An accepted request deletes the rows that its file owns and then upserts its own
 ledger key that is a chain of *claims*, one per request that holds the key. A claim lasts until the next
 claim, or until its own file is reloaded, whichever comes first. Knowing each claim's step in the queue
 and its file's next reload is therefore enough to tell the key's fate, for all keys at once.
+
+Requests of earlier runs need not be replayed when an older one turns up late. It is enough to know the
+latest applied request for each file and for each key.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,24 +26,35 @@ from ledgerloom.session import in_parallel
 # The most requests whose claims on one key, or reloads of one file, are handled by a single task.
 REQUESTS_PER_CHUNK = 100_000
 
+_TURN = "struct(requested_at, load_id)"
+_AFTER_ALL_STEPS = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class LoadHistory:
+    """What earlier runs did: the requests ``applied`` to each ledger, the accepted ``loads``, and the key ``holders``."""
+
+    applied: DataFrame
+    loads: DataFrame
+    holders: DataFrame
+
 
 @dataclass(frozen=True)
 class LoadPlan:
     """A validated and ordered queue.
 
-    ``verdicts`` has a row per request and ledger, with its ``step`` in the queue and whether it is
-    ``accepted``. ``claims`` has a row per accepted request and key, with the request's ``step`` and, as
-    ``reload``, the step and time of the next accepted request for the same file. ``chunk`` cuts a long
-    queue into runs of steps.
+    ``verdicts`` has a row per request and ledger, with its ``step`` in the queue, whether it is ``accepted``,
+    and whether it is ``outdone`` because a later request for its file has been applied. ``claims`` has a row
+    per accepted request and key, with the request's ``step``, as ``reload`` the step and time of the next
+    accepted request for the same file, and whether a later claim on the key has ``outdone`` it.
     """
 
     verdicts: DataFrame
     claims: DataFrame
-    chunk: Column | None
 
     def with_reload(self, ledgers: DataFrame) -> DataFrame:
         """Add to stored rows, as ``reload``, the first accepted request for the file that owns them."""
-        first_loads = self.verdicts.where("accepted").groupBy(*OWNER)
+        first_loads = self.verdicts.where("accepted AND NOT outdone").groupBy(*OWNER)
         reload = F.struct(F.min("step").alias("step"), F.min("requested_at").alias("requested_at"))
         return lookup(ledgers, first_loads.agg(reload.alias("reload")), OWNER)
 
@@ -57,25 +72,25 @@ def judge_requests(queue: LoadQueue, applied: DataFrame | None = None) -> DataFr
     return pending.join(rejected, pair, "left").fillna(True, ["accepted"])
 
 
-def plan_loads(queue: LoadQueue, applied: DataFrame | None = None) -> LoadPlan:
-    """Validate and order the requests of a queue, apart from those already ``applied``."""
-    verdicts, last_rows, request_count = in_parallel(
+def plan_loads(queue: LoadQueue, history: LoadHistory | None = None) -> LoadPlan:
+    """Validate and order the requests of a queue, apart from those that the ``history`` shows as applied."""
+    judged = _with_outdone(judge_requests(queue, history and history.applied), history and history.loads, OWNER)
+    verdicts, last_rows = in_parallel(
         queue.requests.sparkSession,
-        lambda: with_position(judge_requests(queue, applied), [*REQUEST_ORDER, "kind"], "step"),
+        lambda: with_position(judged, [*REQUEST_ORDER, "kind"], "step"),
         lambda: materialize(queue.last_rows().drop("seq"), "last_rows"),
-        queue.requests.count,
     )
-    chunk = F.expr(f"step div {REQUESTS_PER_CHUNK}") if request_count > REQUESTS_PER_CHUNK else None
-    accepted = with_running(verdicts.where("accepted"), OWNER, ["step"], chunk, reload=next_value(_moment()))
-    claims = lookup(last_rows, accepted, [queue.link, "kind"], "inner").drop("accepted")
-    return LoadPlan(verdicts, claims, chunk)
+    accepted = with_running(verdicts.where("accepted"), OWNER, ["step"], _chunk(), reload=next_value(_moment()))
+    applied_reload = F.expr(f"if(outdone, struct({_AFTER_ALL_STEPS} AS step, requested_at), NULL)")
+    accepted = accepted.withColumn("reload", F.coalesce("reload", applied_reload)).drop("accepted", "outdone")
+    claims = lookup(last_rows, materialize(accepted, "accepted"), [queue.link, "kind"], "inner")
+    return LoadPlan(verdicts, _with_outdone(claims, history and history.holders, MATCH_KEY))
 
 
 def row_transitions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     """Per stored or claimed key, its values before the loads (``old``) and after them (``new``), or null."""
-    runs = plan.claims.drop("load_id").withColumn("reborn_at", F.lit(None).cast("timestamp"))
-    if plan.chunk is not None:
-        runs = _join_runs(runs, [*MATCH_KEY, plan.chunk])
+    runs = plan.claims.where("NOT outdone").drop("load_id", "outdone")
+    runs = _join_runs(runs.withColumn("reborn_at", F.lit(None).cast("timestamp")), [*MATCH_KEY, _chunk()])
     both = side_by_side(plan.with_reload(ledgers), _join_runs(runs, list(MATCH_KEY)), MATCH_KEY)
 
     stored_row = f"struct({', '.join(f'stored.{name}' for name in ROW_VALUES)})"
@@ -115,7 +130,7 @@ def row_versions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     stored = plan.with_reload(ledgers).withColumnRenamed("loaded_at", "requested_at").withColumn("step", F.lit(-1))
     versions = plan.claims.unionByName(stored, allowMissingColumns=True)
     running = {"version_no": row_number(), "heir": next_value(_moment())}
-    ordered = with_running(versions, MATCH_KEY, ["step"], plan.chunk, **running)
+    ordered = with_running(versions, MATCH_KEY, ["step"], _chunk(), **running)
     end = F.least("heir", "reload")
     return ordered.withColumns(
         {
@@ -136,6 +151,19 @@ def lost_claims(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     return lost.select(*columns)
 
 
+def _with_outdone(rows: DataFrame, earlier: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Add whether ``earlier`` has the same keys from a later request."""
+    if earlier is None:
+        return rows.withColumn("outdone", F.lit(False))
+    rivals = lookup(earlier, rows.select(*keys).distinct(), keys, "left_semi")
+    rivals = rivals.groupBy(*keys).agg(F.expr(f"max({_TURN}) AS rival"))
+    return lookup(rows, rivals, keys).withColumn("outdone", F.expr(f"coalesce(rival > {_TURN}, false)")).drop("rival")
+
+
+def _chunk() -> Column:
+    return F.expr(f"step div {REQUESTS_PER_CHUNK}")
+
+
 def _moment() -> Column:
     return F.struct("step", "requested_at")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConstraintError
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, repeat_rows
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.schemas import Table
 from ledgerloom.scratch import materialize
@@ -48,9 +48,22 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], preserve: S
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the target's rows whose key is in the batch, then append the whole batch.
 
-    A null equals nothing, so a row with a null in its key is never dropped.
+    A null equals nothing, so a row with a null in its key is never dropped, and never joined. The other
+    rows are joined once each however often they occur.
     """
-    return lookup(target, batch.select(*keys).distinct(), keys, "left_anti").select(*target.columns).unionByName(batch)
+    complete = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    counted = target.where(complete).groupBy(*target.columns).agg(F.count("*").alias("_copies"))
+    remaining = repeat_rows(lookup(counted, batch.select(*keys).distinct(), keys, "left_anti"), "_copies")
+    return target.where(~complete).unionByName(remaining).unionByName(batch)
+
+
+def value_ranges(batch: DataFrame, *columns: str) -> list[Column]:
+    """For each column, a filter for the values from the batch's least to its greatest.
+
+    Unlike a join with the batch, such a filter reaches a table's files and lets most of them go unread.
+    """
+    bounds = batch.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    return [F.col(name).between(F.lit(low), F.lit(high)) for name, (low, high) in zip(columns, bounds)]
 
 
 def not_yet_in(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that change the stored ledgers. Each rewrites only the months that it touches."""
+"""Jobs that change the stored ledgers. Each rewrites only the data files in which it finds rows to change."""
 
 import logging
 from collections.abc import Mapping
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start, year_month
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, rows_of_other_kinds, violations
-from ledgerloom.ledgers.replay import LoadPlan, loaded_ledgers, net_changes, plan_loads, row_versions
-from ledgerloom.operators.merging import keep_last, not_yet_in, require_unique_keys, upsert
+from ledgerloom.ledgers.replay import LoadHistory, LoadPlan, loaded_ledgers, net_changes, plan_loads, row_versions
+from ledgerloom.operators.merging import keep_last, not_yet_in, require_unique_keys, upsert, value_ranges
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.schemas import (
+    KEY_HOLDERS,
     KINDS,
     LEDGERS,
     LOAD_LOG,
@@ -27,14 +28,17 @@ from ledgerloom.schemas import (
     ROW_VALUES,
     Table,
 )
-from ledgerloom.scratch import temporary_tables
+from ledgerloom.scratch import materialize, materialized, temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.folders import require_objects
-from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.sources.warehouse import FILE, Change, Extent, Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOAD_TABLES = (*LEDGERS.values(), LOAD_LOG, REJECTED_ROWS, KEY_HOLDERS)
+
 Months = Mapping[str, frozenset[int]]
+Extents = Mapping[str, Extent]
 
 
 @dataclass(frozen=True)
@@ -44,30 +48,41 @@ class StagedLoad:
     ledger: Change
     log: Change
     quarantine: Change
+    holders: Change
 
     @property
     def changes(self) -> tuple[Change, ...]:
-        """What must be published together, so that the log always tells what the ledger holds."""
-        return self.ledger, self.log, self.quarantine
+        """What must be published together, so that the records always tell what the ledger holds."""
+        return self.ledger, self.log, self.quarantine, self.holders
 
 
-def read_ledgers(warehouse: Warehouse, months: Months | None = None) -> DataFrame:
-    """Both stored ledgers, told apart by ``kind``, or only some months of each."""
-    frames = {kind: warehouse.read(table, months and months[kind]) for kind, table in LEDGERS.items()}
+def read_ledgers(warehouse: Warehouse, extents: Extents | None = None) -> DataFrame:
+    """Both stored ledgers, told apart by ``kind``, or only an extent of each."""
+    frames = {
+        kind: warehouse.read_extent(table, extents[kind]) if extents else warehouse.read(table)
+        for kind, table in LEDGERS.items()
+    }
     return union_tagged(frames, "kind").select(*ROW_KEY, *ROW_VALUES)
 
 
-def owned_months(warehouse: Warehouse) -> DataFrame:
-    """How many stored rows (``count``) each file owns in each month, which ``txn_date`` gives by its first day."""
-    return read_ledgers(warehouse).groupBy(*OWNER, month_start().alias("txn_date")).count()
+def locate_ledgers(warehouse: Warehouse, months: Months | None = None) -> DataFrame:
+    """Both stored ledgers, or only some months of each, with the data file of every row."""
+    frames = {kind: warehouse.locate(table, months and months[kind]) for kind, table in LEDGERS.items()}
+    return union_tagged(frames, "kind")
 
 
-def months_touched(*frames: DataFrame) -> Months:
-    """Per kind, the months in which any of the frames has a row. The calendar bounds their number."""
-    found = reduce(DataFrame.union, (rows.select("kind", year_month()) for rows in frames)).distinct().collect()
+def months_touched(rows: DataFrame) -> Months:
+    """Per kind, the months in which there is a row. The calendar bounds their number."""
+    found = rows.select("kind", year_month()).distinct().collect()
     return {kind: frozenset(month for its_kind, month in found if its_kind == kind) for kind in KINDS}
 
 
+def extents_touched(*located: DataFrame) -> Extents:
+    """Per kind, the extent that covers the given stored rows. There is one row to collect per file and month."""
+    places = reduce(DataFrame.union, (rows.select("kind", FILE, year_month()) for rows in located)).distinct().collect()
+    return {kind: Extent.of([place for its_kind, *place in places if its_kind == kind]) for kind in KINDS}
+
+
 def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     """The rows that belong to one ledger."""
     if kind not in KINDS:
@@ -75,15 +90,26 @@ def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(f"kind = '{kind}'")
 
 
-def plan_pending(warehouse: Warehouse, queue: LoadQueue) -> tuple[LoadPlan, Months]:
-    """Plan the requests that each ledger has not applied yet, and find the months that they touch.
+def plan_pending(warehouse: Warehouse, queue: LoadQueue) -> tuple[LoadPlan, Extents]:
+    """Plan the requests that each ledger has not applied yet, and find the stored rows that they touch.
 
-    Requests without an id, which stand for whole files, are always applied.
+    Requests without an id, which stand for whole files as they are now, are always applied in full.
     """
-    warehouse.create(*LEDGERS.values(), LOAD_LOG, REJECTED_ROWS)
-    plan = plan_loads(queue, warehouse.read(LOAD_LOG) if queue.link == "load_id" else None)
-    reloaded = owned_months(warehouse).join(plan.verdicts.where("accepted"), list(OWNER), "left_semi")
-    return plan, months_touched(plan.claims, reloaded)
+    warehouse.create(*LOAD_TABLES)
+    (these_ids, these_files), months = in_parallel(
+        warehouse.spark,
+        lambda: value_ranges(queue.requests, "load_id", "source_file"),
+        lambda: months_touched(queue.sound_rows()),
+    )
+    history = None
+    if queue.link == "load_id":
+        log, holders = warehouse.read(LOAD_LOG), warehouse.read(KEY_HOLDERS, frozenset().union(*months.values()))
+        history = LoadHistory(log.where(these_ids), log.where(these_files).where("accepted"), holders)
+    plan = plan_loads(queue, history)
+    reloaded, keys = plan.verdicts.where("accepted").select(*OWNER), plan.claims.select(*MATCH_KEY)
+    owned = lookup(locate_ledgers(warehouse).where(these_files), reloaded.distinct(), OWNER, "left_semi")
+    claimed = lookup(locate_ledgers(warehouse, months), keys.distinct(), MATCH_KEY, "left_semi")
+    return plan, extents_touched(owned, claimed)
 
 
 def log_entries(queue: LoadQueue, verdicts: DataFrame, claims: DataFrame) -> DataFrame:
@@ -99,25 +125,26 @@ def offending_rows(warehouse: Warehouse, queue: LoadQueue, verdicts: DataFrame)
     return not_yet_in(rows, warehouse.read(REJECTED_ROWS))
 
 
-def stage_ledgers(warehouse: Warehouse, rows: DataFrame, months: Months) -> dict[str, Change]:
-    """Write rows of both kinds that are to replace some months of their ledgers."""
-    return warehouse.replacements(LEDGERS, rows, F.col("kind"), months)
+def stage_ledgers(warehouse: Warehouse, rows: DataFrame, extents: Extents) -> dict[str, Change]:
+    """Write rows of both kinds that are to replace an extent of their ledgers."""
+    return warehouse.extent_replacements(LEDGERS, rows, F.col("kind"), extents, ["source_file"])
 
 
-def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, months: Months) -> dict[str, StagedLoad]:
+def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, extents: Extents) -> dict[str, StagedLoad]:
     """Write what the plan makes of each ledger, without publishing it."""
 
     def additions(table: Table, rows: DataFrame) -> dict[str, Change]:
         written = warehouse.replacements(dict.fromkeys(KINDS, table), rows, F.col("kind"))
         return {kind: change.as_addition() for kind, change in written.items()}
 
-    ledgers, logs, quarantines = in_parallel(
+    written = in_parallel(
         warehouse.spark,
-        lambda: stage_ledgers(warehouse, loaded_ledgers(plan, read_ledgers(warehouse, months)), months),
+        lambda: stage_ledgers(warehouse, loaded_ledgers(plan, read_ledgers(warehouse, extents)), extents),
         lambda: additions(LOAD_LOG, log_entries(queue, plan.verdicts, plan.claims)),
         lambda: additions(REJECTED_ROWS, offending_rows(warehouse, queue, plan.verdicts)),
+        lambda: additions(KEY_HOLDERS, plan.claims.where("NOT outdone").sortWithinPartitions("kind", "txn_date")),
     )
-    return {kind: StagedLoad(ledgers[kind], logs[kind], quarantines[kind]) for kind in KINDS}
+    return {kind: StagedLoad(*(changes[kind] for changes in written)) for kind in KINDS}
 
 
 def stage_loads(warehouse: Warehouse, queue: LoadQueue) -> dict[str, StagedLoad]:
@@ -133,40 +160,44 @@ def apply_loads(warehouse: Warehouse, queue: LoadQueue, *along_with: Change) ->
     other request replaces its file's rows and takes over the keys it holds. Both ledgers, their log
     entries and the changes ``along_with`` them are published in one step.
 
-    Pending requests are applied on top of those of earlier runs. Where a request can turn up after later
-    ones have been applied, ``streaming.loads.follow_requests`` gives it its proper place.
+    A request that turns up after later ones have been applied gets its proper place among them: it
+    neither overwrites their rows nor brings back rows that they removed. Only ``loaded_at`` may differ.
     """
     staged = stage_loads(warehouse, queue)
     warehouse.publish(*(change for load in staged.values() for change in load.changes), *along_with)
     for kind, load in staged.items():
-        logger.info("Rewrote %d months of the %s ledger", len(load.ledger.replaces), kind)
+        logger.info("Wrote to %d months of the %s ledger", len(load.ledger.parts), kind)
     return reduce(DataFrame.union, (warehouse.read_change(load.log) for load in staged.values()))
 
 
+@materialized("load_preview")
 def preview_loads(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
     """The net inserts, updates and deletes that ``apply_loads`` would make. The ledgers stay as they are."""
-    plan, months = plan_pending(warehouse, queue)
-    return net_changes(plan, read_ledgers(warehouse, months))
+    plan, extents = plan_pending(warehouse, queue)
+    return net_changes(plan, read_ledgers(warehouse, extents))
 
 
 def merge_rows(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
     """Upsert every sound queued row and delete nothing. Returns the rows left out, which are quarantined."""
     warehouse.create(*LEDGERS.values(), REJECTED_ROWS)
     left_out = violations(queue).union(rows_of_other_kinds(queue))
+    rows = queue.with_requests(queue.sound_rows())
+    stored = locate_ledgers(warehouse, months_touched(rows))
 
     def stage_merged() -> list[Change]:
-        rows = queue.with_requests(queue.sound_rows())
         winners = keep_last(rows, MATCH_KEY, [*REQUEST_ORDER, "seq"], loaded_at=F.min("requested_at"))
-        months = months_touched(rows)
-        merged = upsert(read_ledgers(warehouse, months), winners, MATCH_KEY, preserve=["loaded_at"])
-        return list(stage_ledgers(warehouse, merged, months).values())
+        with temporary_tables():
+            winners = materialize(winners, "winners")
+            extents = extents_touched(stored.join(winners, list(MATCH_KEY), "left_semi"))
+            merged = upsert(read_ledgers(warehouse, extents), winners, MATCH_KEY, preserve=["loaded_at"])
+            return list(stage_ledgers(warehouse, merged, extents).values())
 
-    ledgers, quarantine = in_parallel(
+    ledgers, quarantine, _ = in_parallel(
         warehouse.spark,
         stage_merged,
         lambda: warehouse.addition(REJECTED_ROWS, not_yet_in(left_out, warehouse.read(REJECTED_ROWS))),
+        lambda: require_unique_keys({table: of_kind(stored, kind) for kind, table in LEDGERS.items()}),
     )
-    require_unique_keys({change.table: warehouse.read_change(change) for change in ledgers})
     warehouse.publish(*ledgers, quarantine)
     return left_out
 
@@ -175,12 +206,13 @@ def retract_unlisted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Delete the rows whose file is no longer in the listing, and return their number per file and kind."""
     listed = require_objects(files).select("source_file")
     warehouse.create(*LEDGERS.values(), RETRACTIONS)
-    unlisted = owned_months(warehouse).join(listed, "source_file", "left_anti")
+    owned = locate_ledgers(warehouse).groupBy(*OWNER, FILE, month_start().alias("txn_date")).count()
+    unlisted = owned.join(listed, "source_file", "left_anti")
 
     def stage_remaining() -> dict[str, Change]:
-        months = months_touched(unlisted)
-        remaining = lookup(read_ledgers(warehouse, months), listed, "source_file", "left_semi")
-        return stage_ledgers(warehouse, remaining, months)
+        extents = extents_touched(unlisted)
+        remaining = lookup(read_ledgers(warehouse, extents), listed, "source_file", "left_semi")
+        return stage_ledgers(warehouse, remaining, extents)
 
     deleted = unlisted.groupBy(*OWNER).agg(F.sum("count").alias("rows_deleted"))
     ledgers, report = in_parallel(warehouse.spark, stage_remaining, lambda: warehouse.addition(RETRACTIONS, deleted))

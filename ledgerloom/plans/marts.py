@@ -1,31 +1,49 @@
 """Jobs that publish the marts as views, or keep them as a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.ledgers.replay import LoadPlan, row_transitions
 from ledgerloom.operators.merging import upsert
-from ledgerloom.plans.load import Months, plan_pending, read_ledgers, stage_plan
-from ledgerloom.schemas import FACTS, LEDGERS, PERIOD_CHANGES, PERIOD_TOTALS
+from ledgerloom.plans.load import Extents, months_touched, plan_pending, read_ledgers, stage_plan
+from ledgerloom.schemas import FACTS, LEDGERS, PERIOD_CHANGES, PERIOD_TOTALS, TABLES
 from ledgerloom.scratch import temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.star.marts import MARTS, PERIOD, changed_periods, period_totals
 
+# The mark by which a warehouse remembers that it has the views.
+_PUBLISHED = "mart_views"
+
 
 def publish_marts(warehouse: Warehouse) -> dict[str, str]:
     """Create or replace a view for each mart, and return the views' SQL names.
 
-    The views refer to the fact tables by name, so they show every later change to the facts.
+    The views refer to the fact tables by name, so they show every later change to the facts. The warehouse
+    remembers that it has them, so ``reopen`` brings them back in a session without a metastore.
     """
     if (catalog := warehouse.catalog) is None:
         raise ValueError("Views need a warehouse that was opened with a catalog name")
     warehouse.create(*FACTS.values())
+    if not warehouse.mark(_PUBLISHED):
+        warehouse.publish(marks={_PUBLISHED: len(MARTS)})
     facts = {kind: catalog.name_of(table.layer, table.name) for kind, table in FACTS.items()}
     queries = {mart.name: mart.sql.format(facts=facts[mart.kind]) for mart in MARTS}
     return {name: catalog.publish_view("marts", name, query) for name, query in queries.items()}
 
 
+def reopen(spark: SparkSession, root: str, catalog: str | None = None) -> Warehouse:
+    """Open a stored warehouse, and make all its tables and published views readable by their SQL names.
+
+    The ``catalog`` name is needed only if the warehouse has never had one. No row is read or changed.
+    """
+    warehouse = Warehouse(spark, root, catalog)
+    warehouse.create(*filter(warehouse.has, TABLES.values()))
+    if warehouse.mark(_PUBLISHED):
+        publish_marts(warehouse)
+    return warehouse
+
+
 def store_totals(warehouse: Warehouse) -> DataFrame:
     """Replace ``period_totals``, the stored form of all three marts, by the ledgers' current totals."""
     warehouse.create(*LEDGERS.values())
@@ -42,20 +60,21 @@ def load_and_adjust_totals(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
     if not warehouse.has(PERIOD_TOTALS):
         store_totals(warehouse)
     with temporary_tables():
-        plan, months = plan_pending(warehouse, queue)
+        plan, extents = plan_pending(warehouse, queue)
         (report, totals), staged = in_parallel(
             warehouse.spark,
-            lambda: _stage_adjustments(warehouse, plan, months),
-            lambda: stage_plan(warehouse, queue, plan, months),
+            lambda: _stage_adjustments(warehouse, plan, extents),
+            lambda: stage_plan(warehouse, queue, plan, extents),
         )
     warehouse.publish(report, totals, *(change for load in staged.values() for change in load.changes))
     return warehouse.read(PERIOD_CHANGES)
 
 
-def _stage_adjustments(warehouse: Warehouse, plan: LoadPlan, months: Months) -> tuple[Change, Change]:
-    all_months = frozenset().union(*months.values())
+def _stage_adjustments(warehouse: Warehouse, plan: LoadPlan, extents: Extents) -> tuple[Change, Change]:
+    stored_months = (extent.months for extent in extents.values())
+    all_months = frozenset().union(*months_touched(plan.claims).values(), *stored_months)
     totals = warehouse.read(PERIOD_TOTALS, all_months)
-    transitions = row_transitions(plan, read_ledgers(warehouse, months))
+    transitions = row_transitions(plan, read_ledgers(warehouse, extents))
     report = warehouse.replacement(PERIOD_CHANGES, changed_periods(totals, transitions))
     new_totals = warehouse.read_change(report).selectExpr(*PERIOD, "new_amount AS amount", "new_count AS txn_count")
     adjusted = upsert(totals, new_totals, PERIOD).where("txn_count > 0")

@@ -56,7 +56,8 @@ def columns(optional: tuple[str, ...] = (), /, **types: T.DataType) -> T.StructT
 
 _LABELS = {"payee": TEXT, "category": TEXT, "description": TEXT, "envelope": TEXT}
 _PARSED = ("txn_date", *_LABELS, "amount")
-_ROW_KEY = {"kind": TEXT, "txn_date": DATE, "category": TEXT, "envelope": TEXT, "amount": AMOUNT}
+_LEDGER_KEY = {"txn_date": DATE, "category": TEXT, "envelope": TEXT, "amount": AMOUNT}
+_ROW_KEY = {"kind": TEXT, **_LEDGER_KEY}
 _IDS = {f"{dimension}_id": LONG for dimension in DIMENSIONS}
 _FACT = {"txn_date": DATE, **_IDS, "amount": AMOUNT}
 _PERIOD_TOTALS = columns(mart=TEXT, period_start=DATE, amount=TOTAL, txn_count=LONG)
@@ -196,9 +197,43 @@ DAILY_VOLUMES = Table(
     ("load_date", "kind"),
 )
 
-# What the streams remember between batches. These tables are only appended to.
-# Each request that was the latest to hold a ledger key when it arrived.
-KEY_HOLDERS = Table("state", "key_holders", columns(**_ROW_KEY, requested_at=INSTANT, load_id=LONG), (), "txn_date")
+# What the models say, and how well they did.
+CATEGORY_SUGGESTIONS = Table(
+    "marts",
+    "category_suggestions",
+    columns(("label", "predicted_category"), **_LEDGER_KEY, label=TEXT, predicted_category=TEXT),
+    LEDGER_KEY,
+)
+SUGGESTION_ACCURACY = Table("audit", "suggestion_accuracy", columns(("accuracy",), held_out_rows=LONG, accuracy=DOUBLE))
+SPEND_FORECASTS = Table(
+    "marts",
+    "spend_forecasts",
+    columns(category=TEXT, month_start=DATE, actual_amount=TOTAL, baseline=DOUBLE, forecast=DOUBLE),
+    ("category", "month_start"),
+)
+FORECAST_ERRORS = Table(
+    "audit",
+    "forecast_errors",
+    columns(("forecast_error", "baseline_error"), forecasts=LONG, forecast_error=DOUBLE, baseline_error=DOUBLE),
+)
+ENVELOPE_SEGMENTS = Table(
+    "marts", "envelope_segments", columns(envelope=TEXT, row_count=LONG, segment=INT), ("envelope",)
+)
+SEGMENT_PROFILES = Table(
+    "audit", "segment_profiles", columns(("category",), segment=INT, category=TEXT, envelopes=LONG, mean_share=DOUBLE)
+)
+
+# A copy of an object store: every version fetched, the current one of each object, and what each run did.
+_OBJECT = {"source_file": TEXT, "size_bytes": LONG, "last_modified": INSTANT, "content_sha256": TEXT}
+MIRROR_CONTENTS = Table("raw", "mirror_contents", columns(**_OBJECT, fetched_in_run=INT, content=T.BinaryType()))
+MIRROR_INDEX = Table("raw", "mirror_index", columns(**_OBJECT, fetched_in_run=INT, in_bucket=FLAG), ("source_file",))
+MIRROR_RUNS = Table("audit", "mirror_runs", columns(run=INT, objects_listed=LONG, objects_fetched=LONG), ("run",))
+
+# What loads and streams remember from one run to the next. These tables are only appended to.
+# The requests that held a ledger key, unless a later one had been applied by then.
+KEY_HOLDERS = Table(
+    "state", "key_holders", columns(("load_id",), **_ROW_KEY, requested_at=INSTANT, load_id=LONG), (), "txn_date"
+)
 # Each sighting of a name that was among the earliest in its ledger when it arrived.
 EARLY_SIGHTINGS = Table(
     "state", "early_sightings", columns(dimension=TEXT, member_name=TEXT, kind=TEXT, loaded_at=INSTANT)
@@ -210,18 +245,7 @@ REQUEST_VOLUMES = Table(
     columns(load_id=LONG, kind=TEXT, load_date=DATE, row_count=LONG, bad_rows=LONG, amount=TOTAL),
 )
 
-# The tables that jobs append to, by name.
-APPENDED_TABLES = {
-    table.name: table
-    for table in (
-        TRANSACTIONS,
-        *STAR_TABLES,
-        UNREADABLE_FILES,
-        REJECTED_ROWS,
-        LOAD_LOG,
-        RETRACTIONS,
-        KEY_HOLDERS,
-        EARLY_SIGHTINGS,
-        REQUEST_VOLUMES,
-    )
+# Every declared table by name.
+TABLES = {
+    table.name: table for table in (*globals().values(), *LEDGERS.values(), *STAR_TABLES) if isinstance(table, Table)
 }

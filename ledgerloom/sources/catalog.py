@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from ledgerloom.schemas import Table
-from ledgerloom.sources.storage import is_full_address, literal_path
+from ledgerloom.sources.storage import literal_path
 
 
 def select_nothing(table: Table) -> str:
@@ -15,6 +15,11 @@ def select_nothing(table: Table) -> str:
     return f"SELECT {', '.join(nulls)} WHERE false"
 
 
+def quoted(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Catalog:
     """One database per layer, called ``<name>_<layer>``, for the warehouse under ``root``."""
 
@@ -41,43 +46,50 @@ class Catalog:
         self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
-    def expose(self, table: Table, folders_by_filter: Mapping[str, Sequence[str]]) -> None:
-        """Register a table's folders as external tables, then switch its view to them in one statement."""
+    def expose(self, table: Table, folders_by_filter: Mapping[tuple[str, bool], Sequence[str]]) -> None:
+        """Register a table's folders as external tables, then switch its view to them in one statement.
+
+        The folders are grouped by the filter on their rows and by whether they are adopted.
+        """
         columns = ", ".join(table.schema.names)
         selects = []
-        for condition, folders in folders_by_filter.items():
-            sources = [self._adopted_files(table, folder) for folder in folders if is_full_address(folder)]
-            if own := [folder for folder in folders if not is_full_address(folder)]:
-                sources.append(self._own_files(table, own))
-            selects += [f"SELECT {columns} FROM {source} WHERE {condition}" for source in sources]
+        for (condition, adopted), folders in folders_by_filter.items():
+            if adopted:
+                sources = [(self._adopted_files(table, folder), "true") for folder in folders]
+            else:
+                sources = [self._own_files(table, folders)]
+            selects += [f"SELECT {columns} FROM {files} WHERE {chosen} AND {condition}" for files, chosen in sources]
         self.publish_view(table.layer, table.name, " UNION ALL ".join(selects) or select_nothing(table))
 
+    def forget(self) -> None:
+        """Drop the names in the layers that this handle has used, as the end of a session would. No file is removed."""
+        for database in (f"{self.name}_{layer}" for layer in self._layers):
+            for kind in ("VIEW", "TABLE"):
+                for _, name, _ in self._spark.sql(f"SHOW {kind}S IN {database}").where("NOT isTemporary").collect():
+                    self._spark.sql(f"DROP {kind} {database}.{name}")
+
     def _adopted_files(self, table: Table, address: str) -> str:
         files = self.name_of(table.layer, f"{table.name}_files_{_digest(address)}")
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}) USING parquet "
-            f"LOCATION {_quoted(literal_path(address))}"
+            f"LOCATION {quoted(literal_path(address))}"
         )
         return files
 
-    def _own_files(self, table: Table, folders: Sequence[str]) -> str:
+    def _own_files(self, table: Table, folders: Sequence[str]) -> tuple[str, str]:
         files = self.name_of(table.layer, f"{table.name}_files")
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}, part STRING) USING parquet "
             f"PARTITIONED BY (part) LOCATION {self._location(folders[0])}"
         )
-        parts = {_quoted(_digest(location)): location for location in map(self._location, folders)}
+        parts = {quoted(_digest(location)): location for location in map(self._location, folders)}
         additions = " ".join(f"PARTITION (part = {part}) LOCATION {location}" for part, location in parts.items())
         self._spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {additions}")
-        return f"(SELECT * FROM {files} WHERE part IN ({', '.join(parts)}))"
+        return files, f"part IN ({', '.join(parts)})"
 
     def _location(self, folder: str) -> str:
-        return _quoted(f"{self._root}/{folder}")
+        return quoted(f"{self._root}/{folder}")
 
 
 def _digest(address: str) -> str:
     return hashlib.sha256(address.encode()).hexdigest()[:24]
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -25,13 +25,18 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The storage settings that Spark's own readers use: the application's, and on top of them the session's."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Storage:
     """One folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path(folder)
-        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = path.getFileSystem(hadoop_settings(spark))
         self._folder = self._files.makeQualified(path)
 
     @property
@@ -39,6 +44,15 @@ class Storage:
         """The folder's absolute path, with its scheme."""
         return self._folder.toString()
 
+    @property
+    def real_address(self) -> str:
+        """The address that mount tables and links lead to, if the folder exists."""
+        return self._files.resolvePath(self._folder).toString() if self._files.exists(self._folder) else self.address
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds the given name."""
+        return self._files.exists(self._path(self._folder, name))
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -9,8 +9,8 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,32 +18,69 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConcurrentWriteError, ConstraintError
 from ledgerloom.schemas import Table
-from ledgerloom.sources.catalog import Catalog, select_nothing
+from ledgerloom.sources.catalog import Catalog, quoted, select_nothing
 from ledgerloom.sources.storage import Storage, is_full_address, read_parquet
 
 logger = logging.getLogger(__name__)
 
+# The column of ``Warehouse.locate`` that names a row's data file.
+FILE = "data_file"
+
 _ROUTE, _MONTH = "route", "year_month"
+# The warehouse's own files are named from their layer on, so that its root can be moved.
+_ADOPTED_FILE = "_metadata.file_path"
+_OWN_FILE = "regexp_extract(_metadata.file_path, '.*/([^/]+/[^/]+/[0-9a-f]{32}/.+)', 1)"
 # Lets the streams of one application take turns, also where a rename would overwrite.
 _MANIFEST_LOCK = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The rows that some data ``files`` of a table hold for some ``months``."""
+
+    files: tuple[str, ...] = ()
+    months: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, places: Collection[tuple[str, int]]) -> "Extent":
+        """The extent that covers pairs of a file and a month."""
+        return cls(*(tuple(sorted(set(values))) for values in zip(*places)))
+
+
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table: either a single ``month``, or any months but those since rewritten."""
+    """One folder of a table: either a single ``month``, or any months but those since rewritten.
+
+    ``without`` has the months that were rewritten in all its files, and ``withdrawn`` what was in only some.
+    """
 
     folder: str
     month: int | None = None
     without: tuple[int, ...] = ()
+    withdrawn: tuple[Extent, ...] = ()
+
+    def holds(self, file: str) -> bool:
+        """Whether a data file lies in this part. A table has at most one adopted part."""
+        return is_full_address(file) if is_full_address(self.folder) else file.startswith(f"{self.folder}/")
+
+    def less_months(self, months: Collection[int]) -> "Part | None":
+        """What is left of the part when some months are rewritten."""
+        if self.month is None:
+            return replace(self, without=tuple(sorted({*self.without, *months})))
+        return None if self.month in months else self
 
 
 @dataclass(frozen=True)
 class Change:
-    """Written but unpublished rows, and the months of the table that they replace (None for all)."""
+    """Written but unpublished rows, and what they replace.
+
+    That is the months ``replaces`` (None for all), and what is missing from the parts that are ``reduced``.
+    """
 
     table: Table
     parts: tuple[Part, ...] = ()
     replaces: frozenset[int] | None = None
+    reduced: Mapping[Part, Part | None] = field(default_factory=dict)
 
     def as_addition(self) -> "Change":
         """The same rows, appended to the table."""
@@ -53,12 +90,8 @@ class Change:
         """The table's parts after this change."""
         if self.replaces is None:
             return self.parts
-        kept = (
-            part if part.month is not None else replace(part, without=tuple(sorted(self.replaces.union(part.without))))
-            for part in parts
-            if part.month not in self.replaces
-        )
-        return (*kept, *self.parts)
+        kept = (self.reduced.get(part, part.less_months(self.replaces)) for part in parts)
+        return (*filter(None, kept), *self.parts)
 
 
 @dataclass
@@ -82,7 +115,7 @@ class Warehouse:
         self.spark = spark
         self.root = Storage(spark, root).address
         self._manifests = Storage(spark, f"{self.root}/manifests")
-        self._seen = self._latest()
+        self._seen = self._latest(0)
         catalog = catalog or self._seen.catalog
         self.catalog = Catalog(spark, catalog, self.root) if catalog else None
         self._exposed: dict[str, tuple[Part, ...]] = {}
@@ -90,7 +123,7 @@ class Warehouse:
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
         with _MANIFEST_LOCK:
-            self._seen = self._latest()
+            self._seen = self._latest(self._seen.version)
 
     def create(self, *tables: Table) -> None:
         """Refresh, then create those of ``tables`` that are absent, empty and with their declared schemas."""
@@ -117,6 +150,16 @@ class Warehouse:
         """A table's rows, or only those of some months."""
         return self._scan(table, self._seen.tables[table.name], months)
 
+    def locate(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """As ``read``, with the name of each row's data file in the column ``FILE``."""
+        return self._scan(table, self._seen.tables[table.name], months, FILE)
+
+    def read_extent(self, table: Table, extent: Extent) -> DataFrame:
+        """The rows of an extent. No other file is opened."""
+        parts = tuple(part for part in self._seen.tables[table.name] if any(map(part.holds, extent.files)))
+        named = f"{FILE} IN ({', '.join(map(quoted, extent.files))})" if extent.files else "false"
+        return self._scan(table, parts, extent.months, FILE).where(named).drop(FILE)
+
     def read_change(self, change: Change) -> DataFrame:
         """The rows that a change would add, for checking or using them before it is published."""
         return self._scan(change.table, change.parts, None)
@@ -133,32 +176,38 @@ class Warehouse:
 
     def month_replacement(self, table: Table, rows: DataFrame, months: Collection[int]) -> Change:
         """Write rows that are to replace the given months. A month without rows ends up empty."""
-        return self.replacements({"all": table}, rows, F.lit("all"), {"all": months})["all"]
+        parts = self._write_months({"all": table}, rows, F.lit("all"))["all"]
+        if stray := sorted({part.month for part in parts}.difference(months)):
+            raise ConstraintError(f"Rows for {table.name} lie in months that are not being replaced: {stray}")
+        return Change(table, parts, frozenset(months))
+
+    def replacements(self, tables: Mapping[str, Table], rows: DataFrame, route: Column) -> dict[str, Change]:
+        """Write, in one pass, rows that are to replace several tables of one schema.
+
+        ``route`` gives each row's key in ``tables``. The changes can be published together or apart.
+        """
+        folder = self._new_folder(*tables.values())
+        _routed(tables, rows, route).write.partitionBy(_ROUTE).parquet(self._address(folder))
+        written = Storage(self.spark, self._address(folder)).names(f"{_ROUTE}=*")
+        parts = {name.removeprefix(f"{_ROUTE}="): (Part(f"{folder}/{name}"),) for name in written}
+        return {name: Change(table, parts.get(name, ())) for name, table in tables.items()}
 
-    def replacements(
+    def extent_replacements(
         self,
         tables: Mapping[str, Table],
         rows: DataFrame,
         route: Column,
-        months: Mapping[str, Collection[int]] | None = None,
+        extents: Mapping[str, Extent],
+        order: Sequence[str] = (),
     ) -> dict[str, Change]:
-        """Write, in one pass, rows that are to replace several tables of one schema, or some months of each.
+        """As ``replacements``, but the rows take the place of one extent of each table. They may be of any month.
 
-        ``route`` gives each row's key in ``tables``. The changes can be published together or apart.
+        Each file is sorted by ``order``, so that a search by those columns can skip most of it.
         """
-        table = next(iter(tables.values()))
-        folder = self._new_folder(*tables.values())
-        routed = _conform(rows.withColumn(_ROUTE, route), table, _ROUTE)
-        if months is None:
-            writer = routed.write.partitionBy(_ROUTE)
-        else:
-            # Rebalancing gives files of even size: it splits a large month and packs small ones together.
-            by_month = routed.withColumn(_MONTH, F.expr(_month_of(table))).hint("rebalance", _ROUTE, _MONTH)
-            writer = by_month.write.partitionBy(_ROUTE, _MONTH)
-        writer.parquet(self._address(folder))
+        parts = self._write_months(tables, rows, route, order)
         return {
-            name: self._found_change(tables[name], f"{folder}/{_ROUTE}={name}", months and months[name])
-            for name in tables
+            name: Change(table, parts[name], frozenset(), self._reduced_by(table, extents[name]))
+            for name, table in tables.items()
         }
 
     def adoption(self, table: Table, path: str) -> Change:
@@ -185,18 +234,36 @@ class Warehouse:
         for change in changes:
             self._expose(change.table)
 
-    def _found_change(self, table: Table, folder: str, months: Collection[int] | None) -> Change:
-        """The change that a partitioned write has left in ``folder``, which is absent if it got no rows."""
-        written = Storage(self.spark, self._address(folder))
-        if months is None:
-            return Change(table, (Part(folder),) if written.last_name("*") else ())
-        found = [int(name.removeprefix(f"{_MONTH}=")) for name in written.names(f"{_MONTH}=*")]
-        if stray := sorted(set(found).difference(months)):
-            raise ConstraintError(f"Rows for {table.name} lie in months that are not being replaced: {stray}")
-        return Change(table, tuple(Part(f"{folder}/{_MONTH}={month}", month) for month in found), frozenset(months))
+    def _write_months(
+        self, tables: Mapping[str, Table], rows: DataFrame, route: Column, order: Sequence[str] = ()
+    ) -> dict[str, tuple[Part, ...]]:
+        folder, month = self._new_folder(*tables.values()), F.expr(_month_of(next(iter(tables.values()))))
+        # Rebalancing gives files of even size: it splits a large month and packs small ones together.
+        by_month = _routed(tables, rows, route).withColumn(_MONTH, month).hint("rebalance", _ROUTE, _MONTH)
+        writer = by_month.sortWithinPartitions(_ROUTE, _MONTH, *order).write.partitionBy(_ROUTE, _MONTH)
+        writer.parquet(self._address(folder))
+
+        def parts(routed: str) -> tuple[Part, ...]:
+            names = Storage(self.spark, self._address(routed)).names(f"{_MONTH}=*")
+            return tuple(Part(f"{routed}/{name}", int(name.removeprefix(f"{_MONTH}="))) for name in names)
+
+        return {name: parts(f"{folder}/{_ROUTE}={name}") for name in tables}
+
+    def _reduced_by(self, table: Table, extent: Extent) -> dict[Part, Part | None]:
+        """What is left of each part that has files in the extent."""
+        reduced = {}
+        for part in self._seen.tables[table.name]:
+            if not (files := tuple(filter(part.holds, extent.files))):
+                continue
+            gone = {*files, *(file for earlier in part.withdrawn if part.month for file in earlier.files)}
+            if len(gone) == len(read_parquet(self.spark, table.schema, self._address(part.folder)).inputFiles()):
+                reduced[part] = part.less_months(extent.months)
+            else:
+                reduced[part] = replace(part, withdrawn=(*part.withdrawn, Extent(files, extent.months)))
+        return reduced
 
     def _try_to_publish(self, changes: tuple[Change, ...], marks: Mapping[str, int]) -> bool:
-        manifest = self._latest()
+        manifest = self._latest(self._seen.version)
         names = sorted({change.table.name for change in changes})
         if moved := [name for name in names if manifest.tables.get(name) != self._seen.tables.get(name)]:
             raise ConcurrentWriteError(f"Another job has changed {', '.join(moved)}; run this one again")
@@ -206,7 +273,7 @@ class Warehouse:
         manifest.marks.update(marks)
         manifest.catalog = self.catalog.name if self.catalog else manifest.catalog
         manifest.version += 1
-        if not self._manifests.create_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest))):
+        if not self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest))):
             return False
         self._seen.tables.update({name: manifest.tables[name] for name in names})
         self._seen.marks.update(marks)
@@ -219,12 +286,16 @@ class Warehouse:
             self.catalog.expose(table, _by_condition(table, parts, None))
             self._exposed[table.name] = parts
 
-    def _scan(self, table: Table, parts: tuple[Part, ...], months: Collection[int] | None) -> DataFrame:
-        scans = [
-            read_parquet(self.spark, table.schema, *map(self._address, folders)).where(condition)
-            for condition, folders in _by_condition(table, parts, months).items()
-        ]
-        return reduce(DataFrame.union, scans) if scans else self.spark.sql(select_nothing(table))
+    def _scan(
+        self, table: Table, parts: tuple[Part, ...], months: Collection[int] | None, file_column: str | None = None
+    ) -> DataFrame:
+        scans = []
+        for (condition, adopted), folders in _by_condition(table, parts, months).items():
+            scan = read_parquet(self.spark, table.schema, *map(self._address, folders)).where(condition)
+            scans.append((scan, _ADOPTED_FILE if adopted else _OWN_FILE))
+        scans = scans or [(self.spark.sql(select_nothing(table)), "''")]
+        named = (scan.withColumn(file_column, F.expr(file)) if file_column else scan for scan, file in scans)
+        return reduce(DataFrame.union, named)
 
     def _new_folder(self, *tables: Table) -> str:
         return f"{tables[0].layer}/{'-'.join(sorted({table.name for table in tables}))}/{uuid.uuid4().hex}"
@@ -233,17 +304,33 @@ class Warehouse:
         """Adopted data has a full address. The warehouse's own is relative, so the root can be moved."""
         return folder if is_full_address(folder) else f"{self.root}/{folder}"
 
-    def _latest(self) -> _Manifest:
-        if (name := self._manifests.last_name("[0-9]*.json")) is None:
+    def _latest(self, known: int) -> _Manifest:
+        """Versions are consecutive, so a logarithmic number of probes leads from a known one to the latest."""
+        if not known and not self._manifests.exists(_manifest_name(1)):
+            # The warehouse is new, or its early manifests have been cleared away.
+            known = int((self._manifests.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        step = 1
+        while step:
+            if self._manifests.exists(_manifest_name(known + step)):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        if not known:
             return _Manifest(0, {}, {}, {})
-        stored = json.loads(self._manifests.read_text(name))
-        tables = {
-            table: tuple(Part(part["folder"], part["month"], tuple(part["without"])) for part in parts)
-            for table, parts in stored["tables"].items()
-        }
+        stored = json.loads(self._manifests.read_text(_manifest_name(known)))
+        tables = {table: tuple(map(_stored_part, parts)) for table, parts in stored["tables"].items()}
         return _Manifest(**stored | {"tables": tables})
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _stored_part(stored: dict) -> Part:
+    withdrawn = (Extent(tuple(extent["files"]), tuple(extent["months"])) for extent in stored.get("withdrawn", ()))
+    return Part(stored["folder"], stored["month"], tuple(stored["without"]), tuple(withdrawn))
+
+
 def _month_of(table: Table) -> str:
     return f"year({table.date_column}) * 100 + month({table.date_column})"
 
@@ -260,9 +347,11 @@ def _in_months(table: Table, months: Collection[int]) -> str:
     return " OR ".join(f"({from_month(start)} AND NOT {from_month(end)})" for start, end in zip(starts, ends))
 
 
-def _by_condition(table: Table, parts: tuple[Part, ...], months: Collection[int] | None) -> dict[str, list[str]]:
-    """The folders that hold rows of the wanted months, grouped by the filter that picks those rows."""
-    groups: dict[str, list[str]] = {}
+def _by_condition(
+    table: Table, parts: tuple[Part, ...], months: Collection[int] | None
+) -> dict[tuple[str, bool], list[str]]:
+    """The folders that hold rows of the wanted months, by the filter that picks those and by being adopted."""
+    groups: dict[tuple[str, bool], list[Part]] = {}
     for part in parts:
         if part.month is not None:
             condition = "true" if months is None or part.month in months else None
@@ -272,16 +361,36 @@ def _by_condition(table: Table, parts: tuple[Part, ...], months: Collection[int]
             wanted = set(months).difference(part.without)
             condition = _in_months(table, wanted) if wanted else None
         if condition:
-            groups.setdefault(condition, []).append(part.folder)
-    return groups
+            groups.setdefault((condition, is_full_address(part.folder)), []).append(part)
+    return {
+        (f"({condition}){_not_withdrawn(table, alike, adopted)}", adopted): [part.folder for part in alike]
+        for (condition, adopted), alike in groups.items()
+    }
+
+
+def _not_withdrawn(table: Table, parts: Sequence[Part], adopted: bool) -> str:
+    """Further terms of a filter. That for whole files names only them, so Spark does not even open those."""
+
+    def among(files: Sequence[str]) -> str:
+        return f"{_ADOPTED_FILE if adopted else _OWN_FILE} IN ({', '.join(map(quoted, files))})"
+
+    extents = [(part.month, extent) for part in parts for extent in part.withdrawn]
+    gone = [f"{among(extent.files)} AND ({_in_months(table, extent.months)})" for month, extent in extents if not month]
+    if whole_files := [file for month, extent in extents if month for file in extent.files]:
+        gone.append(among(whole_files))
+    return "".join(f" AND NOT ({rows})" for rows in gone)
+
+
+def _routed(tables: Mapping[str, Table], rows: DataFrame, route: Column) -> DataFrame:
+    return _conform(rows.withColumn(_ROUTE, route), next(iter(tables.values())), _ROUTE)
 
 
 def _conform(rows: DataFrame, table: Table, *extra_columns: str) -> DataFrame:
     """Cast rows to the declared schema. Parquet enforces no NOT NULL, so a null fails the write instead."""
     expressions = []
-    for field in table.schema:
-        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-        if not field.nullable:
-            value = f"coalesce({value}, raise_error('{table.name}.{field.name} may not be null'))"
-        expressions.append(f"{value} AS {field.name}")
+    for column in table.schema:
+        value = f"CAST({column.name} AS {column.dataType.simpleString()})"
+        if not column.nullable:
+            value = f"coalesce({value}, raise_error('{table.name}.{column.name} may not be null'))"
+        expressions.append(f"{value} AS {column.name}")
     return rows.selectExpr(*expressions, *extra_columns)

@@ -1,26 +1,17 @@
 """Keep the ledgers current under load requests that arrive in any order.
 
-Whatever the order of arrival, a key's row comes from the latest accepted request that holds the key,
-provided that no later one was accepted for the same file. Both facts are maxima, so they can be kept
-up batch by batch: the first in ``key_holders``, which remembers deleted keys too, and the second in the
-load log. Earlier batches are never replayed.
+Each batch is an ordinary load, which gives a late request its proper place among those applied before,
+whether by this stream or by a batch job. Earlier batches are never replayed.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.ledgers.queue import LoadQueue
-from ledgerloom.ledgers.replay import judge_requests
-from ledgerloom.operators.merging import keep_last, upsert
+from ledgerloom.operators.merging import value_ranges
 from ledgerloom.operators.skew import lookup
-from ledgerloom.plans.load import log_entries, months_touched, offending_rows, owned_months, read_ledgers, stage_ledgers
-from ledgerloom.schemas import KEY_HOLDERS, LEDGERS, LOAD_LOG, MATCH_KEY, OWNER, REJECTED_ROWS
+from ledgerloom.plans.load import LOAD_TABLES, stage_loads
 from ledgerloom.scratch import materialize
-from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import publish_batches
 
@@ -32,42 +23,11 @@ def follow_requests(
 
     A row's ``loaded_at`` is the time of the request that inserted it, and so does depend on arrival.
     """
-    tables = [*LEDGERS.values(), LOAD_LOG, REJECTED_ROWS, KEY_HOLDERS]
-    return publish_batches(requests, warehouse, "loads", tables, partial(_stage_batch, warehouse, rows), every=every)
-
-
-def _stage_batch(warehouse: Warehouse, rows: DataFrame, arrived: DataFrame) -> list[Change]:
-    requests, log = arrived.distinct(), warehouse.read(LOAD_LOG)
-    queue = LoadQueue(requests, materialize(lookup(rows, requests, "load_id", "left_semi"), "batch_rows"))
-    verdicts = materialize(judge_requests(queue, applied=log), "verdicts")
-    accepted = verdicts.where("accepted")
-    claims, reloads = in_parallel(
-        warehouse.spark,
-        lambda: materialize(lookup(queue.last_rows(), accepted, ["load_id", "kind"], "inner"), "claims"),
-        lambda: _latest_unless_outdone(accepted, log.where("accepted"), OWNER),
-    )
-    months = months_touched(claims, owned_months(warehouse).join(reloads, list(OWNER), "left_semi"))
-    holders = warehouse.read(KEY_HOLDERS, frozenset().union(*months.values()))
-    winners = _latest_unless_outdone(claims, holders, MATCH_KEY)
-
-    stored = read_ledgers(warehouse, months).selectExpr("*", "bigint(null) AS load_id")
-    merged = upsert(stored, winners.withColumn("loaded_at", F.col("requested_at")), MATCH_KEY, preserve=["loaded_at"])
-    # An old row stays if its file was not reloaded, and a new one if it comes from that very reload.
-    standing = lookup(merged, reloads.selectExpr(*OWNER, "load_id AS reload_id"), OWNER).where("load_id <=> reload_id")
-    ledgers, *records = in_parallel(
-        warehouse.spark,
-        lambda: stage_ledgers(warehouse, standing, months),
-        lambda: warehouse.addition(KEY_HOLDERS, winners),
-        lambda: warehouse.addition(LOAD_LOG, log_entries(queue, verdicts, claims)),
-        lambda: warehouse.addition(REJECTED_ROWS, offending_rows(warehouse, queue, verdicts)),
-    )
-    return [*ledgers.values(), *records]
 
+    def stage(batch: DataFrame) -> list[Change]:
+        arrived = materialize(batch.distinct(), "batch_requests")
+        nearby = rows.where(*value_ranges(arrived, "load_id"))
+        queue = LoadQueue(arrived, materialize(lookup(nearby, arrived, "load_id", "left_semi"), "batch_rows"))
+        return [change for load in stage_loads(warehouse, queue).values() for change in load.changes]
 
-def _latest_unless_outdone(rows: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store, per key, the row of the latest request, unless ``applied`` has the key from a still later one."""
-    turn = "struct(requested_at, load_id)"
-    rivals = lookup(applied, rows.select(*keys).distinct(), keys, "left_semi").groupBy(*keys)
-    latest = keep_last(rows, keys, ["requested_at", "load_id"])
-    compared = latest.join(rivals.agg(F.expr(f"max({turn}) AS rival")), list(keys), "left")
-    return materialize(compared.where(f"rival IS NULL OR rival < {turn}").drop("rival"), "latest")
+    return publish_batches(requests, warehouse, "loads", LOAD_TABLES, stage, every=every)

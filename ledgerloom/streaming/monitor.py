@@ -14,13 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.ledgers.queue import for_each_kind, is_faulty
-from ledgerloom.operators.merging import keep_last
+from ledgerloom.operators.merging import keep_last, value_ranges
 from ledgerloom.schemas import DAILY_VOLUMES, KINDS, REQUEST_VOLUMES
+from ledgerloom.session import using_settings
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import publish_batches
 
 _REQUEST = ["load_id", "kind"]
 _MEASURES = ("row_count", "request_count", "bad_rows", "amount")
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def follow_volumes(
@@ -29,7 +36,7 @@ def follow_volumes(
     """Keep ``daily_volumes`` current.
 
     A row may be delivered again at any time, so the state keeps the two numbers that identify each row
-    seen. Large installations should keep it in Spark's RocksDB state store.
+    seen. It lies on disk, in Spark's RocksDB state store.
     """
     counted = (
         rows.where(F.col("kind").isin(*KINDS))
@@ -48,15 +55,17 @@ def follow_volumes(
         )
         .where("load_date IS NOT NULL AND row_count > 0")
     )
-    tables = [REQUEST_VOLUMES, DAILY_VOLUMES]
-    return publish_batches(volumes, warehouse, "volumes", tables, partial(_stage_volumes, warehouse), "update", every)
+    tables, stage = [REQUEST_VOLUMES, DAILY_VOLUMES], partial(_stage_volumes, warehouse)
+    with using_settings(warehouse.spark, _STATE_ON_DISK):
+        return publish_batches(volumes, warehouse, "volumes", tables, stage, "update", every)
 
 
 def _stage_volumes(warehouse: Warehouse, updates: DataFrame) -> list[Change]:
     """Add the changed requests' new counts to the report, and take their former counts out of it."""
     appended = warehouse.addition(REQUEST_VOLUMES, updates)
     current = warehouse.read_change(appended)
-    former = keep_last(warehouse.read(REQUEST_VOLUMES).join(current, _REQUEST, "left_semi"), _REQUEST, ["row_count"])
+    nearby = warehouse.read(REQUEST_VOLUMES).where(*value_ranges(current, "load_id"))
+    former = keep_last(nearby.join(current, _REQUEST, "left_semi"), _REQUEST, ["row_count"])
 
     def signed(volumes: DataFrame, sign: str) -> DataFrame:
         measures = (f"{sign}{name} AS {name}" for name in _MEASURES)

@@ -16,10 +16,10 @@ from ledgerloom.plans.load import (
 from ledgerloom.plans.marts import load_and_adjust_totals
 from ledgerloom.queries import loading
 from ledgerloom.schemas import LEDGERS, LOAD_LOG, PERIOD_TOTALS, REJECTED_ROWS, ROW_KEY, ROW_VALUES, STATEMENT_FILES
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import FILE, Warehouse
 from ledgerloom.star.marts import period_totals
 from tests.awkward import random_ledgers, random_queue, random_tables, write_dataset
-from tests.building import at, entry, fill_ledgers, frame, parsed, queue_of, request
+from tests.building import at, entry, fill_ledgers, frame, parsed, queue_of, request, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, records
 from tests.one_by_one import key_of, load_one_by_one
 
@@ -112,6 +112,40 @@ def test_a_reload_rewrites_only_the_months_it_touches(spark, warehouse):
     assert bag(read_ledgers(warehouse), ["amount"]) == {(1,): 1, (3,): 1}
 
 
+@pytest.mark.parametrize("origin", ["adopted", "loaded"])
+def test_a_reload_rewrites_only_the_files_with_its_rows_or_keys(spark, tmp_path, configure, origin):
+    warehouse, table = Warehouse(spark, str(tmp_path / "it's #1"), catalog=f"reload_{origin}"), LEDGERS["expense"]
+    rows = [entry(amount, source_file=f"{amount // 2}.pdf") for amount in range(2, 14)]
+    if origin == "adopted":
+        for first in range(0, 12, 2):
+            write_table(tmp_path / "old 100%" / f"{first}.parquet", table, rows[first : first + 2])
+        warehouse.publish(warehouse.adoption(table, str(tmp_path / "old 100%")))
+    else:
+        configure({"spark.sql.files.maxRecordsPerFile": "2"})
+        queued = [row for load_id in range(1, 7) for row in parsed(load_id, *rows[2 * load_id - 2 : 2 * load_id])]
+        apply_loads(warehouse, queue_of(spark, [request(load_id, f"{load_id}.pdf") for load_id in range(1, 7)], queued))
+
+    def reload(load_id, source_file, *amounts):
+        before = bag(warehouse.locate(table), ["amount", FILE])
+        apply_loads(warehouse, queue_of(spark, [request(load_id, source_file)], parsed(load_id, *map(entry, amounts))))
+        after = bag(Warehouse(spark, warehouse.root).locate(table), ["amount", FILE])
+        return [sorted(amount for amount, _ in moved) for moved in (before - after, after - before)]
+
+    assert reload(7, "1.pdf", 2, 8, 99) == [[2, 3, 8, 9], [2, 8, 9, 99]]
+    assert reload(8, "6.pdf") == [[12, 13], []]
+    by_name = spark.table(f"reload_{origin}_raw.raw_expense").collect()
+    assert sorted(row.amount for row in by_name) == [2, *range(4, 12), 99]
+
+
+def test_late_requests_get_their_place_among_those_of_earlier_runs(spark, warehouse):
+    ledgers, requests, rows = random_load(8)
+    fill_ledgers(warehouse, ledgers)
+    arriving = Random(8).sample(requests, len(requests))
+    for run in range(3):
+        apply_loads(warehouse, queue_of(spark, arriving[run::3], rows))
+    assert_same_rows(read_ledgers(warehouse).drop("loaded_at"), load_one_by_one(ledgers, requests, rows))
+
+
 def test_merging_sets_rows_aside_one_by_one_and_can_be_repeated(spark, warehouse):
     fill_ledgers(warehouse, [entry(1, payee="old", source_file="A"), entry(2, source_file="A")])
     rows = [*parsed(1, entry(1), entry(3), entry(4, None), entry(5, kind="transfer")), *parsed(9, entry(6))]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.plans.load import read_ledgers
+from ledgerloom.plans.load import apply_loads, read_ledgers
 from ledgerloom.plans.star import read_facts
 from ledgerloom.queries import streams
 from ledgerloom.schemas import (
@@ -27,14 +27,16 @@ from ledgerloom.schemas import (
 )
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming import loads
 from ledgerloom.streaming.loads import follow_requests
 from ledgerloom.streaming.monitor import follow_volumes
 from ledgerloom.streaming.star import admitted_members, follow_facts, follow_members, follow_totals
 from ledgerloom.streaming.statements import follow_inbox
 from tests.awkward import random_tables, write_dataset
-from tests.building import at, entry, fill_ledgers, frame, parsed, request, write_table
+from tests.building import at, entry, fill_ledgers, frame, parsed, queue_of, request, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, run_sql
 from tests.one_by_one import words_of_objects
+from tests.plans import written_plans
 
 
 class FailingAfterPublishing(Warehouse):
@@ -120,6 +122,7 @@ def test_volumes_with_rows_that_come_early_late_and_twice(warehouse, tmp_path, t
 
     list(deliver(warehouse, tmp_path, in_thirds(tables, LOAD_REQUESTS, PARSED_TXNS), start))
     assert_matches_sql(warehouse.read(DAILY_VOLUMES), data_dir, "stream_load_monitor")
+    assert list(Path(warehouse.root.removeprefix("file:")).rglob("*.changelog")), "the state should be RocksDB's"
 
 
 def test_requests_in_any_order_give_the_ledgers_of_the_ordered_queue(spark, warehouse, tmp_path, tables, data_dir):
@@ -136,7 +139,8 @@ def test_requests_in_any_order_give_the_ledgers_of_the_ordered_queue(spark, ware
     assert_same_rows(warehouse.read(REJECTED_ROWS), rejected)
 
 
-def test_a_late_request_neither_overwrites_nor_revives(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("first_run", ["stream", "batch"])
+def test_a_late_request_neither_overwrites_nor_revives(spark, warehouse, tmp_path, first_run):
     rows = [
         *parsed(1, entry(1, payee="late"), entry(2), entry(3)),
         *parsed(2, entry(4)),
@@ -150,12 +154,27 @@ def test_a_late_request_neither_overwrites_nor_revives(spark, warehouse, tmp_pat
     # The second request takes the stored row 4 over for B, so B's later reloads have in fact deleted it.
     fill_ledgers(warehouse, [entry(4)])
     batches = [{LOAD_REQUESTS: [request(3, "B"), request(4, "B")]}, {LOAD_REQUESTS: [request(1, "A"), request(2, "B")]}]
+    if first_run == "batch":
+        apply_loads(warehouse, queue_of(spark, batches.pop(0)[LOAD_REQUESTS], rows))
     list(deliver(warehouse, tmp_path, batches, start))
     assert bag(read_ledgers(warehouse), ["amount", "payee", "source_file"]) == {
         (1, "newest", "B"): 1, (3, None, "A"): 1
     }
 
 
+def test_a_batch_of_requests_reads_only_its_own_range_of_the_history(spark, warehouse, data_dir, monkeypatch):
+    rows = Dataset(spark, data_dir).read(PARSED_TXNS)
+    apply_loads(warehouse, queue_of(spark, [request(1, "A")], parsed(1, entry())))
+    monkeypatch.setattr(loads, "publish_batches", lambda requests, *args, every: args[-1](requests))
+    with written_plans() as plans:
+        follow_requests(warehouse, frame(spark, LOAD_REQUESTS, [request(5, "B"), request(7, "C")]), rows)
+    lines = "".join(plans).splitlines()
+    scans = {name: [line for line in lines if f"/{name}" in line] for name in ("parsed_txns", "load_log")}
+    ids, files = "GreaterThanOrEqual(load_id,5), LessThanOrEqual(load_id,7)", "GreaterThanOrEqual(source_file,B)"
+    assert all(scans.values()) and all(ids in scan for scan in scans["parsed_txns"])
+    assert all(ids in scan or files in scan for scan in scans["load_log"])
+
+
 def test_statements(spark, warehouse, tmp_path, sample_dir):
     objects = pq.read_table(f"{sample_dir}/inbox_objects.parquet").to_pylist()
     readable, words = words_of_objects(objects)

@@ -7,8 +7,9 @@ import pytest
 
 from ledgerloom.errors import ConcurrentWriteError, ConstraintError
 from ledgerloom.schemas import FACTS, LEDGERS
-from ledgerloom.scratch import materialize, shared_folder, temporary_tables
+from ledgerloom.scratch import materialize, materialized, shared_folder, temporary_tables
 from ledgerloom.session import in_parallel
+from ledgerloom.sources.storage import Storage
 from ledgerloom.sources.warehouse import Warehouse
 from tests.building import entry, frame, write_table
 
@@ -128,6 +129,20 @@ def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
     assert outer.count() == 3
 
 
+def test_a_stored_result_outlives_the_tables_that_led_to_it(spark):
+    result = materialized("final")(lambda: materialize(spark.range(3), "step_towards_it"))()
+    assert result.count() == 3
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("step_towards_it*"))
+
+
+def test_the_latest_manifest_is_found_without_listing_them(spark, warehouse, monkeypatch):
+    warehouse.publish()
+    monkeypatch.delattr(Storage, "last_name")
+    for number in range(20):
+        warehouse.publish(marks={"job": number})
+        assert Warehouse(spark, warehouse.root).mark("job") == number
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/s"})) == "hdfs:/s"
