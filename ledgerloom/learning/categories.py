@@ -63,9 +63,9 @@ def suggest_categories(expense: DataFrame) -> DataFrame:
     return apply_clues(learn_clues(rows.where(for_training)), rows.where(~for_training))
 
 
-def accuracy(predictions: DataFrame) -> float | None:
-    """The share of labelled rows that were predicted rightly; None if there are none."""
-    return predictions.agg(F.expr("avg(int(label = predicted_category))")).first()[0]
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """One row with the number of ``held_out_rows`` and the share of them predicted rightly, null if there are none."""
+    return predictions.selectExpr("count(label) AS held_out_rows", "avg(int(label = predicted_category)) AS accuracy")
 
 
 def _texts() -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.spending import monthly_category_totals
@@ -52,7 +52,7 @@ def forecast_spending(expense: DataFrame, cutoff: date, horizon: int = 3, min_mo
     )
 
 
-def forecast_errors(forecasts: DataFrame) -> Row:
-    """The summed absolute errors of the ``forecast`` and of the ``baseline``."""
-    errors = (f"sum(abs({guess} - actual_amount)) AS {guess}" for guess in ("forecast", "baseline"))
-    return forecasts.selectExpr(*errors).first()
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """One row with the number of ``forecasts``, and the summed absolute errors of them and of the baseline."""
+    errors = (f"sum(abs({guess} - actual_amount)) AS {guess}_error" for guess in ("forecast", "baseline"))
+    return forecasts.selectExpr("count(*) AS forecasts", *errors)

@@ -17,14 +17,15 @@ def extend_series(months: np.ndarray, amounts: np.ndarray, horizon: int) -> np.n
     """Forecast months 0 to ``horizon`` - 1 from the ``amounts`` of ascending negative ``months``.
 
     The fit is a ridge regression, so a noisy series falls back on its level, and it is robust, so one
-    mistyped amount does not come back as a season. Months without rows count as zero, but what lies
-    before a silence of over a year, such as a mistyped date, is not part of the series.
+    mistyped amount does not come back as a season. Every month with rows takes part, the older the less.
+    Months without rows count as zero, except within a silence of over a year, where they count as unknown.
     """
-    start = 1 + max(np.flatnonzero(np.diff(months) > 12), default=-1)
-    past = np.arange(months[start], 0)
+    lengths = np.diff(months, append=0)
+    lengths[:-1][lengths[:-1] > 12] = 1
+    past = np.concatenate([np.arange(month, month + length) for month, length in zip(months, lengths)])
     series = np.zeros(len(past))
-    series[months[start:] - months[start]] = amounts[start:]
-    typical = np.median(np.abs(amounts[start:])) or 1.0
+    series[np.searchsorted(past, months)] = amounts
+    typical = np.median(np.abs(amounts)) or 1.0
     series /= typical
 
     terms, recency = _terms(past), 0.5 ** (-past / _HALF_LIFE_MONTHS)

@@ -21,9 +21,10 @@ class Segmentation:
     envelopes: DataFrame
 
     def summary(self) -> DataFrame:
-        """Each segment's size and mean profile."""
-        means = F.array(*(F.expr(f"avg(profile[{index}])") for index in range(len(self.classes) + 1)))
-        return self.envelopes.groupBy("segment").agg(F.count("*").alias("envelopes"), means.alias("mean_profile"))
+        """Per ``segment`` and ``category``, null for all others: its number of ``envelopes`` and their ``mean_share``."""
+        shares = self.envelopes.select("segment", F.posexplode("profile").alias("place", "share"))
+        category = F.get(F.lit(self.classes).cast("array<string>"), "place").alias("category")
+        return shares.groupBy("segment", category).agg(F.count("*").alias("envelopes"), F.avg("share").alias("mean_share"))
 
 
 def common_categories(expense: DataFrame, min_percent: int) -> list[str]:
@@ -58,12 +59,23 @@ def segment_accounts(
     """
     classes = common_categories(expense, min_percent)
     profiles = materialize(spending_profiles(expense, classes, min_rows), "profiles")
-    different = sorted(row.profile for row in profiles.select("profile").distinct().take(segments + 1))
-    if len(different) <= segments:
-        own_segment = F.array_position(F.lit(different).cast("array<array<double>>"), F.col("profile")) - 1
-        return Segmentation(classes, profiles.withColumn("segment", own_segment.cast("int")))
+    return Segmentation(classes, _fill_empty_segments(_cluster(profiles, segments, starts), segments))
+
+
+def _cluster(profiles: DataFrame, segments: int, starts: int) -> DataFrame:
+    # Spark's k-means fails unless there are two points to tell apart.
+    if len(profiles.select("profile").distinct().take(2)) < 2:
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     attempts = (KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100) for seed in range(starts))
-    models = in_parallel(expense.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
-    return Segmentation(classes, model.transform(points).drop("features"))
+    models = in_parallel(profiles.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    return min(models, key=lambda fitted: fitted.summary.trainingCost).transform(points).drop("features")
+
+
+def _fill_empty_segments(clustered: DataFrame, segments: int) -> DataFrame:
+    """With fewer different profiles than segments, some stay empty. Give each an envelope that another can spare."""
+    firsts = dict(clustered.groupBy("segment").agg(F.min("envelope")).collect())
+    empty = [segment for segment in range(segments) if segment not in firsts]
+    spare = clustered.where(~F.col("envelope").isin(list(firsts.values()))).orderBy("envelope").take(len(empty))
+    moves = (F.when(F.col("envelope") == row.envelope, segment) for row, segment in zip(spare, empty))
+    return clustered.withColumn("segment", F.coalesce(*moves, "segment"))

@@ -1,17 +1,14 @@
 """Reports, estimates and models on the ledgers."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import cash, completeness, linking, payments, sketches, spending
-from ledgerloom.learning import categories, forecast, segments
+from ledgerloom.plans import models
 from ledgerloom.schemas import LEDGERS
-from ledgerloom.scratch import materialize
 from ledgerloom.sources.dataset import Dataset
-
-logger = logging.getLogger(__name__)
+from ledgerloom.sources.warehouse import Warehouse
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,25 +102,22 @@ def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category for each uncategorised or held-out expense. Logs the held-out accuracy."""
-    predictions = materialize(categories.suggest_categories(_expense(spark, data_dir)), "predictions")
-    logger.info("Accuracy on the held-out rows: %s", categories.accuracy(predictions))
-    return predictions
+    """Store a suggested category for each uncategorised or held-out expense, and the held-out accuracy."""
+    return models.store_suggestions(_with_expense(spark, data_dir))
 
 
 def forecast_category_spend(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1)) -> DataFrame:
-    """Each category's forecast for the three months from ``cutoff``. Logs its error beside the baseline's."""
-    forecasts = materialize(forecast.forecast_spending(_expense(spark, data_dir), cutoff), "forecasts")
-    logger.info("Absolute error of the forecast: %s; of the baseline: %s", *forecast.forecast_errors(forecasts))
-    return forecasts
+    """Store each category's forecast for the three months from ``cutoff``, and its error beside the baseline's."""
+    return models.store_forecasts(_with_expense(spark, data_dir), cutoff)
 
 
 def segment_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One of six segments for each well-used cash account. Logs each segment's size and mean profile."""
-    found = segments.segment_accounts(_expense(spark, data_dir))
-    for segment, size, shares in sorted(found.summary().collect()):
-        logger.info("Segment %d has %d envelopes: %s", segment, size, dict(zip([*found.classes, None], shares)))
-    return found.envelopes.drop("profile")
+    """Store one of six segments for each well-used cash account, and each segment's size and mean profile."""
+    return models.store_segments(_with_expense(spark, data_dir))
+
+
+def _with_expense(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Dataset(spark, data_dir).trial_warehouse(LEDGERS["expense"])
 
 
 def _ledgers(spark: SparkSession, data_dir: str) -> DataFrame:

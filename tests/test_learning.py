@@ -12,9 +12,18 @@ from ledgerloom.extraction.lines import LINE, PAGE, line_key
 from ledgerloom.learning.categories import accuracy, suggest_categories
 from ledgerloom.learning.forecast import forecast_errors, forecast_spending
 from ledgerloom.learning.layouts import recover_transactions
+from ledgerloom.learning.seasonal import extend_series
 from ledgerloom.learning.segments import segment_accounts
+from ledgerloom.plans import models
 from ledgerloom.queries import reports, statements
-from ledgerloom.schemas import LEDGER_KEY, LEDGERS, STATEMENT_WORDS
+from ledgerloom.schemas import (
+    FORECAST_ERRORS,
+    LEDGER_KEY,
+    LEDGERS,
+    SEGMENT_PROFILES,
+    STATEMENT_WORDS,
+    SUGGESTION_ACCURACY,
+)
 from ledgerloom.sources.dataset import Dataset
 from tests.building import HEADER, entry, frame, page
 from tests.comparing import assert_same_rows, bag, run_sql
@@ -42,7 +51,7 @@ def test_categories_are_predicted_better_than_from_the_payee_alone(spark, data_r
     predictions = reports.predict_category(spark, str(data_root / size))
     assert_same_rows(predictions.select(*LEDGER_KEY, "label"), held_out + [row for row in rows if not row["label"]])
     assert {row.predicted_category for row in predictions.collect()} <= overall.keys()
-    assert accuracy(predictions) > baseline + 0.05
+    assert accuracy(predictions).first().accuracy > baseline + 0.05
 
 
 def test_held_out_rows_teach_nothing_and_unknown_rows_get_the_commonest_label(spark):
@@ -65,8 +74,8 @@ def test_forecasts_beat_the_yearly_mean(spark, data_root, size):
     forecasts = reports.forecast_category_spend(spark, str(data_root / size))
     assert_same_rows(forecasts.drop("forecast"), run_sql(data_root / size, "SELECT * FROM forecast_baselines"))
     assert all(0 <= row.forecast < math.inf for row in forecasts.collect())
-    errors = forecast_errors(forecasts)
-    assert errors.forecast < errors.baseline
+    errors = forecast_errors(forecasts).first()
+    assert errors.forecast_error < errors.baseline_error
 
 
 def test_a_forecast_follows_the_season_but_neither_a_typo_nor_the_future(spark):
@@ -112,12 +121,32 @@ def test_segments_are_tight_and_settled(spark, data_root, size):
     assert np.mean(distances.argmin(0) == segments) >= 0.99
 
 
-@pytest.mark.parametrize(("envelopes", "categories"), [(0, 1), (1, 1), (8, 1), (8, 240)])
-def test_too_few_different_profiles_still_get_segments(spark, envelopes, categories):
-    rows = [entry(row + 1, envelope=str(row // 30), category=str(row % categories)) for row in range(30 * envelopes)]
-    found = segment_accounts(frame(spark, EXPENSE, [*rows, entry(envelope="rarely used")]))
-    assert bag(found.envelopes, ["envelope", "segment"]) == {(str(number), 0): 1 for number in range(envelopes)}
-    assert [(row.envelopes, sum(row.mean_profile)) for row in found.summary().collect()] == [(envelopes, 1)][:envelopes]
+@pytest.mark.parametrize(("envelopes", "profiles"), [(0, 1), (1, 1), (8, 1), (60, 4), (120, 120)])
+def test_too_few_different_profiles_still_fill_the_segments(spark, envelopes, profiles):
+    rows = [entry(row + 1, envelope=str(row // 30), category=str(row // 30 % profiles)) for row in range(30 * envelopes)]
+    found = segment_accounts(frame(spark, EXPENSE, [*rows, entry(envelope="rarely used")])).envelopes.collect()
+    assert sorted(int(row.envelope) for row in found) == list(range(envelopes))
+    assert sorted(segment for segment, _ in {(row.segment, str(row.profile)) for row in found}) == [*range(6)][:envelopes]
+
+
+def test_history_before_a_long_gap_changes_the_forecast():
+    months = np.array([*range(-30, -16), -1])
+    low, high = (extend_series(months, np.array([amount] * 14 + [500.0]), 3) for amount in (100, 10**6))
+    assert np.all(high > 10 * low)
+
+
+def test_each_model_stores_how_well_it_did(spark, sample_dir):
+    warehouse = Dataset(spark, sample_dir).trial_warehouse(EXPENSE)
+    right = [row.label == row.predicted_category for row in models.store_suggestions(warehouse).collect() if row.label]
+    assert warehouse.read(SUGGESTION_ACCURACY).first() == pytest.approx((len(right), np.mean(right)))
+
+    forecasts = models.store_forecasts(warehouse, CUTOFF).collect()
+    errors = (sum(abs(row[guess] - float(row.actual_amount)) for row in forecasts) for guess in ("forecast", "baseline"))
+    assert warehouse.read(FORECAST_ERRORS).first() == pytest.approx((len(forecasts), *errors))
+
+    sizes = bag(models.store_segments(warehouse), ["segment"])
+    shares = warehouse.read(SEGMENT_PROFILES).groupBy("segment", "envelopes").sum("mean_share")
+    assert bag(shares) == {(segment, size, 1): 1 for (segment,), size in sizes.items()}
 
 
 def test_rows_are_recovered_from_pages_whose_headers_were_removed(spark, sample_dir):
@@ -132,7 +161,7 @@ def test_rows_are_recovered_from_pages_whose_headers_were_removed(spark, sample_
     def on_those_pages(rows):
         return Counter({row: copies for row, copies in bag(rows, recovered.columns).items() if row[:2] in pages})
 
-    printed = "SELECT * FROM typed_rows WHERE kind != 'skip' AND txn_date IS NOT NULL AND amount IS NOT NULL"
+    printed = "SELECT * FROM typed_rows WHERE kind != 'skip'"
     found, truth = on_those_pages(recovered.where("kind IS NOT NULL")), on_those_pages(run_sql(sample_dir, printed))
     exact = (found & truth).total()
     assert truth.total() > 1000
@@ -156,3 +185,15 @@ def test_a_headerless_page_borrows_a_shifted_template_and_a_cover_page_gives_not
     values = entry(7, "2024-03-01", payee="Лавка")
     expected = [("taught", 3, 1, "income"), ("shifted", 2, 3, None)]
     assert_same_rows(recovered, [values | dict(zip(recovered.columns, place)) for place in expected])
+
+
+@pytest.mark.parametrize("unrelated", [10, 10_000])
+def test_a_rare_layout_is_recovered_in_any_archive_with_its_faulty_rows(spark, unrelated):
+    rows = {40: "01.03.2024@40 Карта@95 Лавка@301 7@550", 90: "31.02.2024@40 Карта@95 Лавка@301 ?@550"}
+    words = [*page("teacher", 1, {70: "Дата@40 Наличность@95 Контрагент@301 Сумма@540"}), *page("pupil", 1, rows)]
+    others = frame(spark, STATEMENT_WORDS, page("", 1, {70: HEADER}))
+    others = others.withColumn("source_file", F.explode(F.sequence(F.lit(1), F.lit(unrelated)).cast("array<string>")))
+    recovered = recover_transactions(frame(spark, STATEMENT_WORDS, words).union(others))
+    assert bag(recovered, ["source_file", "txn_date", "envelope", "payee", "amount"]) == {
+        ("pupil", date(2024, 3, 1), "Карта", "Лавка", 7): 1, ("pupil", None, "Карта", "Лавка", None): 1
+    }
