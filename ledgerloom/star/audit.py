@@ -12,9 +12,10 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.labels import is_capitalised, is_padded, is_single_name
 from ledgerloom.operators.merging import repeated_keys
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, salted_lookups
 from ledgerloom.operators.tagging import each_of, union_tagged, with_reasons
 from ledgerloom.schemas import DIMENSIONS, FACT_COLUMNS, KINDS, TOTAL
+from ledgerloom.scratch import materialize
 from ledgerloom.star.dimensions import MEMBER, as_members, member_names, numbered_members
 from ledgerloom.star.facts import fact_labels
 
@@ -28,12 +29,14 @@ _MEMBER_ID = ["dimension", "member_id"]
 
 def flag_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact with ``FACT_FLAGS``: its amount is not positive, or an id is in no dimension."""
-    flagged = facts.withColumn("bad_amount", F.expr("amount <= 0"))
-    for name in DIMENSIONS:
-        known = dimensions[name].selectExpr(f"{name}_id", "true AS known")
-        is_orphan = F.expr(f"{name}_id IS NOT NULL AND known IS NULL")
-        flagged = lookup(flagged, known, f"{name}_id").withColumn(f"bad_{name}", is_orphan).drop("known")
-    return flagged.select(*facts.columns, *FACT_FLAGS)
+    used = _ids_used(facts).select(*_MEMBER_ID).distinct()
+    orphans = materialize(used.join(as_members(dimensions), _MEMBER_ID, "left_anti"), "orphan_ids")
+    by_key = {
+        f"{name}_id": orphans.where(F.col("dimension") == name).selectExpr(f"member_id AS {name}_id", f"true AS bad_{name}")
+        for name in DIMENSIONS
+    }
+    flagged = salted_lookups(facts, by_key).withColumn("bad_amount", F.expr("amount <= 0"))
+    return flagged.fillna(False, list(FACT_FLAGS)).select(*facts.columns, *FACT_FLAGS)
 
 
 def orphan_ids(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

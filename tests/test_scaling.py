@@ -9,11 +9,14 @@ from ledgerloom.extraction import cells
 from ledgerloom.extraction.blocks import PAGES_PER_CHUNK
 from ledgerloom.extraction.lines import mark_words
 from ledgerloom.ledgers.queue import LoadQueue, violations
+from ledgerloom.operators.merging import delete_insert
 from ledgerloom.queries import modelling, reports
-from ledgerloom.schemas import DIMENSIONS, LEDGERS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_WORDS
+from ledgerloom.schemas import DIMENSIONS, FACT_COLUMNS, LEDGERS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_WORDS
 from ledgerloom.sources.dataset import Dataset
+from ledgerloom.star.audit import flag_facts
 from ledgerloom.star.facts import lowest_ids, resolve_ids
 from tests.building import HEADER, frame, page, request
+from tests.plans import plan_of
 
 AS_ON_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -25,10 +28,6 @@ AS_ON_LARGE_DATA = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_share(rows) -> float:
     """The greatest share of the rows that one task produces."""
     sizes = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].value_counts().field("counts")
@@ -48,6 +47,16 @@ def test_a_hot_label_is_split_over_tasks_when_dimensions_are_too_large_to_broadc
     assert largest_share(facts) < 0.1
 
 
+def test_a_third_of_the_facts_being_identical_fills_no_task(spark, configure):
+    configure(AS_ON_LARGE_DATA | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = (f"if(id % 3 = 0, 0, id % 997) AS {name}_id" for name in DIMENSIONS)
+    facts = spark.range(200_000, numPartitions=16).selectExpr("current_date() AS txn_date", *ids, "id % 3 * id AS amount")
+    dimensions = {name: spark.range(5, 997).selectExpr(f"id AS {name}_id", f"string(id) AS {name}") for name in DIMENSIONS}
+    flagged, merged = flag_facts(facts, dimensions), delete_insert(facts, facts.where("amount = 1"), FACT_COLUMNS)
+    assert flagged.where("bad_payee = (payee_id < 5)").count() == merged.count() == 200_000
+    assert largest_share(flagged) < 0.1 and largest_share(merged) < 0.1
+
+
 def test_a_huge_request_is_split_although_its_rows_are_grouped_by_request_afterwards(spark, configure):
     configure(AS_ON_LARGE_DATA)
     rows = spark.range(200_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 997) AS load_id", "id AS seq")
@@ -87,8 +96,7 @@ def test_totals_read_only_dates_and_amounts(spark, sample_dir, query):
     assert read == {"struct<txn_date:date,amount:decimal(12,2)>"}
 
 
-def test_reading_some_months_pushes_their_dates_down(spark, sample_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def test_reading_some_months_pushes_their_dates_down(spark, sample_dir):
     warehouse = Dataset(spark, sample_dir).trial_warehouse(LEDGERS["expense"])
     plan = plan_of(warehouse.read(LEDGERS["expense"], {202312, 202401, 202403}))
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)]", plan)
