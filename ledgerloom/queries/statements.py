@@ -7,8 +7,9 @@ from ledgerloom.learning.layouts import recover_transactions
 from ledgerloom.ledgers.lineage import ledger_agreement, statement_status
 from ledgerloom.plans.ingest import store_decoded, store_rejects, store_transactions
 from ledgerloom.schemas import INBOX_OBJECTS, STATEMENT_FILES, STATEMENT_WORDS
-from ledgerloom.scratch import temporary_tables
+from ledgerloom.scratch import materialized, temporary_tables
 from ledgerloom.sources.dataset import Dataset
+from ledgerloom.sources.decoders import decode_if_possible
 from ledgerloom.sources.documents import decode_objects, repeated_uploads
 from ledgerloom.sources.folders import newest_files, newest_per_folder, require_objects
 
@@ -36,9 +37,10 @@ def decode_pdf_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         return store_decoded(data.trial_warehouse(), decode_objects(data.read(INBOX_OBJECTS)))
 
 
+@materialized("unreadable_uploads")
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox objects that cannot be decoded, and why."""
-    return decode_objects(Dataset(spark, data_dir).read(INBOX_OBJECTS)).unreadable
+    return decode_objects(Dataset(spark, data_dir).read(INBOX_OBJECTS), decode_if_possible).unreadable
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

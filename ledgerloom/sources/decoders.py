@@ -1,48 +1,62 @@
 """Turn one document's bytes into pages of words, inside a Spark task.
 
 A decoder takes the bytes and a slice of the pages. It returns the document's number of pages and the
-words of the pages asked for, each as (text, x0, top) in text-flow order. It raises ``ValueError`` if the
-bytes are unreadable; any other error is a fault of the installation and fails the job.
+words of the pages asked for, each as (text, x0, top) in text-flow order. One that has to read everything
+anyway returns all pages from the slice's start on, and is not asked again. It raises ``ValueError`` if
+the bytes are unreadable; any other error is a fault of the installation and fails the job.
 """
 
 import io
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from itertools import accumulate
 
 import pyarrow as pa
 
 Word = tuple[str, float, float]
-Decoder = Callable[[bytes, slice], tuple[int, list[list[Word]]]]
+Page = Sequence[Word] | pa.StructArray
+Decoder = Callable[[bytes, slice], tuple[int, list[Page]]]
 
-_WORDS = pa.list_(pa.struct([("text", pa.string()), ("x0", pa.float64()), ("top", pa.float64())]))
+_WORD = pa.struct([("text", pa.string()), ("x0", pa.float64()), ("top", pa.float64())])
 PAGES = pa.schema(
     [
         ("source_file", pa.string()),
         ("page_count", pa.int32()),
+        ("pages_decoded", pa.int32()),
         ("problem", pa.string()),
         ("page", pa.int32()),
-        ("words", _WORDS),
+        ("words", pa.list_(_WORD)),
     ]
 )
 _PAGES_PER_BATCH = 256
 
 
-def decode_word_dump(content: bytes, wanted: slice) -> tuple[int, list[list[Word]]]:
-    """Read UTF-8 JSON of the form ``{"pages": [{"words": [{"text": ..., "x0": ..., "top": ...}]}]}``."""
+class MissingDecoderError(RuntimeError):
+    """A document's format needs a package that is not installed."""
+
+
+def decode_word_dump(content: bytes, wanted: slice) -> tuple[int, list[Page]]:
+    """Read UTF-8 JSON of the form ``{"pages": [{"words": [{"text": ..., "x0": ..., "top": ...}]}]}``, all at once.
+
+    Each page is packed as soon as it has been parsed, so only one is ever held as Python objects.
+    """
     try:
-        pages = _array(json.loads(content.decode(), parse_int=float, parse_constant=_refuse_constant)["pages"])
-        return len(pages), [[_word(word) for word in _array(page["words"])] for page in pages[wanted]]
+        dump = json.loads(content.decode(), parse_int=float, parse_constant=_refuse_constant, object_hook=_pack_words)
+        pages = [page["words"] for page in _array(dump["pages"])]
+        pages = [words if isinstance(words, pa.Array) else _packed(words) for words in pages]
+        return len(pages), pages[wanted.start :]
     except (KeyError, TypeError, RecursionError) as error:
         raise ValueError(f"not a word dump: {error!r}") from error
 
 
-def decode_pdf(content: bytes, wanted: slice) -> tuple[int, list[list[Word]]]:
+def decode_pdf(content: bytes, wanted: slice) -> tuple[int, list[Page]]:
     """Read a PDF with the optional ``pdfplumber`` package, which the executors must have."""
     try:
         import pdfplumber
     except ImportError as error:
-        raise RuntimeError("Reading PDF statements needs the pdfplumber package on every executor") from error
+        raise MissingDecoderError("Reading PDF statements needs the pdfplumber package on every executor") from error
     try:
         with pdfplumber.open(io.BytesIO(content)) as document:
             pages = []
@@ -58,24 +72,31 @@ def decode_pdf(content: bytes, wanted: slice) -> tuple[int, list[list[Word]]]:
         raise ValueError(f"not a readable PDF: {error!r}") from error
 
 
-def decode_statement(content: bytes, wanted: slice) -> tuple[int, list[list[Word]]]:
+def decode_statement(content: bytes, wanted: slice) -> tuple[int, list[Page]]:
     """Read a PDF or a word dump, going by the first bytes and not by the file's name."""
     return (decode_pdf if content.startswith(b"%PDF-") else decode_word_dump)(content, wanted)
 
 
+def decode_if_possible(content: bytes, wanted: slice) -> tuple[int, list[Page]]:
+    """As ``decode_statement``, for reports: a PDF that this installation cannot read counts as unreadable."""
+    try:
+        return decode_statement(content, wanted)
+    except MissingDecoderError as error:
+        raise ValueError("no PDF decoder installed") from error
+
+
 def decode_batches(batches: Iterator[pa.RecordBatch], decoder: Decoder) -> Iterator[pa.RecordBatch]:
     """Expand rows of (source_file, content, start, stop) into rows of ``PAGES``.
 
-    The slice that starts a document also gives one row without a page, which has its ``page_count``.
-    An unreadable slice gives only a row with the ``problem``.
+    The slice that starts a document also gives one row without a page, which has its ``page_count`` and
+    the number of ``pages_decoded`` with it. An unreadable slice gives only a row with the ``problem``.
     """
     pending, rows = [], 0
     for batch in batches:
         for source_file, content, start, stop in zip(*batch.columns):
-            decoded = _decode(source_file.as_py(), content.as_py(), slice(start.as_py(), stop.as_py()), decoder)
-            for offset in range(0, len(decoded), _PAGES_PER_BATCH):
-                pending.append(decoded.slice(offset, _PAGES_PER_BATCH))
-                rows += len(pending[-1])
+            for decoded in _decode(source_file.as_py(), content.as_py(), slice(start.as_py(), stop.as_py()), decoder):
+                pending.append(decoded)
+                rows += len(decoded)
                 if rows >= _PAGES_PER_BATCH:
                     yield pa.concat_batches(pending)
                     pending, rows = [], 0
@@ -83,15 +104,35 @@ def decode_batches(batches: Iterator[pa.RecordBatch], decoder: Decoder) -> Itera
         yield pa.concat_batches(pending)
 
 
-def _decode(source_file: str, content: bytes, wanted: slice, decoder: Decoder) -> pa.RecordBatch:
+def _decode(source_file: str, content: bytes, wanted: slice, decoder: Decoder) -> Iterator[pa.RecordBatch]:
+    def rows(count: int, **values: Sequence) -> pa.RecordBatch:
+        values["source_file"] = [source_file] * count
+        return pa.record_batch([values.get(name, [None] * count) for name in PAGES.names], PAGES)
+
     try:
         page_count, pages = decoder(content, wanted)
-        rows = [(source_file, None, None, page, words) for page, words in enumerate(pages, wanted.start + 1)]
-        rows += [(source_file, page_count, None, None, None)] if wanted.start == 0 else []
-        decoded = pa.array(rows, pa.struct(PAGES))
+        pages = [pa.array(words, _WORD) for words in pages]
     except ValueError as error:
-        decoded = pa.array([(source_file, None, f"{type(error).__name__}: {error}", None, None)], pa.struct(PAGES))
-    return pa.RecordBatch.from_struct_array(decoded)
+        yield rows(1, problem=[f"{type(error).__name__}: {error}"])
+        return
+    for offset in range(0, len(pages), _PAGES_PER_BATCH):
+        run, first = pages[offset : offset + _PAGES_PER_BATCH], wanted.start + offset + 1
+        words = pa.ListArray.from_arrays(list(accumulate(map(len, run), initial=0)), pa.concat_arrays(run))
+        yield rows(len(run), page=range(first, first + len(run)), words=words)
+    if wanted.start == 0:
+        yield rows(1, page_count=[page_count], pages_decoded=[len(pages)])
+
+
+def _pack_words(parsed: dict) -> dict:
+    """Pack what looks like a page. Whether faulty words matter shows later, when it is known if it is one."""
+    if "words" in parsed:
+        with suppress(KeyError, TypeError, ValueError):
+            parsed["words"] = _packed(parsed["words"])
+    return parsed
+
+
+def _packed(words: object) -> pa.StructArray:
+    return pa.array([_word(word) for word in _array(words)], _WORD)
 
 
 def _array(value: object) -> list:

@@ -2,7 +2,8 @@
 
 Laying out a PDF page costs far more than opening the file, so one consolidated statement could hold up
 a whole job. A first pass therefore decodes only the opening run of pages of every document, which for
-most is all of it, and learns its length. A second pass deals out the rest of the long ones.
+most is all of it, and learns its length. A second pass deals out the rest of the long ones. A word dump
+cannot be opened at a page, so the first pass decodes all of it, once.
 """
 
 from collections.abc import Callable
@@ -56,12 +57,12 @@ def repeated_uploads(objects: DataFrame) -> DataFrame:
 
 def _decode(documents: DataFrame, add_content: Callable[[DataFrame], DataFrame], decoder: Decoder) -> DecodedDocuments:
     pages = _decode_runs(documents.selectExpr("*", "0 AS start", f"{PAGES_PER_RUN} AS stop"), decoder)
-    long_documents = pages.where(F.col("page_count") > PAGES_PER_RUN)
+    long_documents = pages.where("page_count > pages_decoded")
     if not long_documents.count():
         return _sorted_out(pages, _problems(pages))
 
     length = f"greatest({PAGES_PER_RUN}, ceil(page_count / {RUNS_PER_DOCUMENT}))"
-    starts = long_documents.selectExpr("*", f"explode(sequence({PAGES_PER_RUN}, page_count - 1, {length})) AS start")
+    starts = long_documents.selectExpr("*", f"explode(sequence(pages_decoded, page_count - 1, {length})) AS start")
     runs = materialize(starts.selectExpr("source_file", "start", f"start + {length} AS stop"), "page_runs")
     pages = pages.union(_decode_runs(add_content(runs), decoder))
     # A document with one damaged run is unreadable as a whole.

@@ -4,8 +4,11 @@ This module and ``decoders`` are sent to the executors with the tasks, so they i
 from the library.
 """
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,35 +25,57 @@ _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 
 
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a full Hadoop-style address, and the folder's path in it, ending in '/'."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", root).rstrip("/") + "/"
-    files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
-    return files, path.rstrip("/") + "/"
+@dataclass(frozen=True)
+class Root:
+    """A folder's full Hadoop-style ``address``, and for S3 the endpoint and credentials to reach it with."""
 
+    address: str
+    s3_options: Mapping[str, str | bool] = field(default_factory=dict, repr=False)
 
-def open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by its entries."""
-    files, base = open_root(root)
-    entries = []
-    for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder).cast(ENTRIES)
-        for folder in batch["source_file"].filter(is_folder).to_pylist():
-            for info in files.get_file_info(fs.FileSelector(base + folder, recursive=recursive, allow_not_found=True)):
-                if info.type in (fs.FileType.File, fs.FileType.Directory):
-                    values = (info.path.removeprefix(base), not info.is_file, info.size, (info.mtime_ns or 0) // 1000)
-                    entries.append(dict(zip(ENTRIES.names, values)))
-                if len(entries) >= _ENTRIES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(entries, ENTRIES)
-                    entries = []
-    yield pa.RecordBatch.from_pylist(entries, ENTRIES)
-
-
-def fetch_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it, ending in '/'."""
+        if self.address.startswith("file:"):
+            files, path = fs.LocalFileSystem(), re.sub("^file:/+", "/", self.address)
+        elif in_bucket := re.match("s3[an]?://(.*)", self.address):
+            files, path = fs.S3FileSystem(**self.s3_options), in_bucket[1]
+        else:
+            files, path = fs.FileSystem.from_uri(self.address)
+        return files, path.rstrip("/") + "/"
+
+
+def open_folders(batches: Iterator[pa.RecordBatch], root: Root, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries, and pass files on. The last, ``recursive`` step also describes them.
+
+    A mounted folder yields its names one by one, and their sizes and times are left null until they have
+    been dealt out. An object store answers for a whole prefix at once, sizes and times included.
+    """
+    files, base = root.open()
+
+    def described(info: fs.FileInfo) -> Iterator[tuple]:
+        if info.type in (fs.FileType.File, fs.FileType.Directory):
+            yield info.path.removeprefix(base), not info.is_file, info.size, (info.mtime_ns or 0) // 1000
+
+    def listed(key: str) -> Iterator[tuple]:
+        if isinstance(files, fs.LocalFileSystem):
+            return ((path.removeprefix(base), is_folder, None, None) for path, is_folder in _scan(base + key, recursive))
+        infos = files.get_file_info(fs.FileSelector(base + key, recursive=recursive, allow_not_found=True))
+        return (entry for info in infos for entry in described(info))
+
+    def entries() -> Iterator[tuple]:
+        for given in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            for entry in listed(given[0]) if given[1] else [given]:
+                key, is_folder, size, _ = entry
+                lacks_size = recursive and not is_folder and size is None
+                yield from described(files.get_file_info(base + key)) if lacks_size else [entry]
+
+    remaining = entries()
+    while some := list(islice(remaining, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(ENTRIES)))
+
+
+def fetch_contents(batches: Iterator[pa.RecordBatch], root: Root) -> Iterator[pa.RecordBatch]:
     """Append each file's bytes as ``content``, holding only a few megabytes or one file at a time."""
-    files, base = open_root(root)
+    files, base = root.open()
     for batch in batches:
         contents, size = [], 0
         for fetched, key in enumerate(batch["source_file"].to_pylist(), 1):
@@ -61,3 +86,13 @@ def fetch_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.
                 rows = batch.slice(fetched - len(contents), len(contents))
                 yield rows.append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
+
+
+def _scan(folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+    if os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            for entry in found:
+                if recursive and entry.is_dir():
+                    yield from _scan(entry.path, recursive)
+                else:
+                    yield entry.path, entry.is_dir()

@@ -17,21 +17,21 @@ from ledgerloom.functions.dates import iso_timestamp
 from ledgerloom.functions.labels import owner_folder
 from ledgerloom.scratch import materialize
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.storage import Storage
+from ledgerloom.sources.stores import reach
 
 cloudpickle.register_pickle_by_value(filesystem)
 
 BYTES_PER_TASK = 64 << 20
 
 
-def list_folder(spark: SparkSession, folder: str, spread_levels: int = 2) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, spread_levels: int = 2, may_be_empty: bool = False) -> DataFrame:
     """Every file under ``folder`` with its key, size and time, found without reading any content.
 
     The subfolders of the first ``spread_levels`` levels are dealt out afresh, so that one owner's large
     tree is walked by many tasks. The listing is stored, so all steps of a job see the same objects.
-    Raises ``EmptyListingError`` if there are none.
+    Raises ``EmptyListingError`` if there are none, unless the folder ``may_be_empty``.
     """
-    root = Storage(spark, folder).address
+    root = reach(spark, folder)
     schema = from_arrow_schema(filesystem.ENTRIES)
     entries = spark.sql("SELECT '' AS source_file, true AS is_folder, 0L AS size_bytes, 0L AS modified_micros")
     for _ in range(spread_levels):
@@ -41,7 +41,8 @@ def list_folder(spark: SparkSession, folder: str, spread_levels: int = 2) -> Dat
     files = entries.where("NOT is_folder").select(
         "source_file", "size_bytes", F.timestamp_micros("modified_micros").alias("last_modified")
     )
-    return require_objects(materialize(files, "listing"), f"The folder {folder}")
+    listing = materialize(files, "listing")
+    return listing if may_be_empty else require_objects(listing, f"The folder {folder}")
 
 
 def describe_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,7 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
     count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
     tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, (size or 0) // BYTES_PER_TASK)))
     schema = T.StructType([*files.schema, T.StructField("content", T.BinaryType())])
-    fetch = partial(filesystem.fetch_contents, root=Storage(spark, folder).address)
+    fetch = partial(filesystem.fetch_contents, root=reach(spark, folder))
     return files.repartition(tasks, *files.columns).mapInArrow(fetch, schema)
 
 

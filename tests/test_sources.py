@@ -1,19 +1,24 @@
+import json
 import sys
 from contextlib import nullcontext
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.errors import EmptyListingError
 from ledgerloom.plans.ingest import store_words
+from ledgerloom.plans.mirror import MirrorRun, mirror_bucket, mirrored_objects
 from ledgerloom.queries.statements import decode_pdf_statements, unreadable_uploads
 from ledgerloom.schemas import INBOX_OBJECTS, UNREADABLE_FILES
+from ledgerloom.sources import filesystem
 from ledgerloom.sources.decoders import decode_statement, decode_word_dump
 from ledgerloom.sources.documents import PAGES_PER_RUN, RUNS_PER_DOCUMENT, decode_files, decode_objects
 from ledgerloom.sources.folders import describe_folder, list_folder, newest_files, read_files
-from tests.building import at, frame, page, put_file, word_dump
-from tests.comparing import assert_same_rows, records
+from ledgerloom.sources.stores import reach
+from tests.building import at, frame, page, put_file, word_dump, write_table
+from tests.comparing import assert_same_rows, bag, records
 from tests.one_by_one import words_of_objects
 
 KEYS = [
@@ -98,10 +103,10 @@ def test_words_are_stored_and_unreadable_files_quarantined(warehouse, tmp_path):
 @pytest.mark.parametrize("source", ["table", "folder"])
 def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark, tmp_path, source):
     def fussy_decoder(content, wanted):
-        page_count, pages = decode_word_dump(content, wanted)
-        if any(text == "smudge" for words in pages for text, _, _ in words):
+        pages = [[tuple(word.values()) for word in page["words"]] for page in json.loads(content)["pages"]]
+        if any(text == "smudge" for words in pages[wanted] for text, _, _ in words):
             raise ValueError("smudged page")
-        return page_count, pages
+        return len(pages), pages[wanted]
 
     lengths = (0, PAGES_PER_RUN, PAGES_PER_RUN + 1, 2 * PAGES_PER_RUN, PAGES_PER_RUN * RUNS_PER_DOCUMENT + 99)
     documents = {f"{length} pages": [{1: f"p{number}@1"} for number in range(length)] for length in lengths}
@@ -128,6 +133,73 @@ def test_long_documents_are_decoded_in_runs_and_fail_as_a_whole(spark, tmp_path,
     assert_same_rows(decoded.unreadable, [{"source_file": "bad", "reason": "ValueError: smudged page"}])
 
 
+def test_a_long_word_dump_is_parsed_once_and_its_last_page_can_spoil_it(spark):
+    parses = spark.sparkContext.accumulator(0)
+
+    def counting_decoder(content, wanted):
+        parses.add(1)
+        return decode_word_dump(content, wanted)
+
+    sound = word_dump(*({1: f"p{number}@1"} for number in range(2048)))
+    objects = {"sound": sound, "damaged": sound.replace(b'"p2047"', b"null")}
+    rows = [{"source_file": key, "content": content} for key, content in objects.items()]
+    decoded = decode_objects(frame(spark, INBOX_OBJECTS, rows), counting_decoder)
+    assert bag(decoded.words, ["source_file", "page", "text"]) == {("sound", n + 1, f"p{n}"): 1 for n in range(2048)}
+    assert bag(decoded.unreadable, ["source_file"]) == {("damaged",): 1}
+    assert parses.value == len(objects)
+
+
+def test_the_report_of_unreadable_uploads_lists_a_cut_off_pdf(spark, tmp_path):
+    write_table(tmp_path / "inbox_objects.parquet", INBOX_OBJECTS, [{"source_file": "a", "content": b"%PDF-1.7"}])
+    [(source_file, reason)] = unreadable_uploads(spark, str(tmp_path)).collect()
+    assert source_file == "a" and "PDF" in reason
+
+
+def test_a_flat_folder_is_listed_a_batch_at_a_time_and_described_later(tmp_path, monkeypatch):
+    for number in range(25):
+        put_file(tmp_path, str(number), b"x", at(0))
+    seen, scan = [], filesystem._scan
+    monkeypatch.setattr(filesystem, "_ENTRIES_PER_BATCH", 10)
+    monkeypatch.setattr(filesystem, "_scan", lambda *args: (seen.append(entry) or entry for entry in scan(*args)))
+    start = pa.RecordBatch.from_pylist([{"source_file": "", "is_folder": True}], filesystem.ENTRIES)
+    first = next(filesystem.open_folders([start], filesystem.Root(f"file:{tmp_path}"), recursive=False))
+    assert len(seen) == first["size_bytes"].null_count == 10
+
+
+def test_the_sessions_endpoint_and_credentials_reach_the_executors_file_system(spark, configure, monkeypatch):
+    # The host and the credentials are made up for the test.
+    settings = {"endpoint": "store.invalid:9000", "access.key": "general", "secret.key": "made-up"}
+    settings |= {"bucket.inbox.access.key": "own", "path.style.access": "true", "connection.ssl.enabled": "false"}
+    configure({f"fs.s3a.{name}": value for name, value in settings.items()})
+    monkeypatch.setattr(filesystem.fs, "S3FileSystem", dict)
+    root = reach(spark, "s3a://inbox/2024")
+    options = {"endpoint_override": "store.invalid:9000", "access_key": "own", "secret_key": "made-up", "scheme": "http"}
+    assert root.open() == (options, "inbox/2024/")
+    assert "made-up" not in repr(root)
+
+
+def test_a_mounted_bucket_is_mirrored_by_fetching_only_what_changed(warehouse, tmp_path, configure):
+    def run(state, **objects):
+        (tmp_path / state).mkdir(exist_ok=True)
+        for key, (content, hours) in objects.items():
+            put_file(tmp_path / state, f"a/{key}", content, at(hours))
+        configure({"fs.viewfs.mounttable.store.link./in": (tmp_path / state).as_uri()})
+        return mirror_bucket(warehouse, "viewfs://store/in")
+
+    configure({"fs.viewfs.impl.disable.cache": "true"})
+    assert run("empty") == MirrorRun(1, 0, 0)
+    assert run("early", same=(b"", 0), grown=(b"a", 0), touched=(b"b", 0), expired=(b"c", 0)) == MirrorRun(2, 4, 4)
+    assert run("late", same=(b"", 0), grown=(b"aa", 0), touched=(b"B", 1), _new=(b"c", 0)) == MirrorRun(3, 4, 3)
+    assert run("late") == MirrorRun(4, 4, 0)
+    assert sorted(bag(mirrored_objects(warehouse), ["source_file", "content", "fetched_in_run", "in_bucket"])) == [
+        ("a/_new", b"c", 3, True),
+        ("a/expired", b"c", 2, False),
+        ("a/grown", b"aa", 3, True),
+        ("a/same", b"", 2, True),
+        ("a/touched", b"B", 3, True),
+    ]
+
+
 def test_the_sample_inbox_is_decoded_word_for_word(spark, sample_dir):
     objects = pq.read_table(f"{sample_dir}/inbox_objects.parquet").to_pylist()
     readable, words = words_of_objects(objects)
