@@ -12,19 +12,13 @@ from ledgerloom.errors import JobError
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.plans.ingest import ingest_folder, store_words
 from ledgerloom.plans.load import apply_loads, retract_unlisted
-from ledgerloom.plans.marts import publish_marts
+from ledgerloom.plans.marts import publish_marts, reopen
+from ledgerloom.plans.mirror import mirror_bucket
 from ledgerloom.plans.quality import QualityReport, check_warehouse
 from ledgerloom.plans.refresh import refresh_all
-from ledgerloom.plans.star import rebuild_star
+from ledgerloom.plans.star import rebuild_star, update_star
 from ledgerloom.queries.index import all_queries
-from ledgerloom.schemas import (
-    APPENDED_TABLES,
-    INBOX_OBJECTS,
-    LOAD_REQUESTS,
-    PARSED_TXNS,
-    STATEMENT_FILES,
-    STATEMENT_WORDS,
-)
+from ledgerloom.schemas import INBOX_OBJECTS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_FILES, STATEMENT_WORDS, TABLES
 from ledgerloom.session import build_session
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.folders import describe_folder, list_folder, newest_files
@@ -56,6 +50,12 @@ def files(spark: SparkSession, options: argparse.Namespace) -> None:
     newest_files(describe_folder(spark, options.folder), ROWS_SHOWN).show(ROWS_SHOWN, truncate=False)
 
 
+def mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch the new and changed objects of a folder or bucket into the warehouse's copy of it."""
+    run = mirror_bucket(_warehouse(spark, options), options.folder)
+    print(f"Objects listed: {run.objects_listed}; fetched: {run.objects_fetched}")
+
+
 def words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Decode all statements of a folder into the table of positioned words."""
     print(f"Words stored: {store_words(_warehouse(spark, options), options.folder).count()}")
@@ -84,8 +84,11 @@ def retract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def star(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild the dimensions and the facts from the ledgers."""
-    rebuild_star(_warehouse(spark, options), collation=options.collation)
+    """Rebuild the dimensions and the facts from the ledgers, or with --update change only what differs."""
+    if options.update:
+        update_star(_warehouse(spark, options))
+    else:
+        rebuild_star(_warehouse(spark, options), collation=options.collation)
 
 
 def marts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,6 +98,12 @@ def marts(spark: SparkSession, options: argparse.Namespace) -> None:
         spark.table(view).show(ROWS_SHOWN)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Open a warehouse with all its tables and views, and show the first rows of an SQL query on them."""
+    reopen(spark, options.warehouse, _warehouse(spark, options).catalog.name)
+    spark.sql(options.statement).show(ROWS_SHOWN, truncate=False)
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the quality checks. Exits with 1 if any fails."""
     return _show_quality(check_warehouse(_warehouse(spark, options)))
@@ -117,7 +126,7 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the folders of a table that a stream appends to. Run it while that stream is stopped."""
-    warehouse, table = _warehouse(spark, options), APPENDED_TABLES[options.table]
+    warehouse, table = _warehouse(spark, options), TABLES[options.table]
     warehouse.create(table)
     warehouse.compact(table)
 
@@ -153,15 +162,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    jobs = {job: add(job) for job in (words, ingest, load, retract, star, marts, check, refresh, follow, compact)}
+    on_warehouse = (mirror, words, ingest, load, retract, star, marts, sql, check, refresh, follow, compact)
+    jobs = {job: add(job) for job in on_warehouse}
     for job in jobs.values():
         job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         job.add_argument("--catalog", help=f"its SQL databases' prefix; by default its last one, or {DEFAULT_CATALOG}")
-    for lister in (add(files), jobs[words], jobs[ingest], jobs[retract]):
+    for lister in (add(files), jobs[mirror], jobs[words], jobs[ingest], jobs[retract]):
         lister.add_argument("--folder", required=True, help="the folder of statements")
     jobs[ingest].add_argument("--all", action="store_true", help="load every statement, from the oldest to the newest")
-    jobs[star].add_argument("--collation", help="number members in this Spark collation's order, such as ru")
-    jobs[compact].add_argument("table", choices=APPENDED_TABLES)
+    jobs[sql].add_argument("statement")
+    numbering = jobs[star].add_mutually_exclusive_group()
+    numbering.add_argument("--update", action="store_true", help="keep the members' ids and the unchanged facts")
+    numbering.add_argument("--collation", help="number members in this Spark collation's order, such as ru")
+    jobs[compact].add_argument("table", choices=TABLES)
     jobs[follow].add_argument("name", choices=STREAMS)
     jobs[follow].add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
 

@@ -7,14 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import ConstraintError
 from ledgerloom.operators.merging import delete_insert, require_unique_keys
+from ledgerloom.operators.skew import lookup, repeat_rows
 from ledgerloom.operators.tagging import union_tagged
-from ledgerloom.plans.load import months_touched, of_kind, read_ledgers
+from ledgerloom.plans.load import extents_touched, months_touched, of_kind, read_ledgers
 from ledgerloom.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_COLUMNS, FACTS, KINDS, LEDGERS, STAR_TABLES
-from ledgerloom.scratch import temporary_tables
+from ledgerloom.scratch import materialize, temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
-from ledgerloom.star.dimensions import as_members, as_table, member_names, new_members, numbered_members
+from ledgerloom.star.audit import orphan_ids
+from ledgerloom.star.dimensions import MEMBER, as_members, as_table, member_names, new_members, numbered_members
 from ledgerloom.star.facts import lowest_ids, resolve_ids
 
 
@@ -85,6 +88,28 @@ def add_new_members(warehouse: Warehouse) -> DataFrame:
     return as_members(stored).selectExpr("*", "false AS is_new").union(as_members(added).selectExpr("*", "true"))
 
 
+def update_star(warehouse: Warehouse) -> None:
+    """Bring the stored star up to date with the ledgers, renumbering nothing.
+
+    Members that no longer qualify go, and new ones are numbered on from the greatest id. Only the data
+    files that hold a fact too many are rewritten, and missing facts are added. All five tables are
+    published in one step, and only if every id of the new facts is in its dimension.
+    """
+    warehouse.create(*LEDGERS.values(), *STAR_TABLES)
+    ledgers, stored = read_ledgers(warehouse), as_members(read_dimensions(warehouse))
+    with temporary_tables():
+        names = materialize(member_names(ledgers), "member_names")
+        members = stored.join(names, list(MEMBER), "left_semi").unionByName(new_members(names, stored))
+        staged = stage_dimensions(warehouse, members)
+        dimensions = {name: warehouse.read_change(change) for name, change in staged.items()}
+        wanted = union_tagged({kind: resolve_ids(of_kind(ledgers, kind), lowest_ids(dimensions)) for kind in KINDS}, "kind")
+        facts = _stage_fact_differences(warehouse, wanted)
+    written = union_tagged({kind: warehouse.read_change(change) for kind, change in facts.items()}, "kind")
+    if orphan := orphan_ids(written, dimensions).first():
+        raise ConstraintError(f"Facts would use the {orphan.dimension} id {orphan.missing_id}, which does not exist")
+    warehouse.publish(*staged.values(), *facts.values())
+
+
 def update_facts(warehouse: Warehouse, kind: str, loaded_since: datetime) -> DataFrame:
     """Merge the ledger rows loaded since a time into the stored facts, using the stored dimensions.
 
@@ -99,3 +124,23 @@ def update_facts(warehouse: Warehouse, kind: str, loaded_since: datetime) -> Dat
     merged = delete_insert(warehouse.read(table, months), batch, FACT_COLUMNS)
     warehouse.publish(warehouse.month_replacement(table, merged, months))
     return warehouse.read(table)
+
+
+def _stage_fact_differences(warehouse: Warehouse, wanted: DataFrame) -> dict[str, Change]:
+    """Write what turns the stored facts into the ``wanted`` ones. Identical facts count one by one."""
+    fact = F.struct("kind", *FACT_COLUMNS).alias("fact")
+
+    def counted(rows: DataFrame, copies: int) -> DataFrame:
+        return rows.select(fact, F.lit(copies).alias("copies"))
+
+    def balance(one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.union(other).groupBy("fact").agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+    differences = materialize(balance(counted(wanted, 1), counted(read_facts(warehouse), -1)), "fact_differences")
+    surplus = differences.where("copies < 0")
+    months = months_touched(surplus.select("fact.*"))
+    located = union_tagged({kind: warehouse.locate(table, months[kind]) for kind, table in FACTS.items()}, "kind")
+    extents = extents_touched(lookup(located.select("*", fact).distinct(), surplus, "fact", "left_semi"))
+    touched = union_tagged({kind: warehouse.read_extent(table, extents[kind]) for kind, table in FACTS.items()}, "kind")
+    rows = repeat_rows(balance(counted(touched, 1), differences), "copies").select("fact.*")
+    return warehouse.extent_replacements(FACTS, rows, F.col("kind"), extents)

@@ -1,14 +1,18 @@
 """Queries that build the dimensions, the facts and the marts."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans import star
-from ledgerloom.plans.marts import publish_marts
+from ledgerloom.plans.load import apply_loads
+from ledgerloom.plans.marts import publish_marts, reopen
 from ledgerloom.plans.refresh import refresh_all
 from ledgerloom.schemas import (
     DIMENSION_TABLES,
@@ -16,9 +20,15 @@ from ledgerloom.schemas import (
     FACT_COLUMNS,
     FACTS,
     LEDGERS,
+    LOAD_REQUESTS,
+    PARSED_TXNS,
+    STAR_TABLES,
     STATEMENT_FILES,
     STATEMENT_WORDS,
+    TOTAL,
+    Table,
 )
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.star.marts import EXPENSE_BY_DAY, EXPENSE_BY_MONTH, INCOME_BY_MONTH, MARTS, Mart, period_totals
@@ -53,10 +63,16 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all dimensions and facts, and return the stored facts with their members' names."""
     warehouse = _with_ledgers(spark, data_dir)
     star.rebuild_star(warehouse)
-    facts = star.read_facts(warehouse)
-    for name, members in star.read_dimensions(warehouse).items():
-        facts = lookup(facts, members, f"{name}_id")
-    return facts.select("kind", *FACT_COLUMNS, *DIMENSIONS)
+    return _facts_with_names(warehouse)
+
+
+def propagate_loads_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, apply the queue, update the star without renumbering, and return the facts with their names."""
+    data, warehouse = Dataset(spark, data_dir), _with_ledgers(spark, data_dir)
+    star.rebuild_star(warehouse)
+    apply_loads(warehouse, LoadQueue(data.read(LOAD_REQUESTS), data.read(PARSED_TXNS)))
+    star.update_star(warehouse)
+    return _facts_with_names(warehouse)
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +109,22 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged({mart.name: mart.by_period_start(spark.table(views[mart.name])) for mart in MARTS}, "mart")
 
 
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse opening a warehouse in an empty catalog, before and after a rebuild, and size up all it shows."""
+    tables = (*LEDGERS.values(), *STAR_TABLES)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(*tables, with_catalog=True)
+    publish_marts(warehouse)
+
+    def open_afresh(opening: int) -> DataFrame:
+        warehouse.catalog.forget()
+        shown = _sizes_by_name(reopen(spark, warehouse.root), tables)
+        return materialize(shown.select(F.lit(opening).alias("opening"), "*"), "opening")
+
+    before = open_afresh(1)
+    star.rebuild_star(Warehouse(spark, warehouse.root))
+    return before.union(open_afresh(2))
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the archive. Returns each period's total and how many of its facts have each id."""
     data = Dataset(spark, data_dir)
@@ -106,6 +138,30 @@ def _with_ledgers(spark: SparkSession, data_dir: str) -> Warehouse:
     return Dataset(spark, data_dir).trial_warehouse(*LEDGERS.values())
 
 
+def _facts_with_names(warehouse: Warehouse) -> DataFrame:
+    facts = star.read_facts(warehouse)
+    for name, members in star.read_dimensions(warehouse).items():
+        facts = lookup(facts, members, f"{name}_id")
+    return facts.select("kind", *FACT_COLUMNS, *DIMENSIONS)
+
+
+def _sizes_by_name(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """The rows and the total amount of some tables and of the marts, each read by its SQL name."""
+
+    def sizes(layer: str, name: str) -> DataFrame:
+        rows = warehouse.spark.table(warehouse.catalog.name_of(layer, name))
+        return rows.select(
+            F.lit("datamarts" if layer == "marts" else layer).alias("layer"),
+            F.lit(name).alias("object_name"),
+            F.lit(layer == "marts").alias("is_view"),
+            F.count("*").alias("row_count"),
+            (F.sum("amount") if "amount" in rows.columns else F.lit(None)).cast(TOTAL).alias("amount"),
+        )
+
+    names = [*((table.layer, table.name) for table in tables), *(("marts", mart.name) for mart in MARTS)]
+    return reduce(DataFrame.union, (sizes(*name) for name in names))
+
+
 def _rebuilt_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = _with_ledgers(spark, data_dir)
     star.rebuild_dimensions(warehouse, [name])
