@@ -5,7 +5,7 @@ repeated, and this line is cut into blocks. The blocks of the mix go to the sour
 method, which gives every shard a whole number of blocks from each and keeps every run of shards close
 to the weights. A seeded permutation then selects which of a source's blocks fill those quotas.
 
-Only ids and sizes are shuffled. The driver holds one row per source.
+Planning shuffles only ids and sizes, and collects one row per source.
 """
 
 from collections.abc import Mapping
@@ -130,10 +130,10 @@ class Mix:
         The one document in which a source's last block ends is used if at least half of it is taken.
         """
         uses = F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("uses")
-        wanted = self._usage().where("taken > 0").groupBy("row_key", "doc_id").agg(uses).where("uses > 0")
-        rows = self._docs.select(_row_key().alias("key"), F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-        same_row = (F.col("key") == F.col("row_key")) & F.col("id").eqNullSafe(F.col("doc_id"))
-        used = rows.dropDuplicates(["key", "id"]).join(wanted, same_row)
+        identity = F.struct("row_key", "doc_id").alias("identity")
+        wanted = self._usage().where("taken > 0").groupBy(identity).agg(uses).where("uses > 0")
+        rows = self._docs.select(_row_key().alias("row_key"), "doc_id", F.struct("*").alias("row"))
+        used = rows.select(identity, "row").dropDuplicates(["identity"]).join(wanted, "identity")
         return used.select("row", F.explode(F.sequence(F.lit(1), "uses"))).select("row.*")
 
     def _usage(self) -> DataFrame:
