@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.amounts import total
 from ledgerloom.operators.checks import Check, run_checks
 from ledgerloom.plans.star import read_dimensions, read_facts
 from ledgerloom.schemas import CHECKED_FACTS, FACTS, LEDGERS, QUALITY_REPORT, QUARANTINED_FACTS, STAR_TABLES
@@ -32,7 +33,9 @@ def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     tables = (*LEDGERS.values(), *STAR_TABLES)
     warehouse.create(*tables)
     models = {table.name: warehouse.read(table) for table in tables}
-    return models | {mart.name: mart.over(models[FACTS[mart.kind].name]) for mart in MARTS}
+    # Marts of one kind share their daily totals, and so one scan of the facts.
+    daily = {kind: models[table.name].groupBy("txn_date").agg(total().alias("amount")) for kind, table in FACTS.items()}
+    return models | {mart.name: mart.over(daily[mart.kind]) for mart in MARTS}
 
 
 def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = STAR_CHECKS) -> QualityReport:
