@@ -104,3 +104,19 @@ def similar_stretches(tokens: Sequence[int], source: Sequence[int], shortest: in
             widest = np.flatnonzero(gaps == gaps.max())
             cut = widest[len(widest) // 2] + 1
             pending += [hits[cut:], hits[:cut]]
+
+
+def probe_tokens(tokens: np.ndarray, holders: np.ndarray, shortest: int, percent: int) -> list[int]:
+    """Tokens of which every source of a stretch of ``shortest`` tokens has one, with as few ``holders`` as can be.
+
+    A source has both ends of the stretch, and lacks too few of its tokens to miss all the rarest.
+    ``holders`` is 0 for a token that no source has.
+    """
+    probes = set()
+    for start in np.flatnonzero(np.minimum(holders[: 1 - shortest], holders[shortest - 1 :])):
+        stretch = tokens[start : start + shortest].tolist()
+        counts = dict(zip(stretch, holders[start : start + shortest].tolist()))
+        rarest = sorted(counts, key=counts.get)[: len(counts) * (100 - percent) // 100 + 1]
+        cheapest = min(rarest, stretch[:1], stretch[-1:], key=lambda chosen: sum(map(counts.get, chosen)))
+        probes.update(filter(counts.get, cheapest))
+    return sorted(probes)

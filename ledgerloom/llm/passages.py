@@ -5,60 +5,41 @@ The tokens of a text are its word shingles. Under each of several hash functions
 same signature are matched, an interval join finds the stretches that agree with one source under enough
 hash functions, and the exact Jaccard similarity of the two passages decides.
 
-A signature's windows are linked, not paired: every one is matched with the first of them all, which
-holds the copy that stays, and with the nearest earlier ones, which find copies that have drifted from it.
-So the matches of a passage in a million documents grow with their number and not with its square.
+A passage needs only one source to be removed, so a signature's windows are never all paired. Each first
+meets the earliest of them and the few before it, which settles any number of copies in linear
+time. A stretch that this leaves whole is then compared with every earlier one that could be its
+source, found through its rarest shingles.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import changes, scramble
-from ledgerloom.llm.batches import Batches, flat_bytes, numbers, portions, whole_groups
-from ledgerloom.llm.compact_windows import Alignment, compact_windows, deep_overlaps, similar_stretches
+from ledgerloom.llm.arrays import owners, ranges, scramble
+from ledgerloom.llm.batches import Batches, flat_bytes, flat_values, numbers, portions
+from ledgerloom.llm.compact_windows import compact_windows, probe_tokens
 from ledgerloom.llm.frames import DOCUMENT_KEY, keyed_texts, store, stored, total_bytes
+from ledgerloom.llm.passage_pairs import (
+    EXTENT,
+    SOURCE_EXTENT,
+    WINDOW,
+    PassageSettings,
+    fetch_passages,
+    join_intervals,
+    verify,
+)
 from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, records_of, shared_records
 from ledgerloom.llm.spans import covered, remainders, removal_counts
-from ledgerloom.llm.words import SHINGLE_WORDS, shingle_sequences, split_words, word_list
-from ledgerloom.operators.skew import lookup, spread
+from ledgerloom.llm.words import shingle_sequences, split_words
+from ledgerloom.operators.skew import lookup
 
 # The windows of a hot signature are put in order in lanes of about this many, each in a task of its own.
-WINDOWS_PER_LANE = 4096
+WINDOWS_PER_LANE = 1024
 NEAREST_LINKS = 3
 
 _BYTES_PER_WORD = 6
-_WINDOW = np.dtype([("key", "i8"), ("doc_id", "i8"), ("variant", "i4"), ("first", "i4"), ("further", "i2")])
-_PAIR = [*DOCUMENT_KEY, "source_id", "source_variant"]
-_PAIR_SCHEMA = "doc_id long, variant int, source_id long, source_variant int"
-_EXTENTS = ["first_word", "n_words", "source_first_word", "source_n_words"]
-_CANDIDATE_SCHEMA = ", ".join([_PAIR_SCHEMA, *(f"{name} int" for name in _EXTENTS)])
-
-
-@dataclass(frozen=True)
-class PassageSettings:
-    """Passages have ``min_words`` and ``percent`` similarity. Candidates agree under ``min_agreeing`` of ``hashes``.
-
-    With the defaults, a single stretch at just 75% becomes a candidate 996 times in 1,000.
-    """
-
-    min_words: int = 50
-    percent: int = 75
-    shingle_words: int = SHINGLE_WORDS
-    hashes: int = 8
-    min_agreeing: int = 3
-
-    def __post_init__(self) -> None:
-        if not 0 < self.shortest < 1 << 15 or not 0 < self.min_agreeing <= self.hashes:
-            raise ValueError("A passage needs 1 to 32,767 shingles, and min_agreeing must be from 1 to hashes")
-
-    @property
-    def shortest(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
+_SIGNED = np.dtype([("key", "i8"), ("doc_id", "i8"), ("variant", "i4"), ("first", "i4"), ("further", "i2")])
 
 
 @stored("repeated_passages")
@@ -66,23 +47,14 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """Passages (``doc_id``, ``first_word`` from 0, ``n_words``), each with a similar one of a smaller ``source_id``.
 
     That one is given by ``source_first_word`` and ``source_n_words``, and ``similarity`` is exact. A passage
-    may be listed for two sources, and passages may overlap. Null, empty and short texts have none. Rows
-    with a null id take no part. Rows with one id are not compared with each other; ``variant`` and
+    may be listed for several sources, and passages may overlap. Null, empty and short texts have none.
+    Rows with a null id take no part. Rows with one id are not compared with each other; ``variant`` and
     ``source_variant`` tell their texts apart. Other columns are ignored.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    expected = 2 * settings.hashes * total_bytes(texts) // (_BYTES_PER_WORD * settings.shortest)
-    windows = shared_records(texts, lambda batch: _signed_windows(batch, settings), _WINDOW, expected)
-
-    def join_intervals(batches: Batches) -> Batches:
-        return (_candidates(batch, settings) for batch in whole_groups(batches, *_PAIR))
-
-    def verify(batches: Batches) -> Batches:
-        return (_verified(batch, settings) for batch in portions(batches, "source_passage", TEXT_PORTION_BYTES))
-
-    matches = spread(_matches(windows), *DOCUMENT_KEY).sortWithinPartitions(*_PAIR)
-    candidates = store(matches.mapInArrow(join_intervals, _CANDIDATE_SCHEMA), "candidates")
-    return _with_passages(candidates, texts).mapInArrow(verify, f"{_CANDIDATE_SCHEMA}, similarity double")
+    windows = _shared_windows(texts, settings)
+    found = _from_likely_sources(windows, texts, settings)
+    return found.unionByName(_from_any_source(windows, _spans(found), texts, settings))
 
 
 def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -92,18 +64,27 @@ def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
     remaining ``text``, empty for null. A word goes with the blanks after it. Repeated rows get the same
     result, and an empty table gives an empty one.
     """
-    span = F.struct(F.col("first_word").alias("begin"), F.expr("first_word + n_words").alias("end"))
-    spans = repeated_passages(docs, settings).groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
-    schema = "doc_id long, n_words long, n_removed long, n_spans long, text binary"
-    cut = lookup(keyed_texts(docs), spans, DOCUMENT_KEY).mapInArrow(_cut, schema)
+    marked = lookup(keyed_texts(docs), _spans(repeated_passages(docs, settings)), DOCUMENT_KEY)
+    cut = marked.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, n_spans long, text binary")
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _signed_windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
-    """Each window's signature, the ``first`` start of its shortest stretches, and how many ``further`` ones follow.
-
-    A long similar passage is covered by short ones, so the shortest stretches are all that the join needs.
-    """
+@stored("shared_windows")
+def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The windows whose signature several documents have, each with the signature's ``origin`` and its own ``lane``."""
+    expected = 2 * settings.hashes * total_bytes(texts) // (_BYTES_PER_WORD * settings.shortest)
+    windows = shared_records(texts, lambda batch: _sign(batch, settings), _SIGNED, expected)
+    signatures = windows.groupBy("key").agg(
+        F.min(F.struct(*WINDOW)).alias("origin"),
+        F.max("doc_id").alias("last_id"),
+        F.ceil(F.count("*") / WINDOWS_PER_LANE).alias("lanes"),
+    )
+    shared = lookup(windows, signatures.where("last_id > origin.doc_id"), "key", "inner")
+    return shared.select(*windows.columns, "origin", F.pmod(F.hash("doc_id"), "lanes").alias("lane"))
+
+
+def _sign(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
+    """A long similar passage is covered by short ones, so of a window only its shortest stretches are kept."""
     doc_id, variant = numbers(batch, *DOCUMENT_KEY)
     tokens, offsets = shingle_sequences(batch["text"], settings.shingle_words)
     found = []
@@ -114,68 +95,70 @@ def _signed_windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndar
     key, first, last = map(np.concatenate, zip(*found))
     text = np.searchsorted(offsets, first, side="right") - 1
     place = {"doc_id": doc_id[text], "variant": variant[text], "first": first - offsets[text]}
-    return records_of(_WINDOW, key=key, further=last - first, **place)
-
-
-def _matches(windows: DataFrame) -> DataFrame:
-    """Each window with the first and the nearest earlier windows of its signature in other documents."""
-    place = [*DOCUMENT_KEY, "first", "further"]
-    signatures = windows.groupBy("key").agg(F.min(F.struct(*place)).alias("origin"), F.count("*").alias("windows"))
-    later = store(lookup(windows, signatures, "key", "inner").where("doc_id > origin.doc_id"), "later_windows")
-    lane = Window.partitionBy("key", F.expr(f"pmod(hash(doc_id), ceil(windows / {WINDOWS_PER_LANE}))")).orderBy(*place)
-    nearest = (F.lag(F.struct(*place), step + 1).over(lane) for step in range(NEAREST_LINKS))
-    chained = later.withColumn("linked", F.array("origin", *nearest))
-    sources = F.expr("array_distinct(filter(linked, source -> source.doc_id < doc_id))")
-    named = F.inline(sources).alias("source_id", "source_variant", "source_first", "source_further")
-    return chained.select(*place, named)
-
-
-def _candidates(matches: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    """The interval join: where enough of a pair's matches hold the same stretch, and where those lie in the source."""
-    pair_columns = numbers(matches, *_PAIR)
-    first, further, source_first, source_further = numbers(matches, "first", "further", "source_first", "source_further")
-    begins_pair = changes(*pair_columns)
-    first = first + ((np.cumsum(begins_pair) - 1) << 32)
-    begin, end = deep_overlaps(first, first + further, settings.min_agreeing, settings.shortest)
-
-    run = np.searchsorted(end, first)
-    touches = np.append(begin, np.iinfo(np.int64).max)[run] <= first + further
-    source_begin, source_end = np.full(len(begin), np.iinfo(np.int32).max, np.int32), np.zeros(len(begin), np.int32)
-    np.minimum.at(source_begin, run[touches], source_first[touches])
-    np.maximum.at(source_end, run[touches], (source_first + source_further)[touches])
-
-    pairs = [column[begins_pair][begin >> 32] for column in pair_columns]
-    extents = begin, end - begin + settings.min_words, source_begin, source_end - source_begin + settings.min_words
-    return pa.record_batch([*pairs, *(column.astype(np.int32) for column in extents)], [*_PAIR, *_EXTENTS])
-
-
-def _with_passages(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the words of both sides. Each text is split once, however many candidates point into it."""
-    own, source = [*_PAIR[:2], *_EXTENTS[:2]], [*_PAIR[2:], *_EXTENTS[2:]]
-    wanted = candidates.select(*own).union(candidates.select(*source))
-    wanted = wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*_EXTENTS[:2])).alias("extents"))
-    split = lookup(texts, wanted, DOCUMENT_KEY, "inner").dropDuplicates(DOCUMENT_KEY)
-    split = split.withColumn("words", word_list(F.col("text").cast("string"))).select("*", F.inline("extents"))
-    passage = F.array_join(F.slice("words", F.col("first_word") + 1, "n_words"), " ").cast("binary")
-    passages = store(split.select(*own, passage.alias("passage")), "passages")
-    with_source = lookup(candidates, passages.toDF(*source, "source_passage"), source, "inner")
-    return lookup(with_source, passages, own, "inner")
-
-
-def _verified(candidates: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    sides = (shingle_sequences(candidates[name], settings.shingle_words) for name in ("passage", "source_passage"))
-    pairs = zip(*(np.split(tokens, offsets[1:-1]) for tokens, offsets in sides))
-    found = [
-        (row, *alignment)
-        for row, (tokens, source) in enumerate(pairs)
-        for alignment in similar_stretches(tokens.tolist(), source.tolist(), settings.shortest, settings.percent)
-    ]
-    *places, similarity = np.array(found, np.float64).reshape(-1, 1 + len(Alignment._fields)).T.copy()
-    row, first, length, source_first, source_length = (column.astype(np.int32) for column in places)
-    passed, more_words = candidates.select([*_PAIR, *_EXTENTS]).take(row), settings.shingle_words - 1
-    shift, source_shift = numbers(passed, "first_word", "source_first_word")
-    extents = [first + shift, length + more_words, source_first + source_shift, source_length + more_words]
-    return pa.record_batch([*passed.select(_PAIR).columns, *extents, similarity], [*_PAIR, *_EXTENTS, "similarity"])
+    return records_of(_SIGNED, key=key, further=last - first, **place)
+
+
+@stored("linked_passages")
+def _from_likely_sources(windows: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Match each window with the earliest and the nearest earlier ones of its signature."""
+    lane = Window.partitionBy("key", "lane").orderBy(*WINDOW)
+    nearest = (F.lag(F.struct(*WINDOW), step + 1).over(lane) for step in range(NEAREST_LINKS))
+    chained = windows.where("doc_id > origin.doc_id").withColumn("linked", F.array("origin", *nearest))
+    sources = "inline(filter(linked, source -> source.doc_id < doc_id))"
+    candidates = join_intervals(chained.selectExpr(*WINDOW, sources), settings)
+    passages = fetch_passages(candidates.select(*EXTENT).union(candidates.select(*SOURCE_EXTENT)), texts)
+    return verify(candidates, passages, settings)
+
+
+def _from_any_source(windows: DataFrame, spans: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Find the sources of stretches outside ``spans`` among all runs of text that have enough of their signatures."""
+    touched = f"exists(spans, span -> span.begin < first + {settings.min_words} AND span.end > first + further)"
+    later = lookup(windows.where("doc_id > origin.doc_id"), spans, DOCUMENT_KEY)
+    involved = lookup(windows, later.where(f"{touched} IS NOT TRUE").select("key").distinct(), "key", "left_semi")
+    runs = fetch_passages(join_intervals(involved.select(*WINDOW, *WINDOW), settings).select(*EXTENT), texts)
+
+    tokens = store(_tokens_of(runs, settings), "run_tokens")
+    counts = tokens.groupBy("token").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
+    seen = lookup(tokens, counts.where("holders > 1"), "token", "inner").where("doc_id > first_id")
+    seen = seen.groupBy(*EXTENT).agg(F.collect_list(F.struct("place", "holders")).alias("seen"))
+    removed = "exists(spans, span -> first_word + token.place BETWEEN span.begin AND span.end - 1)"
+    seen = lookup(seen, spans, DOCUMENT_KEY).withColumn("seen", F.expr(f"filter(seen, token -> {removed} IS NOT TRUE)"))
+    wide = seen.where(f"array_max(seen.place) - array_min(seen.place) + 1 >= {settings.shortest}")
+
+    probes = _probes_of(wide.select(*EXTENT, "seen.place", "seen.holders").join(runs, EXTENT), settings)
+    holders = tokens.drop("place").toDF(*SOURCE_EXTENT, "token").distinct()
+    candidates = lookup(holders, probes, "token", "inner").where("source_id < doc_id").drop("token").distinct()
+    return verify(candidates, runs, settings)
+
+
+def _tokens_of(runs: DataFrame, settings: PassageSettings) -> DataFrame:
+    def split(batches: Batches) -> Batches:
+        for batch in portions(batches, "passage", TEXT_PORTION_BYTES):
+            tokens, offsets = shingle_sequences(batch["passage"], settings.shingle_words)
+            lengths = np.diff(offsets)
+            extents = batch.select(EXTENT).take(owners(lengths)).columns
+            yield pa.record_batch([*extents, ranges(0, lengths), tokens.view(np.int64)], [*EXTENT, "place", "token"])
+
+    return runs.mapInArrow(split, f"{runs.select(*EXTENT).schema.toDDL()}, place long, token long")
+
+
+def _probes_of(runs: DataFrame, settings: PassageSettings) -> DataFrame:
+    def choose(batches: Batches) -> Batches:
+        for batch in portions(batches, "passage", TEXT_PORTION_BYTES):
+            tokens, offsets = shingle_sequences(batch["passage"], settings.shingle_words)
+            (places, seen_offsets), holders = flat_values(batch["place"]), np.zeros(len(tokens), np.int64)
+            holders[offsets[owners(np.diff(seen_offsets))] + places] = flat_values(batch["holders"])[0]
+            by_run = zip(np.split(tokens.view(np.int64), offsets[1:-1]), np.split(holders, offsets[1:-1]))
+            chosen = [probe_tokens(*run, settings.shortest, settings.percent) for run in by_run]
+            yield batch.select(EXTENT).append_column("tokens", pa.array(chosen, pa.list_(pa.int64())))
+
+    chosen = runs.mapInArrow(choose, f"{runs.select(*EXTENT).schema.toDDL()}, tokens array<long>")
+    return chosen.select(*EXTENT, F.explode("tokens").alias("token"))
+
+
+def _spans(passages: DataFrame) -> DataFrame:
+    span = F.struct(F.col("first_word").alias("begin"), F.expr("first_word + n_words").alias("end"))
+    return passages.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def _cut(batches: Batches) -> Batches:

@@ -84,6 +84,14 @@ def test_recall_against_brute_force_and_exact_similarities(spark, monkeypatch):
     assert len(found & expected) >= 0.97 * len(expected), len(found & expected) / len(expected)
 
 
+def test_a_source_is_found_among_many_fragments_of_itself(spark):
+    words = prose("passage", 55).split()
+    parts = [words if number in (13, 38) else words[:42] if number % 2 else words[13:] for number in range(40)]
+    texts = [" ".join([prose(seed, 60), *part, prose(f"after {seed}", 60)]) for seed, part in enumerate(parts)]
+    found = repeated_passages(table(spark, enumerate(texts)))
+    assert bag(found, ["doc_id", "first_word", "n_words", "source_id", "similarity"]) == {(38, 60, 55, 13, 1): 1}
+
+
 def test_odd_rows(spark):
     passage, long = prose("passage", 50), prose("long", 100_000)
     short = " ".join(passage.split()[:49])
