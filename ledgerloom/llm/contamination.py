@@ -67,7 +67,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     suspects = spread(suspects, "text_key").dropDuplicates(["text_key"]).withColumn("words", _words())
     windows = suspects.join(starts, "text_key").withColumn("start", F.explode("starts"))
     last = F.least(F.col("start") + F.col("size"), F.size("words") - F.col("width") + 1) - 1
-    window_bags = store(_bags(_shingles(windows, F.col("start"), last, settings), weights, ["doc_id", *_WINDOW]), "bags")
+    window_shingles = _shingles(windows, F.col("start"), last, settings)
+    window_bags = store(_bags(window_shingles, weights, ["doc_id", *_WINDOW]), "window_bags")
 
     near = near_fingerprints(
         _fingerprints(window_bags, ["doc_id", *_WINDOW], "window"),
@@ -76,13 +77,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
         settings,
     )
     verified = _with_similarity(near, window_bags, item_bags).where(F.col("similarity") >= settings.min_similarity)
-    best = F.max_by(F.struct("similarity", F.col("start").alias("first_word"), "distance"), F.expr("(similarity, -start)"))
+    best = F.expr("max_by((similarity, start AS first_word, distance), (similarity, -start))")
     matches = verified.groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
     return matches.select("doc_id", "text_key", "item_id", "best.*")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """For each input row: ``doc_id``, ``contaminated``, ``n_items`` found, the best ``similarity`` or 0, and its item."""
+    """Per input row: ``doc_id``, ``contaminated``, ``n_items`` found, the best ``similarity`` or 0, and its item."""
     summary = benchmark_matches(docs, benchmark, settings).groupBy("text_key").agg(
         F.count("*").alias("n_items"),
         F.max("similarity").alias("similarity"),
@@ -137,7 +138,9 @@ def _item_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     return _shingles(shaped.withColumn("size", F.size("words") - width + 1), F.lit(0), F.col("size") - 1, settings)
 
 
-def _window_starts(texts: DataFrame, item_shingles: DataFrame, weights: DataFrame, settings: MatchSettings) -> DataFrame:
+def _window_starts(
+    texts: DataFrame, item_shingles: DataFrame, weights: DataFrame, settings: MatchSettings
+) -> DataFrame:
     """For each text and each shape of an item that it touches, the ``starts`` of the windows worth a fingerprint.
 
     A *hit* is a shingle that any item has. All other shingles have the full weight and match nothing,

@@ -96,7 +96,7 @@ class Mix:
         self._line = lined_up.withColumn("line_end", F.col("blocks") * settings.block_words)
 
     def quotas(self) -> DataFrame:
-        """``shard``, ``source``, the ``quota`` of blocks that it gets from it, and the source's ``first_turn`` in it."""
+        """Each ``shard``'s ``quota`` of blocks from each ``source``, and the source's ``first_turn`` in that shard."""
         votes = np.array([share.target for share in self.shares])
         blocks = np.array([share.blocks for share in self.shares], np.int64)
         per_shard = self.settings.blocks_per_shard

@@ -29,7 +29,8 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
     usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("vector"))
+    vector = F.transform(scaled, lambda value: F.floor(value))
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def top_matches(queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = 8192) -> DataFrame:

@@ -62,7 +62,7 @@ class TokenShards:
         end_id: int = END_ID,
         shard_bytes: int = 24 << 20,
     ) -> "TokenShards":
-        """Encode every whole text, append ``end_id``, and write shards of about ``shard_bytes`` of text to a new folder.
+        """Encode every whole text, append ``end_id``, and fill a new folder with shards of ``shard_bytes`` of text.
 
         The tokenizer defaults to ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names; only the
         submitting machine needs the file. Every row is written, repeated ones too. A null or empty text is

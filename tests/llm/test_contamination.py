@@ -62,7 +62,7 @@ def test_matches_equal_brute_force_without_python(spark, monkeypatch, broadcast_
     items = [prose(f"item {size}", size) for size in (5, 9, 20, 45, 70, 130)] + [f"{prose('loop', 6)} " * 5]
     items += [f"{template} {prose(f'question {number}', 14)}" for number in range(6)]
     variants = [variant for item in items for variant in (item, edited(item, 1), edited(item, 17), edited(item, 9, 30))]
-    texts = [f"{prose(seed, seed % 3 * 20)} {variant} {prose(-seed, seed % 5 * 9)}" for seed, variant in enumerate(variants)]
+    texts = [f"{prose(seed, seed % 3 * 20)} {it} {prose(-seed, seed % 5 * 9)}" for seed, it in enumerate(variants)]
     texts += [" ".join(items[4].split()[:60]), " ".join(items[4].split()[:40]), f"{template} {prose('clean', 14)}"]
 
     matches = benchmark_matches(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)).collect()

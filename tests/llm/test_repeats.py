@@ -31,7 +31,7 @@ def brute_force(rows, length):
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=6, max_size=70).map(bytes))
 def test_previous_factors_are_the_longest(data):
     starts = range(len(data) - 5)
-    expected = [max((len(commonprefix([data[at : at + 6], data[to:]])) for to in range(at)), default=0) for at in starts]
+    expected = [max([0, *(len(commonprefix([data[at : at + 6], data[to:]])) for to in range(at))]) for at in starts]
     assert longest_previous_factors(np.frombuffer(data, np.uint8), np.array(starts), 6).tolist() == expected
 
 

@@ -51,8 +51,8 @@ def test_many_blocks_with_ties_and_copies(spark):
 def test_odd_vectors(spark):
     unusable = [(10, None), (11, [None, 1.0]), (12, [nan, 1.0]), (13, [inf, 1.0]), (14, [1e30]), (None, [1.0, 1.0])]
     usable = [(0, [1.0, -0.0001]), (1, [0.5, 1.0]), (1, [0.5, 1.0]), (2, [0.5]), (2, [0.75]), (3, [])]
-    rows = with_clashing_columns(spark.createDataFrame(unusable + usable, "vec_id long, embedding array<float>"), "vector")
-    vectors = quantized(rows)
+    rows = spark.createDataFrame(unusable + usable, "vec_id long, embedding array<float>")
+    vectors = quantized(with_clashing_columns(rows, "vector"))
     found = top_matches(vectors.where("vec_id % 10 = 0"), vectors)
     assert sorted(found.collect()) == [(0, 1, 2, 1024 * 512), (0, 2, 1, 1024 * 512 - 1024), (0, 3, 3, 0)]
     assert top_matches(vectors, vectors.limit(0)).count() == top_matches(vectors.limit(0), vectors).count() == 0
