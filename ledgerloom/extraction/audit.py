@@ -146,8 +146,9 @@ def _rows_and_totals(marked: DataFrame, layout: Layout) -> DataFrame:
         "is_header": F.lit(False),
         "is_anchor": F.lit(False),
     }
-    copies = assigned.withColumn("total_line", F.expr("explode(if(summed IS NULL, array(NULL), array(NULL, line_key)))"))
-    is_copy = F.col("total_line").isNotNull()
-    copies = copies.withColumns({name: F.when(is_copy, value).otherwise(F.col(name)) for name, value in as_total.items()})
+    roles, is_copy = "explode(if(summed IS NULL, array(NULL), array(NULL, line_key)))", F.col("total_line").isNotNull()
+    copies = assigned.withColumn("total_line", F.expr(roles)).withColumns(
+        {name: F.when(is_copy, value).otherwise(F.col(name)) for name, value in as_total.items()}
+    )
     rows = assemble_rows(copies, "total_line").withColumn("top", F.coalesce("top", "header_top"))
     return rows.select(*PAGE, "top", "word_seq", "is_header", "total_line", "page_kind", "date_text", "amount_text")

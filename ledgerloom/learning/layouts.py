@@ -94,7 +94,9 @@ def _fit_templates(marked: DataFrame, strays: DataFrame) -> DataFrame:
     pages = materialize(pages.where("date_x0 IS NOT NULL").drop("template"), "dated_pages")
 
     placed = strays.drop("top").join(pages, list(PAGE)).withColumn("distance", F.expr("floor(x0 - date_x0 + 0.5)"))
-    starts = placed.groupBy(*PAGE, "distance").agg(F.count("*").alias("words"), F.collect_set("labelled").alias("labels"))
+    starts = placed.groupBy(*PAGE, "distance").agg(
+        F.count("*").alias("words"), F.collect_set("labelled").alias("labels")
+    )
     starts = starts.groupBy(*PAGE).agg(F.collect_list(F.struct("distance", "words", "labels")).alias("starts"))
     pages = materialize(pages.join(starts, list(PAGE)), "page_starts")
 

@@ -21,10 +21,11 @@ class Segmentation:
     envelopes: DataFrame
 
     def summary(self) -> DataFrame:
-        """Per ``segment`` and ``category``, null for all others: its number of ``envelopes`` and their ``mean_share``."""
+        """Per ``segment`` and ``category``, null for all others: its ``envelopes`` and their ``mean_share``."""
         shares = self.envelopes.select("segment", F.posexplode("profile").alias("place", "share"))
         category = F.get(F.lit(self.classes).cast("array<string>"), "place").alias("category")
-        return shares.groupBy("segment", category).agg(F.count("*").alias("envelopes"), F.avg("share").alias("mean_share"))
+        by_class = shares.groupBy("segment", category)
+        return by_class.agg(F.count("*").alias("envelopes"), F.avg("share").alias("mean_share"))
 
 
 def common_categories(expense: DataFrame, min_percent: int) -> list[str]:

@@ -32,7 +32,7 @@ _AFTER_ALL_STEPS = 2**63 - 1
 
 @dataclass(frozen=True)
 class LoadHistory:
-    """What earlier runs did: the requests ``applied`` to each ledger, the accepted ``loads``, and the key ``holders``."""
+    """What earlier runs did: the requests ``applied``, the accepted ``loads``, and the key ``holders``."""
 
     applied: DataFrame
     loads: DataFrame

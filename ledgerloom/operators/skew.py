@@ -34,7 +34,8 @@ def salted_lookups(stored: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     """
     joined = stored.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), SALTS))
     for key, table in tables.items():
-        joined = lookup(joined, table.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))")), [key, "_salt"])
+        with_every_salt = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
+        joined = lookup(joined, with_every_salt, [key, "_salt"])
     return joined.drop("_salt")
 
 
@@ -44,7 +45,8 @@ def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
     pieces = counted.where(count > COPIES_PER_PIECE).withColumn(
         "_made", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_PIECE)))
     )
-    pieces = spread(pieces, *pieces.columns).withColumn(copies, F.least(count - F.col("_made"), F.lit(COPIES_PER_PIECE)))
+    in_piece = F.least(count - F.col("_made"), F.lit(COPIES_PER_PIECE))
+    pieces = spread(pieces, *pieces.columns).withColumn(copies, in_piece)
     bounded = counted.where(count <= COPIES_PER_PIECE).union(pieces.drop("_made"))
     return bounded.withColumn(copies, F.explode(F.sequence(F.lit(1), count))).drop(copies)
 

@@ -102,8 +102,8 @@ def update_star(warehouse: Warehouse) -> None:
         members = stored.join(names, list(MEMBER), "left_semi").unionByName(new_members(names, stored))
         staged = stage_dimensions(warehouse, members)
         dimensions = {name: warehouse.read_change(change) for name, change in staged.items()}
-        wanted = union_tagged({kind: resolve_ids(of_kind(ledgers, kind), lowest_ids(dimensions)) for kind in KINDS}, "kind")
-        facts = _stage_fact_differences(warehouse, wanted)
+        wanted = {kind: resolve_ids(of_kind(ledgers, kind), lowest_ids(dimensions)) for kind in KINDS}
+        facts = _stage_fact_differences(warehouse, union_tagged(wanted, "kind"))
     written = union_tagged({kind: warehouse.read_change(change) for kind, change in facts.items()}, "kind")
     if orphan := orphan_ids(written, dimensions).first():
         raise ConstraintError(f"Facts would use the {orphan.dimension} id {orphan.missing_id}, which does not exist")

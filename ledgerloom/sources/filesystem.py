@@ -57,7 +57,8 @@ def open_folders(batches: Iterator[pa.RecordBatch], root: Root, recursive: bool)
 
     def listed(key: str) -> Iterator[tuple]:
         if isinstance(files, fs.LocalFileSystem):
-            return ((path.removeprefix(base), is_folder, None, None) for path, is_folder in _scan(base + key, recursive))
+            names = _scan(base + key, recursive)
+            return ((path.removeprefix(base), is_folder, None, None) for path, is_folder in names)
         infos = files.get_file_info(fs.FileSelector(base + key, recursive=recursive, allow_not_found=True))
         return (entry for info in infos for entry in described(info))
 

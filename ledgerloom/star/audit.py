@@ -31,10 +31,11 @@ def flag_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     """Every fact with ``FACT_FLAGS``: its amount is not positive, or an id is in no dimension."""
     used = _ids_used(facts).select(*_MEMBER_ID).distinct()
     orphans = materialize(used.join(as_members(dimensions), _MEMBER_ID, "left_anti"), "orphan_ids")
-    by_key = {
-        f"{name}_id": orphans.where(F.col("dimension") == name).selectExpr(f"member_id AS {name}_id", f"true AS bad_{name}")
-        for name in DIMENSIONS
-    }
+
+    def flags(name: str) -> DataFrame:
+        return orphans.where(F.col("dimension") == name).selectExpr(f"member_id AS {name}_id", f"true AS bad_{name}")
+
+    by_key = {f"{name}_id": flags(name) for name in DIMENSIONS}
     flagged = salted_lookups(facts, by_key).withColumn("bad_amount", F.expr("amount <= 0"))
     return flagged.fillna(False, list(FACT_FLAGS)).select(*facts.columns, *FACT_FLAGS)
 

@@ -123,10 +123,12 @@ def test_segments_are_tight_and_settled(spark, data_root, size):
 
 @pytest.mark.parametrize(("envelopes", "profiles"), [(0, 1), (1, 1), (8, 1), (60, 4), (120, 120)])
 def test_too_few_different_profiles_still_fill_the_segments(spark, envelopes, profiles):
-    rows = [entry(row + 1, envelope=str(row // 30), category=str(row // 30 % profiles)) for row in range(30 * envelopes)]
+    owners = enumerate([*range(envelopes)] * 30, 1)
+    rows = [entry(amount, envelope=str(owner), category=str(owner % profiles)) for amount, owner in owners]
     found = segment_accounts(frame(spark, EXPENSE, [*rows, entry(envelope="rarely used")])).envelopes.collect()
     assert sorted(int(row.envelope) for row in found) == list(range(envelopes))
-    assert sorted(segment for segment, _ in {(row.segment, str(row.profile)) for row in found}) == [*range(6)][:envelopes]
+    profiles_by_segment = {(row.segment, str(row.profile)) for row in found}
+    assert sorted(segment for segment, _ in profiles_by_segment) == [*range(6)][:envelopes]
 
 
 def test_history_before_a_long_gap_changes_the_forecast():
@@ -141,7 +143,7 @@ def test_each_model_stores_how_well_it_did(spark, sample_dir):
     assert warehouse.read(SUGGESTION_ACCURACY).first() == pytest.approx((len(right), np.mean(right)))
 
     forecasts = models.store_forecasts(warehouse, CUTOFF).collect()
-    errors = (sum(abs(row[guess] - float(row.actual_amount)) for row in forecasts) for guess in ("forecast", "baseline"))
+    errors = sum(abs(np.array([row.forecast, row.baseline]) - float(row.actual_amount)) for row in forecasts)
     assert warehouse.read(FORECAST_ERRORS).first() == pytest.approx((len(forecasts), *errors))
 
     sizes = bag(models.store_segments(warehouse), ["segment"])

@@ -50,8 +50,8 @@ def test_a_hot_label_is_split_over_tasks_when_dimensions_are_too_large_to_broadc
 def test_a_third_of_the_facts_being_identical_fills_no_task(spark, configure):
     configure(AS_ON_LARGE_DATA | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = (f"if(id % 3 = 0, 0, id % 997) AS {name}_id" for name in DIMENSIONS)
-    facts = spark.range(200_000, numPartitions=16).selectExpr("current_date() AS txn_date", *ids, "id % 3 * id AS amount")
-    dimensions = {name: spark.range(5, 997).selectExpr(f"id AS {name}_id", f"string(id) AS {name}") for name in DIMENSIONS}
+    facts = spark.range(200_000, numPartitions=16).selectExpr("current_date AS txn_date", *ids, "id % 3 * id AS amount")
+    dimensions = {name: spark.range(5, 997).selectExpr(f"id AS {name}_id", f"'' AS {name}") for name in DIMENSIONS}
     flagged, merged = flag_facts(facts, dimensions), delete_insert(facts, facts.where("amount = 1"), FACT_COLUMNS)
     assert flagged.where("bad_payee = (payee_id < 5)").count() == merged.count() == 200_000
     assert largest_share(flagged) < 0.1 and largest_share(merged) < 0.1

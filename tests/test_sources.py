@@ -173,8 +173,8 @@ def test_the_sessions_endpoint_and_credentials_reach_the_executors_file_system(s
     configure({f"fs.s3a.{name}": value for name, value in settings.items()})
     monkeypatch.setattr(filesystem.fs, "S3FileSystem", dict)
     root = reach(spark, "s3a://inbox/2024")
-    options = {"endpoint_override": "store.invalid:9000", "access_key": "own", "secret_key": "made-up", "scheme": "http"}
-    assert root.open() == (options, "inbox/2024/")
+    options = {"endpoint_override": "store.invalid:9000", "access_key": "own", "secret_key": "made-up"}
+    assert root.open() == (options | {"scheme": "http"}, "inbox/2024/")
     assert "made-up" not in repr(root)
 
 
