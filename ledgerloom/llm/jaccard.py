@@ -35,7 +35,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     one document, which links through each of its texts. Other columns are ignored, and an empty table
     gives an empty result.
 
-    With ``count_links``, ``n_links`` adds for each id how many distinct (id, text) pairs its texts link to.
+    With ``count_links``, ``n_links`` adds for each id how many documents its texts link to, copies included.
     """
     texts = keyed_texts(docs)
     rows = store(_with_sets(texts, settings, keep_shingles=False), "set_digests")
@@ -44,13 +44,18 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     classes = store(classes, "distinct_sets")
     copies = lookup(holders, classes.where("copies > 1").drop("size"), _DIGEST, "inner")
 
-    links = join_sets(_sets_that_may_link(texts, classes, settings), settings)
-    links = links.unionByName(copies.selectExpr("doc_id", "first AS partner", "copies - 1 AS links"))
-    grouped = with_components(rows.select("doc_id", "size"), "doc_id", links.select("doc_id", "partner"))
+    sets = _sets_that_may_link(texts, classes, settings)
+    joined = join_sets(sets, settings)
+    links = joined.select("doc_id", "partner").union(copies.select("doc_id", "first"))
+    grouped = with_components(rows.select("doc_id", "size"), "doc_id", links)
     grouped = grouped.toDF("doc_id", "n_shingles", "component_id")
     if not settings.count_links:
         return grouped
-    return lookup(grouped, links.groupBy("doc_id").agg(F.sum("links").alias("n_links")), "doc_id").fillna(0, "n_links")
+
+    to_others = joined.groupBy("member").agg(F.sum("links").alias("links")).join(sets.drop("doc_id"), "member")
+    counts = lookup(holders, to_others, _DIGEST, "inner").select("doc_id", "links")
+    counts = counts.union(copies.selectExpr("doc_id", "copies - 1")).groupBy("doc_id")
+    return lookup(grouped, counts.agg(F.sum("links").alias("n_links")), "doc_id").fillna(0, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -110,5 +115,5 @@ def _sets_that_may_link(texts: DataFrame, classes: DataFrame, settings: JoinSett
     wanted = broadcast_if_small(store(wanted.select(F.col("first").alias("doc_id"), *_DIGEST, "copies"), "wanted"))
 
     sets = _with_sets(texts.join(wanted, "doc_id", "left_semi"), settings, keep_shingles=True)
-    sets = sets.join(wanted, ["doc_id", *_DIGEST]).dropDuplicates(_DIGEST).drop(*_DIGEST)
+    sets = sets.join(wanted, ["doc_id", *_DIGEST]).dropDuplicates(_DIGEST)
     return store(sets.withColumn("member", F.monotonically_increasing_id()), "sets")

@@ -52,7 +52,7 @@ class JoinSettings:
 
 
 def join_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of ``doc_id``, a ``partner`` connected to it, and a part of its number of ``links``.
+    """Rows of a ``member``, its ``doc_id``, the id of a ``partner`` connected to it, and a part of its number of ``links``.
 
     Together the rows connect all that the links connect, without listing the links.
     """
@@ -69,7 +69,7 @@ def join_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         if not to_split:
             break
         members = store(_split(members.where(~fits & ~dense), sets, settings, level), "split_regions")
-        found.append(members.where("settled").select("doc_id", "partner", F.lit(0).alias("links")))
+        found.append(members.where("settled").select("member", "doc_id", "partner", F.lit(0).alias("links")))
     joined = _join_regions(reduce(DataFrame.unionByName, ready), sets, settings)
     return store(reduce(DataFrame.unionByName, found, joined), "region_links")
 
@@ -170,7 +170,8 @@ def _join_regions(members: DataFrame, sets: DataFrame, settings: JoinSettings) -
             region = RegionJoin(compared, settled, copies if count_links else None)
             region.run(rows["tags"].to_pylist())
             _, first, group = np.unique(region.label, return_index=True, return_inverse=True)
-            yield pa.record_batch({"doc_id": doc_id, "partner": doc_id[first][group], "links": region.links})
+            columns = [rows["member"], doc_id, doc_id[first][group], region.links]
+            yield pa.record_batch(columns, ["member", "doc_id", "partner", "links"])
 
     dealt = spread(lookup(members, sets, "member", "inner"), "region").sortWithinPartitions("region", "doc_id")
-    return dealt.mapInArrow(join, "doc_id long, partner long, links long")
+    return dealt.mapInArrow(join, "member long, doc_id long, partner long, links long")
