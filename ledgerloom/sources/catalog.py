@@ -64,9 +64,9 @@ class Catalog:
     def forget(self) -> None:
         """Drop the names in the layers that this handle has used, as the end of a session would. No file is removed."""
         for database in (f"{self.name}_{layer}" for layer in self._layers):
-            for kind in ("VIEW", "TABLE"):
-                for _, name, _ in self._spark.sql(f"SHOW {kind}S IN {database}").where("NOT isTemporary").collect():
-                    self._spark.sql(f"DROP {kind} {database}.{name}")
+            for entry in self._spark.catalog.listTables(database):
+                if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(entry.tableType):
+                    self._spark.sql(f"DROP {kind} {database}.{entry.name}")
 
     def _adopted_files(self, table: Table, address: str) -> str:
         files = self.name_of(table.layer, f"{table.name}_files_{_digest(address)}")
