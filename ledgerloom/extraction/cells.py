@@ -132,8 +132,31 @@ def printed_rows(marked: DataFrame, layout: Layout = DEFAULT_LAYOUT, kinds: Sequ
 
 
 def row_texts(words: DataFrame, layout: Layout = DEFAULT_LAYOUT, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The printed texts of every row in sections of the given kinds, numbered through each statement."""
-    printed = printed_rows(mark_words(words, layout), layout, kinds)
-    rows = carry_sections(printed).where(~F.col("is_header") & F.col("kind").isin(*kinds))
-    numbered = with_running(rows, ["source_file"], DOCUMENT_ORDER, page_chunk(), seq=row_number())
-    return numbered.select("source_file", "seq", "page", "kind", *CELL_TEXTS)
+    """The printed texts of every row in sections of the given kinds, numbered through each statement.
+
+    Each chunk of pages is handled on its own. One summary per chunk tells the later ones both which
+    section they open in and how many rows precede them.
+    """
+    chunk = ["source_file", "chunk"]
+    inside = Window.partitionBy(*chunk).orderBy(*DOCUMENT_ORDER)
+    printed = printed_rows(mark_words(words, layout), layout, kinds).withColumn("chunk", page_chunk())
+    printed = printed.withColumn("kind", F.last("page_kind", ignorenulls=True).over(inside))
+
+    is_row, earlier = ~F.col("is_header"), Window.partitionBy("source_file").orderBy("chunk")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    wanted_rows = F.col("titled") + F.when(F.col("opening_kind").isin(*kinds), F.col("untitled")).otherwise(0)
+    openings = (
+        printed.groupBy(*chunk)
+        .agg(
+            F.max_by("kind", F.struct(*DOCUMENT_ORDER)).alias("closing_kind"),
+            F.count_if(is_row & F.col("kind").isin(*kinds)).alias("titled"),
+            F.count_if(is_row & F.col("kind").isNull()).alias("untitled"),
+        )
+        .withColumn("opening_kind", F.last("closing_kind", ignorenulls=True).over(earlier))
+        .select(*chunk, "opening_kind", F.sum(wanted_rows).over(earlier).alias("rows_before"))
+        .where("rows_before IS NOT NULL")
+    )
+    rows = printed.join(openings, chunk, "left").withColumn("kind", F.coalesce("kind", "opening_kind"))
+    seq = F.row_number().over(inside) + F.zeroifnull("rows_before")
+    rows = rows.where(is_row & F.col("kind").isin(*kinds))
+    return rows.select("source_file", seq.alias("seq"), "page", "kind", *CELL_TEXTS)
