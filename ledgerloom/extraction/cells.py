@@ -14,7 +14,6 @@ from ledgerloom.extraction.lines import PAGE, line_key, mark_words
 from ledgerloom.functions.dates import is_date
 from ledgerloom.functions.labels import CATEGORY_SEPARATOR, ENVELOPE_SEPARATOR
 from ledgerloom.functions.text import clean_text, null_if_empty, ordered_distinct
-from ledgerloom.operators.ordering import row_number, with_running
 from ledgerloom.schemas import KINDS
 from ledgerloom.scratch import materialize
 
