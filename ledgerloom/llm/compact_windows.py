@@ -7,12 +7,12 @@ stand for quadratically many stretches (Peng, Wang and Deng, "Near-duplicate seq
 for large language model memorization evaluation", 2023).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from ledgerloom.llm.arrays import changes, owners, ranges
+from ledgerloom.llm.arrays import changes, offsets_of, owners, ranges
 
 # A long text gets a tree for every so many starts of stretches, which bounds the depth of the range tables.
 _STARTS_PER_TREE = 1024
@@ -83,40 +83,53 @@ class Alignment(NamedTuple):
     similarity: float
 
 
-def similar_stretches(tokens: Sequence[int], source: Sequence[int], shortest: int, percent: int) -> Iterator[Alignment]:
-    """Verify a candidate: trim both sides to their common tokens, and halve it at its widest gap until it passes."""
-    places = dict(zip(reversed(source), reversed(range(len(source)))))
-    pending = [[(place, places[token]) for place, token in enumerate(tokens) if token in places]]
+def similar_stretches(tokens: np.ndarray, source: np.ndarray, shortest: int, percent: int) -> Iterator[Alignment]:
+    """Verify a candidate. Adjoining stretches that look similar are tested as one, and in halves if that fails."""
+    known, first_places = np.unique(source, return_index=True)
+    slot = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+    matched = known[slot] == tokens
+    starts = _promising_starts(matched, shortest, percent)
+    pending = np.split(starts, np.flatnonzero(np.diff(starts) > shortest) + 1) if len(starts) else []
     while pending:
-        hits = pending.pop()
-        if not hits or hits[-1][0] - hits[0][0] + 1 < shortest:
-            continue
-        own, other = zip(*hits)
-        source_first = min(other)
-        source_end = min(max(max(other) + 1, source_first + shortest * percent // 100), len(source))
-        ours, theirs = set(tokens[own[0] : own[-1] + 1]), set(source[source_first:source_end])
+        starts = pending.pop()
+        first, stop = starts[0], starts[-1] + shortest
+        places = first_places[slot[first:stop][matched[first:stop]]]
+        source_first = places.min()
+        source_stop = min(max(places.max() + 1, source_first + shortest * percent // 100), len(source))
+        ours, theirs = set(tokens[first:stop].tolist()), set(source[source_first:source_stop].tolist())
         common = len(ours & theirs)
         union = len(ours) + len(theirs) - common
         if 100 * common >= percent * union:
-            yield Alignment(own[0], own[-1] + 1 - own[0], source_first, source_end - source_first, common / union)
-        elif len(hits) > 1:
-            gaps = np.abs(np.diff(hits, axis=0)).max(axis=1)
-            widest = np.flatnonzero(gaps == gaps.max())
-            cut = widest[len(widest) // 2] + 1
-            pending += [hits[cut:], hits[:cut]]
+            yield Alignment(first, stop - first, source_first, source_stop - source_first, common / union)
+        elif len(starts) > 1:
+            pending += [starts[len(starts) // 2 :], starts[: len(starts) // 2]]
 
 
-def probe_tokens(tokens: np.ndarray, holders: np.ndarray, shortest: int, percent: int) -> list[int]:
-    """Tokens of which every source of a stretch of ``shortest`` tokens has one, with as few ``holders`` as can be.
+def probe_tokens(tokens: np.ndarray, holders: np.ndarray, shortest: int, percent: int) -> list[tuple[int, int]]:
+    """Tokens, with their numbers of ``holders``, such that every source of a shortest stretch has one of them.
 
-    A source has both ends of the stretch, and lacks too few of its tokens to miss all the rarest.
-    ``holders`` is 0 for a token that no source has.
+    A source has both ends of the stretch, and lacks too few of its tokens to miss all the rarest; the
+    choice with the fewest holders is taken. ``holders`` is 0 for a token that no source has, and negative
+    for one whose stretches need no source any more.
     """
-    probes = set()
-    for start in np.flatnonzero(np.minimum(holders[: 1 - shortest], holders[shortest - 1 :])):
+    starts, settled = _promising_starts(holders > 0, shortest, percent), offsets_of(holders < 0)
+    probes = {}
+    for start in starts[settled[starts] == settled[starts + shortest]]:
         stretch = tokens[start : start + shortest].tolist()
         counts = dict(zip(stretch, holders[start : start + shortest].tolist()))
-        rarest = sorted(counts, key=counts.get)[: len(counts) * (100 - percent) // 100 + 1]
+        rarest = sorted(counts, key=counts.get)[: _spare_tokens(shortest, percent) + 1]
         cheapest = min(rarest, stretch[:1], stretch[-1:], key=lambda chosen: sum(map(counts.get, chosen)))
-        probes.update(filter(counts.get, cheapest))
-    return sorted(probes)
+        probes |= {token: counts[token] for token in cheapest if counts[token]}
+    return list(probes.items())
+
+
+def _spare_tokens(shortest: int, percent: int) -> int:
+    """In how many tokens two shortest stretches can differ and still be similar."""
+    return shortest * (100 - percent) // (100 + percent)
+
+
+def _promising_starts(matched: np.ndarray, shortest: int, percent: int) -> np.ndarray:
+    """The shortest stretches in which both ends and all but the spare tokens are matched."""
+    missed = offsets_of(~matched)
+    few_missed = missed[shortest:] - missed[:-shortest] <= _spare_tokens(shortest, percent)
+    return np.flatnonzero(matched[: 1 - shortest] & matched[shortest - 1 :] & few_missed)

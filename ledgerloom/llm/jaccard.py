@@ -15,7 +15,8 @@ from ledgerloom.llm.arrays import ranges, scramble
 from ledgerloom.llm.batches import Batches, list_array, portions
 from ledgerloom.llm.frames import broadcast_if_small, keyed_texts, store, stored
 from ledgerloom.llm.jaccard_regions import JoinSettings, join_sets
-from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, records_of, shared_records
+from ledgerloom.llm.parcels import records_of
+from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, shared_records
 from ledgerloom.llm.words import shingle_sets
 from ledgerloom.operators.components import with_components
 from ledgerloom.operators.skew import lookup

@@ -52,7 +52,7 @@ class JoinSettings:
 
 
 def join_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of a ``member``, its ``doc_id``, the id of a ``partner`` connected to it, and a part of its number of ``links``.
+    """Rows of a ``member``, its ``doc_id``, the id of a ``partner`` connected to it, and a part of its ``links``.
 
     Together the rows connect all that the links connect, without listing the links.
     """

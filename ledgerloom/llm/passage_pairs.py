@@ -5,20 +5,23 @@ start of its shortest stretches and the number of ``further`` starts. A *candida
 in a document and one in a source.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import changes
-from ledgerloom.llm.batches import Batches, numbers, portions, whole_groups
+from ledgerloom.llm.arrays import GOLDEN, changes, scramble
+from ledgerloom.llm.batches import Batches, numbers, portions
 from ledgerloom.llm.compact_windows import Alignment, deep_overlaps, similar_stretches
 from ledgerloom.llm.frames import DOCUMENT_KEY, broadcast_if_small, store
+from ledgerloom.llm.parcels import Addressed, bucket_count, bucket_of, exchange, gathered, records_of
 from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES
-from ledgerloom.llm.words import SHINGLE_WORDS, shingle_sequences, word_list
-from ledgerloom.operators.skew import lookup, spread
+from ledgerloom.llm.words import SHINGLE_WORDS, shingle_sequences, split_words
+from ledgerloom.operators.skew import lookup
 
 SOURCE_KEY = ["source_id", "source_variant"]
 EXTENT = [*DOCUMENT_KEY, "first_word", "n_words"]
@@ -27,6 +30,7 @@ WINDOW = [*DOCUMENT_KEY, "first", "further"]
 SOURCE_WINDOW = [*SOURCE_KEY, "source_first", "source_further"]
 
 _PAIR = [*DOCUMENT_KEY, *SOURCE_KEY]
+_MATCH = np.dtype({"names": WINDOW + SOURCE_WINDOW, "formats": ["i8", "i4", "i4", "i2"] * 2})
 _CANDIDATE = ", ".join(f"{name} {'long' if name.endswith('_id') else 'int'}" for name in EXTENT + SOURCE_EXTENT)
 
 
@@ -54,24 +58,47 @@ class PassageSettings:
         return self.min_words - self.shingle_words + 1
 
 
-def join_intervals(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Store the candidates: where enough of a document's matches with one source hold the same stretch."""
+def matches_of(windows: pa.RecordBatch, rows: np.ndarray, source_rows: np.ndarray) -> np.ndarray:
+    """Match some rows of a batch of windows with others."""
+    columns = numbers(windows, *WINDOW)
+    return records_of(_MATCH, **dict(zip(_MATCH.names, (it[side] for side in (rows, source_rows) for it in columns))))
 
-    def join(batches: Batches) -> Batches:
-        return (_candidates(batch, settings) for batch in whole_groups(batches, *_PAIR))
 
-    by_pair = spread(matches.toDF(*WINDOW, *SOURCE_WINDOW), *DOCUMENT_KEY).sortWithinPartitions(*_PAIR)
-    return store(by_pair.mapInArrow(join, _CANDIDATE), "candidates")
+def join_intervals(
+    windows: DataFrame, match: Callable[[Batches], Iterable[np.ndarray]], expected: int, settings: PassageSettings
+) -> DataFrame:
+    """Store the candidates: where enough of a document's matches with one source hold the same stretch.
+
+    ``match`` turns a task's windows into matches, of which there are about ``expected`` in all.
+    """
+    buckets = bucket_count(windows.sparkSession, expected)
+
+    def send(batches: Batches) -> Addressed:
+        for matches in gathered(match(batches)):
+            yield matches, bucket_of(scramble(matches["doc_id"].astype(np.uint64)), buckets)
+
+    candidates = exchange(windows, send, lambda matches, _: _candidates(matches, settings), _MATCH, _CANDIDATE)
+    return store(candidates, "candidates")
 
 
 def fetch_passages(extents: DataFrame, texts: DataFrame) -> DataFrame:
     """Store each distinct extent with its words as ``passage``. A text is split once, however many lie in it."""
+
+    def cut_out(batches: Batches) -> Batches:
+        for batch in portions(batches, "text", TEXT_PORTION_BYTES):
+            words, row = split_words(batch["text"]), pc.list_parent_indices(batch["extents"]).to_numpy()
+            first_word, n_words = batch["extents"].flatten().flatten()
+            first = words.offsets[row] + first_word.to_numpy()
+            bounds = zip(words.starts[first], words.ends[first + n_words.to_numpy() - 1])
+            passages = pa.array([words.data[begin:end].tobytes() for begin, end in bounds], pa.binary())
+            columns = [*batch.select(DOCUMENT_KEY).take(row).columns, first_word, n_words, passages]
+            yield pa.record_batch(columns, [*EXTENT, "passage"])
+
     wanted = extents.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("first_word", "n_words")).alias("extents"))
     wanted = store(wanted, "extents")
     chosen = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi").dropDuplicates(DOCUMENT_KEY)
-    split = chosen.join(wanted, DOCUMENT_KEY).withColumn("words", word_list(F.col("text").cast("string")))
-    passage = F.array_join(F.slice("words", F.col("first_word") + 1, "n_words"), " ").cast("binary")
-    return store(split.select("*", F.inline("extents")).select(*EXTENT, passage.alias("passage")), "passages")
+    schema = f"{extents.schema.toDDL()}, passage binary"
+    return store(chosen.join(wanted, DOCUMENT_KEY).mapInArrow(cut_out, schema), "passages")
 
 
 def verify(candidates: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -84,9 +111,19 @@ def verify(candidates: DataFrame, passages: DataFrame, settings: PassageSettings
     return lookup(with_source, passages, EXTENT, "inner").mapInArrow(check, f"{_CANDIDATE}, similarity double")
 
 
-def _candidates(matches: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    doc_id, variant, first, further = numbers(matches, *WINDOW)
-    source_id, source_variant, source_first, source_further = numbers(matches, *SOURCE_WINDOW)
+def spans_of(passages: DataFrame) -> DataFrame:
+    """For each document, the ``spans`` of words that its passages cover."""
+    span = F.struct(F.col("first_word").alias("begin"), F.expr("first_word + n_words").alias("end"))
+    return passages.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
+
+
+def _candidates(matches: np.ndarray, settings: PassageSettings) -> pa.RecordBatch:
+    pair = np.zeros(len(matches), np.uint64)
+    for name in _PAIR:
+        pair = scramble(pair + GOLDEN + matches[name].astype(np.uint64))
+    matches = matches.take(np.argsort(pair))
+    doc_id, variant, first, further = (matches[name] for name in WINDOW)
+    source_id, source_variant, source_first, source_further = (matches[name] for name in SOURCE_WINDOW)
     # Each pair gets a stretch of one number line, so that a single sweep serves them all.
     begins_pair = changes(doc_id, variant, source_id, source_variant)
     first = first + ((np.cumsum(begins_pair) - 1) << 32)
@@ -110,7 +147,7 @@ def _verified(candidates: pa.RecordBatch, settings: PassageSettings) -> pa.Recor
     found = [
         (row, *alignment)
         for row, (tokens, source) in enumerate(pairs)
-        for alignment in similar_stretches(tokens.tolist(), source.tolist(), settings.shortest, settings.percent)
+        for alignment in similar_stretches(tokens, source, settings.shortest, settings.percent)
     ]
     *places, similarity = np.array(found, np.float64).reshape(-1, 1 + len(Alignment._fields)).T.copy()
     row, first, length, source_first, source_length = (column.astype(np.int32) for column in places)

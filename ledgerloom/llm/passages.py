@@ -7,19 +7,22 @@ hash functions, and the exact Jaccard similarity of the two passages decides.
 
 A passage needs only one source to be removed, so a signature's windows are never all paired. Each first
 meets the earliest of them and the few before it, which settles any number of copies in linear
-time. A stretch that this leaves whole is then compared with every earlier one that could be its
-source, found through its rarest shingles.
+time. A stretch that this leaves whole is then compared with every earlier one that stays and could be its
+source (see ``passage_sources``).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import owners, ranges, scramble
-from ledgerloom.llm.batches import Batches, flat_bytes, flat_values, numbers, portions
-from ledgerloom.llm.compact_windows import compact_windows, probe_tokens
-from ledgerloom.llm.frames import DOCUMENT_KEY, keyed_texts, store, stored, total_bytes
+from ledgerloom.llm.arrays import changes, places_in_runs, scramble
+from ledgerloom.llm.batches import Batches, flat_bytes, numbers, portions, whole_groups
+from ledgerloom.llm.compact_windows import compact_windows
+from ledgerloom.llm.frames import DOCUMENT_KEY, broadcast_if_small, keyed_texts, store, stored, total_bytes
+from ledgerloom.llm.parcels import records_of
 from ledgerloom.llm.passage_pairs import (
     EXTENT,
     SOURCE_EXTENT,
@@ -27,12 +30,15 @@ from ledgerloom.llm.passage_pairs import (
     PassageSettings,
     fetch_passages,
     join_intervals,
+    matches_of,
+    spans_of,
     verify,
 )
-from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, records_of, shared_records
+from ledgerloom.llm.passage_sources import with_remaining_passages
+from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, shared_records
 from ledgerloom.llm.spans import covered, remainders, removal_counts
 from ledgerloom.llm.words import shingle_sequences, split_words
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, spread
 
 # The windows of a hot signature are put in order in lanes of about this many, each in a task of its own.
 WINDOWS_PER_LANE = 1024
@@ -52,9 +58,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     ``source_variant`` tell their texts apart. Other columns are ignored.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    windows = _shared_windows(texts, settings)
-    found = _from_likely_sources(windows, texts, settings)
-    return found.unionByName(_from_any_source(windows, _spans(found), texts, settings))
+    expected = 2 * settings.hashes * total_bytes(texts) // (_BYTES_PER_WORD * settings.shortest)
+    windows = shared_records(texts, lambda batch: _sign(batch, settings), _SIGNED, expected)
+    return with_remaining_passages(_from_likely_sources(windows, texts, settings), windows, texts, settings)
 
 
 def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -64,25 +70,11 @@ def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
     remaining ``text``, empty for null. A word goes with the blanks after it. Repeated rows get the same
     result, and an empty table gives an empty one.
     """
-    marked = lookup(keyed_texts(docs), _spans(repeated_passages(docs, settings)), DOCUMENT_KEY)
+    marked = lookup(keyed_texts(docs), spans_of(repeated_passages(docs, settings)), DOCUMENT_KEY)
     cut = marked.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, n_spans long, text binary")
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-@stored("shared_windows")
-def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose signature several documents have, each with the signature's ``origin`` and its own ``lane``."""
-    expected = 2 * settings.hashes * total_bytes(texts) // (_BYTES_PER_WORD * settings.shortest)
-    windows = shared_records(texts, lambda batch: _sign(batch, settings), _SIGNED, expected)
-    signatures = windows.groupBy("key").agg(
-        F.min(F.struct(*WINDOW)).alias("origin"),
-        F.max("doc_id").alias("last_id"),
-        F.ceil(F.count("*") / WINDOWS_PER_LANE).alias("lanes"),
-    )
-    shared = lookup(windows, signatures.where("last_id > origin.doc_id"), "key", "inner")
-    return shared.select(*windows.columns, "origin", F.pmod(F.hash("doc_id"), "lanes").alias("lane"))
-
-
 def _sign(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
     """A long similar passage is covered by short ones, so of a window only its shortest stretches are kept."""
     doc_id, variant = numbers(batch, *DOCUMENT_KEY)
@@ -100,65 +92,32 @@ def _sign(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
 
 @stored("linked_passages")
 def _from_likely_sources(windows: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Match each window with the earliest and the nearest earlier ones of its signature."""
-    lane = Window.partitionBy("key", "lane").orderBy(*WINDOW)
-    nearest = (F.lag(F.struct(*WINDOW), step + 1).over(lane) for step in range(NEAREST_LINKS))
-    chained = windows.where("doc_id > origin.doc_id").withColumn("linked", F.array("origin", *nearest))
-    sources = "inline(filter(linked, source -> source.doc_id < doc_id))"
-    candidates = join_intervals(chained.selectExpr(*WINDOW, sources), settings)
+    candidates = join_intervals(_in_lanes(windows), _link, 2 * windows.count(), settings)
     passages = fetch_passages(candidates.select(*EXTENT).union(candidates.select(*SOURCE_EXTENT)), texts)
     return verify(candidates, passages, settings)
 
 
-def _from_any_source(windows: DataFrame, spans: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Find the sources of stretches outside ``spans`` among all runs of text that have enough of their signatures."""
-    touched = f"exists(spans, span -> span.begin < first + {settings.min_words} AND span.end > first + further)"
-    later = lookup(windows.where("doc_id > origin.doc_id"), spans, DOCUMENT_KEY)
-    involved = lookup(windows, later.where(f"{touched} IS NOT TRUE").select("key").distinct(), "key", "left_semi")
-    runs = fetch_passages(join_intervals(involved.select(*WINDOW, *WINDOW), settings).select(*EXTENT), texts)
-
-    tokens = store(_tokens_of(runs, settings), "run_tokens")
-    counts = tokens.groupBy("token").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-    seen = lookup(tokens, counts.where("holders > 1"), "token", "inner").where("doc_id > first_id")
-    seen = seen.groupBy(*EXTENT).agg(F.collect_list(F.struct("place", "holders")).alias("seen"))
-    removed = "exists(spans, span -> first_word + token.place BETWEEN span.begin AND span.end - 1)"
-    seen = lookup(seen, spans, DOCUMENT_KEY).withColumn("seen", F.expr(f"filter(seen, token -> {removed} IS NOT TRUE)"))
-    wide = seen.where(f"array_max(seen.place) - array_min(seen.place) + 1 >= {settings.shortest}")
-
-    probes = _probes_of(wide.select(*EXTENT, "seen.place", "seen.holders").join(runs, EXTENT), settings)
-    holders = tokens.drop("place").toDF(*SOURCE_EXTENT, "token").distinct()
-    candidates = lookup(holders, probes, "token", "inner").where("source_id < doc_id").drop("token").distinct()
-    return verify(candidates, runs, settings)
-
-
-def _tokens_of(runs: DataFrame, settings: PassageSettings) -> DataFrame:
-    def split(batches: Batches) -> Batches:
-        for batch in portions(batches, "passage", TEXT_PORTION_BYTES):
-            tokens, offsets = shingle_sequences(batch["passage"], settings.shingle_words)
-            lengths = np.diff(offsets)
-            extents = batch.select(EXTENT).take(owners(lengths)).columns
-            yield pa.record_batch([*extents, ranges(0, lengths), tokens.view(np.int64)], [*EXTENT, "place", "token"])
-
-    return runs.mapInArrow(split, f"{runs.select(*EXTENT).schema.toDDL()}, place long, token long")
-
-
-def _probes_of(runs: DataFrame, settings: PassageSettings) -> DataFrame:
-    def choose(batches: Batches) -> Batches:
-        for batch in portions(batches, "passage", TEXT_PORTION_BYTES):
-            tokens, offsets = shingle_sequences(batch["passage"], settings.shingle_words)
-            (places, seen_offsets), holders = flat_values(batch["place"]), np.zeros(len(tokens), np.int64)
-            holders[offsets[owners(np.diff(seen_offsets))] + places] = flat_values(batch["holders"])[0]
-            by_run = zip(np.split(tokens.view(np.int64), offsets[1:-1]), np.split(holders, offsets[1:-1]))
-            chosen = [probe_tokens(*run, settings.shortest, settings.percent) for run in by_run]
-            yield batch.select(EXTENT).append_column("tokens", pa.array(chosen, pa.list_(pa.int64())))
-
-    chosen = runs.mapInArrow(choose, f"{runs.select(*EXTENT).schema.toDDL()}, tokens array<long>")
-    return chosen.select(*EXTENT, F.explode("tokens").alias("token"))
-
-
-def _spans(passages: DataFrame) -> DataFrame:
-    span = F.struct(F.col("first_word").alias("begin"), F.expr("first_word + n_words").alias("end"))
-    return passages.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
+def _in_lanes(windows: DataFrame) -> DataFrame:
+    """Bring each signature's windows together. A hot one gets a key per lane, each with a copy of its earliest."""
+    lanes = windows.groupBy("key").agg(F.ceil(F.count("*") / WINDOWS_PER_LANE).alias("lanes")).where("lanes > 1")
+    laned = lookup(windows, broadcast_if_small(store(lanes, "hot_signatures")), "key")
+    earliest = laned.where("lanes > 1").groupBy("key", "lanes").agg(F.min(F.struct(*WINDOW)).alias("earliest"))
+    copies = earliest.selectExpr("key", "earliest.*", "explode(sequence(0, lanes - 1)) AS lane")
+    dealt = copies.union(laned.selectExpr("key", *WINDOW, "pmod(hash(doc_id), lanes)"))
+    return spread(dealt.select(F.xxhash64("key", "lane").alias("key"), *WINDOW), "key").sortWithinPartitions("key")
+
+
+def _link(batches: Batches) -> Iterator[np.ndarray]:
+    """Match each window with the earliest and the nearest earlier ones of its key."""
+    for windows in whole_groups(batches, "key"):
+        key, doc_id, variant, first = numbers(windows, "key", *DOCUMENT_KEY, "first")
+        order = np.lexsort((first, variant, doc_id, key))
+        order = order[changes(key[order], doc_id[order], variant[order], first[order])]
+        place = places_in_runs(changes(key[order]))
+        for steps_back in (place, *(step * (place > step) for step in range(1, NEAREST_LINKS + 1))):
+            source = order[np.arange(len(order)) - steps_back]
+            is_earlier = doc_id[source] < doc_id[order]
+            yield matches_of(windows, order[is_earlier], source[is_earlier])
 
 
 def _cut(batches: Batches) -> Batches:

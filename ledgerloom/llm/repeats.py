@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import changes, owners, ranges
 from ledgerloom.llm.batches import Batches, flat_bytes, numbers, portions, whole_groups
 from ledgerloom.llm.frames import DOCUMENT_KEY, keyed_texts, store, stored, total_bytes
-from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, records_of, shared_records
+from ledgerloom.llm.parcels import records_of
+from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, shared_records
 from ledgerloom.llm.spans import covered, remainders, removal_counts
 from ledgerloom.llm.suffixes import MAX_LENGTH, MIN_LENGTH, anchored_segments, longest_previous_factors
 from ledgerloom.operators.skew import lookup, spread

@@ -1,14 +1,12 @@
 """Find, among very many small records, those whose hash key another record has too.
 
 Duplicate detection makes tens of records from every kilobyte of text, and most of them match nothing.
-They cross the shuffle packed into one binary value per bucket of keys, and only the shared ones ever
-become rows. A hot key does not fill its bucket: records that a task already knows to be shared go
-their own way, and just two of them stand in for all.
+They cross the shuffle in parcels, and only the shared ones ever become rows. A hot key does not fill its
+bucket: records that a task already knows to be shared go their own way, and just two of them stand in
+for all.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerloom.llm.arrays import changes, places_in_runs
 from ledgerloom.llm.batches import Batches, portions
 from ledgerloom.llm.frames import DOCUMENT_KEY, store
-from ledgerloom.operators.skew import spread, task_count
+from ledgerloom.llm.parcels import Addressed, bucket_count, bucket_of, exchange, gathered
 
-RECORDS_PER_BUCKET = 250_000
-RECORDS_PER_SEND = 1_000_000
 TEXT_PORTION_BYTES = 1 << 19
 
 
@@ -35,42 +31,19 @@ def shared_records(
     sizes the buckets. Records that are equal in all fields do not make their key shared; if something
     else does, at least one of them is returned.
     """
-    buckets = max(task_count(texts.sparkSession), expected // RECORDS_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, expected)
 
-    def send(batches: Batches) -> Batches:
-        for records in _gathered(map(extract, portions(batches, "text", TEXT_PORTION_BYTES))):
-            yield _parcels(records, buckets)
+    def send(batches: Batches) -> Addressed:
+        for records in gathered(map(extract, portions(batches, "text", TEXT_PORTION_BYTES))):
+            yield from _address(records, buckets)
 
-    def receive(batches: Batches) -> Batches:
-        parcels = (pair for batch in batches for pair in zip(batch["bucket"].to_pylist(), batch["parcel"]))
-        for bucket, group in groupby(parcels, itemgetter(0)):
-            contents = (_unpack(parcel.as_buffer(), layout) for _, parcel in group)
-            yield from map(_as_batch, contents if bucket < 0 else [_shared(np.concatenate(list(contents)))])
+    def receive(records: np.ndarray, bucket: int) -> pa.RecordBatch:
+        return _as_batch(records if bucket < 0 else _shared(records))
 
     # Which records stand in depends on their order, so a repeated task must see the texts in the same one.
-    parcels = texts.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(send, "bucket long, parcel binary")
+    in_order = texts.sortWithinPartitions(*DOCUMENT_KEY)
     schema = from_arrow_schema(_as_batch(np.empty(0, layout)).schema)
-    return store(spread(parcels, "bucket").sortWithinPartitions("bucket").mapInArrow(receive, schema), "shared")
-
-
-def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """Put columns together as records."""
-    records = np.empty(len(fields["key"]), layout)
-    for name, values in fields.items():
-        records[name] = values
-    return records
-
-
-def _gathered(portions_of_records: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    pending, held = [], 0
-    for records in portions_of_records:
-        pending.append(records)
-        held += len(records)
-        if held >= RECORDS_PER_SEND:
-            yield np.concatenate(pending)
-            pending, held = [], 0
-    if held:
-        yield np.concatenate(pending)
+    return store(exchange(in_order, send, receive, layout, schema), "shared")
 
 
 def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,29 +62,15 @@ def _shared(records: np.ndarray) -> np.ndarray:
     return records.compress(shared[run])
 
 
-def _parcels(records: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _address(records: np.ndarray, buckets: int) -> Addressed:
     """At most two records per key for its bucket; the others, known to be shared, under negative numbers."""
     records, asking, differing = _by_key(records)
     second = changes(records["key"][differing])
     asking[differing[second]] = True
     known, records = records.take(differing[~second]), records.compress(asking)
-    bucket = ((records["key"].astype(np.uint64) >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-    starts = np.flatnonzero(changes(bucket))
-    parts = [
-        *zip(bucket[starts], np.split(records, starts[1:])),
-        *zip(-1 - bucket[starts], np.array_split(known, len(starts))),
-    ]
-    numbers, parcels = zip(*((number, _pack(part)) for number, part in parts if len(part)))
-    return pa.record_batch({"bucket": pa.array(numbers, pa.int64()), "parcel": pa.array(parcels, pa.binary())})
-
-
-def _pack(records: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which lets the shuffle's codec drop the unused ones."""
-    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
-
-
-def _unpack(parcel: pa.Buffer, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1).T.ravel().view(layout)
+    yield records, bucket_of(records["key"], buckets)
+    if len(known):
+        yield known, -1 - (np.arange(len(known)) * buckets // len(known) + len(records)) % buckets
 
 
 def _as_batch(records: np.ndarray) -> pa.RecordBatch:

@@ -11,10 +11,10 @@ from ledgerloom.llm.batches import binary_array
 def covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Which elements of the texts lie in one of their text's spans: a list, or null, of (begin, end) structs."""
     flat, shift = spans.flatten(), offsets[pc.list_parent_indices(spans).to_numpy()]
-    depth = np.zeros(offsets[-1] + 1, np.int32)
-    np.add.at(depth, flat.field("begin").to_numpy() + shift, np.int32(1))
-    np.add.at(depth, flat.field("end").to_numpy() + shift, np.int32(-1))
-    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+    edges = np.concatenate([flat.field(edge).to_numpy() + shift for edge in ("begin", "end")])
+    order = np.argsort(edges)
+    inside = offsets_of(np.where(order < len(flat), 1, -1)) > 0
+    return np.repeat(inside, np.diff(edges[order], prepend=0, append=offsets[-1]))
 
 
 def removal_counts(removed: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
