@@ -2,17 +2,17 @@
 
 One suffix array over a whole corpus would not fit anywhere, and only suffixes with the same first
 ``length`` bytes matter. So suffixes are dealt by their anchor (see ``suffixes``), and each task sorts
-those it gets and reads earlier matches off the longest-previous-factor array. Hashes only decide which
-suffixes meet; every removal rests on comparing bytes.
+those it gets and reads earlier matches off the longest-previous-factor array.
 
 1. Anchors travel alone, and those that occur once are dropped. That settles most of a corpus.
-2. Segments with the same bytes are reduced to their first, so that a thousand copies sort as one.
+2. Segments with the same digest are reduced to their first, so that a thousand copies sort as one.
 3. Anchors that still have several segments are suffix-sorted. One with too many for a task, such as
    that of a line in every third document, has its windows dealt out one by one instead.
 """
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ MAX_WINDOWS_PER_ANCHOR = 250_000
 
 _PLACE = [*DOCUMENT_KEY, "start"]
 _RUN = [*_PLACE, "windows"]
-_MARK = np.dtype([("key", "i8"), ("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("windows", "i4")])
+_MARK = np.dtype({"names": ["key", "digest", *_RUN], "formats": ["i8", "i8", "i8", "i4", "i4", "i4"]})
 _SORT_PORTION_BYTES = 1 << 17
 
 
@@ -54,12 +54,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 @stored("repeated_spans")
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     marks = shared_records(texts, lambda batch: _mark(batch, length), _MARK, 3 * total_bytes(texts) // length)
-    by_document = marks.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("key", "start", "windows")).alias("marks"))
-    segments = lookup(texts, by_document, DOCUMENT_KEY, "inner").select("*", F.inline("marks"))
-    distinct = store(_firsts(_with_bytes(segments, "text", "start", length)), "segments")
-
+    distinct = store(_firsts(marks, "digest"), "distinct_segments")
     anchors = distinct.groupBy("key").agg(F.count("*").alias("segments"), F.sum("windows").alias("load"))
-    contested = store(lookup(distinct, anchors.where("segments > 1"), "key", "inner"), "contested")
+    wanted = lookup(distinct, anchors.where("segments > 1"), "key", "inner")
+    wanted = wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("key", "load", "start", "windows")).alias("all"))
+    segments = texts.dropDuplicates(DOCUMENT_KEY).join(wanted, DOCUMENT_KEY).select("*", F.inline("all"))
+    contested = store(_with_bytes(segments, "text", "start", length), "contested_segments")
+
     fits = F.col("load") <= MAX_WINDOWS_PER_ANCHOR
     runs = (
         _copies(marks, distinct)
@@ -72,22 +73,25 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 def _mark(batch: pa.RecordBatch, length: int) -> np.ndarray:
     doc_id, variant = numbers(batch, *DOCUMENT_KEY)
-    marks = (
-        records_of(_MARK, key=key, doc_id=doc_id[text], variant=variant[text], start=start, windows=windows)
-        for text, start, windows, key in anchored_segments(*flat_bytes(batch["text"]), length)
-    )
-    return np.concatenate([np.empty(0, _MARK), *marks])
+    data, offsets = flat_bytes(batch["text"])
+    content, marks = data.tobytes(), [np.empty(0, _MARK)]
+    for text, start, windows, key in anchored_segments(data, offsets, length):
+        extents = zip((offsets[text] + start).tolist(), (offsets[text] + start + windows + length - 1).tolist())
+        digest = np.array([xxhash.xxh3_64_intdigest(content[begin:end]) for begin, end in extents], np.uint64)
+        place = {"doc_id": doc_id[text], "variant": variant[text], "start": start}
+        marks.append(records_of(_MARK, key=key, digest=digest, windows=windows, **place))
+    return np.concatenate(marks)
 
 
 def _with_bytes(segments: DataFrame, source: str, offset: str, length: int) -> DataFrame:
     content = F.substring(source, F.col(offset) + 1, F.col("windows") + length - 1)
-    return segments.select("key", *_RUN, content.alias("bytes"))
+    return segments.select("key", "load", *_RUN, content.alias("bytes"))
 
 
-def _firsts(segments: DataFrame) -> DataFrame:
-    """The earliest of all segments with the same bytes."""
-    firsts = segments.groupBy("key", "windows", "bytes").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    return firsts.select("key", "first.*", "windows", "bytes")
+def _firsts(segments: DataFrame, content: str) -> DataFrame:
+    """The earliest of all segments with the same ``content``."""
+    firsts = segments.groupBy("key", "windows", content).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return firsts.select("key", "first.*", "windows")
 
 
 def _copies(segments: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def _repeated_runs(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def _repeats_window_by_window(segments: DataFrame, length: int) -> DataFrame:
     windows = segments.withColumn("offset", F.expr("explode(sequence(0, windows - 1))"))
     windows = windows.withColumns({"start": F.col("start") + F.col("offset"), "windows": F.lit(1)})
-    return _copies(windows, _firsts(_with_bytes(windows, "bytes", "offset", length)))
+    return _copies(windows, _firsts(_with_bytes(windows, "bytes", "offset", length), "bytes"))
 
 
 def _cut(batches: Batches) -> Batches:
