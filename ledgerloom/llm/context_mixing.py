@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from ledgerloom.llm.arrays import eight_bytes, offsets_of, ranges, scramble
+from ledgerloom.llm.arrays import GOLDEN, eight_bytes, offsets_of, ranges, scramble
 from ledgerloom.llm.batches import flat_bytes, list_array
 from ledgerloom.llm.words import Words
 
@@ -30,6 +30,7 @@ _MAX_LOG_ODDS = 12
 _MAP_CELLS = 256 * (2 * _MAX_LOG_ODDS + 1)
 _MIXER_RATE, _MAP_RATE = 0.05, 0.05
 _GRAMS_PER_UPDATE, _GRAMS_PER_STEP = 256, 2048
+_CACHE_BITS = 20
 
 
 def byte_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +64,7 @@ def count_bits(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -
     """Add the bits of grams to a table with a row of two counts per slot. Its length is a power of two."""
     decisions = _Decisions.of(grams, len(counts))
     cells = 2 * decisions.slots + decisions.bits[:, None]
-    np.add.at(counts.ravel(), cells.ravel(), np.repeat(occurrences, 8 * CONTEXTS))
+    np.add.at(counts.ravel(), cells.ravel(), np.repeat(occurrences.astype(counts.dtype), 8 * CONTEXTS))
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
@@ -125,5 +126,27 @@ class Mixer:
         return inputs, gates, mixed, cells, mixed + self._corrections.take(cells)
 
 
+class CostCache:
+    """Remembers a trained mixer's costs, one gram to a slot, so that common grams are predicted only once."""
+
+    def __init__(self, mixer: Mixer) -> None:
+        self._mixer = mixer
+        self._grams, self._costs = np.full(1 << _CACHE_BITS, -1), np.zeros(1 << _CACHE_BITS)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """As ``Mixer.costs``."""
+        slots = self._slots(grams)
+        costs, missing = self._costs.take(slots), np.flatnonzero(self._grams.take(slots) != grams)
+        new, which = np.unique(grams[missing], return_inverse=True)
+        new_costs = self._mixer.costs(new)
+        costs[missing] = new_costs[which]
+        self._grams[self._slots(new)], self._costs[self._slots(new)] = new, new_costs
+        return costs
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * GOLDEN >> 64 - _CACHE_BITS).view(np.int64)
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.scratch import materialize, materialized
-from ledgerloom.session import using_settings
+from ledgerloom.session import ensure_settings, using_settings
 
 # A table of a few numbers per row is broadcast up to this many rows.
 BROADCAST_ROWS = 1_000_000
@@ -16,6 +16,7 @@ BROADCAST_ROWS = 1_000_000
 _ORDER_BITS = 12
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 DOCUMENT_KEY = ["doc_id", "variant"]
 
@@ -45,9 +46,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session pass texts to Python a few megabytes at a time; larger batches only cost memory."""
+    ensure_settings(docs.sparkSession, _SMALL_BATCHES)
+    return docs
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` as bytes, and a ``variant`` that tells different texts under one id apart."""
-    return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), text_bytes().alias("text"))
+    columns = F.col("doc_id").cast("long"), F.hash("text").alias("variant"), text_bytes().alias("text")
+    return in_small_batches(docs).select(*columns)
 
 
 def text_bytes() -> Column:

@@ -8,7 +8,7 @@ can only be so many, are broadcast, and the others are looked up by a join that
 
 import math
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import offsets_of, sums_by_item
 from ledgerloom.llm.batches import Batches, list_array, numbers, portions
-from ledgerloom.llm.context_mixing import Mixer, byte_grams, count_bits, slot_states
-from ledgerloom.llm.frames import keyed_texts, store, text_bytes
+from ledgerloom.llm.context_mixing import CostCache, Mixer, byte_grams, count_bits, slot_states
+from ledgerloom.llm.frames import in_small_batches, keyed_texts, store, text_bytes
 from ledgerloom.llm.words import Words, split_words
 from ledgerloom.operators.skew import lookup
 
@@ -32,8 +32,9 @@ MAX_FREQUENT_WORDS = 1 << 21
 _FREQUENT_WORD_BYTES = 32
 _STRIPE_BITS = 14
 _GRAMS_PER_LEARNER = 500_000
-_PORTION_BYTES = 5 << 20
-_PORTIONS_PER_SEND = 6
+_PORTION_BYTES = 1 << 20
+_PORTIONS_PER_MERGE = 4
+_KEYS_PER_SEND = 700_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,8 @@ class CorpusModel:
         Without any rows, the model takes every bit for a coin toss and the baseline gives every text 0.
         """
         context = docs.sparkSession.sparkContext
-        partial = docs.select(text_bytes().alias("text")).mapInArrow(_count, "word binary, gram long, n long")
+        training = in_small_batches(docs).select(text_bytes().alias("text"))
+        partial = training.mapInArrow(_count, "word binary, gram long, n long")
         counts = store(partial.groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus_counts")
         words, grams = (counts.where(f"{kind} IS NOT NULL").select(kind, "n") for kind in ("word", "gram"))
         tokens, distinct_tokens, texts, distinct_grams = counts.selectExpr(
@@ -83,10 +85,10 @@ class CorpusModel:
         states, parameters, frequent = self.states, self.parameters, self.frequent_words
 
         def measure(batches: Batches) -> Batches:
-            mixer = Mixer(states.value, parameters)
+            cache = CostCache(Mixer(states.value, parameters))
             for batch in portions(batches, "text", _PORTION_BYTES):
                 words = split_words(batch["text"])
-                columns = _coding_cost(words, mixer) | _frequent_word_sums(words, frequent.value)
+                columns = _coding_cost(words, cache) | _frequent_word_sums(words, frequent.value)
                 yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
         schema = "doc_id long, bits double, n_bytes long, n_words long, frequent_sum double, rare array<binary>"
@@ -111,13 +113,22 @@ class CorpusModel:
 
 def _count(batches: Batches) -> Batches:
     """A task's counts of words and of grams. The end of a text is counted as the empty word."""
-    counted = map(_count_portion, portions(batches, "text", _PORTION_BYTES))
-    while pending := list(islice(counted, _PORTIONS_PER_SEND)):
-        for kind, tables in zip(("word", "gram"), zip(*pending)):
-            totals = pa.concat_tables(tables).group_by(kind, use_threads=False).aggregate([("n", "sum")])
-            for part in totals.to_batches(1 << 16):
-                absent = {"word": pa.nulls(len(part), pa.binary()), "gram": pa.nulls(len(part), pa.int64())}
-                yield pa.record_batch(absent | {kind: part[kind], "n": part["n_sum"]})
+    counted, held = map(_count_portion, portions(batches, "text", _PORTION_BYTES)), {"word": [], "gram": []}
+    while pending := list(islice(counted, _PORTIONS_PER_MERGE)):
+        for kind, tables in zip(held, zip(*pending)):
+            grouped = pa.concat_tables([*held[kind], *tables]).group_by(kind, use_threads=False)
+            held[kind] = [grouped.aggregate([("n", "sum")]).rename_columns([kind, "n"])]
+            pa.default_memory_pool().release_unused()
+            if held[kind][0].num_rows >= _KEYS_PER_SEND:
+                yield from _as_counts(held[kind].pop())
+    for totals in chain(*held.values()):
+        yield from _as_counts(totals)
+
+
+def _as_counts(totals: pa.Table) -> Batches:
+    for part in totals.to_batches(1 << 16):
+        absent = {"word": pa.nulls(len(part), pa.binary()), "gram": pa.nulls(len(part), pa.int64())}
+        yield pa.record_batch(absent | dict(zip(part.column_names, part.columns)))
 
 
 def _count_portion(batch: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
@@ -131,7 +142,7 @@ def _gather_states(grams: DataFrame, table_bits: int) -> np.ndarray:
     """Count the bits of all grams into one table. Tasks fill a table each, and these are added up in stripes."""
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros((1 << table_bits, 2), np.int64)
+        counts = np.zeros((1 << table_bits, 2), np.float32)
         for batch in batches:
             count_bits(counts, *numbers(batch, "gram", "n"))
         for stripe, part in enumerate(counts.reshape(-1, 2 << _STRIPE_BITS)):
@@ -140,7 +151,7 @@ def _gather_states(grams: DataFrame, table_bits: int) -> np.ndarray:
     def add_up(batches: Batches) -> Batches:
         parts = (pair for batch in batches for pair in zip(batch["stripe"].to_pylist(), batch["cells"]))
         for stripe, group in groupby(parts, itemgetter(0)):
-            counts = sum(np.frombuffer(cells.as_buffer(), np.int64) for _, cells in group)
+            counts = sum(np.frombuffer(cells.as_buffer(), np.float32) for _, cells in group)
             yield pa.record_batch({"stripe": [stripe], "cells": [slot_states(counts.reshape(-1, 2)).tobytes()]})
 
     schema = "stripe long, cells binary"
@@ -165,11 +176,9 @@ def _learn_mixer(grams: DataFrame, states: Broadcast) -> np.ndarray:
     return parameters
 
 
-def _coding_cost(words: Words, mixer: Mixer) -> dict[str, np.ndarray]:
+def _coding_cost(words: Words, cache: CostCache) -> dict[str, np.ndarray]:
     grams, offsets = byte_grams(words)
-    coded = pa.array(grams).dictionary_encode()
-    costs = mixer.costs(coded.dictionary.to_numpy()).take(coded.indices.to_numpy())
-    return {"bits": sums_by_item(costs, offsets, np.float64), "n_bytes": np.diff(offsets)}
+    return {"bits": sums_by_item(cache.costs(grams), offsets, np.float64), "n_bytes": np.diff(offsets)}
 
 
 def _frequent_word_sums(words: Words, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
