@@ -71,15 +71,18 @@ class TokenShards:
         """
         spark = docs.sparkSession
         file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+        shared = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
 
         def encode(batches: Batches) -> Batches:
-            encoder, written = None, 0
+            written = 0
             for batch in portions(batches, "text", shard_bytes):
-                encoder = encoder or BatchEncoder(definition.value)
-                shard = _encode_shard(batch, encoder, end_id, written)
+                # A worker keeps a broadcast from task to task, and with it the encoder and the words it knows.
+                if "encoder" not in shared.value:
+                    shared.value["encoder"] = BatchEncoder(shared.value["definition"])
+                shard = _encode_shard(batch, shared.value["encoder"], end_id, written)
                 written += shard["n_tokens"][0].as_py()
                 yield shard
+                _release_memory()
 
         texts = keyed_texts(docs.select("doc_id", F.make_valid_utf8(F.col("text").cast("string")).alias("text")))
         ordered = texts.orderBy("doc_id", "variant").withColumn("part", F.spark_partition_id())
@@ -136,6 +139,7 @@ class TokenShards:
 def _encode_shard(batch: pa.RecordBatch, encoder: BatchEncoder, end_id: int, part_offset: int) -> pa.RecordBatch:
     ids, offsets = encoder.encode(batch["text"])
     ids = np.insert(ids, offsets[1:], end_id)
+    _release_memory()
     matrix = WaveletMatrix.of(ids)
     planes = pa.array([plane.packed for plane in matrix.planes], pa.binary())
     lists = (batch["doc_id"], np.diff(offsets) + 1, matrix.alphabet, planes)
@@ -153,5 +157,12 @@ def _each_shard(shards: DataFrame, answer: Callable[[_Shard], list], schema: str
             matrix = WaveletMatrix(row["alphabet"].values.to_numpy(), planes, length)
             offsets = offsets_of(row["doc_lengths"].values.to_numpy())
             yield pa.record_batch(answer(_Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix)), names)
+            _release_memory()
 
     return shards.mapInArrow(visit, schema)
+
+
+def _release_memory() -> None:
+    """Give a shard's working arrays back to the system. The worker lives on, and would otherwise keep their room."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -1,15 +1,19 @@
 """Encode batches of texts with a file of the ``tokenizers`` library, each distinct word only once.
 
-A byte-level BPE tokenizer never lets a token run into the blank that precedes a word. Texts are cut
-there, the library encodes the distinct pieces, and their ids are put together again. The result is the
-library's own, at a small part of the cost. Tokenizers of other kinds are given whole texts.
+A byte-level BPE tokenizer never lets a token run into the blank that precedes a word, nor from a letter
+into punctuation. Texts are cut there, the library encodes the distinct pieces, and their ids are put
+together again. The result is the library's own, at a small part of the cost. Tokenizers of other kinds
+are given whole texts.
 """
 
 import json
+import os
+import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import offsets_of
@@ -18,12 +22,15 @@ from ledgerloom.llm.batches import binary_array, flat_bytes, list_array
 # The first bytes of all characters in UTF-8 that may be white space or controls.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PIECES_PER_CALL = 256
+_REMEMBERED_BYTES = 16 << 20
 
 
 class BatchEncoder:
     """A tokenizer from the JSON text that defines it. It neither truncates nor pads, and adds no special tokens."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's further threads would only wait for work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -31,6 +38,7 @@ class BatchEncoder:
         self._begins_word = np.full(256, _is_plain_byte_level(settings))
         self._begins_word[_BLANK_LEADS] = False
         self._token_bytes = np.zeros(0, np.int64)
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         if self._begins_word.any():
             added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
             tokens = {number: token for token, number in settings["model"]["vocab"].items()} | added
@@ -42,13 +50,16 @@ class BatchEncoder:
         """The ids of all texts, which must be valid UTF-8, and the offsets of the texts in them."""
         pieces, first_pieces = self._cut(*flat_bytes(texts))
         coded = pieces.dictionary_encode()
-        ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        ids = self._recall_or_encode(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_pieces].astype(np.int64)
 
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = self._opens_word(data[:-1], data[1:])
+        blanks = np.flatnonzero(data[:-1] <= 0x20)
+        cuts[blanks] = self._opens_word(data.take(blanks), data[1:].take(blanks))
         cuts[offsets - 1] = False
+        marks = np.flatnonzero(cuts[2:-1] & ((data[1:-1] == ord(".")) | (data[1:-1] == ord(",")))) + 1
+        cuts[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         return binary_array(data, bounds), np.searchsorted(bounds, offsets)
@@ -56,6 +67,19 @@ class BatchEncoder:
     def _opens_word(self, byte: np.ndarray, following: np.ndarray) -> np.ndarray:
         return ((byte == 0x20) | (byte == 0x0A)) & self._begins_word[following]
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those of earlier batches are remembered, up to a fixed amount."""
+        places = pc.index_in(self._known, pieces)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), recalled)
+        new_pieces = pieces.take(new)
+        new_ids = self._encode_distinct(new_pieces)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known.nbytes + new_pieces.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new_pieces])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([recalled, new])))
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         """Pieces that begin with a cut stay apart when joined, so the library can take many in one call."""
         data, offsets = flat_bytes(pieces)
@@ -88,7 +112,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
             for token in settings["added_tokens"]
         )
     )

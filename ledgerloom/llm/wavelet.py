@@ -7,6 +7,7 @@ leaves the upper planes nearly empty, so that they compress well.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
@@ -16,6 +17,7 @@ from ledgerloom.llm.arrays import offsets_of
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _SELECTS_PER_STEP = 4096
+_SYMBOLS_PER_STEP = 1 << 16
 
 
 class BitPlane:
@@ -70,15 +72,18 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         """Encode a sequence of non-negative ids, which must not be empty."""
-        counts = np.bincount(ids)
+        counts = np.zeros(ids.max() + 1, np.int64)
+        for step in _steps(len(ids)):
+            counts += np.bincount(ids[step], minlength=len(counts))
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         symbol_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols, planes = symbol_of[ids], []
+        symbols, planes = _looked_up(symbol_of, ids), []
         for level in reversed(range((len(alphabet) - 1).bit_length())):
             bits = (symbols & (1 << level)) != 0
             planes.append(BitPlane.of(bits))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+            sides = (symbols[step].compress(side[step]) for side in (~bits, bits) for step in _steps(len(ids)))
+            symbols = np.concatenate(list(sides))
         return cls(alphabet.astype(np.int32), planes, len(ids))
 
     def decode(self) -> np.ndarray:
@@ -86,10 +91,14 @@ class WaveletMatrix:
         symbols = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         for level, plane in enumerate(reversed(self.planes)):
             bits, above = plane.bits(), np.empty_like(symbols)
-            above[np.flatnonzero(~bits)] = symbols[: plane.zeros]
-            above[np.flatnonzero(bits)] = symbols[plane.zeros :] | (1 << level)
+            symbols[plane.zeros :] |= 1 << level
+            taken = 0
+            for side, step in product((~bits, bits), _steps(self.length)):
+                places = np.flatnonzero(side[step])
+                above[step][places] = symbols[taken : taken + len(places)]
+                taken += len(places)
             symbols = above
-        return self.alphabet[symbols]
+        return _looked_up(self.alphabet, symbols)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at the given positions."""
@@ -112,9 +121,8 @@ class WaveletMatrix:
             return np.empty(0, np.int64)
         positions = np.arange(*self._follow(token, np.array([0, self.length])))
         for plane, bit in reversed(self._path(token)):
-            for start in range(0, len(positions), _SELECTS_PER_STEP):
-                step = positions[start : start + _SELECTS_PER_STEP]
-                step[:] = plane.select(bit, step - bit * plane.zeros)
+            for step in _steps(len(positions), _SELECTS_PER_STEP):
+                positions[step] = plane.select(bit, positions[step] - bit * plane.zeros)
         return positions
 
     def _path(self, token: int) -> list[tuple[BitPlane, int]]:
@@ -125,3 +133,12 @@ class WaveletMatrix:
         for plane, bit in self._path(token):
             positions = plane.below(positions, bit)
         return positions
+
+
+def _steps(length: int, size: int = _SYMBOLS_PER_STEP) -> list[slice]:
+    """Consecutive slices whose working arrays fit the processor's cache."""
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
+def _looked_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return np.concatenate([table.take(keys[step]) for step in _steps(len(keys))])

@@ -18,7 +18,7 @@ from ledgerloom.llm.wavelet import WaveletMatrix
 from tests.llm.texts import prose, table, with_clashing_columns
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "﻿", "\0", "<|endoftext|>", "<"]
-FRAGMENTS += ["a", "It", "'s", "'", "12", ".", "é", "ж", "日本", "😀", "—"]
+FRAGMENTS += ["a", "It", "'s", "'", "12", ".", ",", "a. ", "é", "ж", "日本", "😀", "—"]
 
 
 def both_encoders(name):
