@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import list_array
-from ledgerloom.llm.frames import unpacked
+from ledgerloom.llm.frames import in_small_batches, unpacked
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -44,12 +44,12 @@ class LanguageModel:
         """
         draw = F.xxhash64("doc_id", "text")
         place = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
-        drawn = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
-            "lang", draw.alias("draw"), F.substring("text", place, excerpt_chars).alias("excerpt")
-        )
-        ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        usable = docs.where(F.col("lang").isNotNull() & _has_letter())
+        # Each lane keeps one document, so the documents of a common language never meet in one task.
+        lanes = usable.groupBy("lang", F.pmod(F.hash(draw), sample_documents))
+        drawn = lanes.agg(F.min_by(F.substring("text", place, excerpt_chars), draw).alias("excerpt"))
         content = F.array_join(F.array_sort(F.collect_set(F.lower("excerpt"))), " ").cast("binary")
-        sample = ranked.where(F.col("rank") <= sample_documents).groupBy("lang").agg(content.alias("content"))
+        sample = drawn.groupBy("lang").agg(content.alias("content"))
         languages = sample.orderBy("lang").take(MAX_LANGUAGES + 1)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The column lang names more than {MAX_LANGUAGES} languages")
@@ -80,7 +80,7 @@ class LanguageModel:
 
         # Declared nondeterministic so that a later filter does not make Spark compress everything twice.
         sizes = compressed_sizes.asNondeterministic()(F.when(_has_letter(), F.lower("text")).cast("binary"))
-        measured = docs.select(F.struct("*").alias("row"), sizes.alias("sizes"))
+        measured = in_small_batches(docs).select(F.struct("*").alias("row"), sizes.alias("sizes"))
         best, runner_up = F.array_min("sizes"), F.sort_array("sizes")[1]
         winner = F.get(F.lit([*languages, UNDETERMINED]), F.array_position("sizes", best).cast("int") - 1)
         if len(languages) == 1:
