@@ -112,8 +112,10 @@ def near_fingerprints(windows: DataFrame, items: DataFrame, keys: Sequence[str],
         blocks = F.array(*(value.bitwiseAND((1 << block_bits) - 1) for value in values))
         return rows.select("*", F.posexplode(blocks).alias("block", "value"))
 
-    index = by_block(items, "item_print").withColumn("flip", F.expr(f"explode(array({', '.join(map(str, flips))}))"))
-    index = index.withColumn("value", F.expr("value ^ flip"))
+    each_flip = F.expr(f"explode(array({', '.join(map(str, flips))}))")
+    index = by_block(spread(items, "item_print"), "item_print").withColumn("flip", each_flip)
+    # Spark would take the index for as small as the items that it is made from, and broadcast it.
+    index = index.withColumn("value", F.expr("value ^ flip")).hint("merge")
     pairs = lookup(by_block(windows, "window_print"), index, [*keys, "block", "value"], "inner")
     pairs = pairs.drop("block", "value", "flip").withColumn("distance", F.expr("bit_count(window_print ^ item_print)"))
     return pairs.where(F.col("distance") <= settings.radius).distinct()
