@@ -105,16 +105,18 @@ def similar_stretches(tokens: np.ndarray, source: np.ndarray, shortest: int, per
             pending += [starts[len(starts) // 2 :], starts[: len(starts) // 2]]
 
 
-def probe_tokens(tokens: np.ndarray, holders: np.ndarray, shortest: int, percent: int) -> list[tuple[int, int]]:
+def probe_tokens(
+    tokens: np.ndarray, holders: np.ndarray, wanted: np.ndarray, shortest: int, percent: int
+) -> list[tuple[int, int]]:
     """Tokens, with their numbers of ``holders``, such that every source of a shortest stretch has one of them.
 
     A source has both ends of the stretch, and lacks too few of its tokens to miss all the rarest; the
-    choice with the fewest holders is taken. ``holders`` is 0 for a token that no source has, and negative
-    for one whose stretches need no source any more.
+    choice with the fewest holders is taken. ``holders`` is 0 for a token that no source has. Only stretches
+    with a ``wanted`` token need a source.
     """
-    starts, settled = _promising_starts(holders > 0, shortest, percent), offsets_of(holders < 0)
+    starts, waiting = _promising_starts(holders > 0, shortest, percent), offsets_of(wanted)
     probes = {}
-    for start in starts[settled[starts] == settled[starts + shortest]]:
+    for start in starts[waiting[starts] < waiting[starts + shortest]]:
         stretch = tokens[start : start + shortest].tolist()
         counts = dict(zip(stretch, holders[start : start + shortest].tolist()))
         rarest = sorted(counts, key=counts.get)[: _spare_tokens(shortest, percent) + 1]

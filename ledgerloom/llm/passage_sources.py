@@ -1,7 +1,7 @@
-"""Compare all stretches that are left whole with each other, so that no near copy stays for want of a match.
+"""Compare each stretch that still has a word left with all earlier text, so that no near copy stays unmatched.
 
-Only *runs* of such text that have enough signatures in common with the rest take part. Counting their
-shingles shows exactly which stretches could still have a source, and names for each a few rare shingles
+Only *runs* of text that have enough signatures in common with the rest take part, removed or not. Counting
+their shingles shows exactly which stretches could still have a source, and names for each a few rare shingles
 of which the source must have one. Their holders are tried in growing shares, until the stretch has a
 source or all have been tried. So none is left out, and yet a stretch with a million sources meets few.
 """
@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import owners, ranges
+from ledgerloom.llm.arrays import offsets_of, owners, ranges
 from ledgerloom.llm.batches import Batches, flat_values, numbers, portions
 from ledgerloom.llm.compact_windows import probe_tokens
-from ledgerloom.llm.frames import DOCUMENT_KEY, store
+from ledgerloom.llm.frames import DOCUMENT_KEY, broadcast_if_small, store
 from ledgerloom.llm.parcels import records_of
 from ledgerloom.llm.passage_pairs import (
     EXTENT,
@@ -44,8 +44,9 @@ _PROBES = pa.list_(pa.struct({"key": pa.int64(), "holders": pa.int64()}))
 def with_remaining_passages(
     found: DataFrame, windows: DataFrame, texts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """Add passages to those ``found`` until no stretch outside them has a source outside them."""
-    runs = _runs_involved(windows, spans_of(found), texts, settings)
+    """Add passages to those ``found`` until no stretch with a word outside them has a source anywhere."""
+    runs, copies = _without_copies(_runs_involved(windows, texts, settings))
+    found = found.unionByName(copies)
     tokens = _shared_tokens(runs, settings)
     seen = tokens.where("doc_id > first_id").groupBy(*EXTENT).agg(F.expr("collect_set((place, holders)) AS seen"))
     enough_seen = F.size("seen") * 100 >= settings.shortest * settings.percent
@@ -67,18 +68,26 @@ def with_remaining_passages(
     return found
 
 
-def _runs_involved(windows: DataFrame, spans: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    touched = f"exists(spans, span -> span.begin < first + {settings.min_words} AND span.end > first + further)"
-    staying = store(lookup(windows, spans, DOCUMENT_KEY).where(f"{touched} IS NOT TRUE").drop("spans"), "staying")
-    repeated = staying.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated")).where("repeated")
+def _runs_involved(windows: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    repeated = windows.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("repeated")).where("repeated")
 
     def with_themselves(batches: Batches) -> Iterator[np.ndarray]:
         return (matches_of(batch, np.arange(batch.num_rows), np.arange(batch.num_rows)) for batch in batches)
 
-    runs = join_intervals(lookup(staying, repeated, "key", "left_semi"), with_themselves, staying.count(), settings)
+    runs = join_intervals(lookup(windows, repeated, "key", "left_semi"), with_themselves, windows.count(), settings)
     return fetch_passages(runs.select(*EXTENT), texts)
 
 
+def _without_copies(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that no earlier document has verbatim, and the others as passages. The earliest stands for them."""
+    digests = store(runs.select(*EXTENT, F.unhex(F.sha2("passage", 256)).alias("digest")), "run_digests")
+    earliest = digests.groupBy("digest").agg(F.min(F.struct(*EXTENT)).alias("source"))
+    copies = lookup(digests, earliest, "digest", "inner").where(F.col("source.doc_id") < F.col("doc_id"))
+    copies = store(copies.select(*EXTENT, "source.*").toDF(*EXTENT, *SOURCE_EXTENT), "copied_runs")
+    others = runs.join(broadcast_if_small(copies.select(*EXTENT)), EXTENT, "left_anti")
+    return others, copies.withColumn("similarity", F.lit(1.0))
+
+
 def _shared_tokens(runs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Each ``place`` in a run whose shingle is not unique, with the shingle's ``holders`` and their ``first_id``."""
 
@@ -95,7 +104,7 @@ def _shared_tokens(runs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _with_probes(runs: DataFrame, spans: DataFrame, tried: int, settings: PassageSettings) -> DataFrame:
-    """The runs that have ``probes`` outside the spans with more holders than have been ``tried``."""
+    """The runs whose words outside the spans have ``probes`` with more holders than have been ``tried``."""
     kept = [*EXTENT, "place", "holders", "passage"]
 
     def choose(batches: Batches) -> Batches:
@@ -103,16 +112,20 @@ def _with_probes(runs: DataFrame, spans: DataFrame, tried: int, settings: Passag
             tokens, offsets = shingle_sequences(batch["passage"], settings.shingle_words)
             (places, seen_offsets), holders = flat_values(batch["place"]), np.zeros(len(tokens), np.int64)
             holders[offsets[owners(np.diff(seen_offsets))] + places] = flat_values(batch["holders"])[0]
-            holders[covered(batch["spans"], offsets)] = -1
-            by_run = zip(np.split(tokens.view(np.int64), offsets[1:-1]), np.split(holders, offsets[1:-1]))
+            wanted = _with_word_left(batch["spans"], offsets, settings.shingle_words)
+            by_run = zip(*(np.split(column, offsets[1:-1]) for column in (tokens.view(np.int64), holders, wanted)))
             chosen = (probe_tokens(*run, settings.shortest, settings.percent) for run in by_run)
             probes = [[probe for probe in own if probe[1] > tried] for own in chosen]
             yield batch.select(kept).append_column("probes", pa.array(probes, _PROBES)).filter(list(map(bool, probes)))
 
-    begin, end = (
-        f"least(greatest(span.{edge} - first_word, 0), n_words - {settings.shingle_words - 1}) AS {edge}"
-        for edge in ("begin", "end")
-    )
+    begin, end = (f"least(greatest(span.{edge} - first_word, 0), n_words) AS {edge}" for edge in ("begin", "end"))
     marked = lookup(runs, spans, DOCUMENT_KEY).selectExpr(*kept, f"transform(spans, span -> ({begin}, {end})) AS spans")
     schema = f"{runs.select(*kept).schema.toNullable().toDDL()}, probes array<struct<key: long, holders: long>>"
     return marked.mapInArrow(choose, schema)
+
+
+def _with_word_left(spans: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Which shingles of the runs have a word outside their run's spans."""
+    word_offsets = offsets + (width - 1) * np.arange(len(offsets))
+    left, first_words = offsets_of(~covered(spans, word_offsets)), ranges(word_offsets[:-1], np.diff(offsets))
+    return left[first_words + width] > left[first_words]

@@ -92,6 +92,23 @@ def test_a_source_is_found_among_many_fragments_of_itself(spark):
     assert bag(found, ["doc_id", "first_word", "n_words", "source_id", "similarity"]) == {(38, 60, 55, 13, 1): 1}
 
 
+def test_a_removed_passage_is_still_a_source(spark):
+    # Made up for the test: the last of each group is similar only to an edited copy far before it.
+    texts = []
+    for group in range(6):
+        original = prose(f"group {group}", 60)
+        texts += [original] * 10 + [edited(original, 25)] + [original] * 10 + [edited(original, 25, 35)]
+    removed = bag(remove_passages(table(spark, enumerate(texts))), ["doc_id", "n_removed"])
+    assert removed == {(doc_id, 60 if doc_id % 22 else 0): 1 for doc_id in range(len(texts))}
+
+
+def test_a_partly_removed_stretch_is_still_searched(spark):
+    words = prose("passage", 61).split()
+    texts = [" ".join(words if doc_id in (10, 21) else words[:60]) for doc_id in range(22)]
+    removed = bag(remove_passages(table(spark, enumerate(texts))), ["doc_id", "n_removed"])
+    assert removed == {(doc_id, {0: 0, 21: 61}.get(doc_id, 60)): 1 for doc_id in range(22)}
+
+
 def test_odd_rows(spark):
     passage, long = prose("passage", 50), prose("long", 100_000)
     short = " ".join(passage.split()[:49])
