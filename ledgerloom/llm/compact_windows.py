@@ -7,15 +7,12 @@ stand for quadratically many stretches (Peng, Wang and Deng, "Near-duplicate seq
 for large language model memorization evaluation", 2023).
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from ledgerloom.llm.arrays import changes, offsets_of, owners, ranges
+from ledgerloom.llm.arrays import changes, ranges
 
-# A long text gets a tree for every so many starts of stretches, which bounds the depth of the range tables.
-_STARTS_PER_TREE = 1024
 # Ties are broken by position times an odd number, which keeps the tree over a repeated token balanced.
 _TIE_FACTOR = 0x9E3779B1
 _TIE_INVERSE = pow(_TIE_FACTOR, -1, 1 << 32)
@@ -35,31 +32,33 @@ class Windows(NamedTuple):
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, shortest: int) -> Windows:
-    """The nodes that span at least ``shortest`` tokens, in the trees of all texts, built a level at a time."""
-    trees = np.maximum(np.diff(offsets) - shortest + _STARTS_PER_TREE, 0) // _STARTS_PER_TREE
-    left = offsets[owners(trees)] + _STARTS_PER_TREE * ranges(0, trees)
-    right = np.minimum(left + _STARTS_PER_TREE + shortest - 1, offsets[owners(trees) + 1])
-    minima = _range_minima(hashes, int((right - left).max(initial=1)))
-    nodes = [(left[:0],) * 3]
-    while len(left):
-        level = np.log2(right - left).astype(np.int64)
-        least = np.minimum(minima[level, left], minima[level, right - (1 << level)])
-        centre = (least * np.uint64(_TIE_INVERSE) & _LOW_HALF).astype(np.int64)
-        nodes.append((left, centre, right))
-        left, right = np.concatenate([left, centre + 1]), np.concatenate([centre, right])
-        long_enough = right - left >= shortest
-        left, right = left[long_enough], right[long_enough]
-    return Windows(*map(np.concatenate, zip(*nodes)))
-
-
-def _range_minima(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """Row ``k`` holds the least of every ``2**k`` values: a hash's upper half, and below it the tie-breaker."""
-    minima = np.empty((longest.bit_length(), len(hashes)), np.uint64)
-    minima[0] = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint32) * np.uint32(_TIE_FACTOR)
-    for level in range(1, len(minima)):
-        half = 1 << level - 1
-        np.minimum(minima[level - 1, :-half], minima[level - 1, half:], out=minima[level, :-half])
-    return minima
+    """The nodes that span at least ``shortest`` tokens, in one tree for each text, however long it is.
+
+    Their centres are the minima of the shortest stretches, and each reaches to the nearest lesser centres.
+    """
+    values = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint32) * np.uint32(_TIE_FACTOR)
+    least = _sliding_minima(values, shortest)[ranges(offsets[:-1], np.maximum(np.diff(offsets) - shortest + 1, 0))]
+    least = least[changes(least)]
+    centre = (least * np.uint64(_TIE_INVERSE) & _LOW_HALF).astype(np.int64)
+    text = np.searchsorted(offsets, centre, side="right") - 1
+    left = np.append(centre, -1)[_previous_lesser(least)] + 1
+    right = np.append(centre[::-1], len(hashes))[_previous_lesser(least[::-1])][::-1]
+    return Windows(np.maximum(left, offsets[text]), centre, np.minimum(right, offsets[text + 1]))
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    spanned = 1
+    while step := min(spanned, width - spanned):
+        values, spanned = np.minimum(values[:-step], values[step:]), spanned + step
+    return values
+
+
+def _previous_lesser(values: np.ndarray) -> np.ndarray:
+    """The place of the nearest lesser value before each of some distinct values, or -1."""
+    previous, pending = np.arange(len(values)) - 1, np.arange(1, len(values))
+    while len(pending := pending[(previous[pending] >= 0) & (values[previous[pending]] > values[pending])]):
+        previous[pending] = previous[previous[pending]]
+    return previous
 
 
 def deep_overlaps(first: np.ndarray, last: np.ndarray, depth: int, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,65 +72,24 @@ def deep_overlaps(first: np.ndarray, last: np.ndarray, depth: int, gap: int) ->
     return np.concatenate([begins[:1], begins[apart + 1]]), np.concatenate([ends[apart], ends[-1:]])
 
 
-class Alignment(NamedTuple):
-    """Two stretches, each as its first token and its length, and the Jaccard similarity of their tokens."""
-
-    first: int
-    length: int
-    source_first: int
-    source_length: int
-    similarity: float
-
-
-def similar_stretches(tokens: np.ndarray, source: np.ndarray, shortest: int, percent: int) -> Iterator[Alignment]:
-    """Verify a candidate. Adjoining stretches that look similar are tested as one, and in halves if that fails."""
-    known, first_places = np.unique(source, return_index=True)
-    slot = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-    matched = known[slot] == tokens
-    starts = _promising_starts(matched, shortest, percent)
-    pending = np.split(starts, np.flatnonzero(np.diff(starts) > shortest) + 1) if len(starts) else []
-    while pending:
-        starts = pending.pop()
-        first, stop = starts[0], starts[-1] + shortest
-        places = first_places[slot[first:stop][matched[first:stop]]]
-        source_first = places.min()
-        source_stop = min(max(places.max() + 1, source_first + shortest * percent // 100), len(source))
-        ours, theirs = set(tokens[first:stop].tolist()), set(source[source_first:source_stop].tolist())
-        common = len(ours & theirs)
-        union = len(ours) + len(theirs) - common
-        if 100 * common >= percent * union:
-            yield Alignment(first, stop - first, source_first, source_stop - source_first, common / union)
-        elif len(starts) > 1:
-            pending += [starts[len(starts) // 2 :], starts[: len(starts) // 2]]
-
-
-def probe_tokens(
-    tokens: np.ndarray, holders: np.ndarray, wanted: np.ndarray, shortest: int, percent: int
-) -> list[tuple[int, int]]:
-    """Tokens, with their numbers of ``holders``, such that every source of a shortest stretch has one of them.
-
-    A source has both ends of the stretch, and lacks too few of its tokens to miss all the rarest; the
-    choice with the fewest holders is taken. ``holders`` is 0 for a token that no source has. Only stretches
-    with a ``wanted`` token need a source.
+def agreeing_runs(windows: Windows, depth: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that hold every stretch, of ``shortest`` tokens or more, which ``depth`` of the windows have in common.
+
+    Returns their first and last tokens, and the numbers of the windows that may have such a stretch.
     """
-    starts, waiting = _promising_starts(holders > 0, shortest, percent), offsets_of(wanted)
-    probes = {}
-    for start in starts[waiting[starts] < waiting[starts + shortest]]:
-        stretch = tokens[start : start + shortest].tolist()
-        counts = dict(zip(stretch, holders[start : start + shortest].tolist()))
-        rarest = sorted(counts, key=counts.get)[: _spare_tokens(shortest, percent) + 1]
-        cheapest = min(rarest, stretch[:1], stretch[-1:], key=lambda chosen: sum(map(counts.get, chosen)))
-        probes |= {token: counts[token] for token in cheapest if counts[token]}
-    return list(probes.items())
-
-
-def _spare_tokens(shortest: int, percent: int) -> int:
-    """In how many tokens two shortest stretches can differ and still be similar."""
-    return shortest * (100 - percent) // (100 + percent)
-
-
-def _promising_starts(matched: np.ndarray, shortest: int, percent: int) -> np.ndarray:
-    """The shortest stretches in which both ends and all but the spare tokens are matched."""
-    missed = offsets_of(~matched)
-    few_missed = missed[shortest:] - missed[:-shortest] <= _spare_tokens(shortest, percent)
-    return np.flatnonzero(matched[: 1 - shortest] & matched[shortest - 1 :] & few_missed)
+    kept = np.arange(len(windows.centre))
+    while True:
+        left, centre, right = (column[kept] for column in windows)
+        first, last = deep_overlaps(left, right - shortest, depth, shortest - 1)
+        last = last + shortest - 1
+        # A window's stretches all contain its centre, so one that is centred outside the runs adds nothing.
+        run = np.searchsorted(last, centre)
+        inside = np.append(first, np.iinfo(np.int64).max)[run] <= centre
+        inside &= np.bincount(run, inside)[run] >= depth
+        # A stretch in common has the centres of all its windows, and they lie within the range of each.
+        centres = np.sort(centre)
+        inside &= np.searchsorted(centres, right) - np.searchsorted(centres, left) >= depth
+        if inside.all():
+            used = np.unique(run)
+            return first[used], last[used], kept
+        kept = kept[inside]

@@ -1,7 +1,7 @@
 """Steps on candidate passages: find them by an interval join, fetch their words, and verify them.
 
-A *match* is a compact window and one of a source with the same signature, each given by the ``first``
-start of its shortest stretches and the number of ``further`` starts. A *candidate* is an extent of words
+A *match* is a compact window and one of a source with the same signature. A window's stretches start from
+``left`` to its ``centre``, and end from there to just before ``right``. A *candidate* is an extent of words
 in a document and one in a source.
 """
 
@@ -14,23 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import GOLDEN, changes, scramble
+from ledgerloom.llm.alignments import Alignment, similar_stretches
+from ledgerloom.llm.arrays import GOLDEN, changes, offsets_of, ranges, scramble
 from ledgerloom.llm.batches import Batches, numbers, portions
-from ledgerloom.llm.compact_windows import Alignment, deep_overlaps, similar_stretches
+from ledgerloom.llm.compact_windows import Windows, agreeing_runs
 from ledgerloom.llm.frames import DOCUMENT_KEY, broadcast_if_small, store
 from ledgerloom.llm.parcels import Addressed, bucket_count, bucket_of, exchange, gathered, records_of
 from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES
+from ledgerloom.llm.spans import covered
 from ledgerloom.llm.words import SHINGLE_WORDS, shingle_sequences, split_words
 from ledgerloom.operators.skew import lookup
 
 SOURCE_KEY = ["source_id", "source_variant"]
 EXTENT = [*DOCUMENT_KEY, "first_word", "n_words"]
 SOURCE_EXTENT = [*SOURCE_KEY, "source_first_word", "source_n_words"]
-WINDOW = [*DOCUMENT_KEY, "first", "further"]
-SOURCE_WINDOW = [*SOURCE_KEY, "source_first", "source_further"]
+WINDOW = [*DOCUMENT_KEY, *Windows._fields]
+SOURCE_WINDOW = [*SOURCE_KEY, "source_left", "source_right"]
 
 _PAIR = [*DOCUMENT_KEY, *SOURCE_KEY]
-_MATCH = np.dtype({"names": WINDOW + SOURCE_WINDOW, "formats": ["i8", "i4", "i4", "i2"] * 2})
+_MATCH = np.dtype({"names": WINDOW + SOURCE_WINDOW, "formats": ["i8", *["i4"] * 4, "i8", *["i4"] * 3]})
 _CANDIDATE = ", ".join(f"{name} {'long' if name.endswith('_id') else 'int'}" for name in EXTENT + SOURCE_EXTENT)
 
 
@@ -60,8 +62,9 @@ class PassageSettings:
 
 def matches_of(windows: pa.RecordBatch, rows: np.ndarray, source_rows: np.ndarray) -> np.ndarray:
     """Match some rows of a batch of windows with others."""
-    columns = numbers(windows, *WINDOW)
-    return records_of(_MATCH, **dict(zip(_MATCH.names, (it[side] for side in (rows, source_rows) for it in columns))))
+    own = [column[rows] for column in numbers(windows, *WINDOW)]
+    source = [column[source_rows] for column in numbers(windows, *DOCUMENT_KEY, "left", "right")]
+    return records_of(_MATCH, **dict(zip(_MATCH.names, own + source)))
 
 
 def join_intervals(
@@ -101,13 +104,17 @@ def fetch_passages(extents: DataFrame, texts: DataFrame) -> DataFrame:
     return store(chosen.join(wanted, DOCUMENT_KEY).mapInArrow(cut_out, schema), "passages")
 
 
-def verify(candidates: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The parts of the candidates that are similar enough, with their exact ``similarity``."""
+def verify(candidates: DataFrame, passages: DataFrame, sources: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The parts of the candidates that are similar enough, with their exact ``similarity``.
+
+    Each of the ``passages`` has the ``spans`` of its words that need no source any more, or null.
+    """
 
     def check(batches: Batches) -> Batches:
-        return (_verified(batch, settings) for batch in portions(batches, "source_passage", TEXT_PORTION_BYTES))
+        for batch in portions(batches, "source_passage", TEXT_PORTION_BYTES):
+            yield from (_verified(part, settings) for part in portions([batch], "passage", TEXT_PORTION_BYTES))
 
-    with_source = lookup(candidates, passages.toDF(*SOURCE_EXTENT, "source_passage"), SOURCE_EXTENT, "inner")
+    with_source = lookup(candidates, sources.toDF(*SOURCE_EXTENT, "source_passage"), SOURCE_EXTENT, "inner")
     return lookup(with_source, passages, EXTENT, "inner").mapInArrow(check, f"{_CANDIDATE}, similarity double")
 
 
@@ -117,37 +124,49 @@ def spans_of(passages: DataFrame) -> DataFrame:
     return passages.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
 
 
+def with_word_left(spans: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Which shingles of the passages have a word outside their passage's spans."""
+    word_offsets = offsets + (width - 1) * np.arange(len(offsets))
+    left, first_words = offsets_of(~covered(spans, word_offsets)), ranges(word_offsets[:-1], np.diff(offsets))
+    return left[first_words + width] > left[first_words]
+
+
 def _candidates(matches: np.ndarray, settings: PassageSettings) -> pa.RecordBatch:
     pair = np.zeros(len(matches), np.uint64)
     for name in _PAIR:
         pair = scramble(pair + GOLDEN + matches[name].astype(np.uint64))
     matches = matches.take(np.argsort(pair))
-    doc_id, variant, first, further = (matches[name] for name in WINDOW)
-    source_id, source_variant, source_first, source_further = (matches[name] for name in SOURCE_WINDOW)
+    doc_id, variant, *window = (matches[name] for name in WINDOW)
+    source_id, source_variant, source_left, source_right = (matches[name] for name in SOURCE_WINDOW)
     # Each pair gets a stretch of one number line, so that a single sweep serves them all.
     begins_pair = changes(doc_id, variant, source_id, source_variant)
-    first = first + ((np.cumsum(begins_pair) - 1) << 32)
-    begin, end = deep_overlaps(first, first + further, settings.min_agreeing, settings.shortest)
+    shift = (np.cumsum(begins_pair) - 1) << 32
+    windows = Windows(*(place + shift for place in window))
+    first, last, kept = agreeing_runs(windows, settings.min_agreeing, settings.shortest)
 
-    run = np.searchsorted(end, first)
-    touches = np.append(begin, np.iinfo(np.int64).max)[run] <= first + further
-    source_begin, source_end = np.full(len(begin), np.iinfo(np.int32).max, np.int32), np.zeros(len(begin), np.int32)
-    np.minimum.at(source_begin, run[touches], source_first[touches])
-    np.maximum.at(source_end, run[touches], (source_first + source_further)[touches])
+    # A source lies within as many windows too, so the outermost edges of fewer than that are of no use.
+    run = np.searchsorted(last, windows.centre[kept]) << 32
+    lefts, rights = np.sort(run + source_left[kept]), np.sort(run + source_right[kept])
+    offsets = np.searchsorted(lefts, np.arange(len(first) + 1) << 32)
+    source_first = lefts[offsets[:-1] + settings.min_agreeing - 1].astype(np.int32)
+    source_last = rights[offsets[1:] - settings.min_agreeing].astype(np.int32) - 1
 
-    row = np.flatnonzero(begins_pair)[begin >> 32]
-    own = [doc_id[row], variant[row], begin.astype(np.int32), (end - begin + settings.min_words).astype(np.int32)]
-    source = [source_id[row], source_variant[row], source_begin, source_end - source_begin + settings.min_words]
-    return pa.record_batch(own + source, EXTENT + SOURCE_EXTENT)
+    row, width = np.flatnonzero(begins_pair)[first >> 32], settings.shingle_words
+    own = [doc_id[row], variant[row], first.astype(np.int32), (last - first + width).astype(np.int32)]
+    source = [source_id[row], source_variant[row], source_first, source_last - source_first + width]
+    return pa.record_batch(own + source, EXTENT + SOURCE_EXTENT).filter(source[-1] >= settings.min_words)
 
 
 def _verified(candidates: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
     sides = (shingle_sequences(candidates[name], settings.shingle_words) for name in ("passage", "source_passage"))
-    pairs = zip(*(np.split(tokens, offsets[1:-1]) for tokens, offsets in sides))
+    (tokens, offsets), (sources, source_offsets) = sides
+    wanted = with_word_left(candidates["spans"], offsets, settings.shingle_words)
+    cuts, source_cuts = offsets[1:-1], source_offsets[1:-1]
+    pairs = zip(np.split(tokens, cuts), np.split(sources, source_cuts), np.split(wanted, cuts))
     found = [
         (row, *alignment)
-        for row, (tokens, source) in enumerate(pairs)
-        for alignment in similar_stretches(tokens, source, settings.shortest, settings.percent)
+        for row, pair in enumerate(pairs)
+        for alignment in similar_stretches(*pair, settings.shortest, settings.percent)
     ]
     *places, similarity = np.array(found, np.float64).reshape(-1, 1 + len(Alignment._fields)).T.copy()
     row, first, length, source_first, source_length = (column.astype(np.int32) for column in places)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import offsets_of, owners, ranges
+from ledgerloom.llm.alignments import probe_tokens, token_quorum
+from ledgerloom.llm.arrays import owners, ranges
 from ledgerloom.llm.batches import Batches, flat_values, numbers, portions
-from ledgerloom.llm.compact_windows import probe_tokens
 from ledgerloom.llm.frames import DOCUMENT_KEY, broadcast_if_small, store
 from ledgerloom.llm.parcels import records_of
 from ledgerloom.llm.passage_pairs import (
@@ -28,17 +28,18 @@ from ledgerloom.llm.passage_pairs import (
     matches_of,
     spans_of,
     verify,
+    with_word_left,
 )
 from ledgerloom.llm.shared_keys import TEXT_PORTION_BYTES, shared_records
-from ledgerloom.llm.spans import covered
 from ledgerloom.llm.words import shingle_sequences
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, spread
 
 # About so many holders of a shingle are tried first, and so many times more in each further attempt.
 FIRST_SHARE, SHARE_GROWTH = 16, 32
 
 _TOKEN = np.dtype({"names": ["key", *EXTENT, "place"], "formats": ["i8", "i8", "i4", "i4", "i4", "i4"]})
 _PROBES = pa.list_(pa.struct({"key": pa.int64(), "holders": pa.int64()}))
+_QUORUM = pa.struct({"keys": pa.list_(pa.int64()), "needed": pa.int32()})
 
 
 def with_remaining_passages(
@@ -49,8 +50,8 @@ def with_remaining_passages(
     found = found.unionByName(copies)
     tokens = _shared_tokens(runs, settings)
     seen = tokens.where("doc_id > first_id").groupBy(*EXTENT).agg(F.expr("collect_set((place, holders)) AS seen"))
-    enough_seen = F.size("seen") * 100 >= settings.shortest * settings.percent
-    searching = seen.where(enough_seen).select(*EXTENT, "seen.place", "seen.holders").join(runs, EXTENT)
+    long_enough = F.array_max("seen.place") - F.array_min("seen.place") + 1 >= settings.shortest
+    searching = seen.where(long_enough).select(*EXTENT, "seen.place", "seen.holders").join(runs, EXTENT)
     # A run draws one lot for all its shingles, so that the probes of one passage lead to the same few sources.
     turn = F.col("holders") * F.pmod(F.xxhash64(*EXTENT), 1 << 30) / (1 << 30)
 
@@ -62,7 +63,9 @@ def with_remaining_passages(
         sources = tokens.where(turn < share).select(*EXTENT, "key").toDF(*SOURCE_EXTENT, "key").distinct()
         probes = searching.select(*EXTENT, F.explode("probes.key").alias("key"))
         candidates = lookup(probes, sources, "key", "inner").where("source_id < doc_id").drop("key").distinct()
-        found, tried = found.unionByName(store(verify(candidates, runs, settings), "further_passages")), share
+        candidates = _with_quorum(candidates, searching, tokens)
+        further = verify(candidates, searching.select(*EXTENT, "passage", "spans"), runs, settings)
+        found, tried = found.unionByName(store(further, "further_passages")), share
         if most <= tried:
             break
     return found
@@ -103,6 +106,15 @@ def _shared_tokens(runs: DataFrame, settings: PassageSettings) -> DataFrame:
     return store(lookup(tokens, counts, "key", "inner"), "shared_tokens")
 
 
+def _with_quorum(candidates: DataFrame, searching: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The candidates with enough shingles in common. Most holders of a common line have only that line."""
+    keys = searching.select(F.explode("quorum.keys").alias("key")).distinct()
+    held = lookup(tokens, keys, "key", "left_semi").groupBy(*EXTENT).agg(F.collect_set("key"))
+    pairs = lookup(spread(candidates, *candidates.columns), held.toDF(*SOURCE_EXTENT, "held"), SOURCE_EXTENT, "inner")
+    pairs = lookup(pairs, searching.select(*EXTENT, "quorum"), EXTENT, "inner")
+    return pairs.where("size(array_intersect(held, quorum.keys)) >= quorum.needed").select(*EXTENT, *SOURCE_EXTENT)
+
+
 def _with_probes(runs: DataFrame, spans: DataFrame, tried: int, settings: PassageSettings) -> DataFrame:
     """The runs whose words outside the spans have ``probes`` with more holders than have been ``tried``."""
     kept = [*EXTENT, "place", "holders", "passage"]
@@ -112,20 +124,16 @@ def _with_probes(runs: DataFrame, spans: DataFrame, tried: int, settings: Passag
             tokens, offsets = shingle_sequences(batch["passage"], settings.shingle_words)
             (places, seen_offsets), holders = flat_values(batch["place"]), np.zeros(len(tokens), np.int64)
             holders[offsets[owners(np.diff(seen_offsets))] + places] = flat_values(batch["holders"])[0]
-            wanted = _with_word_left(batch["spans"], offsets, settings.shingle_words)
-            by_run = zip(*(np.split(column, offsets[1:-1]) for column in (tokens.view(np.int64), holders, wanted)))
-            chosen = (probe_tokens(*run, settings.shortest, settings.percent) for run in by_run)
-            probes = [[probe for probe in own if probe[1] > tried] for own in chosen]
-            yield batch.select(kept).append_column("probes", pa.array(probes, _PROBES)).filter(list(map(bool, probes)))
+            wanted = with_word_left(batch["spans"], offsets, settings.shingle_words)
+            sides = (np.split(column, offsets[1:-1]) for column in (tokens.view(np.int64), holders, wanted))
+            by_run = [(*run, settings.shortest, settings.percent) for run in zip(*sides)]
+            probes = [[probe for probe in probe_tokens(*run) if probe[1] > tried] for run in by_run]
+            quorums = [token_quorum(*run) for run, own in zip(by_run, probes) if own]
+            probing = batch.append_column("probes", pa.array(probes, _PROBES)).filter(list(map(bool, probes)))
+            yield probing.append_column("quorum", pa.array(quorums, _QUORUM))
 
     begin, end = (f"least(greatest(span.{edge} - first_word, 0), n_words) AS {edge}" for edge in ("begin", "end"))
-    marked = lookup(runs, spans, DOCUMENT_KEY).selectExpr(*kept, f"transform(spans, span -> ({begin}, {end})) AS spans")
-    schema = f"{runs.select(*kept).schema.toNullable().toDDL()}, probes array<struct<key: long, holders: long>>"
-    return marked.mapInArrow(choose, schema)
-
-
-def _with_word_left(spans: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Which shingles of the runs have a word outside their run's spans."""
-    word_offsets = offsets + (width - 1) * np.arange(len(offsets))
-    left, first_words = offsets_of(~covered(spans, word_offsets)), ranges(word_offsets[:-1], np.diff(offsets))
-    return left[first_words + width] > left[first_words]
+    own_spans = f"transform(spans, span -> ({begin}, {end})) AS spans"
+    marked = lookup(runs.select(*kept), spans, DOCUMENT_KEY).selectExpr(*kept, own_spans)
+    added = "probes array<struct<key: long, holders: long>>, quorum struct<keys: array<long>, needed: int>"
+    return marked.mapInArrow(choose, f"{marked.schema.toNullable().toDDL()}, {added}")

@@ -7,8 +7,8 @@ hash functions, and the exact Jaccard similarity of the two passages decides.
 
 A passage needs only one source to be removed, so a signature's windows are never all paired. Each first
 meets the earliest of them and the few before it, which settles any number of copies in linear
-time. A stretch that this leaves whole is then compared with every earlier one that stays and could be its
-source (see ``passage_sources``).
+time. A stretch of which this leaves a word is then compared with every earlier one, removed or not, that
+could be its source (see ``passage_sources``).
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import changes, places_in_runs, scramble
 from ledgerloom.llm.batches import Batches, flat_bytes, numbers, portions, whole_groups
-from ledgerloom.llm.compact_windows import compact_windows
+from ledgerloom.llm.compact_windows import Windows, compact_windows
 from ledgerloom.llm.frames import DOCUMENT_KEY, broadcast_if_small, keyed_texts, store, stored, total_bytes
 from ledgerloom.llm.parcels import records_of
 from ledgerloom.llm.passage_pairs import (
@@ -45,7 +45,7 @@ WINDOWS_PER_LANE = 1024
 NEAREST_LINKS = 3
 
 _BYTES_PER_WORD = 6
-_SIGNED = np.dtype([("key", "i8"), ("doc_id", "i8"), ("variant", "i4"), ("first", "i4"), ("further", "i2")])
+_SIGNED = np.dtype({"names": ["key", *WINDOW], "formats": ["i8", "i8", "i4", "i4", "i4", "i4"]})
 
 
 @stored("repeated_passages")
@@ -76,25 +76,26 @@ def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
 
 
 def _sign(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
-    """A long similar passage is covered by short ones, so of a window only its shortest stretches are kept."""
+    """Windows keep their whole range, because a long passage can be similar although no short part of it is."""
     doc_id, variant = numbers(batch, *DOCUMENT_KEY)
     tokens, offsets = shingle_sequences(batch["text"], settings.shingle_words)
     found = []
     for factor in scramble(np.arange(1, settings.hashes + 1, dtype=np.uint64)) | 1:
         hashes = tokens * factor
         windows = compact_windows(hashes, offsets, settings.shortest)
-        found.append((scramble(hashes[windows.centre]), *windows.starts(settings.shortest)))
-    key, first, last = map(np.concatenate, zip(*found))
-    text = np.searchsorted(offsets, first, side="right") - 1
-    place = {"doc_id": doc_id[text], "variant": variant[text], "first": first - offsets[text]}
-    return records_of(_SIGNED, key=key, further=last - first, **place)
+        found.append((scramble(hashes[windows.centre]), *windows))
+    key, left, centre, right = map(np.concatenate, zip(*found))
+    text = np.searchsorted(offsets, centre, side="right") - 1
+    places = Windows(*(place - offsets[text] for place in (left, centre, right)))
+    return records_of(_SIGNED, key=key, doc_id=doc_id[text], variant=variant[text], **places._asdict())
 
 
 @stored("linked_passages")
 def _from_likely_sources(windows: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
     candidates = join_intervals(_in_lanes(windows), _link, 2 * windows.count(), settings)
     passages = fetch_passages(candidates.select(*EXTENT).union(candidates.select(*SOURCE_EXTENT)), texts)
-    return verify(candidates, passages, settings)
+    nothing_removed = passages.withColumn("spans", F.lit(None).cast("array<struct<begin: int, end: int>>"))
+    return verify(candidates, nothing_removed, passages, settings)
 
 
 def _in_lanes(windows: DataFrame) -> DataFrame:
@@ -110,9 +111,9 @@ def _in_lanes(windows: DataFrame) -> DataFrame:
 def _link(batches: Batches) -> Iterator[np.ndarray]:
     """Match each window with the earliest and the nearest earlier ones of its key."""
     for windows in whole_groups(batches, "key"):
-        key, doc_id, variant, first = numbers(windows, "key", *DOCUMENT_KEY, "first")
-        order = np.lexsort((first, variant, doc_id, key))
-        order = order[changes(key[order], doc_id[order], variant[order], first[order])]
+        key, doc_id, variant, centre = numbers(windows, "key", *DOCUMENT_KEY, "centre")
+        order = np.lexsort((centre, variant, doc_id, key))
+        order = order[changes(key[order], doc_id[order], variant[order], centre[order])]
         place = places_in_runs(changes(key[order]))
         for steps_back in (place, *(step * (place > step) for step in range(1, NEAREST_LINKS + 1))):
             source = order[np.arange(len(order)) - steps_back]

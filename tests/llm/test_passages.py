@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import passages
+from ledgerloom.llm.alignments import similar_stretches
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.compact_windows import compact_windows, deep_overlaps
 from ledgerloom.llm.passages import remove_passages, repeated_passages
@@ -30,6 +31,20 @@ def words_in_similar_stretches(texts):
     return found
 
 
+def words_in_passages_of_any_length(text, source):
+    """Brute force over all starts and ends on both sides, for two texts that repeat no shingle of their own."""
+    ours, theirs = shingles_of(text), shingles_of(source)
+    common = np.pad(np.array([[own == it for it in theirs] for own in ours]).cumsum(0).cumsum(1), ((1, 0), (1, 0)))
+    lengths = np.arange(len(theirs) + 1) - np.arange(len(theirs) + 1)[:, None]
+    places, found = {place: theirs.index(it) for place, it in enumerate(ours) if it in theirs}, set()
+    for first, last in ((first, last) for first in places for last in places if last - first >= 45):
+        low, high = sorted((places[first], places[last]))
+        held = common[last + 1] - common[first]
+        if (7 * (held - held[:, None]) >= 3 * (last + 1 - first + lengths))[: low + 1, high + 1 :].any():
+            found.update(range(first, last + 5))
+    return found
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1, max_size=4), st.integers(1, 6))
 def test_every_long_stretch_is_in_just_one_window_with_its_min_hash(texts, shortest):
@@ -84,6 +99,57 @@ def test_recall_against_brute_force_and_exact_similarities(spark, monkeypatch):
     assert len(found & expected) >= 0.97 * len(expected), len(found & expected) / len(expected)
 
 
+def test_alignments_cover_just_what_brute_force_does_even_with_repeated_tokens():
+    def stretches(text, least):
+        return [(a, b, set(text[a:b])) for a in range(len(text)) for b in range(a + least, len(text) + 1)]
+
+    random = Random(0)
+    for _ in range(1500):
+        alphabet, shortest, percent = map(random.choice, ([3, 8, 99], [2, 4, 7], [50, 75, 90]))
+        source = random.choices(range(alphabet), k=random.randint(1, 18))
+        tokens = source[:]
+        for _ in range(random.randrange(5)):
+            place = random.randint(0, len(tokens))
+            tokens[place : place + random.randrange(3)] = random.choices(range(alphabet + 3), k=random.randrange(4))
+        sources, expected, found = stretches(source, shortest * percent // 100), set(), set()
+        for first, stop, ours in stretches(tokens, shortest):
+            ends = {tokens[first], tokens[stop - 1]}
+            if any(ends <= it and 100 * len(ours & it) >= percent * len(ours | it) for *_, it in sources):
+                expected.update(range(first, stop))
+        wanted = np.array([random.random() for _ in tokens]) < random.choice([0.2, 1, 1])
+        for it in similar_stretches(np.uint64(tokens), np.uint64(source), wanted, shortest, percent):
+            ours, theirs = set(tokens[it.first :][: it.length]), set(source[it.source_first :][: it.source_length])
+            assert it.length >= shortest and it.similarity == len(ours & theirs) / len(ours | theirs) >= percent / 100
+            found.update(range(it.first, it.first + it.length))
+        assert expected.intersection(np.flatnonzero(wanted)) <= found <= expected, (tokens, source, shortest, percent)
+
+
+def test_recall_against_brute_force_over_all_lengths(spark):
+    # Made up for the test: copies whose edits lie so close together that no 50 words around them are similar.
+    random, pairs = Random(1), []
+    for length, places in [(100, (49, 50, 51)), (80, (35, 45))]:
+        pairs.append((prose(length, length), edited(prose(length, length), *places)))
+    words = prose(90, 90).split()
+    pairs.append((" ".join(words), " ".join([*words[:45], "one", "two", "three", *words[45:]])))
+    pairs.append((prose("late", 100), f"{prose('early', 1000)} {edited(prose('late', 100), 49, 50, 51)}"))
+    for seed in range(30):
+        words = prose(f"original {seed}", random.randrange(60, 160)).split()
+        source = " ".join([prose(f"opening {seed}", 10), *words])
+        for edit in range(random.randint(1, 4)):
+            place = random.randrange(len(words))
+            words[place : place + random.randrange(6)] = prose(f"edit {seed} {edit}", random.randrange(6)).split()
+        pairs.append((source, " ".join([prose(f"before {seed}", 30), *words, prose(f"after {seed}", 30)])))
+
+    found = [set() for _ in pairs]
+    for row in repeated_passages(table(spark, enumerate(text for pair in pairs for text in pair))).collect():
+        assert row.source_id == row.doc_id - 1 and row.doc_id % 2
+        found[row.doc_id // 2].update(range(row.first_word, row.first_word + row.n_words))
+    expected = [words_in_passages_of_any_length(text, source) for source, text in pairs]
+    assert all(ours <= theirs for ours, theirs in zip(found, expected))
+    assert sum(map(len, found)) == sum(map(len, expected))
+    assert list(map(len, found[:4])) == [100, 80, 93, 100]
+
+
 def test_a_source_is_found_among_many_fragments_of_itself(spark):
     words = prose("passage", 55).split()
     parts = [words if number in (13, 38) else words[:42] if number % 2 else words[13:] for number in range(40)]
