@@ -71,6 +71,17 @@ def not_yet_in(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.select(*table.columns).subtract(table)
 
 
+def key_digest(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns, which is cheaper to shuffle than they are. Here nulls equal each other."""
+    return F.xxhash64(*keys, *map(F.isnull, keys)).alias("_digest")
+
+
+def possibly_in(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in the batch, and very rarely another. The keys' types must be the same in both."""
+    digest = key_digest(keys)
+    return lookup(rows.select("*", digest), batch.select(digest).distinct(), "_digest", "left_semi").drop("_digest")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``. Nulls group together."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")

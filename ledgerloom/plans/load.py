@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_start, year_month
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, rows_of_other_kinds, violations
 from ledgerloom.ledgers.replay import LoadHistory, LoadPlan, loaded_ledgers, net_changes, plan_loads, row_versions
-from ledgerloom.operators.merging import keep_last, not_yet_in, require_unique_keys, upsert, value_ranges
+from ledgerloom.operators.merging import keep_last, not_yet_in, possibly_in, require_unique_keys, upsert, value_ranges
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.schemas import (
@@ -106,9 +106,8 @@ def plan_pending(warehouse: Warehouse, queue: LoadQueue) -> tuple[LoadPlan, Exte
         log, holders = warehouse.read(LOAD_LOG), warehouse.read(KEY_HOLDERS, frozenset().union(*months.values()))
         history = LoadHistory(log.where(these_ids), log.where(these_files).where("accepted"), holders)
     plan = plan_loads(queue, history)
-    reloaded, keys = plan.verdicts.where("accepted").select(*OWNER), plan.claims.select(*MATCH_KEY)
-    owned = lookup(locate_ledgers(warehouse).where(these_files), reloaded.distinct(), OWNER, "left_semi")
-    claimed = lookup(locate_ledgers(warehouse, months), keys.distinct(), MATCH_KEY, "left_semi")
+    owned = possibly_in(locate_ledgers(warehouse).where(these_files), plan.verdicts.where("accepted"), OWNER)
+    claimed = possibly_in(locate_ledgers(warehouse, months), plan.claims, ROW_KEY)
     return plan, extents_touched(owned, claimed)
 
 
@@ -125,9 +124,9 @@ def offending_rows(warehouse: Warehouse, queue: LoadQueue, verdicts: DataFrame)
     return not_yet_in(rows, warehouse.read(REJECTED_ROWS))
 
 
-def stage_ledgers(warehouse: Warehouse, rows: DataFrame, extents: Extents) -> dict[str, Change]:
+def stage_ledgers(warehouse: Warehouse, rows: DataFrame, extents: Extents, by_date: bool = False) -> dict[str, Change]:
     """Write rows of both kinds that are to replace an extent of their ledgers."""
-    return warehouse.extent_replacements(LEDGERS, rows, F.col("kind"), extents, ["source_file"])
+    return warehouse.extent_replacements(LEDGERS, rows, F.col("kind"), extents, ["source_file"], by_date)
 
 
 def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, extents: Extents) -> dict[str, StagedLoad]:
@@ -137,9 +136,10 @@ def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, extents:
         written = warehouse.replacements(dict.fromkeys(KINDS, table), rows, F.col("kind"))
         return {kind: change.as_addition() for kind, change in written.items()}
 
+    loaded = loaded_ledgers(plan, read_ledgers(warehouse, extents))
     written = in_parallel(
         warehouse.spark,
-        lambda: stage_ledgers(warehouse, loaded_ledgers(plan, read_ledgers(warehouse, extents)), extents),
+        lambda: stage_ledgers(warehouse, loaded, extents, by_date=True),
         lambda: additions(LOAD_LOG, log_entries(queue, plan.verdicts, plan.claims)),
         lambda: additions(REJECTED_ROWS, offending_rows(warehouse, queue, plan.verdicts)),
         lambda: additions(KEY_HOLDERS, plan.claims.where("NOT outdone").sortWithinPartitions("kind", "txn_date")),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import ConstraintError
-from ledgerloom.operators.merging import delete_insert, require_unique_keys
-from ledgerloom.operators.skew import lookup, repeat_rows
+from ledgerloom.operators.merging import delete_insert, possibly_in, require_unique_keys
+from ledgerloom.operators.skew import repeat_rows
 from ledgerloom.operators.tagging import union_tagged
 from ledgerloom.plans.load import extents_touched, months_touched, of_kind, read_ledgers
 from ledgerloom.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_COLUMNS, FACTS, KINDS, LEDGERS, STAR_TABLES
@@ -137,10 +137,10 @@ def _stage_fact_differences(warehouse: Warehouse, wanted: DataFrame) -> dict[str
         return one.union(other).groupBy("fact").agg(F.sum("copies").alias("copies")).where("copies != 0")
 
     differences = materialize(balance(counted(wanted, 1), counted(read_facts(warehouse), -1)), "fact_differences")
-    surplus = differences.where("copies < 0")
-    months = months_touched(surplus.select("fact.*"))
+    surplus = differences.where("copies < 0").select("fact.*")
+    months = months_touched(surplus)
     located = union_tagged({kind: warehouse.locate(table, months[kind]) for kind, table in FACTS.items()}, "kind")
-    extents = extents_touched(lookup(located.select("*", fact).distinct(), surplus, "fact", "left_semi"))
+    extents = extents_touched(possibly_in(located, surplus, surplus.columns))
     touched = union_tagged({kind: warehouse.read_extent(table, extents[kind]) for kind, table in FACTS.items()}, "kind")
     rows = repeat_rows(balance(counted(touched, 1), differences), "copies").select("fact.*")
     return warehouse.extent_replacements(FACTS, rows, F.col("kind"), extents)

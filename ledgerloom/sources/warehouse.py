@@ -199,12 +199,14 @@ class Warehouse:
         route: Column,
         extents: Mapping[str, Extent],
         order: Sequence[str] = (),
+        by_date: bool = False,
     ) -> dict[str, Change]:
         """As ``replacements``, but the rows take the place of one extent of each table. They may be of any month.
 
-        Each file is sorted by ``order``, so that a search by those columns can skip most of it.
+        Each file is sorted by ``order``, so that a search by those columns can skip most of it. Rows that are
+        already partitioned ``by_date`` are written from where they are.
         """
-        parts = self._write_months(tables, rows, route, order)
+        parts = self._write_months(tables, rows, route, order, by_date)
         return {
             name: Change(table, parts[name], frozenset(), self._reduced_by(table, extents[name]))
             for name, table in tables.items()
@@ -235,11 +237,17 @@ class Warehouse:
             self._expose(change.table)
 
     def _write_months(
-        self, tables: Mapping[str, Table], rows: DataFrame, route: Column, order: Sequence[str] = ()
+        self,
+        tables: Mapping[str, Table],
+        rows: DataFrame,
+        route: Column,
+        order: Sequence[str] = (),
+        by_date: bool = False,
     ) -> dict[str, tuple[Part, ...]]:
         folder, month = self._new_folder(*tables.values()), F.expr(_month_of(next(iter(tables.values()))))
+        dated = _routed(tables, rows, route).withColumn(_MONTH, month)
         # Rebalancing gives files of even size: it splits a large month and packs small ones together.
-        by_month = _routed(tables, rows, route).withColumn(_MONTH, month).hint("rebalance", _ROUTE, _MONTH)
+        by_month = dated if by_date else dated.hint("rebalance", _ROUTE, _MONTH)
         writer = by_month.sortWithinPartitions(_ROUTE, _MONTH, *order).write.partitionBy(_ROUTE, _MONTH)
         writer.parquet(self._address(folder))
 

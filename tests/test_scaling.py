@@ -10,13 +10,15 @@ from ledgerloom.extraction.blocks import PAGES_PER_CHUNK
 from ledgerloom.extraction.lines import mark_words
 from ledgerloom.ledgers.queue import LoadQueue, violations
 from ledgerloom.operators.merging import delete_insert
+from ledgerloom.plans.load import apply_loads, read_ledgers
 from ledgerloom.queries import modelling, reports
 from ledgerloom.schemas import DIMENSIONS, FACT_COLUMNS, LEDGERS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_WORDS
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.star.audit import flag_facts
 from ledgerloom.star.facts import lowest_ids, resolve_ids
-from tests.building import HEADER, frame, page, request
-from tests.plans import plan_of
+from tests.building import HEADER, entry, fill_ledgers, frame, page, parsed, queue_of, request
+from tests.comparing import bag
+from tests.plans import plan_of, written_plans
 
 AS_ON_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,6 +36,12 @@ def largest_share(rows) -> float:
     return max(sizes.to_pylist()) / sum(sizes.to_pylist())
 
 
+def shuffles_of_ledger_rows(plans: list[str]) -> list[str]:
+    """The shuffles by ledger key or by month, apart from those within a request and those of the totals."""
+    keys = re.findall(r"Exchange \w+partitioning\((.*)", "".join(plan for plan in plans if "loaded_at" in plan))
+    return [key for key in keys if re.search("envelope|year_month", key) and "load_id" not in key]
+
+
 def test_a_hot_label_is_split_over_tasks_when_dimensions_are_too_large_to_broadcast(spark, configure):
     configure(AS_ON_LARGE_DATA)
     labels = (f"if(pmod(hash(id, '{name}'), 3) = 0, '0', string(id % 997)) AS {name}" for name in DIMENSIONS)
@@ -106,3 +114,11 @@ def test_reading_some_months_pushes_their_dates_down(spark, sample_dir):
         ("GreaterThanOrEqual", "2024-03-01"),
         ("LessThan", "2024-04-01"),
     ]
+
+
+def test_a_load_merges_and_writes_its_rows_with_one_shuffle(spark, warehouse):
+    fill_ledgers(warehouse, [entry(1), entry(2)])
+    with written_plans() as plans:
+        apply_loads(warehouse, queue_of(spark, [request(1, "A")], parsed(1, entry(2), entry(3))))
+    assert bag(read_ledgers(warehouse), ["amount", "source_file"]) == {(1, "old.pdf"): 1, (2, "A"): 1, (3, "A"): 1}
+    assert len(shuffles_of_ledger_rows(plans)) == 1
