@@ -108,9 +108,9 @@ def row_transitions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     )
 
 
-def loaded_ledgers(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
-    """The ledgers as the plan leaves them."""
-    return row_transitions(plan, ledgers).where("new IS NOT NULL").select(*ROW_KEY, "new.*")
+def loaded_ledgers(transitions: DataFrame) -> DataFrame:
+    """The ledgers as some ``row_transitions`` leave them."""
+    return transitions.where("new IS NOT NULL").select(*ROW_KEY, "new.*")
 
 
 def net_changes(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:

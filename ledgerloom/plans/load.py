@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start, year_month
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, rows_of_other_kinds, violations
-from ledgerloom.ledgers.replay import LoadHistory, LoadPlan, loaded_ledgers, net_changes, plan_loads, row_versions
+from ledgerloom.ledgers.replay import (
+    LoadHistory,
+    LoadPlan,
+    loaded_ledgers,
+    net_changes,
+    plan_loads,
+    row_transitions,
+    row_versions,
+)
 from ledgerloom.operators.merging import keep_last, not_yet_in, possibly_in, require_unique_keys, upsert, value_ranges
 from ledgerloom.operators.skew import lookup
 from ledgerloom.operators.tagging import union_tagged
@@ -129,17 +137,18 @@ def stage_ledgers(warehouse: Warehouse, rows: DataFrame, extents: Extents, by_da
     return warehouse.extent_replacements(LEDGERS, rows, F.col("kind"), extents, ["source_file"], by_date)
 
 
-def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, extents: Extents) -> dict[str, StagedLoad]:
-    """Write what the plan makes of each ledger, without publishing it."""
+def stage_plan(
+    warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, extents: Extents, transitions: DataFrame
+) -> dict[str, StagedLoad]:
+    """Write what the plan makes of each ledger, given the ``row_transitions`` of its extents, without publishing it."""
 
     def additions(table: Table, rows: DataFrame) -> dict[str, Change]:
         written = warehouse.replacements(dict.fromkeys(KINDS, table), rows, F.col("kind"))
         return {kind: change.as_addition() for kind, change in written.items()}
 
-    loaded = loaded_ledgers(plan, read_ledgers(warehouse, extents))
     written = in_parallel(
         warehouse.spark,
-        lambda: stage_ledgers(warehouse, loaded, extents, by_date=True),
+        lambda: stage_ledgers(warehouse, loaded_ledgers(transitions), extents, by_date=True),
         lambda: additions(LOAD_LOG, log_entries(queue, plan.verdicts, plan.claims)),
         lambda: additions(REJECTED_ROWS, offending_rows(warehouse, queue, plan.verdicts)),
         lambda: additions(KEY_HOLDERS, plan.claims.where("NOT outdone").sortWithinPartitions("kind", "txn_date")),
@@ -150,7 +159,8 @@ def stage_plan(warehouse: Warehouse, queue: LoadQueue, plan: LoadPlan, extents:
 def stage_loads(warehouse: Warehouse, queue: LoadQueue) -> dict[str, StagedLoad]:
     """Validate, order and write the pending requests of a queue, without publishing anything."""
     with temporary_tables():
-        return stage_plan(warehouse, queue, *plan_pending(warehouse, queue))
+        plan, extents = plan_pending(warehouse, queue)
+        return stage_plan(warehouse, queue, plan, extents, row_transitions(plan, read_ledgers(warehouse, extents)))
 
 
 def apply_loads(warehouse: Warehouse, queue: LoadQueue, *along_with: Change) -> DataFrame:

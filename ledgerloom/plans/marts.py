@@ -1,13 +1,14 @@
 """Jobs that publish the marts as views, or keep them as a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.ledgers.queue import LoadQueue
 from ledgerloom.ledgers.replay import LoadPlan, row_transitions
 from ledgerloom.operators.merging import upsert
 from ledgerloom.plans.load import Extents, months_touched, plan_pending, read_ledgers, stage_plan
 from ledgerloom.schemas import FACTS, LEDGERS, PERIOD_CHANGES, PERIOD_TOTALS, TABLES
-from ledgerloom.scratch import temporary_tables
+from ledgerloom.scratch import materialize, temporary_tables
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.star.marts import MARTS, PERIOD, changed_periods, period_totals
@@ -61,20 +62,24 @@ def load_and_adjust_totals(warehouse: Warehouse, queue: LoadQueue) -> DataFrame:
         store_totals(warehouse)
     with temporary_tables():
         plan, extents = plan_pending(warehouse, queue)
+        transitions = row_transitions(plan, read_ledgers(warehouse, extents))
+        # Of an old row, the totals need to know only that it was there.
+        transitions = materialize(transitions.withColumn("old", F.when(F.isnotnull("old"), True)), "transitions")
         (report, totals), staged = in_parallel(
             warehouse.spark,
-            lambda: _stage_adjustments(warehouse, plan, extents),
-            lambda: stage_plan(warehouse, queue, plan, extents),
+            lambda: _stage_adjustments(warehouse, plan, extents, transitions),
+            lambda: stage_plan(warehouse, queue, plan, extents, transitions),
         )
     warehouse.publish(report, totals, *(change for load in staged.values() for change in load.changes))
     return warehouse.read(PERIOD_CHANGES)
 
 
-def _stage_adjustments(warehouse: Warehouse, plan: LoadPlan, extents: Extents) -> tuple[Change, Change]:
+def _stage_adjustments(
+    warehouse: Warehouse, plan: LoadPlan, extents: Extents, transitions: DataFrame
+) -> tuple[Change, Change]:
     stored_months = (extent.months for extent in extents.values())
     all_months = frozenset().union(*months_touched(plan.claims).values(), *stored_months)
     totals = warehouse.read(PERIOD_TOTALS, all_months)
-    transitions = row_transitions(plan, read_ledgers(warehouse, extents))
     report = warehouse.replacement(PERIOD_CHANGES, changed_periods(totals, transitions))
     new_totals = warehouse.read_change(report).selectExpr(*PERIOD, "new_amount AS amount", "new_count AS txn_count")
     adjusted = upsert(totals, new_totals, PERIOD).where("txn_count > 0")

@@ -11,6 +11,7 @@ from ledgerloom.extraction.lines import mark_words
 from ledgerloom.ledgers.queue import LoadQueue, violations
 from ledgerloom.operators.merging import delete_insert
 from ledgerloom.plans.load import apply_loads, read_ledgers
+from ledgerloom.plans.marts import load_and_adjust_totals
 from ledgerloom.queries import modelling, reports
 from ledgerloom.schemas import DIMENSIONS, FACT_COLUMNS, LEDGERS, LOAD_REQUESTS, PARSED_TXNS, STATEMENT_WORDS
 from ledgerloom.sources.dataset import Dataset
@@ -122,3 +123,11 @@ def test_a_load_merges_and_writes_its_rows_with_one_shuffle(spark, warehouse):
         apply_loads(warehouse, queue_of(spark, [request(1, "A")], parsed(1, entry(2), entry(3))))
     assert bag(read_ledgers(warehouse), ["amount", "source_file"]) == {(1, "old.pdf"): 1, (2, "A"): 1, (3, "A"): 1}
     assert len(shuffles_of_ledger_rows(plans)) == 1
+
+
+def test_the_totals_and_the_ledgers_share_one_merge(spark, warehouse):
+    fill_ledgers(warehouse, [entry(1)])
+    with written_plans() as plans:
+        changed = load_and_adjust_totals(warehouse, queue_of(spark, [request(1, "A")], parsed(1, entry(2))))
+    assert bag(changed, ["rows_added", "old_amount", "new_amount"]) == {(1, 1, 3): 2}
+    assert len(shuffles_of_ledger_rows(plans)) == 1
