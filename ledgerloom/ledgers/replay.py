@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.ledgers.queue import REQUEST_ORDER, LoadQueue, for_each_kind, is_faulty
+from ledgerloom.operators.merging import keep_last
 from ledgerloom.operators.ordering import next_value, row_number, with_position, with_running
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schemas import MATCH_KEY, OWNER, ROW_HISTORY, ROW_KEY, ROW_VALUES
@@ -79,8 +80,12 @@ def plan_loads(queue: LoadQueue, history: LoadHistory | None = None) -> LoadPlan
     accepted = with_running(verdicts.where("accepted"), OWNER, ["step"], _chunk(), reload=next_value(_moment()))
     applied_reload = F.expr(f"if(outdone, struct({_AFTER_ALL_STEPS} AS step, requested_at), NULL)")
     accepted = accepted.withColumn("reload", F.coalesce("reload", applied_reload)).drop("accepted", "outdone")
-    claims = lookup(queue.last_rows().drop("seq"), materialize(accepted, "accepted"), [queue.link, "kind"], "inner")
-    return LoadPlan(verdicts, materialize(_with_outdone(claims, history and history.holders, MATCH_KEY), "claims"))
+    accepted = materialize(accepted, "accepted")
+    pending = lookup(queue.sound_rows(), accepted, [queue.link, "kind"], "inner")
+    claims = materialize(keep_last(pending, [*MATCH_KEY, queue.link], ["seq"]).drop("seq"), "claims")
+    if history is None or (rivals := _later_holders(history.holders, accepted)).isEmpty():
+        return LoadPlan(verdicts, _with_outdone(claims, None, MATCH_KEY))
+    return LoadPlan(verdicts, materialize(_with_outdone(claims, rivals, MATCH_KEY), "contested_claims"))
 
 
 def row_transitions(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
@@ -153,6 +158,12 @@ def lost_claims(plan: LoadPlan, ledgers: DataFrame) -> DataFrame:
     return lost.select(*columns)
 
 
+def _later_holders(holders: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The holders that come after their ledger's earliest pending request. No other can outdo a claim."""
+    earliest = accepted.groupBy("kind").agg(F.expr(f"min({_TURN}) AS earliest"))
+    return holders.join(F.broadcast(earliest), "kind").where(f"{_TURN} > earliest").drop("earliest")
+
+
 def _with_outdone(rows: DataFrame, earlier: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Add whether ``earlier`` has the same keys from a later request."""
     if earlier is None:

@@ -91,6 +91,16 @@ def test_a_stopped_load_is_resumed_from_storage_alone(spark, warehouse, publishe
     }
 
 
+def test_a_resumed_load_stores_no_rows_of_the_requests_already_applied(spark, warehouse, monkeypatch):
+    rows, sizes = [*parsed(1, *map(entry, range(1, 51))), *parsed(2, entry(50), entry(51))], []
+    apply_loads(warehouse, queue_of(spark, [request(1, "A")], rows))
+    store = replay.materialize
+    monkeypatch.setattr(replay, "materialize", lambda table, name: sizes.append(table.count()) or store(table, name))
+    apply_loads(warehouse, queue_of(spark, [request(1, "A"), request(2, "B")], rows))
+    assert bag(read_ledgers(warehouse), ["source_file"]) == {("A",): 49, ("B",): 2}
+    assert max(sizes) == 2
+
+
 def test_a_preview_changes_nothing_and_foretells_the_load(spark, warehouse):
     ledgers, requests, rows = random_load(7)
     fill_ledgers(warehouse, ledgers)
