@@ -19,7 +19,7 @@ from ledgerloom.functions.dates import is_date
 from ledgerloom.functions.text import token_among
 from ledgerloom.operators.merging import keep_last
 from ledgerloom.operators.ordering import last_known, with_running
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import SALTS, lookup, spread
 from ledgerloom.schemas import KINDS
 from ledgerloom.scratch import materialize, materialized
 
@@ -27,6 +27,8 @@ from ledgerloom.scratch import materialize, materialized
 DATES_PER_COLUMN_WORD = 4
 # A remnant of the page's own header that names the template's column counts as much as this many words.
 LABEL_WEIGHT = 100
+# A page meets the templates of a pair of starts in bundles of this many, and keeps only the best of each.
+TEMPLATES_PER_BUNDLE = 512
 
 # A template is an array of (distance, column_name), with distances in whole points from the date label.
 _TEMPLATE = """transform(labels, label -> struct(
@@ -34,6 +36,9 @@ _TEMPLATE = """transform(labels, label -> struct(
     label.column_name AS column_name))"""
 # Amounts are set flush right, so only the other columns start where their labels do.
 _TEXT_STARTS = "array_distinct(filter(template, label -> label.column_name NOT IN ('date', 'amount')).distance)"
+_OFFER = f"struct(template, popularity, template.distance AS distances, {_TEXT_STARTS} AS text_starts)"
+# A cover page has dates too, but its other words do not begin where a template's columns do.
+_FITS = "size(array_intersect(starts.distance, offer.text_starts)) >= least(2, size(offer.text_starts))"
 
 
 @materialized("recovered_rows")
@@ -101,23 +106,47 @@ def _fit_templates(marked: DataFrame, strays: DataFrame) -> DataFrame:
     pages = materialize(pages.join(starts, list(PAGE)), "page_starts")
 
     templates = headers.groupBy("template").agg(F.count("*").alias("popularity"))
-    own = pages.selectExpr("*", "own_template AS template")
-    candidates = _sharing_two_starts(pages, templates).unionByName(own, allowMissingColumns=True)
-    named = "array_remove(filter(template, label -> label.distance = start.distance).column_name, 'date')"
+    own = pages.selectExpr("*", "own_template AS template", "bigint(NULL) AS popularity")
+    own = own.selectExpr(*pages.columns, f"array({_OFFER}) AS offers")
+    best = _best_offers(_sharing_two_starts(pages, templates)).union(_best_offers(own))
+    return keep_last(best, PAGE, ["evidence", "is_own", "popularity"])
+
+
+def _best_offers(pages: DataFrame) -> DataFrame:
+    """For each row, the best of its ``offers`` that fits the page, if one does. The others never become rows."""
+    named = "array_remove(filter(offer.template, label -> label.distance = start.distance).column_name, 'date')"
     support = f"if(size({named}) > 0, start.words, 0) + if(arrays_overlap({named}, start.labels), {LABEL_WEIGHT}, 0)"
-    evidence = f"aggregate(starts, 0L, (so_far, start) -> so_far + {support})"
-    # A cover page has dates too, but its other words do not begin where a template's columns do.
-    fits = f"size(array_intersect({_TEXT_STARTS}, starts.distance)) >= least(2, size({_TEXT_STARTS})) AND evidence > 0"
-    scored = candidates.selectExpr("*", f"{evidence} AS evidence", "template <=> own_template AS is_own").where(fits)
-    ranking = ["evidence", "is_own", "popularity"]
-    return keep_last(scored.select(*PAGE, *ranking, "template", "date_x0", "top", "title_tops"), PAGE, ranking)
+    at_labels = "filter(starts, start -> array_contains(offer.distances, start.distance))"
+    scored = f"""transform(filter(offers, offer -> {_FITS}), offer -> struct(
+        aggregate({at_labels}, 0L, (so_far, start) -> so_far + {support}) AS evidence,
+        offer.template <=> own_template AS is_own, offer.popularity AS popularity, offer.template AS template))"""
+    best = f"inline(filter(array(array_max({scored})), best -> best.evidence > 0))"
+    return pages.selectExpr(*PAGE, best, "date_x0", "top", "title_tops")
 
 
 def _sharing_two_starts(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Join on pairs of column starts. For a template with a single text column, the date's start is the other."""
-    columns = f"filter(starts, start -> start.words * {DATES_PER_COLUMN_WORD} >= dates).distance"
+    """Give pages bundles of ``offers``, by a join on pairs of column starts.
+
+    For a template with a single text column, the date's start is the other. A template that shares several
+    pairs with a page is offered under the first. Pages are few bytes but much work, so all tasks get some.
+    """
     needed = f"if(size({_TEXT_STARTS}) > 1, {_TEXT_STARTS}, array_append({_TEXT_STARTS}, 0L))"
-    return lookup(pages.select("*", _each_pair(columns)), templates.select("*", _each_pair(needed)), "pair", "inner")
+    number = F.row_number().over(Window.partitionBy("pair").orderBy("offer"))
+    bundles = (
+        templates.select(F.expr(f"{_OFFER} AS offer"), F.expr(f"{needed} AS needed"), _each_pair(needed))
+        .withColumn("bundle", F.ceil(number / TEMPLATES_PER_BUNDLE))
+        .groupBy("pair", "bundle")
+        .agg(F.collect_list(F.struct("offer", "needed")).alias("bundled"))
+    )
+    columns = f"filter(starts, start -> start.words * {DATES_PER_COLUMN_WORD} >= dates).distance"
+    pairs = lookup(pages.select(*PAGE, _each_pair(columns)), bundles.select("pair"), "pair", "left_semi")
+    pairs = materialize(pairs.withColumn("salt", F.pmod(F.hash(*PAGE), SALTS)), "page_pairs")
+    # Pages and bundles are many times larger in memory than Spark estimates, so neither may be broadcast.
+    paired = pairs.join(pages.withColumn("columns", F.sort_array(F.expr(columns))).hint("merge"), list(PAGE))
+    salted = pairs.select("pair", "salt").distinct().join(bundles.hint("merge"), "pair")
+    is_first = "slice(array_intersect(columns, it.needed), 1, 2) = array(pair.near, pair.far)"
+    met = spread(paired, "pair", "salt").join(spread(salted, "pair", "salt").hint("merge"), ["pair", "salt"])
+    return met.selectExpr(*pages.columns, f"filter(bundled, it -> {is_first}).offer AS offers")
 
 
 def _each_pair(distances: str) -> Column:

@@ -1,6 +1,7 @@
 """The models are measured on data that they were not trained on."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -14,6 +15,7 @@ from ledgerloom.learning.forecast import forecast_errors, forecast_spending
 from ledgerloom.learning.layouts import recover_transactions
 from ledgerloom.learning.seasonal import extend_series
 from ledgerloom.learning.segments import segment_accounts
+from ledgerloom.operators.merging import keep_last
 from ledgerloom.plans import models
 from ledgerloom.queries import reports, statements
 from ledgerloom.schemas import (
@@ -27,6 +29,7 @@ from ledgerloom.schemas import (
 from ledgerloom.sources.dataset import Dataset
 from tests.building import HEADER, entry, frame, page
 from tests.comparing import assert_same_rows, bag, run_sql
+from tests.plans import written_plans
 
 EXPENSE = LEDGERS["expense"]
 CUTOFF = date(2024, 4, 1)
@@ -199,3 +202,19 @@ def test_a_rare_layout_is_recovered_in_any_archive_with_its_faulty_rows(spark, u
     assert bag(recovered, ["source_file", "txn_date", "envelope", "payee", "amount"]) == {
         ("pupil", date(2024, 3, 1), "Карта", "Лавка", 7): 1, ("pupil", None, "Карта", "Лавка", None): 1
     }
+
+
+def test_many_like_templates_all_compete_without_a_row_for_each(spark, monkeypatch):
+    words = page("pupil", 1, {40: "01.03.2024@40 Лавка@110 Еда@220 Хлеб@330 Карта@440 7@777"})
+    for amount_x0 in range(500, 800):
+        columns = "Категория@110 Контрагент@220" if amount_x0 == 777 else "Контрагент@110 Категория@220"
+        words += page(str(amount_x0), 1, {70: f"Дата@40 {columns} Описание@330 Наличность@440 Сумма@{amount_x0}"})
+    ranked = []
+    monkeypatch.setattr(
+        "ledgerloom.learning.layouts.keep_last", lambda rows, *by: ranked.append(rows.count()) or keep_last(rows, *by)
+    )
+    with written_plans() as plans:
+        recovered = recover_transactions(frame(spark, STATEMENT_WORDS, words))
+    assert not re.search(r"BroadcastHashJoin \[pair.* Inner", "".join(plans))
+    assert bag(recovered, ["category", "payee", "amount"]) == {("Лавка", "Еда", 7): 1}
+    assert ranked == [1]
