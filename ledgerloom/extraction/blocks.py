@@ -19,6 +19,8 @@ BLOCK = (*PAGE, "header_top")
 DOCUMENT_ORDER = ("page", "top", "word_seq")
 # The most pages of one statement whose table rows are handled by a single task.
 PAGES_PER_CHUNK = 256
+# So many bands are tried by plain comparisons, which Spark compiles. Any further ones take a slower search.
+USUAL_BANDS = 6
 
 
 def locate_blocks(marked: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -58,7 +60,10 @@ def table_words(marked: DataFrame, layout: Layout, kinds: Sequence[str]) -> Data
 
 def column_at(bands: str = "bands") -> Column:
     """The name of the column whose band, among the word's ``bands``, holds its ``x0``; or null."""
-    return F.expr(f"get(filter({bands}, band -> x0 < band.right_edge AND band.left_edge <= x0), 0).column_name")
+    holds = "x0 < {0}.right_edge AND {0}.left_edge <= x0".format
+    usual = (f"get({bands}, {place})" for place in range(USUAL_BANDS))
+    cases = " ".join(f"WHEN {holds(band)} THEN {band}.column_name" for band in usual)
+    return F.expr(f"CASE {cases} ELSE get(filter({bands}, band -> {holds('band')}), 0).column_name END")
 
 
 def page_chunk() -> Column:

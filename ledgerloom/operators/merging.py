@@ -95,7 +95,13 @@ def later_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def require_unique_keys(contents: Mapping[Table, DataFrame]) -> None:
-    """Raise ``ConstraintError`` if the rows meant for any of the tables repeat its key."""
+    """Raise ``ConstraintError`` if the rows meant for any of the tables repeat its key.
+
+    The keys themselves are compared only if their digests repeat.
+    """
+    digests = union_tagged({table.name: rows.select(key_digest(table.key)) for table, rows in contents.items()}, "name")
+    if not repeated_keys(digests.select(F.xxhash64("name", "_digest").alias("_digest")), ["_digest"]).count():
+        return
     repeats = {
         table.name: repeated_keys(rows, table.key).select(F.to_json(F.struct(*table.key)).alias("key"))
         for table, rows in contents.items()

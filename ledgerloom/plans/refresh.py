@@ -11,6 +11,8 @@ from ledgerloom.plans.load import apply_loads
 from ledgerloom.plans.marts import publish_marts
 from ledgerloom.plans.quality import QualityReport, check_warehouse
 from ledgerloom.plans.star import rebuild_star
+from ledgerloom.scratch import materialize, temporary_tables
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -31,8 +33,13 @@ def refresh_all(
     Every stage publishes in one step and gives the same rows when repeated, so the remedy for a stop in
     any of them is to call this again. Failed checks are reported and remove nothing.
     """
-    transactions = store_transactions(warehouse, words, layout)
-    statements = files.join(words.select("source_file").distinct(), "source_file", "left_semi")
-    loads = apply_loads(warehouse, LoadQueue.of_statements(statements, transactions))
+    with_words = files.join(words.select("source_file").distinct(), "source_file", "left_semi")
+    with temporary_tables():
+        transactions, statements = in_parallel(
+            warehouse.spark,
+            lambda: store_transactions(warehouse, words, layout),
+            lambda: materialize(with_words, "statements"),
+        )
+        loads = apply_loads(warehouse, LoadQueue.of_statements(statements, transactions))
     rebuild_star(warehouse)
     return RefreshReport(loads, publish_marts(warehouse), check_warehouse(warehouse))

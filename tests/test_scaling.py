@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.extraction import cells
-from ledgerloom.extraction.blocks import PAGES_PER_CHUNK
+from ledgerloom.extraction.blocks import PAGES_PER_CHUNK, column_at
 from ledgerloom.extraction.lines import mark_words
 from ledgerloom.ledgers.queue import LoadQueue, violations
 from ledgerloom.operators.merging import delete_insert
+from ledgerloom.plans import refresh
 from ledgerloom.plans.load import apply_loads, read_ledgers
 from ledgerloom.plans.marts import load_and_adjust_totals
 from ledgerloom.queries import modelling, reports
@@ -17,6 +18,7 @@ from ledgerloom.schemas import DIMENSIONS, FACT_COLUMNS, LEDGERS, LOAD_REQUESTS,
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.star.audit import flag_facts
 from ledgerloom.star.facts import lowest_ids, resolve_ids
+from tests.awkward import random_tables, write_dataset
 from tests.building import HEADER, entry, fill_ledgers, frame, page, parsed, queue_of, request
 from tests.comparing import bag
 from tests.plans import plan_of, written_plans
@@ -131,3 +133,21 @@ def test_the_totals_and_the_ledgers_share_one_merge(spark, warehouse):
         changed = load_and_adjust_totals(warehouse, queue_of(spark, [request(1, "A")], parsed(1, entry(2))))
     assert bag(changed, ["rows_added", "old_amount", "new_amount"]) == {(1, 1, 3): 2}
     assert len(shuffles_of_ledger_rows(plans)) == 1
+
+
+def test_the_load_of_a_refresh_does_not_read_the_words_again(spark, tmp_path, monkeypatch):
+    read = []
+
+    def load(warehouse, queue):
+        read.extend(queue.requests.inputFiles() + queue.rows.inputFiles())
+        return apply_loads(warehouse, queue)
+
+    monkeypatch.setattr(refresh, "apply_loads", load)
+    modelling.refresh_warehouse(spark, write_dataset(tmp_path, random_tables(seed=1)))
+    assert read and not [file for file in read if STATEMENT_WORDS.name in file]
+
+
+def test_a_word_finds_its_column_among_any_number_of_bands(spark):
+    bands = "transform(sequence(0, 9), it -> struct(string(it) AS column_name, it AS left_edge, it + 1 AS right_edge))"
+    words = spark.range(-1, 11).selectExpr("id AS x0", f"{bands} AS bands")
+    assert [name for (name,) in words.select(column_at()).collect()] == [None, *"0123456789", None]
