@@ -5,8 +5,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import passages
-from ledgerloom.llm.alignments import similar_stretches
+from ledgerloom.llm import passage_teams, passages
+from ledgerloom.llm.alignments import possible_sources, probe_tokens, similar_stretches, token_quorum
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.compact_windows import compact_windows, deep_overlaps
 from ledgerloom.llm.passages import remove_passages, repeated_passages
@@ -175,6 +175,46 @@ def test_a_partly_removed_stretch_is_still_searched(spark):
     assert removed == {(doc_id, {0: 0, 21: 61}.get(doc_id, 60)): 1 for doc_id in range(22)}
 
 
+def test_repeating_a_common_token_does_not_make_a_stretch_worth_a_search():
+    tokens = np.array([1] * 100 + [2, 3, 4, 5] + [6] * 100)
+    common = np.isin(tokens, [1, 6])
+    assert not len(probe_tokens(tokens, 1000 * common, ~common, 46, 75))
+
+
+def test_no_bound_rules_out_a_source():
+    random, ruled_out = Random(2), 0
+    for _ in range(3000):
+        alphabet, shortest, percent = map(random.choice, ([3, 8, 999], [2, 4, 7], [50, 75, 90]))
+        source = random.choices(range(alphabet), k=random.randint(7, 24))
+        tokens = np.array([it if random.random() < 0.8 else random.randrange(alphabet + 3) for it in source])
+        places = np.array([[source.index(it) if it in source else -1 for it in tokens]])
+        rule = np.array([random.random() < 0.2 for _ in tokens]), shortest, percent
+        possible = possible_sources(tokens, places, np.array([len(set(source)) < len(source)]), *rule)
+        ruled_out += not len(possible)
+        if any(rule[0][it.first :][: it.length].any() for it in similar_stretches(tokens, np.array(source), *rule)):
+            holders = (places[0] >= 0) * (1 + tokens % 9)
+            voting, needed = token_quorum(tokens, holders, *rule)
+            assert len(possible) and len(probe_tokens(tokens, holders, *rule)) and len(voting) >= needed
+    assert ruled_out > 300
+
+
+def test_a_group_of_loose_copies_is_searched_whole_without_a_row_for_each_pair(spark, monkeypatch):
+    # Made up for the test: copies with so many edits that most keep words for which no source exists.
+    random, original, shipped = Random(3), prose("loose", 100), []
+    texts = [edited(original, *random.sample(range(100), 3), mark=f"edit{doc_id}x") for doc_id in range(160)]
+    spread = passage_teams.spread
+    monkeypatch.setattr(passage_teams, "WORDS_PER_SIDE", 6000)
+    monkeypatch.setattr(passage_teams, "spread", lambda rows, key: shipped.append(rows.count()) or spread(rows, key))
+    removed = bag(remove_passages(table(spark, enumerate(texts))), ["doc_id", "n_removed"])
+
+    tokens, expected = [np.array(list(map(hash, shingles_of(text)))) for text in texts], {}
+    for doc_id, own in enumerate(tokens):
+        found = (it for source in tokens[:doc_id] for it in similar_stretches(own, source, np.ones(96, bool), 46, 75))
+        expected[doc_id, len({word for it in found for word in range(it.first, it.first + it.length + 4)})] = 1
+    assert removed == expected
+    assert 0 < sum(shipped) < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     passage, long = prose("passage", 50), prose("long", 100_000)
     short = " ".join(passage.split()[:49])
