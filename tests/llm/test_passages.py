@@ -5,10 +5,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import passage_teams, passages
-from ledgerloom.llm.alignments import possible_sources, probe_tokens, similar_stretches, token_quorum
+from ledgerloom.llm import alignments, frames, passage_circles, passage_teams, passages
+from ledgerloom.llm.alignments import align_pairs, possible_sources, probe_tokens, similar_stretches, token_quorum
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.compact_windows import compact_windows, deep_overlaps
+from ledgerloom.llm.passage_pairs import VERIFIED, PassageSettings
+from ledgerloom.llm.passage_sources import with_remaining_passages
 from ledgerloom.llm.passages import remove_passages, repeated_passages
 from tests.comparing import bag
 from tests.llm.texts import edited, prose, shingles_of, table, with_clashing_columns
@@ -215,6 +217,77 @@ def test_a_group_of_loose_copies_is_searched_whole_without_a_row_for_each_pair(s
     assert 0 < sum(shipped) < 20 * len(texts)
 
 
+def test_pairs_aligned_together_are_covered_as_they_are_one_by_one():
+    random = Random(4)
+    for shortest, percent in [(2, 50), (4, 75), (7, 75), (7, 90)]:
+        pairs = []
+        for _ in range(400):
+            alphabet = random.choice([3, 30, 9999])
+            source = random.choices(range(alphabet), k=random.randint(1, 30))
+            tokens = source[:]
+            for _ in range(random.randrange(6)):
+                place = random.randint(0, len(tokens))
+                tokens[place : place + random.randrange(4)] = random.choices(range(alphabet), k=random.randrange(4))
+            pairs.append((np.uint64(tokens), np.uint64(source)))
+        sides = [part for side in zip(*pairs) for part in (np.concatenate(side), offsets_of(list(map(len, side))))]
+        found = set()
+        for *numbers, similarity in align_pairs(*sides, shortest, percent):
+            row, first, length, source_first, source_length = map(int, numbers)
+            ours, theirs = set(pairs[row][0][first:][:length]), set(pairs[row][1][source_first:][:source_length])
+            assert length >= shortest and similarity == len(ours & theirs) / len(ours | theirs) >= percent / 100
+            found.update((row, place) for place in range(first, first + length))
+        assert found == {
+            (row, place)
+            for row, (tokens, source) in enumerate(pairs)
+            for it in similar_stretches(tokens, source, np.ones(len(tokens), bool), shortest, percent)
+            for place in range(it.first, it.first + it.length)
+        }
+
+
+def test_one_repeated_token_does_not_make_a_long_copy_try_every_edge_of_its_source(monkeypatch):
+    source, tried, sources = np.arange(4000, dtype=np.uint64), [], alignments._sources
+    source[2010] = source[2000]
+    tokens = source.copy()
+    for place in Random(5).sample(range(3995), 130):
+        tokens[place : place + 5] += 4000
+    monkeypatch.setattr(alignments, "_sources", lambda *args: tried.append(args) or sources(*args))
+    assert sum(it.length for it in similar_stretches(tokens, source, np.ones(4000, bool), 46, 75)) > 2000
+    assert len(tried) < 5
+
+
+def test_only_frequent_signatures_and_shingles_become_rows(spark, monkeypatch):
+    texts = [text for seed in range(5) for text in (prose(seed, 4000), edited(prose(seed, 4000), 2000))]
+    sizes, materialize = [], frames.materialize
+
+    def count_and_store(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "materialize", count_and_store)
+    removed = bag(remove_passages(table(spark, enumerate(texts))), ["doc_id", "n_removed"])
+    assert removed == {(doc_id, 4000 * (doc_id % 2)): 1 for doc_id in range(10)}
+    assert 0 < max(sizes) < 1000
+
+
+def test_a_shingle_that_is_frequent_in_just_one_task_has_all_its_holders(spark):
+    rows = [(number, number, 8, f"word{number} {prose('common', 7)}".encode()) for number in range(101)]
+    schema = "run long, doc_id long, n_words int, passage binary"
+    few, many = (spark.createDataFrame(part, schema).coalesce(1) for part in (rows[:1], rows[1:]))
+    holdings = passage_circles.holdings_of(few.union(many), 5)
+    assert bag(holdings.selectExpr("run", "inline(held)")) == {(run, 100, 101): 1 for run in range(101)}
+    assert bag(holdings.selectExpr("run", "inline(seen)")) == {(run, 1, 3, 100, 101): 1 for run in range(1, 101)}
+
+
+def test_a_passage_that_recurs_in_a_run_is_searched_although_its_first_copy_is_removed(spark):
+    passage = prose("passage", 60)
+    rows = [(0, 0, 0, 60, passage.encode()), (1, 0, 0, 120, f"{passage} {passage}".encode())]
+    runs = spark.createDataFrame(rows, "doc_id long, variant int, first_word int, n_words int, passage binary")
+    found = spark.createDataFrame([(1, 0, 0, 60, 0, 0, 0, 60, 1.0)], VERIFIED)
+    found = with_remaining_passages(found.coalesce(1), runs.coalesce(1), PassageSettings()).collect()
+    assert {row.first_word + word for row in found for word in range(row.n_words)} == set(range(120))
+
+
 def test_odd_rows(spark):
     passage, long = prose("passage", 50), prose("long", 100_000)
     short = " ".join(passage.split()[:49])
