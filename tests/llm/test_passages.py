@@ -1,7 +1,10 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import reduce
+from operator import xor
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -279,6 +282,41 @@ def test_a_shingle_that_is_frequent_in_just_one_task_has_all_its_holders(spark):
     assert bag(holdings.selectExpr("run", "inline(seen)")) == {(run, 1, 3, 100, 101): 1 for run in range(1, 101)}
 
 
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_near_copies_get_their_circles_without_a_row_for_each_holder_of_each_shingle(spark, monkeypatch, tasks):
+    # Made up for the test: near copies. In 16 tasks, their shingles prove frequent only once they are brought together.
+    texts = [edited(prose("common", 100), run % 100, mark=f"edit{run}x") for run in range(400)]
+    rows = [(run, run, 100, text.encode()) for run, text in enumerate(texts)]
+    runs = spark.createDataFrame(rows, "run long, doc_id long, n_words int, passage binary")
+    joined, lookup = [], passage_circles.lookup
+    monkeypatch.setattr(passage_circles, "HOLDERS_PER_GROUP", 100)
+    monkeypatch.setattr(passage_circles, "lookup", lambda *args: joined.append(args[0].count()) or lookup(*args))
+    holdings = passage_circles.holdings_of(runs.coalesce(1).repartition(tasks), 5).collect()
+
+    holders = defaultdict(list)
+    for run, text in enumerate(texts):
+        for shingle in shingles_of(text):
+            holders[shingle].append(run)
+    circles = {shingle: (reduce(xor, held), len(held)) for shingle, held in holders.items() if len(held) > 1}
+    assert sorted(row.run for row in holdings) == list(range(len(texts)))
+    for run, held, seen in holdings:
+        own = shingles_of(texts[run])
+        assert sorted(held) == sorted({circles[it] for it in own if it in circles})
+        places = [(it.place + step, it.circle, it.holders) for it in seen for step in range(it.length)]
+        assert places == [(place, *circles[it]) for place, it in enumerate(own) if holders[it][0] < run]
+    assert 0 < sum(joined) < 3 * len(texts)
+
+
+def test_many_copies_are_linked_without_a_row_for_each_window(spark, monkeypatch):
+    docs = table(spark, enumerate([prose("common", 200)] * 400)).coalesce(1)
+    joined, lookup = [], passages.lookup
+    monkeypatch.setattr(passages, "WINDOWS_PER_LANE", 100)
+    monkeypatch.setattr(passages, "lookup", lambda *args: joined.append(args[0].count()) or lookup(*args))
+    of_earliest = bag(repeated_passages(docs).where("source_id = 0").distinct(), ["doc_id", "first_word", "n_words"])
+    assert of_earliest == {(doc_id, 0, 200): 1 for doc_id in range(1, 400)}
+    assert 0 < sum(joined) < 3 * 400
+
+
 def test_a_passage_that_recurs_in_a_run_is_searched_although_its_first_copy_is_removed(spark):
     passage = prose("passage", 60)
     rows = [(0, 0, 0, 60, passage.encode()), (1, 0, 0, 120, f"{passage} {passage}".encode())]
